@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.locations import new_scratch_folder
-from martwright.operators.joins import join_summary
+from martwright.operators.joins import lookup_join
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = 500_000) -> DataFrame:
@@ -38,13 +38,13 @@ def connected_components(links: DataFrame, links_per_chunk: int = 500_000) -> Da
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Point every node at the least node that its root points at."""
     least = pointers.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return join_summary(pointers, least, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
+    return lookup_join(pointers, least, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Point every node, and all of its roots, at the least of those roots."""
     least = pointers.groupBy("node").agg(F.min("root").alias("least"))
-    joined = join_summary(pointers, least, ["node"])
+    joined = lookup_join(pointers, least, ["node"])
     return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -1,34 +1,84 @@
-"""Joins that leave Spark free to split a hot key."""
+"""Joins whose large side may have a third of its rows on one key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import hot_hashes, key_hash, share_bounds, share_count
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+# Hot keys are looked for in this share of the rows. The join itself always takes all of them.
+PROFILED_SHARE = 0.02
+
+# Salts are hashed to tasks, so it takes several per task to even out.
+SALTS_PER_SHARE = 8
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's size estimate of `frame` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a frame that was aggregated on the same `keys`.
+    """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
+
+    A lookup of checked size is left for Spark to broadcast, and `rows` is not shuffled. Beyond that
+    size the hot keys of `rows` are salted: their rows are dealt over many tasks, and their few lookup
+    rows are copied to each. Finding those keys costs a scan of the key columns, of `profile` if that
+    is a cheaper frame with about the same keys. The result has the columns of `rows` first.
+    """
+    profile = rows if profile is None else profile
+    # The input partition separates even equal rows, and stays the same when a task is retried.
+    return _join(rows, lookup, list(keys), how, nulls_match, profile, origin=F.spark_partition_id())
 
-    Adaptive execution splits a hot partition only when both sides come straight from the join's own
-    shuffles. An aggregate on the join keys would be joined where it lies, pinning all rows of a hot
-    key to one task. Rebalancing it first restores the shape that can be split, and Spark still
-    broadcasts it where it proves small.
+
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """A `lookup_join` with each dimension in turn, on the key column that it is listed under.
+
+    Hot keys and salts come from `facts` itself, so no join is run twice to profile the next one, and
+    rows that one shuffle brings together are still told apart by the next.
     """
-    summary = summary.hint("rebalance")
-    if not nulls_match:
-        return rows.join(summary, list(keys), how)
-    renamed = {key: f"_summary_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    rows = facts.withColumn("_origin", F.xxhash64(F.spark_partition_id(), *dimensions))
+    for key, dimension in dimensions.items():
+        rows = _join(rows, dimension, [key], how, nulls_match=False, profile=facts, origin=F.col("_origin"))
+    return rows.drop("_origin")
 
 
 def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with a row of `wanted` in all of its columns; nulls are equal."""
-    return join_summary(rows, wanted.distinct(), wanted.columns, "left_semi", nulls_match=True)
+    return lookup_join(rows, wanted.distinct(), wanted.columns, "left_semi", nulls_match=True)
 
 
 def rows_not_among(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that agree with no row of `unwanted` in all of its columns; nulls are equal."""
-    return join_summary(rows, unwanted.distinct(), unwanted.columns, "left_anti", nulls_match=True)
+    return lookup_join(rows, unwanted.distinct(), unwanted.columns, "left_anti", nulls_match=True)
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool, profile: DataFrame, origin: Column
+) -> DataFrame:
+    if not fits_broadcast(lookup) and (hot := _hot_keys(profile, keys)):
+        if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+            raise TypeError(f"the join keys {keys} must have the same types on both sides to hash alike")
+        salts = F.when(key_hash(keys).isin(hot), SALTS_PER_SHARE * share_count(rows.sparkSession)).otherwise(1)
+        rows = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "_salt"]
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[float]:
+    profiled = rows.select(*keys).sample(PROFILED_SHARE, seed=0)
+    (bounds,) = profiled.agg(share_bounds(key_hash(keys), share_count(rows.sparkSession))).first()
+    return hot_hashes(bounds)

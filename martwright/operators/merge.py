@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import join_summary
+from martwright.operators.joins import lookup_join
 
 OUTCOME = "merge_outcome"
 
@@ -23,7 +23,7 @@ def matched_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], carr
     Only the target's key columns are read, plus any named in `carry`, which are kept in the result.
     """
     source_counts = source.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("source_rows"))
-    return join_summary(target.select(*keys, *carry), source_counts, keys).distinct()
+    return lookup_join(target.select(*keys, *carry), source_counts, keys).distinct()
 
 
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], matches: DataFrame | None = None) -> DataFrame:
@@ -39,17 +39,17 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], matches: Da
         .groupBy(*keys)
         .agg(F.count("*").alias("_offers"), F.any_value(F.struct(*target.columns)).alias("_offer"))
     )
-    existing = join_summary(target, offers, keys, "left").selectExpr(
+    existing = lookup_join(target, offers, keys, "left").selectExpr(
         *[f"IF(_offers = 1, _offer.`{name}`, `{name}`) AS `{name}`" for name in target.columns],
         f"CASE WHEN _offers = 1 THEN 'updated' WHEN _offers > 1 THEN 'conflict' ELSE 'kept' END AS {OUTCOME}",
     )
-    unmatched = join_summary(source, matches, keys, "left_anti")
+    unmatched = lookup_join(source, matches, keys, "left_anti")
     return existing.unionByName(unmatched.withColumn(OUTCOME, F.lit("inserted")))
 
 
 def ambiguous_rows(source: DataFrame, keys: Sequence[str], matches: DataFrame) -> DataFrame:
     """The source rows that a merge leaves unapplied because they compete for one target key."""
-    return join_summary(source, matches.where("source_rows > 1"), keys, "left_semi").select(*source.columns)
+    return lookup_join(source, matches.where("source_rows > 1"), keys, "left_semi")
 
 
 def conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

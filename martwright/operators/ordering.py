@@ -3,21 +3,20 @@
 A plain window sends all rows of a key to one task. Here a quick profile finds the keys that hold more
 than a task's share of the rows and cuts those into slices along the order. Each slice is windowed by
 itself, and learns what it must know of the other slices from one extra summary row. Other keys take
-the plain window. The profile only affects how the work is spread, never the result.
+the plain window.
 
 `order` names a numeric column that is never null and is unique within a key. The input is read more
 than once, so pass a table scan or a materialized frame.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SLICES = 32
+from martwright.operators.skew import hot_hashes, key_hash, share_bounds, share_count
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -66,18 +65,11 @@ def _own_rows(windowed: DataFrame, order: str) -> DataFrame:
 
 def _slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, bool]:
     """Add `_slice`, which rises with `order` within a hot key and is null for other keys."""
-    slices = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    steps = F.expr(f"array({', '.join(f'{step / slices}D' for step in range(1, slices))})")
-    key_hash = F.xxhash64(*keys)
-    key_marks, order_marks = rows.agg(
-        F.percentile_approx(key_hash, steps, 10 * slices),
-        F.percentile_approx(F.col(order).cast("double"), steps, 10 * slices),
-    ).first()
-    # A key that spans two quantiles holds at least about one slice's share of the rows.
-    hot_hashes = [float(mark) for mark, spans in Counter(key_marks or []).items() if spans > 1]
-    if not hot_hashes:
+    shares = share_count(rows.sparkSession)
+    key_bounds, order_bounds = rows.agg(share_bounds(key_hash(keys), shares), share_bounds(F.col(order), shares)).first()
+    hot = hot_hashes(key_bounds)
+    if not hot:
         return rows.withColumn("_slice", F.lit(None).cast("double")), False
-    bucketizer = Bucketizer(splits=[-math.inf, *sorted(set(order_marks)), math.inf], inputCol=order, outputCol="_slice")
-    # Quantiles are computed in double precision, so the hashes are compared in it too.
-    is_hot = key_hash.cast("double").isin(hot_hashes)
-    return bucketizer.transform(rows).withColumn("_slice", F.when(is_hot, F.col("_slice"))), True
+    splits = [-math.inf, *sorted(set(order_bounds)), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
+    return sliced.withColumn("_slice", F.when(key_hash(keys).isin(hot), F.col("_slice"))), True

@@ -3,13 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start, months_apart
 from martwright.locations import materialize, scratch_folder
+from martwright.operators.itemsets import frequent_itemsets
 from martwright.operators.ordering import with_running_total
+from martwright.plans.retail.reports import total_price
 
 SCORE_LEVELS = 5
 
@@ -26,12 +27,12 @@ def customer_activity(mart: DataFrame) -> DataFrame:
         mart.groupBy("id").agg(
             F.max("date").alias("last_date"),
             F.count_distinct("ticket_no").alias("tickets"),
-            F.expr("coalesce(sum(price), 0) AS total_price"),
+            total_price(),
         )
     )
     (latest,) = activity.agg(F.max(F.unix_date("last_date"))).first()
     recency = (F.lit(latest) - F.unix_date("last_date")).cast("bigint")
-    return activity.select("id", recency.alias("recency_days"), "tickets", "total_price")
+    return activity.select("id", recency.alias("recency_days"), "tickets", "total_price").fillna(0, ["total_price"])
 
 
 def rfm_scores(activity: DataFrame) -> DataFrame:
@@ -84,8 +85,9 @@ def heavy_customers(till_lines: DataFrame, min_share: Fraction = Fraction(1, 100
     """
     keys = till_lines.selectExpr("ss_customer_sk AS customer_key").dropna()
     (candidates,) = keys.freqItems(["customer_key"], float(min_share / 2)).first()
-    candidate_or_rest = f"IF(array_contains(array({', '.join(f'{key}L' for key in [0, *candidates])}), customer_key), customer_key, NULL)"
-    counts = keys.groupBy(F.expr(candidate_or_rest).alias("customer_key")).agg(F.count("*").alias("approx_rows"))
+    candidate_or_rest = F.when(F.col("customer_key").isin(candidates), F.col("customer_key"))
+    counts = keys.groupBy(candidate_or_rest.alias("customer_key")).agg(F.count("*").alias("approx_rows"))
+    counts = materialize(counts)
     all_rows = counts.agg(F.sum("approx_rows")).scalar()
     return counts.where(F.col("approx_rows") * min_share.denominator >= all_rows * min_share.numerator).dropna()
 
@@ -93,16 +95,9 @@ def heavy_customers(till_lines: DataFrame, min_share: Fraction = Fraction(1, 100
 def frequent_class_sets(mart: DataFrame, min_share: Fraction = Fraction(1, 200), min_baskets: int = 10) -> DataFrame:
     """Sets of product classes, of any size, found on at least `min_share` and `min_baskets` of the tickets."""
     # A basket holds each class once, so its size is bounded by the class list, not by the ticket's length.
-    classified = mart.where("product_class IS NOT NULL")
-    baskets = materialize(classified.groupBy("ticket_no").agg(F.collect_set("product_class").alias("items")).select("items"))
-    total = baskets.count()
-    needed = max(min_baskets, math.ceil(total * min_share))
-    if needed <= total:
-        # FP-growth rounds its threshold up from a float; half a basket of slack makes that exact.
-        partitions = int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        found = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=partitions).fit(baskets).freqItemsets
-    else:
-        found = baskets.selectExpr("items", "0L AS freq").limit(0)
-    return found.selectExpr(
-        "sort_array(items) AS classes", "size(items) AS set_size", "freq AS baskets", f"freq / {max(total, 1)} AS support"
-    )
+    per_ticket = mart.where("product_class IS NOT NULL").groupBy("ticket_no")
+    with scratch_folder(mart.sparkSession) as scratch:
+        baskets = scratch.keep(per_ticket.agg(F.collect_set("product_class").alias("items")).select("items"))
+        total = baskets.count()
+        found = frequent_itemsets(baskets, max(min_baskets, math.ceil(total * min_share)))
+    return found.selectExpr("items AS classes", "size(items) AS set_size", "baskets", f"baskets / {total} AS support")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import fits_broadcast, lookup_join, star_join
 from martwright.sources.inputs import read_inputs
 
 MART_TABLE = "campaign_sales"
@@ -29,10 +32,22 @@ MART_COLUMNS = {
     "product_class": "i_class",
 }
 
+# The mart's key columns, each with the dimension key that it refers to.
+DIMENSION_KEYS = {"id": "c_customer_sk", "sold_sk": "d_date_sk", "item_id": "i_item_sk"}
+
+
+def in_period(first_day: str, last_day: str) -> Column:
+    """True for mart rows of these days, both inclusive and given as text such as '2000-10-15'."""
+    return F.col("date").between(date.fromisoformat(first_day), date.fromisoformat(last_day))
+
 
 @dataclass(frozen=True)
 class Star:
-    """The till lines and their three dimensions, each of which is unique on its key."""
+    """The till lines and their three dimensions, under the mart's column names. Dimension keys are unique.
+
+    Customers and items grow with the business, so none is assumed to fit a broadcast: each join checks
+    the size of the columns it needs and otherwise shuffles with its hot keys salted.
+    """
 
     till_lines: DataFrame
     customers: DataFrame
@@ -41,46 +56,60 @@ class Star:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
-        return cls(*read_inputs(spark, data_dir, "store_sales", "retail_customer", "date_dim", "retail_item"))
-
-    def mart(self) -> DataFrame:
-        """One row per till line whose three keys are all known; repeated lines stay.
-
-        Customers and items grow with the business, so no broadcast is forced: Spark broadcasts a
-        dimension that it measures as small, and otherwise shuffles and splits hot keys. The calendar
-        comes first because date filters act through it, and customers before items so that the join
-        most likely to shuffle moves the narrowest rows.
-        """
-        joined = (
-            self.till_lines.join(self.dates, F.expr("ss_sold_date_sk = d_date_sk"))
-            .join(self.customers, F.expr("ss_customer_sk = c_customer_sk"))
-            .join(self.items, F.expr("ss_item_sk = i_item_sk"))
-        )
-        return joined.selectExpr(*[f"{source} AS {name}" for name, source in MART_COLUMNS.items()])
+        sources = read_inputs(spark, data_dir, "store_sales", "retail_customer", "date_dim", "retail_item")
+        return cls(*map(_with_mart_names, sources))
 
     def with_lines(self, till_lines: DataFrame) -> Star:
-        return replace(self, till_lines=till_lines)
+        """The same dimensions around other till lines, such as a micro-batch."""
+        return replace(self, till_lines=_with_mart_names(till_lines))
 
-    def during(self, first_day: str, last_day: str) -> Star:
-        """Narrow to these days, both inclusive.
+    def on_days(self, condition: Column) -> Star:
+        """Narrow to the days whose `date` meets `condition`.
 
         The span of their date keys is looked up first, so that the scan of the till lines can skip
         whatever lies outside it.
         """
-        dates = self.dates.where(F.col("d_date").between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day))))
-        low, high = dates.agg(F.min("d_date_sk"), F.max("d_date_sk")).first()
-        in_span = F.col("ss_sold_date_sk").between(F.lit(low), F.lit(high))
-        return replace(self, till_lines=self.till_lines.where(in_span), dates=dates)
+        dates = self.dates.where(condition)
+        low, high = dates.agg(F.min("sold_sk"), F.max("sold_sk")).first()
+        return replace(self, till_lines=self.till_lines.where(F.col("sold_sk").between(low, high)), dates=dates)
+
+    def mart(self, *columns: str) -> DataFrame:
+        """One row per till line whose three keys are all known, with these mart columns or else all 14."""
+        columns = columns or tuple(MART_COLUMNS)
+        # Customers come before items, so that the join most likely to shuffle moves the narrowest rows.
+        return self._joined(columns, "sold_sk", "id", "item_id").select(*columns)
+
+    def summed(self, *columns: str) -> DataFrame:
+        """These mart columns with `price` and `lines`, where one row may stand for several lines.
+
+        This is for reports that ignore what was bought. If the customer join must shuffle, each
+        customer's lines are summed before it, so that it moves a row per visit instead of one per line.
+        """
+        customers = self._dimension("id", columns)
+        if fits_broadcast(customers):
+            return self.mart(*columns, "price").withColumn("lines", F.lit(1))
+        lines = self._joined(columns, "sold_sk", "item_id")
+        sums = lines.groupBy(*[name for name in lines.columns if name in ("id", *columns)]).agg(
+            F.sum("price").alias("price"), F.count("*").alias("lines")
+        )
+        return lookup_join(sums, customers, ["id"], profile=self.till_lines).select(*columns, "price", "lines")
 
     def join_losses(self) -> DataFrame:
         """Till lines and their price total by the state of each key: 'ok', 'null' or 'unknown'."""
-        lookups = {
-            "customer_state": ("ss_customer_sk", "c_customer_sk", self.customers),
-            "date_state": ("ss_sold_date_sk", "d_date_sk", self.dates),
-            "item_state": ("ss_item_sk", "i_item_sk", self.items),
-        }
-        lines = self.till_lines
-        for state, (line_key, key, dimension) in lookups.items():
-            label = F.expr(f"CASE WHEN {line_key} IS NULL THEN 'null' WHEN {key} IS NULL THEN 'unknown' ELSE 'ok' END")
-            lines = lines.join(dimension, F.expr(f"{line_key} = {key}"), "left").withColumn(state, label)
-        return lines.groupBy(*lookups).agg(F.count("*").alias("row_count"), F.sum("ss_sales_price").alias("total_price"))
+        states = {"id": "customer_state", "sold_sk": "date_state", "item_id": "item_state"}
+        known = {key: self._dimension(key, ()).withColumn(state, F.lit("ok")) for key, state in states.items()}
+        labels = [f"coalesce({state}, nvl2({key}, 'unknown', 'null')) AS {state}" for key, state in states.items()]
+        totals = F.count("*").alias("row_count"), F.sum("price").alias("total_price")
+        return star_join(self.till_lines, known, "left").groupBy(*map(F.expr, labels)).agg(*totals)
+
+    def _dimension(self, key: str, columns: Collection[str]) -> DataFrame:
+        dimension = {"id": self.customers, "sold_sk": self.dates, "item_id": self.items}[key]
+        return dimension.select(*[name for name in dimension.columns if name in (key, *columns)])
+
+    def _joined(self, columns: Collection[str], *keys: str) -> DataFrame:
+        return star_join(self.till_lines, {key: self._dimension(key, columns) for key in keys})
+
+
+def _with_mart_names(source: DataFrame) -> DataFrame:
+    names = {column: name for name, column in [*MART_COLUMNS.items(), *DIMENSION_KEYS.items()]}
+    return source.toDF(*[names.get(column, column) for column in source.columns])

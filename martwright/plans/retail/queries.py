@@ -7,39 +7,39 @@ from pyspark.sql import functions as F
 
 from martwright.plans.retail import customers, reports
 from martwright.plans.retail.forecast import forecast_daily_totals
-from martwright.plans.retail.mart import Star
+from martwright.plans.retail.mart import Star, in_period
 from martwright.plans.retail.recommendations import recommend_items
 from martwright.plans.retail.segments import assign_segments
 from martwright.sources.inputs import read_input
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Star.read(spark, data_dir).mart()
+def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_activity(Star.read(spark, data_dir).summed("id", "date", "ticket_no"))
 
 
 def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report: each day's price total and its lines with an item and a customer, in date order."""
-    return reports.daily_sales(_mart(spark, data_dir))
+    return reports.daily_sales(Star.read(spark, data_dir).summed("date", "customer_id"))
 
 
 def customer_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price total of each customer account and first name."""
-    return reports.customer_spend(_mart(spark, data_dir))
+    return reports.customer_spend(Star.read(spark, data_dir).summed("customer_id", "first_name"))
 
 
 def category_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sales lines in each item category, smallest first."""
-    return reports.category_counts(_mart(spark, data_dir))
+    return reports.category_counts(Star.read(spark, data_dir).mart("category"))
 
 
 def sales_extract_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight columns of the whole mart in date order, for hand-over to other teams."""
-    return reports.sorted_extract(_mart(spark, data_dir))
+    return reports.sorted_extract(Star.read(spark, data_dir).mart(*reports.EXTRACT_COLUMNS))
 
 
 def one_day_sales_lookup(spark: SparkSession, data_dir: str, day: str = "2000-10-15") -> DataFrame:
     """The sales of one day."""
-    return reports.sales_on(Star.read(spark, data_dir).during(day, day).mart(), day)
+    return Star.read(spark, data_dir).on_days(in_period(day, day)).mart(*reports.LOOKUP_COLUMNS)
 
 
 def mart_join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +49,25 @@ def mart_join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct customers, items and tickets, its new customers, and revenue counting quantity."""
-    return reports.distinct_reach(_mart(spark, data_dir))
+    mart = Star.read(spark, data_dir).mart("date", "id", "item_id", "ticket_no", "quantity", "price")
+    return reports.distinct_reach(mart)
 
 
 def monthly_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance summary by month, category and class, with subtotals and a grand total."""
-    return reports.category_rollup(_mart(spark, data_dir))
+    mart = Star.read(spark, data_dir).mart("date", "category", "product_class", "quantity", "price")
+    return reports.category_rollup(mart)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling items of every category and year."""
-    return reports.top_products(_mart(spark, data_dir))
+    mart = Star.read(spark, data_dir).mart("date", "category", "item_id", "product_name", "price")
+    return reports.top_products(mart)
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers of each category, per month and per year."""
-    return reports.estimated_reach(_mart(spark, data_dir))
+    return reports.estimated_reach(Star.read(spark, data_dir).mart("date", "category", "id"))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,29 +77,30 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency and spend scores from 1 to 5, for choosing campaign audiences."""
-    return customers.rfm_scores(customers.customer_activity(_mart(spark, data_dir)))
+    return customers.rfm_scores(_activity(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time customers come back in later months."""
-    return customers.cohort_retention(_mart(spark, data_dir))
+    return customers.cohort_retention(Star.read(spark, data_dir).summed("id", "date"))
 
 
 def basket_frequent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product classes that are often bought on one ticket, as candidates for bundles."""
-    return customers.frequent_class_sets(_mart(spark, data_dir))
+    return customers.frequent_class_sets(Star.read(spark, data_dir).mart("ticket_no", "product_class"))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
-    return assign_segments(customers.customer_activity(_mart(spark, data_dir)))
+    return assign_segments(_activity(spark, data_dir))
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2001-12-01") -> DataFrame:
     """The forecast and the actual price total of the 31 days from `cutoff`, learned from the days before."""
-    return forecast_daily_totals(_mart(spark, data_dir), date.fromisoformat(cutoff), days=31)
+    return forecast_daily_totals(Star.read(spark, data_dir).summed("date"), date.fromisoformat(cutoff), days=31)
 
 
 def campaign_item_recommendations(spark: SparkSession, data_dir: str, cutoff: str = "2001-07-01") -> DataFrame:
     """Ten items that each customer has not bought yet, learned from the sales before `cutoff`."""
-    return recommend_items(_mart(spark, data_dir).where(F.col("date") < date.fromisoformat(cutoff)))
+    before_cutoff = Star.read(spark, data_dir).on_days(F.col("date") < date.fromisoformat(cutoff))
+    return recommend_items(before_cutoff.mart("id", "item_id", "product_class"))

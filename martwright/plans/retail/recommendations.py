@@ -10,61 +10,91 @@ a class share a boost, so a customer who owns k items of a shelf can only want i
 Classes they never bought from have the least boost, and the shop's shelf covers those in the same way.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.locations import materialize
 from martwright.operators.changes import repeat_rows
+from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import with_position
+from martwright.session import run_together
 
-# Each item stands on the shelf of its class, if it has one, and on the shop's, which is named ''.
-_SHELVES = "explode(IF(product_class IS NULL, array(''), array('', concat('class ', product_class))))"
+_IS_SHOP = "shelf = 'shop'"
 
 
 def recommend_items(history: DataFrame, count: int = 10) -> DataFrame:
     """For each customer in `history`, the `count` best items that others have bought and they have not."""
     bought = materialize(history.select("id", "item_id", "product_class").distinct())
-    items = materialize(bought.groupBy("item_id", "product_class").agg(F.count("*").alias("buyers")))
-    owned = materialize(bought.withColumn("shelf", F.expr(_SHELVES)).groupBy("id", "shelf").agg(F.count("*").alias("owned")))
-
-    shelved = items.withColumn("shelf", F.expr(_SHELVES))
-    shelves = materialize(shelved.groupBy("shelf").agg(F.count("*").alias("stock"), F.sum("buyers").alias("purchases")))
-    # The fraction breaks ties between equally popular items without changing their order otherwise.
-    by_popularity = F.expr("CAST(-buyers AS decimal(18, 0)) + CAST(item_id AS decimal(19, 0)) * 0.00000000000000000001")
-    places = materialize(with_position(shelved.withColumn("_order", by_popularity), ["shelf"], "_order", "place").drop("_order"))
-
-    weight = _taste_weight(owned, shelves)
-    visits = owned.join(shelves, "shelf").selectExpr(
-        "id", "shelf", f"least(stock, owned + {count}) AS depth", f"IF(shelf = '', 1D, 1 + {weight}D * owned / purchases) AS boost"
-    )
-    candidates = repeat_rows(visits, F.col("depth"), number_as="place").join(places, ["shelf", "place"])
-    offers = candidates.selectExpr("id", "item_id", "buyers * boost AS score", "false AS is_owned")
+    per_shelf = _shelved(bought).groupBy("id", "shelf").agg(F.count("*").alias("owned"))
+    owned, places = run_together(history.sparkSession, partial(materialize, per_shelf), partial(_shelf_places, bought))
+    offers = _candidates(owned, places, count).selectExpr("id", "item_id", "score", "false AS is_owned")
     scored = (
         offers.union(bought.selectExpr("id", "item_id", "0D", "true"))
         .groupBy("id", "item_id")
         .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where("NOT is_owned")
     )
+    # Spark applies the rank filter in each task before the shuffle.
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), "item_id")
     ranked = scored.select("id", F.row_number().over(best_first).alias("item_rank"), "item_id")
     return ranked.where(F.col("item_rank") <= count)
 
 
+def _shelved(items: DataFrame) -> DataFrame:
+    """Each row once for the shop's shelf and, if it has a class, once for that class's."""
+    return items.selectExpr("*", "stack(2, 'shop', 'class ' || product_class) AS (shelf)").where("shelf IS NOT NULL")
+
+
+def _shelf_places(bought: DataFrame) -> DataFrame:
+    """Each item's `buyers`, and its `place` on each of its shelves."""
+    items = materialize(bought.groupBy("item_id", "product_class").agg(F.count("*").alias("buyers")))
+    # A fraction between -1/4 and 1/4 tells equally popular items apart, so that a long tie can be sliced.
+    ordered = _shelved(items).withColumn("_order", F.xxhash64("item_id") / 2.0**65 - F.col("buyers"))
+    placed = with_position(ordered, ["shelf"], "_order", "place")
+    return materialize(placed.select("shelf", "place", "item_id", "buyers"))
+
+
+def _candidates(owned: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    """Items, with their `score`, among which each customer's best unowned ones are sure to be."""
+    shelves = materialize(
+        places.groupBy("shelf").agg(
+            F.count("*").alias("stock"), F.sum("buyers").alias("purchases"), F.max("buyers").alias("most_buyers")
+        )
+    )
+    boost = f"IF({_IS_SHOP}, 1D, 1 + {_taste_weight(owned, shelves)}D * owned / purchases)"
+    visits = lookup_join(owned, shelves, ["shelf"]).selectExpr(
+        "id", "shelf", "stock", "most_buyers", f"owned + {count} AS place", f"{boost} AS boost"
+    )
+    # The deepest place a customer needs on a shelf has `count` unowned items at or before it, so no item
+    # with a lower score than that one can be among their best.
+    with_floor = lookup_join(visits, places, ["shelf", "place"], "left").selectExpr(
+        "id",
+        "shelf",
+        "boost",
+        "most_buyers",
+        "least(place, stock) AS depth",
+        "coalesce(max(buyers * boost) OVER (PARTITION BY id), 0) AS floor",
+    )
+    wanted = repeat_rows(with_floor.where("most_buyers * boost >= floor"), F.col("depth"), number_as="place")
+    found = lookup_join(wanted, places, ["shelf", "place"])
+    return found.withColumn("score", F.expr("buyers * boost")).where("score >= floor")
+
+
 def _taste_weight(owned: DataFrame, shelves: DataFrame) -> float:
     """How many of the shop's purchases one of a customer's own is worth, by the method of moments.
 
     Under a Dirichlet prior, how much more often two items of one customer share a class than two of
     the whole shop's purchases do tells how strongly tastes differ.
     """
-    pairs = "double(owned) * (owned - 1)"
-    per_customer = owned.groupBy("id").agg(
-        F.expr(f"try_divide(sum(IF(shelf = '', 0, {pairs})), sum(IF(shelf = '', {pairs}, 0))) AS same_class")
-    )
-    (personal,) = per_customer.agg(F.avg("same_class")).first()
+    twos = "sum(double(owned) * (owned - 1))"
+    same_class = f"try_divide(nvl({twos} FILTER (WHERE NOT {_IS_SHOP}), 0), {twos} FILTER (WHERE {_IS_SHOP}))"
+    (personal,) = owned.groupBy("id").agg(F.expr(same_class).alias("share")).agg(F.avg("share")).first()
+    if not personal:
+        return 0.0
     purchases, squares = shelves.selectExpr(
-        "sum(IF(shelf = '', purchases, 0))", "sum(IF(shelf = '', 0, pow(purchases, 2)))"
+        f"sum(purchases) FILTER (WHERE {_IS_SHOP})", f"sum(pow(purchases, 2)) FILTER (WHERE NOT {_IS_SHOP})"
     ).first()
-    if personal is None:
-        return 0.0
     by_chance = squares / purchases**2
     return purchases * max(personal - by_chance, 0.0) / max(1 - personal, 0.01)

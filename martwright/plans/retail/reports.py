@@ -1,4 +1,6 @@
-"""Sales reports. Each takes the mart, stored or not, and returns a lazy frame."""
+"""Sales reports. Each takes the mart, stored or not, or just the columns of it that it reads."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +15,18 @@ LOOKUP_COLUMNS = ("date", "price", "item_id", "customer_id")
 SKETCH_BITS = 14
 
 
+def total_price() -> Column:
+    """The exact sum of the prices, of one type whether or not they were partly summed before."""
+    return F.expr("CAST(sum(price) AS decimal(28, 2)) AS total_price")
+
+
 def sales_totals(mart: DataFrame, *keys: str) -> DataFrame:
-    """The price total, and the lines that name an item and a customer account. Quantity is not counted."""
+    """The price total, the lines (each has a product) and those with a customer account. Quantity is not counted."""
+    lines = F.col("lines") if "lines" in mart.columns else F.lit(1)
     return mart.groupBy(*keys).agg(
-        F.sum("price").alias("total_price"),
-        F.count("item_id").alias("count_products"),
-        F.count("customer_id").alias("count_customers"),
+        total_price(),
+        F.sum(lines).alias("count_products"),
+        F.sum(F.nvl2("customer_id", lines, F.lit(0))).alias("count_customers"),
     )
 
 
@@ -27,7 +35,7 @@ def daily_sales(mart: DataFrame) -> DataFrame:
 
 
 def customer_spend(mart: DataFrame) -> DataFrame:
-    return mart.groupBy("customer_id", "first_name").agg(F.sum("price").alias("total_price"))
+    return mart.groupBy("customer_id", "first_name").agg(total_price())
 
 
 def category_counts(mart: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def sorted_extract(mart: DataFrame) -> DataFrame:
 
 def sales_on(mart: DataFrame, day: str) -> DataFrame:
     """One day's sales; `day` is text such as '2000-10-15'."""
-    return mart.where(F.col("date") == F.to_date(F.lit(day))).select(*LOOKUP_COLUMNS)
+    return mart.where(F.col("date") == date.fromisoformat(day)).select(*LOOKUP_COLUMNS)
 
 
 def distinct_reach(mart: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def top_products(mart: DataFrame, count: int = 10) -> DataFrame:
     totals = (
         mart.where("price IS NOT NULL")
         .groupBy(F.year("date").alias("sales_year"), "category", "item_id", "product_name")
-        .agg(F.sum("price").alias("total_price"))
+        .agg(total_price())
     )
     # Spark applies the rank filter in each task before the shuffle, so a large category is never gathered.
     best_first = Window.partitionBy("sales_year", "category").orderBy(F.desc("total_price"), "item_id")

@@ -1,11 +1,14 @@
 """Customer segments learned from recency, frequency and spend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.reuse import reused
+from martwright.session import run_together
 
 MEASURES = ("recency_days", "tickets", "total_price")
 
@@ -24,9 +27,7 @@ def assign_segments(activity: DataFrame, segments: int = 5, restarts: int = 2) -
     assembled = VectorAssembler(inputCols=list(logs), outputCol="_logs").transform(logged)
     points = StandardScaler(inputCol="_logs", outputCol="features", withMean=True).fit(assembled).transform(assembled)
     with reused(points.select("features")) as features:
-        models = [
-            KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(features)
-            for seed in range(restarts)
-        ]
+        learners = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01) for seed in range(restarts)]
+        models = run_together(activity.sparkSession, *[partial(learner.fit, features) for learner in learners])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*activity.columns, "segment")
+    return best.transform(points).select(*activity.columns, F.col("prediction").alias("segment"))

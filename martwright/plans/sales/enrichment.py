@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import inserted
+from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import latest_per_key
 from martwright.schemas import STORE
 
@@ -13,7 +14,7 @@ def enrich(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
     A sale with a null or unknown store drops out, and a store that is listed twice doubles its sales.
     """
-    return sales.join(stores, "store_id").select(*sales.columns, "location", "employees")
+    return lookup_join(sales, stores, ["store_id"])
 
 
 def latest_store_rows(updates: DataFrame) -> DataFrame:
@@ -23,8 +24,8 @@ def latest_store_rows(updates: DataFrame) -> DataFrame:
 
 def stores_as_of(stores: DataFrame, updates: DataFrame, change_set: int) -> DataFrame:
     """The stores after the updates up to `change_set`. An update replaces all rows of its store, or adds it."""
-    due = updates.where(F.col("round_no") <= change_set)
-    return stores.join(due, "store_id", "left_anti").unionByName(latest_store_rows(due))
+    updated = latest_store_rows(updates.where(F.col("round_no") <= change_set))
+    return lookup_join(stores, updated, ["store_id"], "left_anti").unionByName(updated)
 
 
 def revenue_by_store(sales: DataFrame, stores: DataFrame) -> DataFrame:

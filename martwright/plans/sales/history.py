@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import apply_changes, inserted
-from martwright.operators.joins import join_summary
+from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import with_next
 
 
@@ -21,7 +21,7 @@ def version_history(first_rows: DataFrame, changes: DataFrame) -> DataFrame:
     """
     changes = changes.where("id IS NOT NULL")
     first_change = changes.groupBy("id").agg(F.min("change_seq").alias("valid_to_seq"))
-    original = join_summary(first_rows.where("id IS NOT NULL"), first_change, ["id"], "left")
+    original = lookup_join(first_rows.where("id IS NOT NULL"), first_change, ["id"], "left")
     later = inserted(with_next(changes, ["id"], "change_seq", F.col("change_seq"), "valid_to_seq"))
     return original.unionByName(later, allowMissingColumns=True).selectExpr(
         *first_rows.columns, "change_seq AS valid_from_seq", "valid_to_seq", "valid_to_seq IS NULL AS is_current"

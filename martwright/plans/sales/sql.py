@@ -61,7 +61,18 @@ STAGING_AFTER_THIRD_SET_SQL = _staging_after("round_no <= 3")
 APPENDED_SALES_SQL = f"{ENRICHED_STAGING_SQL} UNION ALL {_enriched(NET_CHANGES_PER_SET_SQL)}"
 MERGED_SALES_SQL = _merged(ENRICHED_STAGING_SQL, "true")
 APPENDED_THEN_MERGED_SALES_SQL = _merged(f"{APPENDED_SALES_SQL} WHERE round_no <= 2", "round_no > 2")
-MIRRORED_SALES_SQL = _enriched(_staging_after("true"))
+
+# A DELETE of an absent row does nothing, so a row's count is its final balance less its deepest deficit.
+MIRRORED_SALES_SQL = _enriched(f"""
+    SELECT {SALE_COLUMNS}, unnest(range((arg_max(balance, round_no) - least(min(balance), 0))::BIGINT))
+    FROM (
+        SELECT *, sum(weight) OVER (PARTITION BY {SALE_COLUMNS} ORDER BY round_no) AS balance
+        FROM (
+            SELECT 0 AS round_no, *, 1 AS weight FROM sales_raw_staging
+            UNION ALL SELECT {_PER_SET}, IF(change_action = 'INSERT', 1, -1) FROM sales_changes
+        )
+    ) GROUP BY {SALE_COLUMNS}
+""")
 
 _WITH_MERGE_SIDES = f"WITH target AS ({ENRICHED_STAGING_SQL}), source AS ({_enriched(_net_inserts())})"
 
@@ -82,7 +93,7 @@ GROUP BY id, target_rows HAVING count(*) > 1
 """
 
 FINAL_TABLE_DRIFT_SQL = f"""
-WITH maintained AS ({MERGED_SALES_SQL}), rebuilt AS ({MIRRORED_SALES_SQL}),
+WITH maintained AS ({MERGED_SALES_SQL}), rebuilt AS ({_enriched(_staging_after("true"))}),
 counted AS (
     SELECT id,
            (SELECT count(*) FROM maintained WHERE id IS NOT DISTINCT FROM differing.id) AS maintained_rows,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.locations import scratch_folder
 from martwright.operators.changes import inserted
+from martwright.operators.joins import lookup_join
 from martwright.plans.sales.enrichment import enrich, latest_store_rows, stores_as_of
 from martwright.plans.sales.final_table import start_final_table
 from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
@@ -44,7 +45,7 @@ def sales_late_store_retry(spark: SparkSession, data_dir: str, warehouse_dir: st
         # The parked table changes last, so a retry finds the same sales waiting.
         waiting = parked.read().union(sales)
         loaded.append(enrich(waiting, stores).withColumn("loaded_round", F.lit(batch.number)), batch)
-        parked.overwrite(waiting.join(stores, "store_id", "left_anti").select(*waiting.columns), batch)
+        parked.overwrite(lookup_join(waiting, stores, ["store_id"], "left_anti"), batch)
 
     _consume_with_stores(warehouse, data_dir, load_or_park)
     return loaded.read().unionByName(parked.read(), allowMissingColumns=True)

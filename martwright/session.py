@@ -1,14 +1,18 @@
-"""A Spark session with the settings these jobs run best under."""
+"""Starting a Spark session and sharing it between independent pieces of work."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings, so the jobs can also run in a session made elsewhere.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when that costs the next stage a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # Incremental jobs run the same plans for every batch; the default cache is too small to keep their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -20,3 +24,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("martwright").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Submit independent Spark actions side by side, so that small ones do not leave executors idle."""
+    first, *others = actions
+    with ThreadPoolExecutor(max(1, len(others))) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(future.result() for future in started)]

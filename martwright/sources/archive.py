@@ -1,32 +1,39 @@
 """CSV deliveries kept as tables: a manifest with a row per file, and the files' lines."""
 
+from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.locations import OwnLocation, materialize
-from martwright.operators.joins import join_summary
+from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import with_position
-from martwright.sources.inputs import read_input
+from martwright.sources.inputs import read_inputs
 from martwright.sources.stage import Stage
 
 
+@dataclass(frozen=True)
 class FileArchive:
     """`files` has file_id, file_name, wave and modified_at; `lines` has file_id, line_no and line_text."""
 
-    def __init__(self, files: DataFrame, lines: DataFrame):
-        self.files = files
-        self.lines = lines.join(files, "file_id", "left_semi")
+    files: DataFrame
+    lines: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "FileArchive":
-        return cls(read_input(spark, data_dir, "stage_files"), read_input(spark, data_dir, "stage_lines"))
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        return cls(*read_inputs(spark, data_dir, "stage_files", "stage_lines"))
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        return lookup_join(self.lines, files.select("file_id"), ["file_id"], "left_semi")
 
     def data_lines(self) -> DataFrame:
-        """All lines but each file's first and the empty ones."""
-        headers = materialize(self.lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
-        return self.lines.where("line_text != ''").join(headers, ["file_id", "line_no"], "left_anti")
+        """The lines of the listed files, except each file's first and the empty ones."""
+        first_lines = self.lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"))
+        headers = materialize(first_lines.join(self.files, "file_id", "left_semi"))
+        lines = lookup_join(self.lines, headers, ["file_id"])
+        return lines.where("line_no > header_no AND line_text != ''").drop("header_no")
 
     def duplicate_files(self) -> DataFrame:
         """Files with the same lines in the same order as one delivered before, their `original_file_id`.
@@ -39,11 +46,9 @@ class FileArchive:
         )
         files = materialize(self.files.join(checksums, "file_id", "left").fillna(0, ["line_count", "checksum"]))
         shared = files.groupBy("line_count", "checksum").count().where("count > 1")
-        suspects = join_summary(files, shared, ["line_count", "checksum"], "left_semi")
+        suspects = lookup_join(files, shared, ["line_count", "checksum"], "left_semi")
         line_digests = materialize(
-            self.lines.join(suspects, "file_id", "left_semi").selectExpr(
-                "file_id", "line_no", "unhex(sha2(line_text, 256)) AS line_digest"
-            )
+            self.lines_of(suspects).selectExpr("file_id", "line_no", "unhex(sha2(line_text, 256)) AS line_digest")
         )
         placed = with_position(line_digests, ["file_id"], "line_no", "position").selectExpr(
             "file_id", "sha2(concat(line_digest, binary(string(position))), 256) AS digest"
@@ -54,7 +59,7 @@ class FileArchive:
         contents = materialize(suspects.join(digests, "file_id", "left").fillna("", ["content"]))
         originals = contents.groupBy("content").agg(F.expr("min(struct(wave, file_id)).file_id AS original_file_id"))
         return (
-            join_summary(contents, originals, ["content"])
+            lookup_join(contents, originals, ["content"])
             .where("file_id != original_file_id")
             .select("file_id", "file_name", "original_file_id", "line_count")
         )
@@ -69,6 +74,7 @@ class Deliveries:
     def __init__(self, archive: FileArchive, stage: Stage):
         self.archive = archive
         self.stage = stage
+        self._outbox: OwnLocation | None = None
         self._landed: dict[int, OwnLocation] = {}
 
     @staticmethod
@@ -95,12 +101,17 @@ class Deliveries:
     def land(self, *waves: int) -> None:
         """Put the files of these waves in the stage, except those that are there already."""
         present = set(self.stage.folder.names())
-        for file in self._manifest:
-            name = f"wave{file.wave}_file{file.file_id}.csv"
-            if file.wave in waves and name not in present:
-                whole = self._assemble(file.file_id)
-                whole.set_modified(max(file.modified_ms, 0))
-                self._landed[file.file_id] = whole.move_to(self.stage.folder / name)
+        missing = [file for file in self._manifest if file.stage_file not in present]
+        due = [file for file in missing if file.wave in waves]
+        if due and self._outbox is None:
+            self._outbox = self._write_parts({file.wave for file in missing})
+        for file in due:
+            whole = self._assemble(self._outbox / f"file_id={file.file_id}")
+            whole.set_modified(max(file.modified_ms, 0))
+            self._landed[file.file_id] = whole.move_to(self.stage.folder / file.stage_file)
+        if due and due == missing:
+            self._outbox.remove()
+            self._outbox = None
 
     def withdraw_last(self) -> None:
         """Take back the highest-numbered file that this object has landed. Other files are never removed."""
@@ -109,14 +120,18 @@ class Deliveries:
 
     @cached_property
     def _manifest(self) -> list[Row]:
-        modified_ms = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', modified_at) AS modified_ms"
-        return self.archive.files.selectExpr("file_id", "wave", modified_ms).collect()
-
-    @cached_property
-    def _outbox(self) -> OwnLocation:
-        """A hidden folder with the text of every file, in consecutive parts."""
+        """A row per file, as large as the listing of the stage that it fills."""
+        return self.archive.files.selectExpr(
+            "file_id",
+            "wave",
+            "concat('wave', wave, '_file', file_id, '.csv') AS stage_file",
+            "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', modified_at) AS modified_ms",
+        ).collect()
+
+    def _write_parts(self, waves: set[int]) -> OwnLocation:
+        """Write the files of these waves to a hidden folder, a large one as consecutive parts from many tasks."""
         outbox = self.stage.folder.unique_child("_outbox-")
-        lines = self.archive.lines
+        lines = self.archive.lines_of(self.archive.files.where(F.col("wave").isin(waves)))
         if outbox.can_join_files():
             spread = lines.repartitionByRange("file_id", "line_no")
         else:
@@ -126,8 +141,8 @@ class Deliveries:
         ordered.write.partitionBy("file_id").text(outbox.path, compression="none", lineSep="\n")
         return outbox
 
-    def _assemble(self, file_id: int) -> OwnLocation:
-        folder = self._outbox / f"file_id={file_id}"
+    @staticmethod
+    def _assemble(folder: OwnLocation) -> OwnLocation:
         # Parts are named part-<task number>-..., and the number outgrows its zero padding in large jobs.
         parts = [folder / name for name in sorted(folder.names(), key=lambda name: int(name.split("-")[1]))]
         if len(parts) == 1:

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZTyp
 from martwright.functions.csv_text import split_fields, typed_value_sql
 from martwright.locations import Location, OwnLocation, new_scratch_folder
 from martwright.operators.conform import no_rows
+from martwright.operators.joins import lookup_join
 from martwright.schemas import BIGINT, TEXT, TIMESTAMP, declare, max_length
 
 EVERY_FILE = ".*"
@@ -65,10 +66,10 @@ def parse_lines(lines: DataFrame, schema: StructType, delimiter: str = ",") -> D
         "timestamp": unreadable(DateType, TimestampNTZType),
     }
     cases = " ".join(f"WHEN {' OR '.join(tests)} THEN '{reason}'" for reason, tests in faults.items() if tests)
-    # Exploding a one-element array keeps a later filter from splitting the line anew for every field.
-    split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("line_text"), delimiter))))
+    split = lines.withColumn("_fields", split_fields(F.col("line_text"), delimiter))
     typed = split.selectExpr("*", *[f"{typed_value_sql(text[f.name], f.dataType)} AS `{f.name}`" for f in schema])
-    return typed.selectExpr("* EXCEPT (_fields)", f"CASE {cases} END AS reason")
+    # A filter on a plain column would be pushed down and split the line anew for every field it tests.
+    return typed.selectExpr("* EXCEPT (_fields)", f"explode(array(CASE {cases} END)) AS reason")
 
 
 class Stage:
@@ -110,7 +111,7 @@ class Stage:
         """
         numbered = lines.withColumn("_scan_no", F.monotonically_increasing_id())
         if skip is not None:
-            numbered = numbered.join(skip, "stage_file", "left_anti")
+            numbered = lookup_join(numbered, skip, ["stage_file"], "left_anti")
         parsed = scratch.keep(
             parse_lines(numbered, schema, self.file_format.delimiter).selectExpr(
                 "* EXCEPT (line_text, reason)",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from martwright.locations import Location
 from martwright.schemas import INPUT_TABLES
 from martwright.sources.inputs import input_path, read_input
-from martwright.tables.layout import FILE_BYTES
+from martwright.tables.layout import file_count
 from martwright.tables.table import Batch
 from martwright.tables.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int =
     """An input table as a file stream that takes about `batches` micro-batches to catch up.
 
     A folder of files is streamed in place, so files added to it later are picked up too. A single
-    file cannot be divided among micro-batches; it is split once, into the warehouse.
+    file cannot be divided among micro-batches; it is split once, without a shuffle, into the warehouse.
     """
     spark = warehouse.spark
     folder = Location(spark, input_path(data_dir, name))
@@ -37,9 +37,10 @@ def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int =
         (whole,) = folder.files()
         folder = warehouse.folder / "split_inputs" / name
         if not folder.exists():
+            rows = read_input(spark, data_dir, name)
+            pieces = batches * file_count(spark, whole.size_bytes / batches)
             draft = warehouse.folder.unique_child("_")
-            pieces = max(batches, math.ceil(whole.size_bytes / FILE_BYTES))
-            read_input(spark, data_dir, name).repartition(pieces).write.parquet(draft.path)
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(draft.path)
             draft.move_to(folder)
     files_per_batch = max(1, math.ceil(len(folder.names()) / batches))
     reader = spark.readStream.schema(INPUT_TABLES[name])

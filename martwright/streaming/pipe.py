@@ -17,8 +17,9 @@ class Pipe:
         """Load the files that have landed since the last refresh. Nothing happens between refreshes.
 
         A micro-batch that is delivered again finds its files in the load history and adds nothing.
+        Truncating the table clears that history, so the pipe then starts over too.
         """
-        checkpoint = self.load.table.folder / "pipes" / self.name
+        checkpoint = self.load.table.folder / "pipes" / f"{self.name}-{self.load.table.truncations}"
         drain(self.load.stage.line_stream(self.load.pattern), checkpoint, lambda lines, _: self.load.load_lines(lines))
 
     def status(self) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.conform import no_rows
 from martwright.streaming.batches import drain
 from martwright.tables.table import Batch, Table
 from martwright.tables.warehouse import Warehouse
@@ -25,7 +26,7 @@ def maintain_totals(
     Since no row is ever too late, no group could ever leave a state store; the report itself is the
     state instead, and only summaries are shuffled.
     """
-    report = warehouse.table(name, summarize(stream).schema)
+    report = warehouse.table(name, summarize(no_rows(warehouse.spark, stream.schema)).schema)
     measures = [column for column in report.schema.names if column not in keys]
 
     def fold(rows: DataFrame, batch: Batch) -> None:

@@ -10,12 +10,13 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.tables.table import Table, source_file
 
-FILE_BYTES = 128 * 1024 * 1024
+FULL_FILE_BYTES = 128 * 2**20
+SMALL_FILE_BYTES = 2**20
 
 
 class FileRange(NamedTuple):
@@ -25,14 +26,14 @@ class FileRange(NamedTuple):
     rows: int
 
 
-def cluster_by(
-    table: Table,
-    key: Column,
-    min_files: int = 1,
-    file_bytes: int = FILE_BYTES,
-    only_files: Collection[str] | None = None,
-) -> None:
-    """Rewrite the table, or `only_files`, into files of about `file_bytes` in the order of `key`.
+def file_count(spark: SparkSession, size_bytes: float) -> int:
+    """How many files to make of this much data: full ones, or smaller ones if that keeps all cores at work."""
+    to_use_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size_bytes / SMALL_FILE_BYTES))
+    return max(1, to_use_cores, math.ceil(size_bytes / FULL_FILE_BYTES))
+
+
+def cluster_by(table: Table, key: Column, min_files: int = 1, only_files: Collection[str] | None = None) -> None:
+    """Rewrite the table, or `only_files`, into evenly sized files in the order of `key`.
 
     The ranges of two new files share at most a boundary value. A value too frequent for one file is
     spread over several by the rows' old positions, which tell even equal rows apart and stay the same
@@ -42,10 +43,10 @@ def cluster_by(
     files = list(sizes if only_files is None else only_files)
     if not files:
         return
-    file_count = max(min_files, math.ceil(sum(sizes[name] for name in files) / file_bytes))
+    new_files = max(min_files, file_count(table.spark, sum(sizes[name] for name in files)))
     old = table.read() if only_files is None else table.read_files(files)
     keyed = old.withColumns({"_key": key, "_position": F.col("_metadata.row_index")})
-    ordered = keyed.repartitionByRange(file_count, "_key", "_position").sortWithinPartitions("_key")
+    ordered = keyed.repartitionByRange(new_files, "_key", "_position").sortWithinPartitions("_key")
     table.write(ordered.drop("_key", "_position"), replacing=files, same_rows=True)
 
 

@@ -74,8 +74,12 @@ class Load:
         seen = load_history(self.table).select("stage_file")
         with scratch_folder(self.table.spark) as scratch:
             checked = self.stage.check(lines, schema, scratch, skip=seen)
-            beside = {"load_history": self._history_rows(checked.files, seen)}
-            if not checked.files.where("bad_lines > 0").isEmpty():
+            history = self._history_rows(checked.files, seen)
+            worst = history.orderBy("bad_lines", ascending=False).first()
+            if worst is None:
+                return
+            beside = {"load_history": history}
+            if worst.bad_lines:
                 if self.on_error is OnError.ABORT_LOAD:
                     first = checked.bad_lines().orderBy("stage_file", "line_no").first()
                     raise LoadRefused(first.stage_file, first.line_no, first.reason)

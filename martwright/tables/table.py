@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from martwright.locations import Location
 from martwright.operators.changes import as_deletes, as_inserts, changes_between
 from martwright.operators.conform import conform, literal_rows, no_rows
+from martwright.session import run_together
 from martwright.tables.change_log import ChangeLog
 from martwright.tables.journal import Journal
 
@@ -42,6 +44,7 @@ class Version:
     applied: dict[str, int] = field(default_factory=dict)
     views: list[str] = field(default_factory=list)
     row_images: str | None = None
+    truncations: int = 0
 
 
 def source_file() -> Column:
@@ -71,6 +74,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
+    @property
+    def truncations(self) -> int:
+        return self._current().truncations
+
     @property
     def changes(self) -> ChangeLog:
         """The table's change log. Writes are captured in it for as long as it has a stream."""
@@ -118,7 +125,7 @@ class Table:
         """Remove all rows and keep the schema. Side tables are emptied too, so staged files load anew."""
         current = self._current()
         images = self._store(as_deletes(self.read())) if self.changes.stream_names() else None
-        self._commit(replace(current, paths=[], side_paths={}), images)
+        self._commit(replace(current, paths=[], side_paths={}, truncations=current.truncations + 1), images)
 
     def recreate(self, rows: DataFrame) -> None:
         """Replace the table by `rows`, taking their columns."""
@@ -148,10 +155,12 @@ class Table:
         if self.has_applied(batch):
             return
         current, schema = self._current(), self.schema
-        added = self._store(conform(rows, schema))
+        beside = beside or {}
+        writes = [partial(self._store, frame) for frame in (conform(rows, schema), *beside.values())]
+        added, *added_beside = run_together(self.spark, *writes)
         side_paths = dict(current.side_paths)
-        for name, side_rows in (beside or {}).items():
-            side_paths[name] = [*side_paths.get(name, []), self._store(side_rows)]
+        for name, path in zip(beside, added_beside):
+            side_paths[name] = [*side_paths.get(name, []), path]
         images = None
         if not same_rows and self.changes.stream_names():
             if changes is None:

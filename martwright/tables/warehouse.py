@@ -1,13 +1,13 @@
 """The folder in which a job keeps its tables and its progress."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.locations import Location, new_scratch_folder
+from martwright.session import run_together
 from martwright.tables.table import Table
 
 
@@ -32,10 +32,9 @@ class Warehouse:
         return table
 
     def create_tables_as(self, **queries: DataFrame) -> dict[str, Table]:
-        """Create or replace several independent tables side by side, so that small ones do not leave executors idle."""
-        create = inheritable_thread_target(self.spark)(self.create_table_as)
-        with ThreadPoolExecutor() as pool:
-            return dict(zip(queries, pool.map(create, queries, queries.values())))
+        """Create or replace several independent tables side by side."""
+        writes = [partial(self.create_table_as, name, rows) for name, rows in queries.items()]
+        return dict(zip(queries, run_together(self.spark, *writes)))
 
     def checkpoint(self, name: str) -> Location:
         """Where the streaming query called `name` keeps its progress."""

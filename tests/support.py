@@ -1,7 +1,9 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and inspecting plans."""
 
 import math
+import os
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -11,6 +13,9 @@ from martwright.schemas import INPUT_TABLES
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "array<string>": "VARCHAR[]"}
 
+# Makes small tables take the paths that large ones do: nothing is broadcast and no shuffle is narrowed.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def bag(rows) -> Counter:
     """A frame or a list of rows as a multiset of tuples."""
@@ -64,6 +69,31 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def started_together(request, run):
+    """Start `run(**parameters)` for every selected test of the requesting module, and yield the futures by test name.
+
+    Jobs on small tables mostly wait for Spark to plan and schedule, so several at a time finish much sooner.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max(2, os.cpu_count() // 2))
+    try:
+        yield {item.name: pool.submit(run, **item.callspec.params) for item in items}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same frame, except that the job which computes it dies."""
+    return rows.where("assert_true(rand() < 0, 'planned failure') IS NULL")
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the frame's last stage produces."""
+    per_task = Counter(rows.selectExpr("spark_partition_id() AS task", "hash(*)").toArrow()["task"].to_pylist())
+    return max(per_task.values()) / per_task.total()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the frame and return its final physical plan."""
     result.collect()
