@@ -6,20 +6,24 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple, Self
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 class FileInfo(NamedTuple):
     name: str
     size_bytes: int
-    modified_ms: int
+    modified_utc: datetime
 
 
 class Location:
-    """A path on any file system that Hadoop can reach. Only metadata passes through it, never rows."""
+    """A path on any file system that Hadoop can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,7 +49,8 @@ class Location:
     def _fs(self):
         fs = self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         # The checksum layer over a local disk cannot join files; the plain one beneath it can.
-        return fs.getRawFileSystem() if fs.getUri().getScheme() == "file" else fs
+        is_layered = is_instance_of(self.spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.FilterFileSystem")
+        return fs.getRawFileSystem() if is_layered and fs.getUri().getScheme() == "file" else fs
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
@@ -66,7 +71,7 @@ class Location:
     def files(self) -> list[FileInfo]:
         """The visible files in this folder, zero-byte ones included."""
         return sorted(
-            FileInfo(name, status.getLen(), status.getModificationTime())
+            FileInfo(name, status.getLen(), _EPOCH + timedelta(milliseconds=status.getModificationTime()))
             for name, status in self._visible()
             if status.isFile()
         )
@@ -81,6 +86,14 @@ class Location:
         child._fs = self._fs
         return child
 
+    def store(self, rows: DataFrame, partition_by: str | None = None, **options: object) -> OwnLocation:
+        """Have Spark write `rows` as Parquet into a fresh folder below this one, which is returned."""
+        folder = self.unique_child()
+        # Nobody learns of the folder before the write has succeeded, so it needs no marker file to say so.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).options(**options)
+        writer.parquet(folder.path, partitionBy=partition_by)
+        return folder
+
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:
@@ -115,8 +128,9 @@ class OwnLocation(Location):
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._fs.setTimes(self._hadoop_path, epoch_ms, -1)
+    def set_modified(self, utc: datetime) -> None:
+        """File systems keep no times before 1970, and at best whole milliseconds."""
+        self._fs.setTimes(self._hadoop_path, max(0, (utc - _EPOCH) // timedelta(milliseconds=1)), -1)
 
     def can_join_files(self) -> bool:
         return self._fs.hasPathCapability(self._hadoop_path, "fs.capability.paths.concat")
@@ -136,9 +150,7 @@ class OwnLocation(Location):
         The copy has no lineage, outlives any executor and has a known size, from which Spark
         decides whether it is small enough to broadcast.
         """
-        path = self.unique_child().path
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self.store(rows).path)
 
 
 def new_scratch_folder(spark: SparkSession) -> OwnLocation:

@@ -1,9 +1,12 @@
 """Fit rows to a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from martwright.schemas import max_length
@@ -16,27 +19,43 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     that reads it. Nothing is silently nulled or cut, whatever the session's ANSI mode.
     """
     _check_width(len(rows.columns), schema)
-    fitted = {}
-    for given, declared in zip(rows.schema, schema):
-        if given.dataType != declared.dataType:
-            fitted[declared.name] = _within_length(_strict_cast(F.col(declared.name), declared), declared)
-        elif max_length(declared):
-            fitted[declared.name] = _within_length(F.col(declared.name), declared)
+    fitted = {
+        declared.name: fit(F.col(declared.name), declared)
+        for given, declared in zip(rows.schema, schema)
+        if given.dataType != declared.dataType or max_length(declared)
+    }
     named = rows if rows.columns == schema.names else rows.toDF(*schema.names)
     return named.withColumns(fitted) if fitted else named
 
 
+def fit(value: Column, field: StructField) -> Column:
+    """Cast `value` for one column, failing the job where it does not fit."""
+    cast = value.try_cast(field.dataType)
+    wrong_type = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), value.cast("string"))
+    checks = F.when(value.isNotNull() & cast.isNull(), F.raise_error(wrong_type))
+    if limit := max_length(field):
+        checks = checks.when(F.length(cast) > limit, F.raise_error(f"{field.name} is longer than {limit} characters"))
+    return checks.otherwise(cast)
+
+
 def literal_rows(spark: SparkSession, values: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few hand-written rows, bound by position. Text may stand for dates, and integers for doubles."""
     if not values:
         return no_rows(spark, schema)
-    for row in values:
+
+    def as_struct(row: Sequence) -> Column:
         _check_width(len(row), schema)
-    structs = [
-        F.struct(*[_strict_cast(F.lit(value), field).alias(field.name) for value, field in zip(row, schema)])
-        for row in values
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+        # As text, a datetime reaches a zoneless column without passing through any time zone.
+        literals = [F.lit(str(value) if isinstance(value, datetime) else value) for value in row]
+        return F.struct(*[fit(literal, field).alias(field.name) for literal, field in zip(literals, schema)])
+
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(as_struct, values))))
+
+
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A frame of figures that already have the right types, such as a listing or a job's control totals."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,17 +67,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def _check_width(width: int, schema: StructType) -> None:
     if width != len(schema):
         raise ValueError(f"expected {len(schema)} values ({', '.join(schema.names)}), got {width}")
-
-
-def _strict_cast(value: Column, field: StructField) -> Column:
-    cast = value.try_cast(field.dataType)
-    problem = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), value.cast("string"))
-    return F.when(value.isNotNull() & cast.isNull(), F.raise_error(problem)).otherwise(cast)
-
-
-def _within_length(value: Column, field: StructField) -> Column:
-    limit = max_length(field)
-    if limit is None:
-        return value
-    problem = f"{field.name} is longer than {limit} characters"
-    return F.when(F.length(value) > limit, F.raise_error(problem)).otherwise(value)

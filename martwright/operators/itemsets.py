@@ -13,6 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from martwright.operators.conform import local_rows
+from martwright.schemas import BIGINT, TEXT, declare
 
 # No more candidates than this are sent to the tasks at a time; further ones get a pass of their own.
 CANDIDATES_PER_PASS = 1_000_000
@@ -34,8 +38,8 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
         passes = batched(_extensions(level, len(items)), CANDIDATES_PER_PASS)
         level = dict(pair for candidates in passes for pair in _frequent(baskets, items, candidates, min_baskets))
         found = found | level
-    sets = pa.array([[items[place] for place in itemset] for itemset in found], pa.list_(pa.string()))
-    return baskets.sparkSession.createDataFrame(pa.table({"items": sets, "baskets": pa.array(found.values(), "int64")}))
+    named = [([items[place] for place in itemset], count) for itemset, count in found.items()]
+    return local_rows(baskets.sparkSession, named, declare(items=ArrayType(TEXT), baskets=BIGINT))
 
 
 def _extensions(frequent: dict[Itemset, int], item_count: int) -> Iterator[Itemset]:

@@ -12,14 +12,13 @@ from martwright.functions.recode import age_group, attendance_status, yes_no
 from martwright.operators.changes import inserted
 from martwright.schemas import CURATED_APPOINTMENT, RAW_APPOINTMENT
 from martwright.streaming.change_stream import ChangeStream
-from martwright.tables.table import Batch, Table
+from martwright.tables.table import INITIAL_LOAD, Batch, Table
 from martwright.tables.warehouse import Warehouse
 
 RAW_TABLE = "appointment_raw"
 FINAL_TABLE = "appointment_final"
 HOSPITAL_STREAM = "hospital_stream"
 DASHBOARD_VIEW = "appointment_dashboard"
-REFRESH_DONE = "Data Loaded Successfully"
 
 # Curated columns that take a raw column unchanged.
 COPIED = {
@@ -59,6 +58,12 @@ def curate(raw: DataFrame, *also: str) -> DataFrame:
     return raw.select(*[columns[name].alias(name) for name in CURATED_APPOINTMENT.names], *also)
 
 
+def full_refresh(final: Table, raw: DataFrame, batch: Batch | None = None) -> str:
+    """Replace the final table by the recode of all raw rows and report it. On failure it stays as it was."""
+    final.overwrite(curate(raw), batch)
+    return "Data Loaded Successfully"
+
+
 def append_inserts(final: Table, changes: DataFrame, batch: Batch) -> None:
     """Append the new raw images, recoded. A cancelled booking stays, and a corrected one gains a second row."""
     final.append(curate(inserted(changes)), batch)
@@ -83,14 +88,11 @@ class AppointmentTables:
 
     def start_from(self, raw_rows: DataFrame) -> None:
         """Fill both tables, unless an earlier run of the job has done so."""
-        initial_load = Batch("initial_load", 0)
-        self.raw.overwrite(raw_rows, initial_load)
-        self.refresh(initial_load)
+        self.raw.overwrite(raw_rows, INITIAL_LOAD)
+        self.refresh(INITIAL_LOAD)
 
     def refresh(self, batch: Batch | None = None) -> str:
-        """Replace the final table by the recode of all raw rows. If that fails, it stays as it was."""
-        self.final.overwrite(curate(self.raw.read()), batch)
-        return REFRESH_DONE
+        return full_refresh(self.final, self.raw.read(), batch)
 
     def capture(self) -> ChangeStream:
         """The stream on the raw table; change capture starts with the first call."""

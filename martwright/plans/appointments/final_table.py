@@ -20,9 +20,9 @@ from martwright.plans.appointments.curation import (
     FINAL_TABLE,
     HOSPITAL_STREAM,
     RAW_TABLE,
-    REFRESH_DONE,
     append_inserts,
     curate,
+    full_refresh,
 )
 from martwright.schemas import BIGINT, CURATED_APPOINTMENT, declare
 from martwright.sources.inputs import read_input, read_inputs
@@ -31,7 +31,7 @@ from martwright.streaming.change_stream import ChangeStream
 from martwright.streaming.replay import ChangeReplay
 from martwright.tables.edits import replace_keys
 from martwright.tables.layout import cluster_by
-from martwright.tables.table import Batch, Table
+from martwright.tables.table import INITIAL_LOAD, Batch, Table
 from martwright.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -68,8 +68,8 @@ def upsert_latest(final: Table, applied: Table, changes: DataFrame, batch: Batch
 def appointments_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the final table by the recode of all raw appointments."""
     final = Warehouse(spark, warehouse_dir).table(FINAL_TABLE, CURATED_APPOINTMENT)
-    final.overwrite(curate(read_input(spark, data_dir, RAW_TABLE)))
-    logger.info(REFRESH_DONE)
+    outcome = full_refresh(final, read_input(spark, data_dir, RAW_TABLE))
+    logger.info(outcome)
     return final.read()
 
 
@@ -121,5 +121,5 @@ def stream_capture_overwrite(spark: SparkSession, data_dir: str, warehouse_dir:
 
 def _start_final_table(warehouse: Warehouse, data_dir: str) -> Table:
     final = warehouse.table(FINAL_TABLE, CURATED_APPOINTMENT)
-    final.overwrite(curate(read_input(warehouse.spark, data_dir, RAW_TABLE)), Batch("initial_load", 0))
+    full_refresh(final, read_input(warehouse.spark, data_dir, RAW_TABLE), INITIAL_LOAD)
     return final

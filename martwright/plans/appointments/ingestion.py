@@ -7,9 +7,10 @@ on the same `warehouse_dir`, a job carries on without losing or repeating anythi
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.operators.changes import inserted
-from martwright.operators.conform import literal_rows
+from martwright.operators.conform import local_rows
 from martwright.operators.joins import rows_among, rows_not_among
 from martwright.plans.appointments.curation import DASHBOARD_VIEW, RAW_TABLE, AppointmentTables, read_dashboard
 from martwright.schemas import BIGINT, INT, RAW_APPOINTMENT, TEXT, declare
@@ -18,7 +19,7 @@ from martwright.sources.inputs import read_input
 from martwright.sources.stage import EVERY_FILE, Stage, parse_lines
 from martwright.streaming.pipe import Pipe
 from martwright.tables.loading import Load, LoadRefused, OnError, copy_into
-from martwright.tables.table import Batch, Table
+from martwright.tables.table import INITIAL_LOAD, Batch, Table
 from martwright.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,15 @@ def stage_csv_read(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return fields.select(Deliveries.file_id_of("stage_file").alias("file_id"), *RAW_APPOINTMENT.names)
 
 
+def stage_error_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """What to tell each sender: the bad lines of every staged file by reason, and where the first one is."""
+    deliveries = _deliveries(Warehouse(spark, warehouse_dir), data_dir)
+    deliveries.land(*deliveries.waves)
+    per_reason = deliveries.stage.validate(RAW_APPOINTMENT).groupBy("stage_file", "reason")
+    summary = per_reason.agg(F.count("*").alias("bad_lines"), F.min("line_no").alias("first_line"))
+    return deliveries.with_manifest(summary).select("file_id", "file_name", "reason", "bad_lines", "first_line")
+
+
 def stage_file_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The size of every staged file from the folder's listing, with the sender's name and time for it."""
     deliveries = _deliveries(Warehouse(spark, warehouse_dir), data_dir)
@@ -70,7 +80,7 @@ def appointments_load_with_quarantine(spark: SparkSession, data_dir: str, wareho
     """Add every valid staged line to the existing raw table, and put the bad ones in its quarantine."""
     warehouse = Warehouse(spark, warehouse_dir)
     raw = warehouse.table(RAW_TABLE, RAW_APPOINTMENT)
-    raw.overwrite(read_input(spark, data_dir, RAW_TABLE), Batch("initial_load", 0))
+    raw.overwrite(read_input(spark, data_dir, RAW_TABLE), INITIAL_LOAD)
     deliveries = _deliveries(warehouse, data_dir)
     deliveries.land(*deliveries.waves)
     copy_into(raw, deliveries.stage, OnError.SKIP_LINE)
@@ -155,7 +165,7 @@ def appointments_stage_to_dashboard(
     deliveries = _deliveries(warehouse, data_dir)
 
     _bulk_load(tables.raw, deliveries, BULK_LOADED_WAVE)
-    tables.refresh(Batch("first_refresh", 0))
+    tables.refresh(INITIAL_LOAD)
 
     tables.capture()
     bookings = inserted(read_input(spark, data_dir, "appointment_changes")).select(*RAW_APPOINTMENT.names)
@@ -189,7 +199,7 @@ def appointments_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFra
     copy_into(tables.raw, deliveries.stage, OnError.SKIP_FILE)
     tables.refresh()
     columns = declare(phase=TEXT, raw_rows=BIGINT, final_rows=BIGINT, staged_files=BIGINT)
-    return literal_rows(spark, [before, reset, counts("reloaded")], columns)
+    return local_rows(spark, [before, reset, counts("reloaded")], columns)
 
 
 def _deliveries(warehouse: Warehouse, data_dir: str) -> Deliveries:

@@ -6,6 +6,7 @@ same as over the single rows.
 """
 
 from datetime import date
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.recode import AGE_GROUPS, YES
 from martwright.locations import scratch_folder
-from martwright.operators.conform import literal_rows
+from martwright.operators.conform import local_rows
 from martwright.plans.appointments.dashboard import CONDITIONS, attendance
 from martwright.schemas import BIGINT, DOUBLE, TEXT, declare
 
@@ -60,7 +61,7 @@ def factor_odds(curated: DataFrame, penalty: float = 0.001) -> DataFrame:
     if 0 < missed.sum() < rows.sum():
         odds = np.exp(_newton_logistic(design, rows, missed, penalty)).tolist()
     columns = declare(factor=TEXT, odds_ratio=DOUBLE, rows_with_factor=BIGINT)
-    return literal_rows(curated.sparkSession, list(zip(names, odds, (rows @ design).tolist())), columns)
+    return local_rows(curated.sparkSession, list(zip(names, odds, (rows @ design).tolist())), columns)
 
 
 def _newton_logistic(design: np.ndarray, rows: np.ndarray, missed: np.ndarray, penalty: float) -> np.ndarray:
@@ -97,6 +98,34 @@ def score_miss_risk(curated: DataFrame, cutoff: date) -> DataFrame:
     return upcoming.select("appointment_id", "patient_id", "appointment_date", "missed", probability.alias("miss_probability"))
 
 
+def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:
+    """Predicted beside observed miss rates in equal bands of probability, over the scored rows with an outcome."""
+    band_start = F.expr(f"least(floor(miss_probability * {bands}), {bands - 1}) / {bands} AS band_start")
+    return (
+        scored.where("missed IS NOT NULL")
+        .groupBy(band_start)
+        .agg(
+            F.expr("count(*) AS appointments"),
+            F.expr("avg(miss_probability) AS predicted_rate"),
+            F.expr("avg(int(missed)) AS observed_rate"),
+        )
+    )
+
+
+def overbooking_room(scored: DataFrame, confidence: float = 0.9) -> DataFrame:
+    """Per day, the expected misses and the `extra_slots` that they free with the given confidence.
+
+    Misses are taken as independent, so that their number is about normally distributed.
+    """
+    daily = scored.groupBy("appointment_date").agg(
+        F.expr("count(*) AS appointments"),
+        F.expr("sum(miss_probability) AS expected_missed"),
+        F.expr("sqrt(sum(miss_probability * (1 - miss_probability))) AS spread"),
+    )
+    surely_missed = F.floor(F.col("expected_missed") - NormalDist().inv_cdf(confidence) * F.col("spread"))
+    return daily.withColumn("extra_slots", F.greatest(surely_missed, F.lit(0))).drop("spread")
+
+
 def predict_waits(curated: DataFrame, cutoff: date) -> DataFrame:
     """Give the bookings made from `cutoff` on their `predicted_days`, learned from earlier bookings.
 

@@ -16,6 +16,9 @@ from martwright.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The models learn from the appointments before this day unless told otherwise.
+TRAINING_CUTOFF = "2024-02-01"
+
 
 def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate(read_input(spark, data_dir, RAW_TABLE))
@@ -114,11 +117,21 @@ def noshow_factor_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.factor_odds(_curated(spark, data_dir))
 
 
-def noshow_risk_model(spark: SparkSession, data_dir: str, cutoff: str = "2024-02-01") -> DataFrame:
+def noshow_risk_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """The probability that each appointment from `cutoff` on is missed, learned from the earlier ones."""
     return models.score_miss_risk(_curated(spark, data_dir), date.fromisoformat(cutoff))
 
 
-def waiting_days_model(spark: SparkSession, data_dir: str, cutoff: str = "2024-02-01") -> DataFrame:
+def noshow_risk_calibration(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+    """Whether the risk model can be taken at its word: predicted against observed miss rates after `cutoff`."""
+    return models.calibration(noshow_risk_model(spark, data_dir, cutoff))
+
+
+def noshow_overbooking_plan(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
+    """How many extra appointments each day from `cutoff` on can safely take, given who is likely to miss."""
+    return models.overbooking_room(noshow_risk_model(spark, data_dir, cutoff))
+
+
+def waiting_days_model(spark: SparkSession, data_dir: str, cutoff: str = TRAINING_CUTOFF) -> DataFrame:
     """The wait to expect for each booking made from `cutoff` on, from what is known at booking time."""
     return models.predict_waits(_curated(spark, data_dir), date.fromisoformat(cutoff))

@@ -223,8 +223,8 @@ _CASTS = ", ".join([f"try_cast({n} AS BIGINT) AS {n}" for n in _NUMBERS] + [f"tr
 
 _WITH_CHECKED_LINES = f"""
 WITH data_lines AS (
-    SELECT file_id, wave, line_no, line_text FROM stage_lines JOIN stage_files USING (file_id)
-    QUALIFY line_no > min(line_no) OVER (PARTITION BY file_id) AND line_text != ''
+    SELECT file_id, wave, line_no, line_text, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS place
+    FROM stage_lines JOIN stage_files USING (file_id) QUALIFY place > 1 AND line_text != ''
 ),
 split AS (
     SELECT *, list_transform(regexp_extract_all(line_text || ',', '{_FIELD},', 1), lambda field: {_UNQUOTED}) AS fields
@@ -257,6 +257,11 @@ RAW_WITH_VALID_LINES_SQL = f"FROM appointment_raw UNION ALL {_loaded('reason IS
 CURATED_WITH_SOUND_FILES_SQL = _curated(f"FROM appointment_raw UNION ALL {ROWS_OF_SOUND_FILES_SQL}")
 CURATED_FIRST_WAVE_AND_INSERTS_SQL = _curated(f"{_loaded('sound_wave AND wave = 1')} UNION ALL {_images('INSERT')}")
 
+ERRORS_BY_FILE_SQL = f"""{_WITH_CHECKED_LINES}
+SELECT file_id, file_name, reason, count(*) AS bad_lines, min(place) AS first_line
+FROM checked JOIN stage_files USING (file_id) WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 DISTINCT_DELIVERED_ROWS_SQL = f"""{_WITH_CHECKED_LINES}
 SELECT {RAW_COLUMNS}, min(wave) AS first_wave FROM typed WHERE reason IS NULL GROUP BY ALL
 """

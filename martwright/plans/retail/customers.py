@@ -101,3 +101,20 @@ def frequent_class_sets(mart: DataFrame, min_share: Fraction = Fraction(1, 200),
         total = baskets.count()
         found = frequent_itemsets(baskets, max(min_baskets, math.ceil(total * min_share)))
     return found.selectExpr("items AS classes", "size(items) AS set_size", "baskets", f"baskets / {total} AS support")
+
+
+def association_rules(frequent_sets: DataFrame) -> DataFrame:
+    """One rule for each class of each frequent set: tickets with the others, `given`, also hold it, `offer`.
+
+    `confidence` is the share of those tickets that do, and `lift` compares that with all tickets.
+    """
+    rules = frequent_sets.where("set_size > 1").withColumn("offer", F.explode("classes"))
+    premises = frequent_sets.selectExpr("classes AS given", "baskets AS given_baskets")
+    offers = frequent_sets.where("set_size = 1").selectExpr("classes[0] AS offer", "support AS offer_support")
+    return (
+        rules.withColumn("given", F.expr("array_remove(classes, offer)"))
+        .join(premises, "given")
+        .join(offers, "offer")
+        .withColumn("confidence", F.expr("baskets / given_baskets"))
+        .selectExpr("given", "offer", "baskets", "confidence", "confidence / offer_support AS lift")
+    )

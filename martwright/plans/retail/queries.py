@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans.retail import customers, reports
+from martwright.plans.retail import audits, customers, reports
 from martwright.plans.retail.forecast import forecast_daily_totals
 from martwright.plans.retail.mart import Star, in_period
 from martwright.plans.retail.recommendations import recommend_items
@@ -47,6 +47,21 @@ def mart_join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.read(spark, data_dir).join_losses()
 
 
+def mart_repeated_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, how far till lines that came more than once inflate the line count and the price total."""
+    return audits.repeated_lines(Star.read(spark, data_dir).mart(*audits.LINE_COLUMNS))
+
+
+def customer_account_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts kept under several customer keys, which customer scores treat as different people."""
+    return audits.shared_accounts(Star.read(spark, data_dir).summed("id", "customer_id", "first_name"))
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled categories that show up as rows of their own in category reports, with the likely spelling."""
+    return audits.spelling_variants(Star.read(spark, data_dir).mart("category"))
+
+
 def daily_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct customers, items and tickets, its new customers, and revenue counting quantity."""
     mart = Star.read(spark, data_dir).mart("date", "id", "item_id", "ticket_no", "quantity", "price")
@@ -90,6 +105,11 @@ def basket_frequent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.frequent_class_sets(Star.read(spark, data_dir).mart("ticket_no", "product_class"))
 
 
+def basket_class_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer at the till: how likely a ticket with some classes is to hold one more."""
+    return customers.association_rules(basket_frequent_classes(spark, data_dir))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
     return assign_segments(_activity(spark, data_dir))

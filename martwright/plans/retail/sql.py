@@ -140,3 +140,32 @@ held(classes, ticket_no) AS (
 SELECT classes, len(classes)::INTEGER AS set_size, count(*) AS baskets, count(*) / (SELECT n FROM total) AS support
 FROM held WHERE len(classes) > 0 GROUP BY classes
 """
+
+CLASS_RULES_SQL = f"""
+WITH frequent AS ({FREQUENT_CLASS_SETS_SQL}),
+rules AS (SELECT classes, unnest(classes) AS offer, baskets FROM frequent)
+SELECT premise.classes AS given, offer, rules.baskets, rules.baskets / premise.baskets AS confidence,
+       confidence / single.support AS lift
+FROM rules
+JOIN frequent AS premise ON premise.classes = list_filter(rules.classes, lambda other: other != offer)
+JOIN frequent AS single ON single.classes = [offer]
+"""
+
+REPEATED_LINES_SQL = f"""{_WITH_MART}
+SELECT date_trunc('month', date)::DATE AS sales_month, count(*) AS row_count,
+       count(*) FILTER (copy_no > 1) AS repeated_rows, sum(price) AS total_price,
+       sum(IF(copy_no > 1 OR price IS NULL, price, 0)) AS repeated_price
+FROM (SELECT *, row_number() OVER (PARTITION BY mart) AS copy_no FROM mart) GROUP BY ALL
+"""
+
+SHARED_ACCOUNTS_SQL = f"""{_WITH_MART}
+SELECT customer_id, count(DISTINCT id) AS customer_keys, count(DISTINCT [first_name]) AS report_rows,
+       sum(price)::DECIMAL(28, 2) AS total_price
+FROM mart WHERE customer_id IS NOT NULL GROUP BY ALL HAVING customer_keys > 1
+"""
+
+SPELLING_VARIANTS_SQL = f"""{_WITH_MART},
+spellings AS (SELECT category, lower(trim(category, ' ')) AS plain, count(*) AS row_count FROM mart GROUP BY ALL),
+usual AS (SELECT plain, first(category ORDER BY row_count DESC, category) AS usual_spelling FROM spellings GROUP BY ALL)
+SELECT category, usual_spelling, row_count FROM spellings JOIN usual USING (plain) WHERE category != usual_spelling
+"""

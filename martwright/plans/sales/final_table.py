@@ -17,7 +17,7 @@ from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
 from martwright.schemas import ENRICHED_SALE, SALE
 from martwright.sources.inputs import read_input
 from martwright.tables.edits import AMBIGUOUS, MergeConflict, apply_changes_to, merge_into
-from martwright.tables.table import Batch, Table
+from martwright.tables.table import INITIAL_LOAD, Batch, Table
 from martwright.tables.warehouse import Warehouse
 
 FINAL_TABLE = "sales_final_table"
@@ -42,7 +42,7 @@ def merge_images(final: Table, changes: DataFrame, batch: Batch) -> None:
 def start_final_table(warehouse: Warehouse, data_dir: str) -> Table:
     """The final table, built from staging unless an earlier run of the job has done so."""
     final = warehouse.table(FINAL_TABLE, ENRICHED_SALE)
-    final.overwrite(_enriched_staging(warehouse.spark, data_dir), Batch("initial_build", 0))
+    final.overwrite(_enriched_staging(warehouse.spark, data_dir), INITIAL_LOAD)
     return final
 
 
@@ -53,17 +53,23 @@ def sales_final_initial_build(spark: SparkSession, data_dir: str, warehouse_dir:
 
 def sales_stream_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each change set's net images, old ones too, to the final table."""
-    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, append_images)
+    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, append_images).read()
 
 
 def sales_stream_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert each change set's new images into the final table by sale id."""
-    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, merge_images)
+    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, merge_images).read()
+
+
+def sales_merge_set_aside(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring the merged final table up to date and list the source rows it could not apply, for someone to settle."""
+    final = _follow_staging(Warehouse(spark, warehouse_dir), data_dir, merge_images)
+    return final.side_table(AMBIGUOUS, ENRICHED_SALE)
 
 
 def sales_mirror_with_deletes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the final table equal to a rebuild from staging, by applying deletes as well."""
-    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, apply_changes_to)
+    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, apply_changes_to).read()
 
 
 def sales_change_cycle(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -73,7 +79,7 @@ def sales_change_cycle(spark: SparkSession, data_dir: str, warehouse_dir: str |
         apply = append_images if batch.number <= LAST_APPENDED_SET else merge_images
         apply(final, changes, batch)
 
-    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, append_then_merge)
+    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, append_then_merge).read()
 
 
 def sales_merge_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -111,11 +117,11 @@ def _all_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(enrich(inserted(net_changes(images)), read_input(spark, data_dir, "store_table")))
 
 
-def _follow_staging(warehouse: Warehouse, data_dir: str, apply: ApplyChanges) -> DataFrame:
+def _follow_staging(warehouse: Warehouse, data_dir: str, apply: ApplyChanges) -> Table:
     final = start_final_table(warehouse, data_dir)
 
     def enrich_and_apply(changes: DataFrame, batch: Batch) -> None:
         apply(final, enrich(changes, read_input(warehouse.spark, data_dir, "store_table")), batch)
 
     replay_sales_changes(warehouse, data_dir).consume_all(SALES_STREAM, enrich_and_apply)
-    return final.read()
+    return final

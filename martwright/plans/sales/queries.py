@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.changes import ACTION, apply_changes, inserted, net_changes
-from martwright.operators.conform import literal_rows
+from martwright.operators.conform import local_rows
 from martwright.plans.sales import history
 from martwright.plans.sales.enrichment import enrich, revenue_by_store, store_mismatches
 from martwright.plans.sales.final_table import sales_stream_merge
@@ -71,4 +71,4 @@ def stream_consume_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         report.append((number, *pending, rows_after - rows_before, rows_after))
         rows_before = rows_after
     counts = dict.fromkeys([*DrillResult._fields, "appended_rows", "target_rows"], BIGINT)
-    return literal_rows(spark, report, declare(round_no=INT, **counts))
+    return local_rows(spark, report, declare(round_no=INT, **counts))

@@ -35,23 +35,25 @@ def _enriched(sales: str, columns: str = _FINAL_COLUMNS) -> str:
     return f"SELECT {columns} FROM ({sales}) JOIN store_table USING (store_id)"
 
 
-def _merged(first_rows: str, merged_sets: str) -> str:
-    """An id gets its rows from the first step that has any, and its values from the last later step with just one."""
+def _merge_steps(first_rows: str, merged_sets: str) -> str:
+    """The target's first rows and each merge's source rows. An id `arrives` in the first step that has it."""
     return f"""
-    WITH steps AS (
+    SELECT *, id IS NULL OR round_no = min(round_no) OVER (PARTITION BY id) AS arrives,
+           count(*) OVER (PARTITION BY id, round_no) AS offers
+    FROM (
         SELECT 0 AS round_no, * FROM ({first_rows})
         UNION ALL {_enriched(_net_inserts(_PER_SET), f"round_no, {_FINAL_COLUMNS}")} WHERE {merged_sets}
-    ),
-    marked AS (
-        SELECT *, id IS NULL OR round_no = min(round_no) OVER (PARTITION BY id) AS arrives,
-               count(*) OVER (PARTITION BY id, round_no) AS offers
-        FROM steps
-    ),
-    updates AS (
-        FROM marked WHERE NOT arrives AND offers = 1 QUALIFY round_no = max(round_no) OVER (PARTITION BY id)
     )
-    SELECT {_FINAL_COLUMNS} FROM marked ANTI JOIN updates USING (id) WHERE arrives
-    UNION ALL SELECT {_FINAL_COLUMNS} FROM (SELECT id FROM marked WHERE arrives) JOIN updates USING (id)
+    """
+
+
+def _merged(first_rows: str, merged_sets: str) -> str:
+    """An id keeps as many rows as it arrived with, and takes the values of its last uncontested update."""
+    return f"""
+    WITH steps AS ({_merge_steps(first_rows, merged_sets)}),
+    updates AS (FROM steps WHERE NOT arrives AND offers = 1 QUALIFY round_no = max(round_no) OVER (PARTITION BY id))
+    SELECT {_FINAL_COLUMNS} FROM steps ANTI JOIN updates USING (id) WHERE arrives
+    UNION ALL SELECT {_FINAL_COLUMNS} FROM (SELECT id FROM steps WHERE arrives) JOIN updates USING (id)
     """
 
 
@@ -60,6 +62,9 @@ NET_CHANGES_PER_SET_SQL = _net_changes(_PER_SET)
 STAGING_AFTER_THIRD_SET_SQL = _staging_after("round_no <= 3")
 APPENDED_SALES_SQL = f"{ENRICHED_STAGING_SQL} UNION ALL {_enriched(NET_CHANGES_PER_SET_SQL)}"
 MERGED_SALES_SQL = _merged(ENRICHED_STAGING_SQL, "true")
+SET_ASIDE_SALES_SQL = f"""
+SELECT {_FINAL_COLUMNS} FROM ({_merge_steps(ENRICHED_STAGING_SQL, "true")}) WHERE NOT arrives AND offers > 1
+"""
 APPENDED_THEN_MERGED_SALES_SQL = _merged(f"{APPENDED_SALES_SQL} WHERE round_no <= 2", "round_no > 2")
 
 # A DELETE of an absent row does nothing, so a row's count is its final balance less its deepest deficit.

@@ -14,7 +14,7 @@ from martwright.streaming.change_stream import ChangeStream
 from martwright.streaming.replay import ChangeReplay
 from martwright.streaming.totals import maintain_totals
 from martwright.tables.edits import delete_where, update_where
-from martwright.tables.table import Batch, Table
+from martwright.tables.table import INITIAL_LOAD, Table
 from martwright.tables.warehouse import Warehouse
 
 STAGING_TABLE = "sales_raw_staging"
@@ -27,7 +27,7 @@ PRODUCT_CORRECTIONS = {1: "potato", 3: "green apple"}
 def start_staging(warehouse: Warehouse, data_dir: str) -> Table:
     """The stored staging table, filled from the input unless an earlier run of the job has done so."""
     staging = warehouse.table(STAGING_TABLE, SALE)
-    staging.overwrite(read_input(warehouse.spark, data_dir, STAGING_TABLE), Batch("initial_load", 0))
+    staging.overwrite(read_input(warehouse.spark, data_dir, STAGING_TABLE), INITIAL_LOAD)
     return staging
 
 

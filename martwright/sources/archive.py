@@ -95,7 +95,7 @@ class Deliveries:
         return sorted({file.wave for file in self._manifest})
 
     def with_manifest(self, staged: DataFrame) -> DataFrame:
-        """Add the archive's manifest columns to a frame that has one row per `stage_file`."""
+        """Add the archive's manifest columns to a frame that has a few rows per `stage_file`."""
         return staged.withColumn("file_id", self.file_id_of("stage_file")).join(self.archive.files, "file_id")
 
     def land(self, *waves: int) -> None:
@@ -107,7 +107,7 @@ class Deliveries:
             self._outbox = self._write_parts({file.wave for file in missing})
         for file in due:
             whole = self._assemble(self._outbox / f"file_id={file.file_id}")
-            whole.set_modified(max(file.modified_ms, 0))
+            whole.set_modified(file.modified_at)
             self._landed[file.file_id] = whole.move_to(self.stage.folder / file.stage_file)
         if due and due == missing:
             self._outbox.remove()
@@ -121,12 +121,8 @@ class Deliveries:
     @cached_property
     def _manifest(self) -> list[Row]:
         """A row per file, as large as the listing of the stage that it fills."""
-        return self.archive.files.selectExpr(
-            "file_id",
-            "wave",
-            "concat('wave', wave, '_file', file_id, '.csv') AS stage_file",
-            "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', modified_at) AS modified_ms",
-        ).collect()
+        stage_file = "concat('wave', wave, '_file', file_id, '.csv') AS stage_file"
+        return self.archive.files.selectExpr("file_id", "wave", "modified_at", stage_file).collect()
 
     def _write_parts(self, waves: set[int]) -> OwnLocation:
         """Write the files of these waves to a hidden folder, a large one as consecutive parts from many tasks."""

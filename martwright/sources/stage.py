@@ -9,14 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType
 
 from martwright.functions.csv_text import split_fields, typed_value_sql
 from martwright.locations import Location, OwnLocation, new_scratch_folder
-from martwright.operators.conform import no_rows
+from martwright.operators.conform import local_rows, no_rows
 from martwright.operators.joins import lookup_join
 from martwright.schemas import BIGINT, TEXT, TIMESTAMP, declare, max_length
 
@@ -82,9 +81,8 @@ class Stage:
 
     def listing(self, pattern: str = EVERY_FILE) -> DataFrame:
         """One row per file with its size and modification time. Spark's own listing omits zero-byte files."""
-        files = [dict(zip(LISTING.names, info)) for info in self.folder.files() if re.fullmatch(pattern, info.name)]
-        columns = pa.schema(zip(LISTING.names, [pa.string(), pa.int64(), pa.timestamp("ms")]))
-        return self.spark.createDataFrame(pa.Table.from_pylist(files, columns), LISTING)
+        matching = [info for info in self.folder.files() if re.fullmatch(pattern, info.name)]
+        return local_rows(self.spark, matching, LISTING)
 
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
         """The raw lines of the named files, or of all."""

@@ -39,9 +39,7 @@ def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int =
         if not folder.exists():
             rows = read_input(spark, data_dir, name)
             pieces = batches * file_count(spark, whole.size_bytes / batches)
-            draft = warehouse.folder.unique_child("_")
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(draft.path)
-            draft.move_to(folder)
+            warehouse.folder.store(rows, maxRecordsPerFile=math.ceil(rows.count() / pieces)).move_to(folder)
     files_per_batch = max(1, math.ceil(len(folder.names()) / batches))
     reader = spark.readStream.schema(INPUT_TABLES[name])
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d").parquet(folder.path)

@@ -24,9 +24,8 @@ class ChangeReplay:
         self.log = ChangeLog(folder, table_name, row_schema)
         self._waiting = folder / "waiting"
         if not self._waiting.exists():
-            draft = folder.unique_child("_")
-            exported.select(*self.log.schema.names, "round_no").write.partitionBy("round_no").parquet(draft.path)
-            draft.move_to(self._waiting)
+            images = exported.select(*self.log.schema.names, "round_no")
+            folder.store(images, partition_by="round_no").move_to(self._waiting)
 
     def publish(self, through: int | None = None) -> None:
         """Publish the change sets up to number `through`, or all."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.locations import scratch_folder
 from martwright.operators.changes import apply_changes, as_deletes, as_inserts, deleted
-from martwright.operators.conform import conform
+from martwright.operators.conform import conform, fit
 from martwright.operators.joins import rows_among, rows_not_among
 from martwright.operators.merge import OUTCOME, ambiguous_rows, matched_keys, merge
 from martwright.tables.table import Batch, Table, source_file
@@ -31,7 +31,7 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, obje
 
     def assign(rows: DataFrame) -> DataFrame:
         values = {
-            name: F.when(condition, F.lit(value).cast(schema[name].dataType)).otherwise(F.col(name))
+            name: F.when(condition, fit(F.lit(value), schema[name])).otherwise(F.col(name))
             for name, value in assignments.items()
         }
         return rows.withColumns(values)

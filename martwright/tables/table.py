@@ -33,6 +33,10 @@ class Batch(NamedTuple):
     number: int
 
 
+# The write that fills a table before a job starts to maintain it.
+INITIAL_LOAD = Batch("initial_load", 0)
+
+
 @dataclass(frozen=True)
 class Version:
     """What a version file holds. Paths are folders or single files below the table's data folder."""
@@ -104,6 +108,12 @@ class Table:
         """The table's data files with their sizes in bytes."""
         return self._list(self._current().paths)
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that only earlier versions or failed writes use, for the storage owner to expire."""
+        current = self._current()
+        in_use = {path.partition("/")[0] for paths in (current.paths, *current.side_paths.values()) for path in paths}
+        return [f"{self._data}/{name}" for name in self._data.names() if name not in {*in_use, current.row_images}]
+
     def has_files(self) -> bool:
         return bool(self._current().paths)
 
@@ -191,9 +201,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[f"{self._data}/{path}" for path in paths])
 
     def _store(self, rows: DataFrame) -> str:
-        folder = self._data.unique_child()
-        rows.write.parquet(folder.path)
-        return folder.name
+        return self._data.store(rows).name
 
     def _list(self, paths: Collection[str]) -> dict[str, int]:
         wanted = set(paths)

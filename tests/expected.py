@@ -2,8 +2,7 @@
 
 from martwright.plans import operations
 from martwright.plans.appointments import final_table as appointment_final
-from martwright.plans.appointments import ingestion
-from martwright.plans.appointments import monitors
+from martwright.plans.appointments import ingestion, monitors
 from martwright.plans.appointments import queries as appointments
 from martwright.plans.appointments import sql as appointments_sql
 from martwright.plans.retail import jobs as retail_jobs
@@ -13,8 +12,7 @@ from martwright.plans.retail import tuning as retail_tuning
 from martwright.plans.sales import final_table as sales_final
 from martwright.plans.sales import queries as sales
 from martwright.plans.sales import sql as sales_sql
-from martwright.plans.sales import staging
-from martwright.plans.sales import store_changes
+from martwright.plans.sales import staging, store_changes
 
 EXPECTED_SQL = {
     retail_jobs.retail_reporting_run: retail_sql.OUTPUT_TOTALS_SQL,
@@ -31,16 +29,21 @@ EXPECTED_SQL = {
     retail.sales_extract_by_date: retail_sql.SORTED_EXTRACT_SQL,
     retail.one_day_sales_lookup: retail_sql.OCTOBER_DAY_SALES_SQL,
     retail.mart_join_loss_audit: retail_sql.JOIN_LOSSES_SQL,
+    retail.mart_repeated_lines_audit: retail_sql.REPEATED_LINES_SQL,
+    retail.customer_account_conflicts: retail_sql.SHARED_ACCOUNTS_SQL,
+    retail.category_spelling_variants: retail_sql.SPELLING_VARIANTS_SQL,
     retail.daily_distinct_reach: retail_sql.DISTINCT_REACH_SQL,
     retail.monthly_category_rollup: retail_sql.CATEGORY_ROLLUP_SQL,
     retail.top_products_per_category: retail_sql.TOP_PRODUCTS_SQL,
     retail.customer_rfm_scores: retail_sql.RFM_SCORES_SQL,
     retail.customer_cohort_retention: retail_sql.COHORT_RETENTION_SQL,
+    retail.basket_class_rules: retail_sql.CLASS_RULES_SQL,
     retail.basket_frequent_classes: retail_sql.FREQUENT_CLASS_SETS_SQL,
     sales_final.sales_change_cycle: sales_sql.APPENDED_THEN_MERGED_SALES_SQL,
     sales_final.sales_final_initial_build: sales_sql.ENRICHED_STAGING_SQL,
     sales_final.sales_stream_append: sales_sql.APPENDED_SALES_SQL,
     sales_final.sales_stream_merge: sales_sql.MERGED_SALES_SQL,
+    sales_final.sales_merge_set_aside: sales_sql.SET_ASIDE_SALES_SQL,
     sales_final.sales_mirror_with_deletes: sales_sql.MIRRORED_SALES_SQL,
     sales_final.sales_merge_upsert: sales_sql.MERGE_OUTCOMES_SQL,
     sales_final.sales_merge_conflicts: sales_sql.MERGE_CONFLICTS_SQL,
@@ -68,6 +71,7 @@ EXPECTED_SQL = {
     ingestion.pipe_status_audit: appointments_sql.FILE_STATES_SQL,
     ingestion.stage_line_validation: appointments_sql.BAD_LINES_SQL,
     ingestion.stage_csv_read: appointments_sql.TEXT_FIELDS_SQL,
+    ingestion.stage_error_summary: appointments_sql.ERRORS_BY_FILE_SQL,
     ingestion.stage_file_inventory: appointments_sql.FILE_INVENTORY_SQL,
     ingestion.stage_duplicate_files: appointments_sql.DUPLICATE_FILES_SQL,
     appointment_final.appointments_full_refresh: appointments_sql.CURATED_SQL,

@@ -107,7 +107,7 @@ def _retail(draw: random.Random) -> dict[str, list[tuple]]:
     return {
         "store_sales": [till_line() for _ in range(500)] + [(1, date_keys[3], 1, 1, 7, 1, Decimal("1.99"))] * 200,
         "retail_customer": [(key, draw.choice(TEXTS), draw.choice(TEXTS), draw.choice(TEXTS)) for key in customers],
-        "retail_item": [(key, draw.choice(TEXTS), draw.choice(TEXTS[3:6]), draw.choice(TEXTS[2:10])) for key in items],
+        "retail_item": [(key, draw.choice(TEXTS), draw.choice(TEXTS[:5]), draw.choice(TEXTS[2:10])) for key in items],
         "date_dim": list(zip(date_keys, days)),
     }
 

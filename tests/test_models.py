@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.plans.appointments import models
 from martwright.plans.appointments import queries as appointments
 from martwright.plans.appointments.curation import curate
+from martwright.plans.appointments.dashboard import attendance
 from martwright.plans.retail import queries as retail
 from martwright.plans.retail import recommendations
 from martwright.plans.retail.forecast import forecast_daily_totals
@@ -59,6 +60,18 @@ def test_miss_risk_ranks_and_is_calibrated_without_seeing_later_outcomes(spark,
     assert sorted(blind.miss_probability) == pytest.approx(sorted(scored.miss_probability), abs=1e-6)
 
 
+def test_calibration_compares_predictions_with_known_outcomes_only(spark):
+    rows = [(True, 0.25), (False, 0.75), (True, 1.0), (None, 0.25), (False, 0.0)]
+    scored = spark.createDataFrame(rows, "missed boolean, miss_probability double")
+    assert sorted(models.calibration(scored, bands=2).collect()) == [(0.0, 2, 0.125, 0.5), (0.5, 2, 0.875, 0.5)]
+
+
+def test_the_planned_extra_slots_were_really_free_on_nine_days_in_ten(spark, medium_data, curated):
+    plan = appointments.noshow_overbooking_plan(spark, medium_data).where("extra_slots > 0")
+    days = plan.join(attendance(curated, "appointment_date").drop("appointments"), "appointment_date").toPandas()
+    assert len(days) > 30 and (days.extra_slots <= days.missed).mean() >= 0.9
+
+
 def test_predicted_waits_beat_the_mean_without_seeing_later_visits(spark, medium_data, curated):
     scored = appointments.waiting_days_model(spark, medium_data).toPandas()
     is_earlier = F.to_date("scheduled_date") < CUTOFF
@@ -154,6 +167,8 @@ def test_proposals_have_the_best_scores_of_the_whole_catalogue(spark, odd_data,
     ("job", "sound"),
     [
         (appointments.noshow_risk_model, "miss_probability BETWEEN 0 AND 1"),
+        (appointments.noshow_risk_calibration, "predicted_rate - band_start BETWEEN 0 AND 0.05"),
+        (appointments.noshow_overbooking_plan, "extra_slots BETWEEN 0 AND expected_missed"),
         (appointments.waiting_days_model, "predicted_days BETWEEN 0 AND 1000"),
         (retail.daily_sales_forecast, "forecast_total BETWEEN 0 AND 1e30"),
         (retail.customer_segments, "segment BETWEEN 0 AND 4"),

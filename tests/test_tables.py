@@ -103,3 +103,10 @@ def test_a_catalog_view_is_current_in_other_sessions(spark, table):
     table.truncate()
     emptied = other.table("default.shared_fruit")
     assert (emptied.columns, emptied.count()) == (FRUIT.names, 0)
+
+
+def test_only_folders_that_the_current_version_does_not_read_are_reported_unused(table):
+    replaced = table.read().inputFiles()
+    table.write(table.read(), replacing=table.files(), beside={"rejects": table.read()})
+    (unused,) = table.unused_folders()
+    assert all(unused.rpartition("/")[2] in file for file in replaced)
