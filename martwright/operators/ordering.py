@@ -66,7 +66,8 @@ def _own_rows(windowed: DataFrame, order: str) -> DataFrame:
 def _slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[DataFrame, bool]:
     """Add `_slice`, which rises with `order` within a hot key and is null for other keys."""
     shares = share_count(rows.sparkSession)
-    key_bounds, order_bounds = rows.agg(share_bounds(key_hash(keys), shares), share_bounds(F.col(order), shares)).first()
+    profile = rows.agg(share_bounds(key_hash(keys), shares), share_bounds(F.col(order), shares))
+    key_bounds, order_bounds = profile.first()
     hot = hot_hashes(key_bounds)
     if not hot:
         return rows.withColumn("_slice", F.lit(None).cast("double")), False

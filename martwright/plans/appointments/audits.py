@@ -25,12 +25,14 @@ ROW_CHECKS = {
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """How many rows fail each check. All row checks share one scan; only appointment ids are shuffled."""
-    counted = raw.selectExpr("count(*) AS total_rows", *[f"count_if({test}) AS {name}" for name, test in ROW_CHECKS.items()])
+    failures = [f"count_if({test}) AS {name}" for name, test in ROW_CHECKS.items()]
+    counted = raw.selectExpr("count(*) AS total_rows", *failures)
     id_counts = raw.where("appointmentid IS NOT NULL").groupBy("appointmentid").count()
     repeated = id_counts.where("count > 1").selectExpr("coalesce(sum(count), 0) AS repeated_id")
     both = counted.unionByName(repeated, allowMissingColumns=True)
     one_row = both.selectExpr(*[f"max({name}) AS {name}" for name in both.columns])
-    return one_row.unpivot("total_rows", None, "check_name", "failing_rows").select("check_name", "failing_rows", "total_rows")
+    per_check = one_row.unpivot("total_rows", None, "check_name", "failing_rows")
+    return per_check.select("check_name", "failing_rows", "total_rows")
 
 
 def update_audit(changes: DataFrame) -> DataFrame:
@@ -43,7 +45,10 @@ def update_audit(changes: DataFrame) -> DataFrame:
     updates = paired.where(f"{ACTION} = '{DELETE}' AND new.{ACTION} = '{INSERT}' AND round_no = new.round_no")
     differences = ", ".join(f"IF({name} <=> new.{name}, NULL, '{name}')" for name in RAW_APPOINTMENT.names)
     return updates.selectExpr(
-        "new.change_seq", "round_no", "appointmentid AS appointment_id", f"array_compact(array({differences})) AS changed_columns"
+        "new.change_seq",
+        "round_no",
+        "appointmentid AS appointment_id",
+        f"array_compact(array({differences})) AS changed_columns",
     )
 
 
@@ -57,7 +62,7 @@ def table_row_counts(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """The sizes of the raw table after all changes, and of a final table that only appended them."""
 
     def total(name: str, counts: DataFrame) -> DataFrame:
-        return counts.where(f"{COPIES} > 0").selectExpr(f"'{name}' AS table_name", f"coalesce(sum({COPIES}), 0) AS row_count")
+        return counts.selectExpr(f"'{name}' AS table_name", f"coalesce(sum(greatest({COPIES}, 0)), 0) AS row_count")
 
     current = net_counts(as_inserts(raw).union(changes.select(*raw.columns, ACTION)))
     appended = net_counts(changes.select("round_no", *raw.columns, ACTION)).select(COPIES)

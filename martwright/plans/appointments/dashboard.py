@@ -56,7 +56,8 @@ def attendance_cube(curated: DataFrame) -> DataFrame:
 def neighborhood_ranking(curated: DataFrame) -> DataFrame:
     """Each month's neighbourhoods ranked by miss rate, worst first; ties share a rank."""
     dated = curated.where("appointment_date IS NOT NULL")
-    rates = with_miss_rate(attendance(dated, month_start("appointment_date").alias("appointment_month"), "neighborhood"))
+    month = month_start("appointment_date").alias("appointment_month")
+    rates = with_miss_rate(attendance(dated, month, "neighborhood"))
     worst_first = Window.partitionBy("appointment_month").orderBy(F.desc("miss_rate"))
     return rates.withColumn("miss_rank", F.rank().over(worst_first).cast("bigint"))
 
@@ -69,7 +70,8 @@ def condition_rates(curated: DataFrame) -> DataFrame:
     """Miss rates with and without each condition, by age group."""
     combinations = attendance(curated, "age_group", *CONDITIONS)
     by_factor = combinations.unpivot(["age_group", "appointments", "missed"], CONDITIONS, "factor", "factor_value")
-    return with_miss_rate(by_factor.groupBy("factor", "factor_value", "age_group").agg(*_summed("appointments", "missed")))
+    totals = by_factor.groupBy("factor", "factor_value", "age_group").agg(*_summed("appointments", "missed"))
+    return with_miss_rate(totals)
 
 
 def daily_trend(curated: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_start
 from martwright.locations import scratch_folder
 from martwright.operators.changes import apply_changes, inserted
-from martwright.operators.joins import rows_among
+from martwright.operators.joins import narrowed_to
 from martwright.operators.ordering import latest_per_key
 from martwright.plans.appointments.curation import (
     DASHBOARD_VIEW,
@@ -54,7 +54,7 @@ def upsert_latest(final: Table, applied: Table, changes: DataFrame, batch: Batch
     if applied.has_applied(batch):
         return
     identified = changes.where("appointmentid IS NOT NULL")
-    earlier = rows_among(applied.read(), identified.select("appointmentid"))
+    earlier = narrowed_to(applied.read(), identified.select("appointmentid"))
     # Where the remembered number wins, the latest row has no action and there is nothing to do.
     latest = latest_per_key(identified.unionByName(earlier, allowMissingColumns=True), ["appointmentid"], "change_seq")
     with scratch_folder(final.spark) as scratch:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.changes import inserted
 from martwright.operators.conform import local_rows
-from martwright.operators.joins import rows_among, rows_not_among
+from martwright.operators.joins import narrowed_to
 from martwright.plans.appointments.curation import DASHBOARD_VIEW, RAW_TABLE, AppointmentTables, read_dashboard
 from martwright.schemas import BIGINT, INT, RAW_APPOINTMENT, TEXT, declare
 from martwright.sources.archive import Deliveries, FileArchive
@@ -60,7 +60,8 @@ def stage_file_inventory(spark: SparkSession, data_dir: str, warehouse_dir: str
     """The size of every staged file from the folder's listing, with the sender's name and time for it."""
     deliveries = _deliveries(Warehouse(spark, warehouse_dir), data_dir)
     deliveries.land(*deliveries.waves)
-    return deliveries.with_manifest(deliveries.stage.listing()).select("file_id", "file_name", "size_bytes", "modified_at")
+    files = deliveries.with_manifest(deliveries.stage.listing())
+    return files.select("file_id", "file_name", "size_bytes", "modified_at")
 
 
 def appointments_copy_into(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -76,7 +77,9 @@ def appointments_copy_into(spark: SparkSession, data_dir: str, warehouse_dir: st
     return raw.read()
 
 
-def appointments_load_with_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def appointments_load_with_quarantine(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add every valid staged line to the existing raw table, and put the bad ones in its quarantine."""
     warehouse = Warehouse(spark, warehouse_dir)
     raw = warehouse.table(RAW_TABLE, RAW_APPOINTMENT)
@@ -123,9 +126,10 @@ def stream_dedup_appointments(spark: SparkSession, data_dir: str, warehouse_dir:
 
     def unseen_rows(lines: DataFrame) -> DataFrame:
         delivered = lines.select(*RAW_APPOINTMENT.names, Deliveries.wave_of("stage_file").alias("wave"))
-        # Narrowing the table to the delivered rows first lets Spark broadcast those instead of shuffling it.
-        known = rows_among(unique.read().drop("first_wave"), delivered.drop("wave"))
-        return rows_not_among(delivered, known).groupBy(*RAW_APPOINTMENT.names).min("wave")
+        # Stored rows take part as wave 0, which comes before any delivery.
+        stored = narrowed_to(unique.read(), delivered.drop("wave")).withColumn("first_wave", F.lit(0))
+        firsts = delivered.union(stored).groupBy(*RAW_APPOINTMENT.names).agg(F.min("wave").alias("first_wave"))
+        return firsts.where("first_wave > 0")
 
     load = Load(unique, deliveries.stage, OnError.SKIP_LINE, file_schema=RAW_APPOINTMENT, to_rows=unseen_rows)
     pipe = Pipe(HOSPITAL_PIPE, load)

@@ -95,7 +95,8 @@ def score_miss_risk(curated: DataFrame, cutoff: date) -> DataFrame:
             probability = vector_to_array("probability")[1]
         else:
             probability = F.lit((missed + 1) / (rows + 2))
-    return upcoming.select("appointment_id", "patient_id", "appointment_date", "missed", probability.alias("miss_probability"))
+    scored = upcoming.withColumn("miss_probability", probability)
+    return scored.select("appointment_id", "patient_id", "appointment_date", "missed", "miss_probability")
 
 
 def calibration(scored: DataFrame, bands: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.locations import materialize, scratch_folder
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup_join, rows_among, rows_not_among
+from martwright.operators.joins import lookup_join, narrowed_to, rows_among, rows_not_among
 from martwright.plans.appointments.dashboard import attendance, is_missed
 from martwright.schemas import BIGINT, DATE, TEXT, declare
 from martwright.tables.edits import replace_keys
@@ -45,13 +45,17 @@ def identity_groups(bookings: DataFrame) -> DataFrame:
     """
     pairs = bookings.where("patientid IS NOT NULL").selectExpr("patientid AS patient_id", "appointmentid")
     identified = pairs.where("appointmentid IS NOT NULL")
-    spans = identified.groupBy("appointmentid").agg(F.min("patient_id").alias("least"), F.max("patient_id").alias("greatest"))
+    spans = identified.groupBy("appointmentid").agg(
+        F.min("patient_id").alias("least"), F.max("patient_id").alias("greatest")
+    )
     links = lookup_join(identified, spans.where("least != greatest"), ["appointmentid"]).select("patient_id", "least")
     members = connected_components(links).toDF("patient_id", "group_id")
     sizes = materialize(members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
     linked = lookup_join(members, sizes, ["group_id"]).unionByName(sizes.withColumn("patient_id", F.col("group_id")))
     everyone = pairs.select("patient_id").distinct().join(linked, "patient_id", "left")
-    return everyone.selectExpr("patient_id", "coalesce(group_id, patient_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+    return everyone.selectExpr(
+        "patient_id", "coalesce(group_id, patient_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    )
 
 
 def repeat_miss_alerts(missed_days: DataFrame) -> DataFrame:
@@ -72,5 +76,5 @@ def update_alerts(alerts: Table, missed_days: Table, curated: DataFrame, batch:
     with scratch_folder(alerts.spark) as scratch:
         reported = scratch.keep(curated.where(is_missed()).select(*MISSED_DAYS.names).dropna().distinct())
         patients = reported.select("patient_id")
-        missed_days.append(rows_not_among(reported, rows_among(missed_days.read(), reported)), batch)
+        missed_days.append(rows_not_among(reported, narrowed_to(missed_days.read(), reported)), batch)
         replace_keys(alerts, patients, repeat_miss_alerts(rows_among(missed_days.read(), patients)), batch)

@@ -94,7 +94,8 @@ _FAILURES = {
     "odd_no_show": "no_show IS NULL OR no_show NOT IN ('Yes', 'No')",
 }
 QUALITY_REPORT_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS check_name, count(*) FILTER ({test}) AS failing_rows, count(*) AS total_rows FROM appointment_raw"
+    f"""SELECT '{name}' AS check_name, count(*) FILTER ({test}) AS failing_rows, count(*) AS total_rows
+    FROM appointment_raw"""
     for name, test in _FAILURES.items()
 )
 
@@ -112,7 +113,8 @@ FROM (SELECT {_MONTH}, neighborhood, {_MISS_RATE} FROM ({CURATED_SQL}) WHERE app
 """
 
 WAIT_AND_SMS_SQL = f"""
-SELECT CASE WHEN waiting_days > 30 THEN 'over_30' WHEN waiting_days > 7 THEN '8_to_30' WHEN waiting_days > 0 THEN '1_to_7'
+SELECT CASE WHEN waiting_days > 30 THEN 'over_30' WHEN waiting_days > 7 THEN '8_to_30'
+            WHEN waiting_days > 0 THEN '1_to_7'
             WHEN waiting_days = 0 THEN 'same_day' WHEN waiting_days < 0 THEN 'negative' ELSE 'unknown' END AS wait_band,
        sms_received, {_MISS_RATE}
 FROM ({CURATED_SQL}) GROUP BY ALL
@@ -134,10 +136,12 @@ WINDOW week AS (ORDER BY appointment_date RANGE INTERVAL 6 DAYS PRECEDING)
 
 WAITING_LIST_SQL = f"""
 WITH bookings AS (
-    SELECT neighbourhood, scheduledday::DATE AS opens, appointmentday::DATE AS closes FROM appointment_raw WHERE closes >= opens
+    SELECT neighbourhood, scheduledday::DATE AS opens, appointmentday::DATE AS closes
+    FROM appointment_raw WHERE closes >= opens
 ),
-days AS (SELECT DISTINCT * FROM (SELECT neighbourhood AS neighborhood, unnest([opens, closes]) AS list_date FROM bookings))
-SELECT neighborhood, list_date, count(*) FILTER (opens = list_date) AS opened, count(*) FILTER (closes = list_date) AS closed,
+days AS (SELECT DISTINCT neighbourhood AS neighborhood, unnest([opens, closes]) AS list_date FROM bookings)
+SELECT neighborhood, list_date,
+       count(*) FILTER (opens = list_date) AS opened, count(*) FILTER (closes = list_date) AS closed,
        count(*) FILTER (closes > list_date) AS waiting
 FROM days JOIN bookings ON neighborhood IS NOT DISTINCT FROM neighbourhood AND list_date BETWEEN opens AND closes
 GROUP BY ALL
@@ -170,13 +174,15 @@ WITH days AS (
     WHERE patient_id IS NOT NULL AND appointment_date IS NOT NULL GROUP BY ALL
 ),
 runs AS (
-    SELECT *, count(*) FILTER (missed < appointments) OVER (PARTITION BY patient_id ORDER BY appointment_date) AS run FROM days
+    SELECT *, count(*) FILTER (missed < appointments) OVER (PARTITION BY patient_id ORDER BY appointment_date) AS run
+    FROM days
 )
 SELECT * EXCLUDE (run),
        coalesce(sum(appointments) OVER earlier, 0)::BIGINT AS earlier_appointments,
        coalesce(sum(missed) OVER earlier, 0)::BIGINT AS earlier_missed,
        appointment_date - max(appointment_date) OVER earlier AS days_since_previous,
-       count(*) FILTER (missed = appointments) OVER (PARTITION BY patient_id, run ORDER BY appointment_date) AS missed_streak
+       count(*) FILTER (missed = appointments)
+           OVER (PARTITION BY patient_id, run ORDER BY appointment_date) AS missed_streak
 FROM runs
 WINDOW earlier AS (PARTITION BY patient_id ORDER BY appointment_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
@@ -219,7 +225,8 @@ _BAD_TIME = " OR ".join(
         NOT regexp_full_match({name}, '{_MOMENT}') OR {name} LIKE '0000%' OR try_cast({name} AS TIMESTAMP) IS NULL)"""
     for name in _TIMES
 )
-_CASTS = ", ".join([f"try_cast({n} AS BIGINT) AS {n}" for n in _NUMBERS] + [f"try_cast({n} AS TIMESTAMP) AS {n}" for n in _TIMES])
+_CASTS = ", ".join(f"try_cast({n} AS {'BIGINT' if n in _NUMBERS else 'TIMESTAMP'}) AS {n}" for n in _NUMBERS + _TIMES)
+_BY_POSITION = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(RAW_APPOINTMENT.names, 1))
 
 _WITH_CHECKED_LINES = f"""
 WITH data_lines AS (
@@ -230,7 +237,7 @@ split AS (
     SELECT *, list_transform(regexp_extract_all(line_text || ',', '{_FIELD},', 1), lambda field: {_UNQUOTED}) AS fields
     FROM data_lines
 ),
-named AS (SELECT *, {", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(RAW_APPOINTMENT.names, 1))} FROM split),
+named AS (SELECT *, {_BY_POSITION} FROM split),
 checked AS (
     SELECT *, CASE WHEN NOT regexp_full_match(line_text, '{_FIELD}(,{_FIELD}){{13}}') THEN 'shape'
                    WHEN length(patientid) > 50 THEN 'length'
@@ -240,7 +247,8 @@ checked AS (
 ),
 typed AS (
     SELECT * REPLACE ({_CASTS}),
-           count(reason) OVER (PARTITION BY file_id) = 0 AS sound_file, count(reason) OVER (PARTITION BY wave) = 0 AS sound_wave
+           count(reason) OVER (PARTITION BY file_id) = 0 AS sound_file,
+           count(reason) OVER (PARTITION BY wave) = 0 AS sound_wave
     FROM checked
 )"""
 
@@ -249,8 +257,14 @@ def _loaded(where: str) -> str:
     return f"FROM ({_WITH_CHECKED_LINES} SELECT {RAW_COLUMNS} FROM typed WHERE {where})"
 
 
-BAD_LINES_SQL = f"{_WITH_CHECKED_LINES} SELECT file_id, line_no, reason, line_text FROM checked WHERE reason IS NOT NULL"
-TEXT_FIELDS_SQL = f"{_WITH_CHECKED_LINES} SELECT file_id, {RAW_COLUMNS} FROM checked WHERE reason IS DISTINCT FROM 'shape'"
+BAD_LINES_SQL = f"""{_WITH_CHECKED_LINES}
+SELECT file_id, line_no, reason, line_text FROM checked WHERE reason IS NOT NULL
+"""
+
+TEXT_FIELDS_SQL = f"""{_WITH_CHECKED_LINES}
+SELECT file_id, {RAW_COLUMNS} FROM checked WHERE reason IS DISTINCT FROM 'shape'
+"""
+
 ROWS_OF_SOUND_WAVES_SQL = _loaded("sound_wave")
 ROWS_OF_SOUND_FILES_SQL = _loaded("sound_file")
 RAW_WITH_VALID_LINES_SQL = f"FROM appointment_raw UNION ALL {_loaded('reason IS NULL')}"
@@ -278,7 +292,8 @@ FROM files
 """
 
 RESET_PHASE_COUNTS_SQL = f"""
-SELECT 'before' AS phase, count(*) AS raw_rows, count(*) AS final_rows, (SELECT count(*) FROM stage_files) AS staged_files
+SELECT 'before' AS phase, count(*) AS raw_rows, count(*) AS final_rows,
+       (SELECT count(*) FROM stage_files) AS staged_files
 FROM appointment_raw
 UNION ALL
 SELECT unnest(['reset', 'reloaded']), unnest([0, count(*)]), unnest([0, count(*)]),
@@ -292,7 +307,8 @@ FROM stage_files LEFT JOIN stage_lines USING (file_id) GROUP BY ALL
 """
 
 DUPLICATE_FILES_SQL = """
-SELECT file_id, file_name, first(file_id) OVER (PARTITION BY content ORDER BY wave, file_id) AS original_file_id, line_count
+SELECT file_id, file_name,
+       first(file_id) OVER (PARTITION BY content ORDER BY wave, file_id) AS original_file_id, line_count
 FROM (
     SELECT file_id, file_name, wave, list(line_text ORDER BY line_no) AS content, count(line_no) AS line_count
     FROM stage_files LEFT JOIN stage_lines USING (file_id) GROUP BY ALL

@@ -53,7 +53,7 @@ def rfm_scores(activity: DataFrame) -> DataFrame:
 def _cut_points(activity: DataFrame, measures: dict[str, Column]) -> dict[str, list]:
     """Per measure, the least values that at least one, two, three and four fifths of customers do not exceed."""
     customers = activity.count()
-    values = activity.select(*[value.alias(name) for name, value in measures.items()]).unpivot([], None, "score", "value")
+    values = activity.withColumns(measures).unpivot([], list(measures), "score", "value")
     with scratch_folder(activity.sparkSession) as scratch:
         counts = scratch.keep(values.groupBy("score", "value").count())
         totals = with_running_total(counts, ["score"], "value", F.col("count"), "at_most")

@@ -22,7 +22,9 @@ def forecast_daily_totals(mart: DataFrame, first_day: date, days: int) -> DataFr
     is_past = F.col("date") < first_day
     start, ceiling = totals.where(is_past).selectExpr("min(date)", "percentile(double(total), 0.99)").first()
     calendar = _calendar(totals, start or first_day, first_day + timedelta(days=days)).join(totals, "date", "left")
-    daily = calendar.selectExpr("date", "coalesce(total, 0) AS actual_total", "weekday(date) AS weekday", "month(date) AS month")
+    daily = calendar.selectExpr(
+        "date", "coalesce(total, 0) AS actual_total", "weekday(date) AS weekday", "month(date) AS month"
+    )
 
     clipped = F.greatest(F.least(F.col("actual_total").cast("double"), F.lit(ceiling)), F.lit(0.0))
     history = daily.where(is_past).withColumn("sales", clipped)

@@ -108,7 +108,8 @@ def estimated_reach(mart: DataFrame) -> DataFrame:
     monthly = mart.groupBy(month_start("date").alias("month"), "category").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch")
     )
-    periods = monthly.selectExpr("stack(2, 'month', month, 'year', trunc(month, 'year')) AS (period, period_start)", "*")
+    month_and_year = "stack(2, 'month', month, 'year', trunc(month, 'year')) AS (period, period_start)"
+    periods = monthly.selectExpr("*", month_and_year)
     return periods.groupBy("period", "period_start", "category").agg(
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"),

@@ -14,7 +14,8 @@ JOIN retail_item ON ss_item_sk = i_item_sk
 _WITH_MART = f"WITH mart AS ({MART_SQL})"
 
 DAILY_SALES_SQL = f"""{_WITH_MART}
-SELECT date, sum(price)::DECIMAL(28, 2) AS total_price, count(item_id) AS count_products, count(customer_id) AS count_customers
+SELECT date, sum(price)::DECIMAL(28, 2) AS total_price,
+       count(item_id) AS count_products, count(customer_id) AS count_customers
 FROM mart GROUP BY ALL ORDER BY date
 """
 
@@ -67,7 +68,8 @@ FROM mart GROUP BY date
 
 JOIN_LOSSES_SQL = """
 SELECT CASE WHEN ss_customer_sk IS NULL THEN 'null'
-            WHEN ss_customer_sk IN (SELECT c_customer_sk FROM retail_customer) THEN 'ok' ELSE 'unknown' END AS customer_state,
+            WHEN ss_customer_sk IN (SELECT c_customer_sk FROM retail_customer) THEN 'ok'
+            ELSE 'unknown' END AS customer_state,
        CASE WHEN ss_sold_date_sk IS NULL THEN 'null'
             WHEN ss_sold_date_sk IN (SELECT d_date_sk FROM date_dim) THEN 'ok' ELSE 'unknown' END AS date_state,
        CASE WHEN ss_item_sk IS NULL THEN 'null'

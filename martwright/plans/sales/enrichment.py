@@ -34,7 +34,9 @@ def revenue_by_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
     Sales are totalled before they meet the stores, and multiplied where a store row is repeated.
     """
     totals = sales.groupBy("store_id").agg(
-        F.count("*").alias("sales"), F.count_distinct("product").alias("products"), F.expr("sum(price * amount) AS value")
+        F.count("*").alias("sales"),
+        F.count_distinct("product").alias("products"),
+        F.expr("sum(price * amount) AS value"),
     )
     listings = stores.groupBy(*STORE.names).agg(F.count("*").alias("listed"))
     return totals.join(listings, "store_id").selectExpr(
@@ -54,5 +56,5 @@ def store_mismatches(sales: DataFrame, changes: DataFrame, stores: DataFrame) ->
     )
     listings = stores.groupBy("store_id").agg(F.count("*").alias("store_rows"))
     mismatched = usage.join(listings, "store_id", "left").fillna(0, ["store_rows"]).where("store_rows != 1")
-    problem = "CASE WHEN store_id IS NULL THEN 'null_store' WHEN store_rows = 0 THEN 'unknown_store' ELSE 'repeated_store' END"
+    problem = "IF(store_id IS NULL, 'null_store', IF(store_rows = 0, 'unknown_store', 'repeated_store'))"
     return mismatched.selectExpr("store_id", f"{problem} AS problem", "store_rows", "staging_rows", "change_rows")

@@ -30,12 +30,14 @@ def version_history(first_rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 def drift_by_id(maintained: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The ids whose rows differ between two tables, repeats counted; all null ids form one group."""
-    both = maintained.withColumn("_maintained", F.lit(True)).unionByName(rebuilt.withColumn("_maintained", F.lit(False)))
+    both = maintained.selectExpr("*", "true AS _maintained").union(rebuilt.selectExpr(*maintained.columns, "false"))
     per_row = both.groupBy(*maintained.columns).agg(
         F.expr("count_if(_maintained) AS here"), F.expr("count_if(NOT _maintained) AS there")
     )
     per_id = per_row.groupBy("id").agg(
-        F.expr("sum(here) AS maintained_rows"), F.expr("sum(there) AS rebuilt_rows"), F.expr("any(here != there) AS differs")
+        F.expr("sum(here) AS maintained_rows"),
+        F.expr("sum(there) AS rebuilt_rows"),
+        F.expr("any(here != there) AS differs"),
     )
     drift = "CASE WHEN rebuilt_rows = 0 THEN 'extra' WHEN maintained_rows = 0 THEN 'missing' ELSE 'different' END"
     return per_id.where("differs").selectExpr("id", f"{drift} AS drift", "maintained_rows", "rebuilt_rows")

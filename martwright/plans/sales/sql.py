@@ -28,7 +28,8 @@ def _net_changes(columns: str = SALE_COLUMNS, where: str = "true") -> str:
 
 
 def _staging_after(where: str) -> str:
-    return f"(FROM sales_raw_staging UNION ALL {_images('INSERT', where=where)}) EXCEPT ALL {_images('DELETE', where=where)}"
+    inserts, deletes = _images("INSERT", where=where), _images("DELETE", where=where)
+    return f"(FROM sales_raw_staging UNION ALL {inserts}) EXCEPT ALL {deletes}"
 
 
 def _enriched(sales: str, columns: str = _FINAL_COLUMNS) -> str:
@@ -86,7 +87,8 @@ offers AS (SELECT id, count(*) AS n FROM source GROUP BY id)
 SELECT {_FINAL_COLUMNS}, IF(n > 1, 'conflict', 'kept') AS merge_outcome
 FROM target LEFT JOIN offers USING (id) WHERE n IS DISTINCT FROM 1
 UNION ALL
-SELECT {_FINAL_COLUMNS}, 'updated' FROM (SELECT id FROM target JOIN offers USING (id) WHERE n = 1) JOIN source USING (id)
+SELECT {_FINAL_COLUMNS}, 'updated'
+FROM (SELECT id FROM target JOIN offers USING (id) WHERE n = 1) JOIN source USING (id)
 UNION ALL
 SELECT *, 'inserted' FROM source ANTI JOIN target USING (id)
 """
@@ -111,7 +113,8 @@ FROM counted
 """
 
 CORRECTED_STAGING_SQL = """
-SELECT * REPLACE (CASE id WHEN 1 THEN 'potato' WHEN 3 THEN 'green apple' ELSE product END AS product) FROM sales_raw_staging
+SELECT * REPLACE (CASE id WHEN 1 THEN 'potato' WHEN 3 THEN 'green apple' ELSE product END AS product)
+FROM sales_raw_staging
 """
 
 CLEANUP_CHANGES_SQL = _difference(
@@ -189,7 +192,7 @@ SELECT {_FINAL_COLUMNS} FROM sales_raw_staging JOIN stores USING (store_id)
 
 STORE_TOTALS_SQL = f"""
 SELECT store_id, sum(weight)::BIGINT AS sale_rows,
-       sum(weight * IF(abs(price * amount) < 1e20, price * amount, 0)::VARCHAR::DECIMAL(26, 5))::DECIMAL(38, 5) AS revenue
+       sum(weight * IF(abs(price * amount) < 1e20, price * amount, 0)::VARCHAR::DECIMAL(26, 5)) AS revenue
 FROM (
     SELECT *, 1 AS weight FROM sales_raw_staging
     UNION ALL SELECT {SALE_COLUMNS}, IF(change_action = 'INSERT', 1, -1) FROM sales_changes
@@ -206,7 +209,9 @@ STORE_MISMATCHES_SQL = f"""
 WITH usage AS (
     SELECT store_id, (SELECT count(*) FROM store_table WHERE store_id = uses.store_id) AS store_rows,
            count(*) FILTER (staged) AS staging_rows, count(*) FILTER (NOT staged) AS change_rows
-    FROM (SELECT store_id, true AS staged FROM sales_raw_staging UNION ALL {_images("INSERT", "store_id, false")}) AS uses
+    FROM (
+        SELECT store_id, true AS staged FROM sales_raw_staging UNION ALL {_images("INSERT", "store_id, false")}
+    ) AS uses
     GROUP BY store_id
 )
 SELECT store_id, IF(store_id IS NULL, 'null_store', IF(store_rows = 0, 'unknown_store', 'repeated_store')) AS problem,

@@ -72,7 +72,8 @@ def stream_create_and_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     for after_set, name in [(0, "early"), (0, "replaced"), (2, "late"), (3, "replaced"), (None, "idle")]:
         replay.publish(through=after_set)
         ChangeStream.create(replay.log, name)
-    pending = [stream.peek().select(F.lit(stream.name).alias("stream_name"), "*") for stream in ChangeStream.all_on(replay.log)]
+    streams = ChangeStream.all_on(replay.log)
+    pending = [stream.peek().select(F.lit(stream.name).alias("stream_name"), "*") for stream in streams]
     return reduce(DataFrame.union, pending)
 
 

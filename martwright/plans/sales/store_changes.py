@@ -18,6 +18,7 @@ from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
 from martwright.schemas import ENRICHED_SALE, INT, SALE, STORE, declare
 from martwright.sources.inputs import read_input
 from martwright.tables.edits import replace_keys
+from martwright.tables.layout import cluster_by
 from martwright.tables.table import Batch
 from martwright.tables.warehouse import Warehouse
 
@@ -52,8 +53,13 @@ def sales_late_store_retry(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def store_change_propagation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Carry each set of store updates into the final table, by enriching the sales of those stores anew."""
-    final = start_final_table(Warehouse(spark, warehouse_dir), data_dir)
+    """Carry each set of store updates into the final table, by enriching the sales of those stores anew.
+
+    The table is clustered by store first, so that an update rewrites only the files of its stores.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    final = start_final_table(warehouse, data_dir)
+    warehouse.run_once("cluster_by_store", lambda: cluster_by(final, F.col("store_id")))
     staging = read_input(spark, data_dir, "sales_raw_staging")
     updates = read_input(spark, data_dir, "store_updates")
     for (number,) in sorted(updates.select("round_no").distinct().collect()):

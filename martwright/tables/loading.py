@@ -86,7 +86,9 @@ class Load:
                 beside["quarantine"] = checked.bad_lines()
             accept = "reason IS NULL" if self.on_error is OnError.SKIP_LINE else "bad_lines = 0"
             accepted = checked.lines.where(accept).select("stage_file", *schema.names)
-            self.table.write(self.to_rows(accepted) if self.to_rows else accepted.drop("stage_file"), beside=beside)
+            # A stored copy has a known size, which any join in `to_rows` needs to choose its strategy.
+            rows = self.to_rows(scratch.keep(accepted)) if self.to_rows else accepted.drop("stage_file")
+            self.table.write(rows, beside=beside)
 
     def status(self) -> DataFrame:
         """The history of each matching file in the stage; a file without one is 'pending'."""

@@ -11,6 +11,20 @@ from tests.support import bag
 
 FRUIT = declare(id=BIGINT, name=TEXT)
 
+# A small shop's stores, and its sales: five are there from the start, then two more arrive twice.
+STORES = [(1, "chicago", 33), (2, "london", 12)]
+SALES = [
+    (1, "banana", 1.99, 1, 1),
+    (2, "lemon", 0.99, 1, 1),
+    (3, "apple", 1.79, 1, 2),
+    (4, "orange", 1.89, 1.89, 1),
+    (5, "cereals", 5.98, 2, 1),
+    (6, "mango", 1.99, 1, 2),
+    (7, "garlic", 0.99, 1, 1),
+    (8, "paprika", 4.99, 1, 2),
+    (9, "tomato", 3.99, 1, 2),
+]
+
 
 @pytest.fixture
 def table(warehouse):
@@ -94,12 +108,8 @@ def test_the_recovery_drill_does_not_hide_real_errors(table):
 @pytest.mark.parametrize("truncated_first", [False, True])
 def test_a_small_shop_from_first_build_to_merged_corrections(warehouse, truncated_first):
     staging, stores = warehouse.table("staging", SALE), warehouse.table("stores", STORE)
-    stores.insert_values([(1, "chicago", 33), (2, "london", 12)])
-    # Nine sales, by id: five are there from the start, then two come twice.
-    products = ["banana", "lemon", "apple", "orange", "cereals", "mango", "garlic", "paprika", "tomato"]
-    store_ids = [1, 1, 2, 1, 1, 2, 1, 2, 2]
-    sales = [(place + 1, products[place], 1.99, 1, store_ids[place]) for place in range(9)]
-    staging.insert_values(sales[:5])
+    stores.insert_values(STORES)
+    staging.insert_values(SALES[:5])
     if truncated_first:
         staging.truncate()
     final = warehouse.create_table_as("final", enrich(staging.read(), stores.read()))
@@ -111,9 +121,9 @@ def test_a_small_shop_from_first_build_to_merged_corrections(warehouse, truncate
         return pending, stream.peek().count(), final.read().count()
 
     first_rows, images_per_update = (0, 0) if truncated_first else (5, 2)
-    staging.insert_values(sales[5:7])
+    staging.insert_values(SALES[5:7])
     assert consume(append_images) == (2, 0, first_rows + 2)
-    staging.insert_values(sales[7:])
+    staging.insert_values(SALES[7:])
     assert consume(append_images) == (2, 0, first_rows + 4)
     for sale_id, product in [(1, "potato"), (3, "green apple")]:
         rename(staging, sale_id, product)

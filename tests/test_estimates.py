@@ -40,7 +40,8 @@ def test_heavy_customers_are_those_with_one_percent_of_the_lines(spark, data_dir
 
 def test_percentiles_are_real_waits_of_nearly_the_right_rank(spark, data_dir):
     exact = duck(data_dir).sql(
-        f"SELECT neighborhood, list_sort(list(waiting_days)) FROM ({CURATED_SQL}) WHERE waiting_days NOT NULL GROUP BY 1"
+        f"""SELECT neighborhood, list_sort(list(waiting_days)) FROM ({CURATED_SQL})
+        WHERE waiting_days IS NOT NULL GROUP BY ALL"""
     )
     waits_of = dict(exact.fetchall())
     estimates = approx_waiting_percentiles(spark, data_dir).collect()

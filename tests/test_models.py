@@ -126,7 +126,7 @@ def test_proposals_are_bought_more_often_than_best_sellers(spark, medium_data):
     later = purchases(line for line in lines if line.date >= date(2001, 7, 1))
     class_of = {line.item_id: line.product_class for line in lines}
     by_buyers = [item for item, _ in Counter(item for items in owned.values() for item in items).most_common()]
-    best_sellers = {customer: [item for item in by_buyers if item not in items][:10] for customer, items in owned.items()}
+    best_sellers = {who: [item for item in by_buyers if item not in items][:10] for who, items in owned.items()}
     proposed = purchases(retail.campaign_item_recommendations(spark, medium_data).collect())
 
     def bought(offers) -> int:

@@ -31,7 +31,8 @@ def test_opening_a_missing_table_fails(warehouse):
 def test_literals_take_the_declared_types(warehouse):
     table = warehouse.table("typed", declare(amount=DOUBLE, booked=TIMESTAMP, day=DATE))
     table.insert_values([(1, "2024-05-05", "2024-05-06"), (1.89, "2024-05-01 10:00:00", None)])
-    assert bag(table.read()) == bag([(1.0, datetime(2024, 5, 5), date(2024, 5, 6)), (1.89, datetime(2024, 5, 1, 10), None)])
+    expected = [(1.0, datetime(2024, 5, 5), date(2024, 5, 6)), (1.89, datetime(2024, 5, 1, 10), None)]
+    assert bag(table.read()) == bag(expected)
 
 
 def test_appends_bind_by_position_and_keep_repeats(spark, table):
