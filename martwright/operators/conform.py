@@ -60,8 +60,7 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return local_rows(spark, [], schema)
 
 
 def _check_width(width: int, schema: StructType) -> None:

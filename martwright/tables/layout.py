@@ -32,7 +32,7 @@ def file_count(spark: SparkSession, size_bytes: float) -> int:
     return max(1, to_use_cores, math.ceil(size_bytes / FULL_FILE_BYTES))
 
 
-def cluster_by(table: Table, key: Column, min_files: int = 1, only_files: Collection[str] | None = None) -> None:
+def cluster_by(table: Table, key: Column, min_files: int = 2, only_files: Collection[str] | None = None) -> None:
     """Rewrite the table, or `only_files`, into evenly sized files in the order of `key`.
 
     The ranges of two new files share at most a boundary value. A value too frequent for one file is

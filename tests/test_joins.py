@@ -1,5 +1,6 @@
 import pytest
 
+from martwright.operators.conform import no_rows
 from martwright.operators.joins import lookup_join, rows_among, rows_not_among
 from tests.support import AS_IF_LARGE, bag, executed_plan, largest_task_share, settings
 
@@ -40,6 +41,10 @@ def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(rows, lookup):
     assert "hashpartitioning" not in plan and "_salt" not in plan
 
 
+def test_a_join_with_an_empty_table_is_planned_away(spark, rows):
+    assert "Join" not in executed_plan(rows_not_among(rows, no_rows(spark, rows.schema)))
+
+
 def test_keys_that_would_hash_differently_are_refused(spark, rows, lookup):
     with settings(spark, AS_IF_LARGE), pytest.raises(TypeError):
         lookup_join(rows, lookup.selectExpr("int(key) AS key"), ["key"])

@@ -44,7 +44,7 @@ def test_a_stream_sees_nothing_of_a_rewrite_and_a_failed_one_changes_nothing(tab
     with pytest.raises(Exception, match="planned failure"):
         layout.cluster_by(table, F.expr("IF(day > 0, raise_error('planned failure'), day)"), min_files=2)
     assert table.files() == files
-    layout.cluster_by(table, F.col("day"))
+    layout.cluster_by(table, F.col("day"), min_files=1)
     assert len(table.files()) == 1
     assert stream.peek().isEmpty()
 
