@@ -81,7 +81,9 @@ def _join(
     if not fits_broadcast(lookup) and (hot := _hot_keys(profile, keys)):
         if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
             raise TypeError(f"the join keys {keys} must have the same types on both sides to hash alike")
-        salts = F.when(key_hash(keys).isin(hot), SALTS_PER_SHARE * share_count(rows.sparkSession)).otherwise(1)
+        # Salts go by a key's share of the rows, so their total is bounded however many keys are hot.
+        shares_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        salts = F.when(key_hash(keys).isin(*hot), SALTS_PER_SHARE * shares_of[key_hash(keys)]).otherwise(1)
         rows = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]
@@ -91,7 +93,7 @@ def _join(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[float]:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[float, int]:
     profiled = rows.select(*keys).sample(PROFILED_SHARE, seed=0)
     (bounds,) = profiled.agg(share_bounds(key_hash(keys), share_count(rows.sparkSession))).first()
     return hot_hashes(bounds)

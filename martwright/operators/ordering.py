@@ -73,4 +73,4 @@ def _slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> tuple[D
         return rows.withColumn("_slice", F.lit(None).cast("double")), False
     splits = [-math.inf, *sorted(set(order_bounds)), math.inf]
     sliced = Bucketizer(splits=splits, inputCol=order, outputCol="_slice").transform(rows)
-    return sliced.withColumn("_slice", F.when(key_hash(keys).isin(hot), F.col("_slice"))), True
+    return sliced.withColumn("_slice", F.when(key_hash(keys).isin(*hot), F.col("_slice"))), True

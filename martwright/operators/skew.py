@@ -30,6 +30,6 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).cast("double")
 
 
-def hot_hashes(bounds: list[float] | None) -> list[float]:
-    """The hashes of the hot keys, given the `share_bounds` of `key_hash`."""
-    return [bound for bound, spans in Counter(bounds or []).items() if spans > 1]
+def hot_hashes(bounds: list[float] | None) -> dict[float, int]:
+    """The hashes of the hot keys, hottest first, with the shares each holds; from the `share_bounds` of `key_hash`."""
+    return {bound: shares for bound, shares in Counter(bounds or []).most_common() if shares > 1}

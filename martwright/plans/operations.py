@@ -30,12 +30,9 @@ def stream_backlog_report(
 ) -> DataFrame:
     """The net inserts and deletes that wait in both streams, given the last change set each has consumed."""
     warehouse = Warehouse(spark)
-    return backlog(
-        [
-            _stream_at(replay_sales_changes(warehouse, data_dir), SALES_STREAM, sales_position),
-            _stream_at(replay_appointment_changes(warehouse, data_dir), HOSPITAL_STREAM, hospital_position),
-        ]
-    )
+    sales = _stream_at(replay_sales_changes(warehouse, data_dir), SALES_STREAM, sales_position)
+    hospital = _stream_at(replay_appointment_changes(warehouse, data_dir), HOSPITAL_STREAM, hospital_position)
+    return backlog(spark, [sales, hospital])
 
 
 def _stream_at(replay: ChangeReplay, name: str, position: int) -> ChangeStream:

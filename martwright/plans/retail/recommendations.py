@@ -23,6 +23,9 @@ from martwright.session import run_together
 
 _IS_SHOP = "shelf = 'shop'"
 
+# The least that tastes are taken to differ, so that familiar classes win close calls even without evidence.
+MIN_TASTE = 0.003
+
 
 def recommend_items(history: DataFrame, count: int = 10) -> DataFrame:
     """For each customer in `history`, the `count` best items that others have bought and they have not."""
@@ -90,11 +93,10 @@ def _taste_weight(owned: DataFrame, shelves: DataFrame) -> float:
     """
     twos = "sum(double(owned) * (owned - 1))"
     same_class = f"try_divide(nvl({twos} FILTER (WHERE NOT {_IS_SHOP}), 0), {twos} FILTER (WHERE {_IS_SHOP}))"
-    (personal,) = owned.groupBy("id").agg(F.expr(same_class).alias("share")).agg(F.avg("share")).first()
-    if not personal:
-        return 0.0
+    (personal,) = owned.groupBy("id").agg(F.expr(same_class).alias("share")).selectExpr("nvl(avg(share), 0)").first()
     purchases, squares = shelves.selectExpr(
-        f"sum(purchases) FILTER (WHERE {_IS_SHOP})", f"sum(pow(purchases, 2)) FILTER (WHERE NOT {_IS_SHOP})"
+        f"nvl(sum(purchases) FILTER (WHERE {_IS_SHOP}), 1)",
+        f"nvl(sum(pow(purchases, 2)) FILTER (WHERE NOT {_IS_SHOP}), 0)",
     ).first()
     by_chance = squares / purchases**2
-    return purchases * max(personal - by_chance, 0.0) / max(1 - personal, 0.01)
+    return purchases * max(personal - by_chance, MIN_TASTE) / max(1 - personal, 0.01)

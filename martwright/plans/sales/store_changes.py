@@ -57,9 +57,8 @@ def store_change_propagation(spark: SparkSession, data_dir: str, warehouse_dir:
 
     The table is clustered by store first, so that an update rewrites only the files of its stores.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    final = start_final_table(warehouse, data_dir)
-    warehouse.run_once("cluster_by_store", lambda: cluster_by(final, F.col("store_id")))
+    final = start_final_table(Warehouse(spark, warehouse_dir), data_dir)
+    cluster_by(final, F.col("store_id"), batch=Batch("cluster_by_store", 0))
     staging = read_input(spark, data_dir, "sales_raw_staging")
     updates = read_input(spark, data_dir, "store_updates")
     for (number,) in sorted(updates.select("round_no").distinct().collect()):

@@ -6,13 +6,18 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import ACTION, DELETE, net_changes, net_totals
+from martwright.operators.conform import no_rows
+from martwright.schemas import BIGINT, TEXT, declare
 from martwright.streaming.batches import Handler, drain
 from martwright.tables.change_log import CHANGE_SET, ChangeLog
 from martwright.tables.table import Batch
+from martwright.tables.warehouse import Warehouse
+
+BACKLOG = declare(stream_name=TEXT, source_table=TEXT, inserts=BIGINT, deletes=BIGINT)
 
 
 class ChangeStream:
@@ -85,12 +90,11 @@ class ChangeStream:
         raise LookupError(f"{self.log.table_name} has no stream called {self.name}")
 
 
-def backlog(streams: Sequence[ChangeStream]) -> DataFrame:
+def all_streams(warehouse: Warehouse) -> list[ChangeStream]:
+    return [stream for table in warehouse.tables() for stream in ChangeStream.all_on(table.changes)]
+
+
+def backlog(spark: SparkSession, streams: Sequence[ChangeStream]) -> DataFrame:
     """Each stream's name, source table and pending net `inserts` and `deletes`. Nothing is consumed."""
-    rows = [
-        stream.pending_totals().select(
-            F.lit(stream.name).alias("stream_name"), F.lit(stream.log.table_name).alias("source_table"), "*"
-        )
-        for stream in streams
-    ]
-    return reduce(DataFrame.union, rows)
+    rows = [stream.pending_totals().select(F.lit(stream.name), F.lit(stream.log.table_name), "*") for stream in streams]
+    return reduce(DataFrame.union, rows, no_rows(spark, BACKLOG))

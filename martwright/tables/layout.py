@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.tables.table import Table, source_file
+from martwright.tables.table import Batch, Table, source_file
 
 FULL_FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = 2**20
@@ -32,7 +32,9 @@ def file_count(spark: SparkSession, size_bytes: float) -> int:
     return max(1, to_use_cores, math.ceil(size_bytes / FULL_FILE_BYTES))
 
 
-def cluster_by(table: Table, key: Column, min_files: int = 2, only_files: Collection[str] | None = None) -> None:
+def cluster_by(
+    table: Table, key: Column, min_files: int = 2, only_files: Collection[str] | None = None, batch: Batch | None = None
+) -> None:
     """Rewrite the table, or `only_files`, into evenly sized files in the order of `key`.
 
     The ranges of two new files share at most a boundary value. A value too frequent for one file is
@@ -47,7 +49,7 @@ def cluster_by(table: Table, key: Column, min_files: int = 2, only_files: Collec
     old = table.read() if only_files is None else table.read_files(files)
     keyed = old.withColumns({"_key": key, "_position": F.col("_metadata.row_index")})
     ordered = keyed.repartitionByRange(new_files, "_key", "_position").sortWithinPartitions("_key")
-    table.write(ordered.drop("_key", "_position"), replacing=files, same_rows=True)
+    table.write(ordered.drop("_key", "_position"), replacing=files, same_rows=True, batch=batch)
 
 
 def file_ranges(table: Table, key: Column) -> list[FileRange]:

@@ -85,12 +85,7 @@ class Table:
     @property
     def changes(self) -> ChangeLog:
         """The table's change log. Writes are captured in it for as long as it has a stream."""
-        current = self._current()
-        log = ChangeLog(self.folder / "changes", self.folder.name, StructType.fromJson(current.schema))
-        # Row images enter the log right after their version. This makes up for a stop in between.
-        if current.row_images:
-            log.publish(current.number, self._data / current.row_images)
-        return log
+        return self._log_through(self._current())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were at `version`. Later writes do not affect the frame."""
@@ -219,21 +214,33 @@ class Table:
 
     def _commit(self, draft: Version, row_images: str | None = None) -> None:
         """Make `draft`, an edited copy of the current version, the next one."""
-        log = ChangeLog(self.folder / "changes", self.folder.name, StructType.fromJson(draft.schema))
-        if draft.row_images:
-            log.publish(draft.number, self._data / draft.row_images)
+        self._log_through(draft)
         version = replace(draft, number=draft.number + 1, row_images=row_images)
         self._versions.add(asdict(version), after=draft.number)
-        if row_images:
-            log.publish(version.number, self._data / row_images)
+        self._log_through(version)
         for name in version.views:
             self._point_view(name, version)
 
+    def _log_through(self, version: Version) -> ChangeLog:
+        """The change log, complete up to `version`.
+
+        Row images enter the log only after their version has appeared. If the writer stopped in between,
+        whoever comes next publishes them here.
+        """
+        log = ChangeLog(self.folder / "changes", self.folder.name, StructType.fromJson(version.schema))
+        if version.row_images:
+            log.publish(version.number, self._data / version.row_images)
+        return log
+
     def _point_view(self, name: str, version: Version) -> None:
         rows = self._scan(version.paths, StructType.fromJson(version.schema))
         if "." not in name:
             rows.createOrReplaceTempView(name)
             return
-        paths = ",".join(version.paths or [self._store(rows)])
+        if version.paths:
+            query = f"SELECT * FROM parquet.`{self._data}/{{{','.join(version.paths)}}}`"
+        else:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in rows.dtypes)
+            query = f"SELECT {nulls} WHERE false"
         view = ".".join(f"`{part}`" for part in name.split("."))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self._data}/{{{paths}}}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

@@ -25,6 +25,9 @@ class Warehouse:
         """Open a table, creating it empty with `schema` if it is not there."""
         return Table(self.folder / "tables" / name, schema)
 
+    def tables(self) -> list[Table]:
+        return [self.table(name) for name in (self.folder / "tables").names()]
+
     def create_table_as(self, name: str, rows: DataFrame) -> Table:
         """Create or replace a table from a query. It is a copy and does not follow the query's sources."""
         table = self.table(name, rows.schema)

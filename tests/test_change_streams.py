@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from martwright.plans.sales.enrichment import enrich
 from martwright.plans.sales.final_table import append_images, merge_images
 from martwright.schemas import BIGINT, SALE, STORE, TEXT, declare
-from martwright.streaming.change_stream import ChangeStream, backlog
+from martwright.streaming.change_stream import ChangeStream, all_streams, backlog
 from martwright.streaming.recovery import consume_through_failures
 from martwright.tables.edits import delete_where, update_where
 from tests.support import bag
@@ -37,7 +37,7 @@ def rename(table, row_id, name):
     update_where(table, F.col("id") == row_id, {table.schema.names[1]: name})
 
 
-def test_several_writes_show_as_their_net_effect(table):
+def test_several_writes_show_as_their_net_effect(spark, warehouse, table):
     stream = ChangeStream.create(table.changes, "watcher")
     assert stream.peek().isEmpty()
     table.insert_values([(4, "kiwi"), (5, "lime")])
@@ -46,7 +46,7 @@ def test_several_writes_show_as_their_net_effect(table):
     delete_where(table, F.col("id").isin(3, 5))
     expected = bag([(1, "fig", "DELETE"), (1, None, "INSERT"), (3, "plum", "DELETE"), (4, "gold kiwi", "INSERT")])
     assert bag(stream.peek()) == expected
-    assert backlog([stream]).collect() == [("watcher", "fruit", 2, 2)]
+    assert backlog(spark, all_streams(warehouse)).collect() == [("watcher", "fruit", 2, 2)]
     assert bag(stream.peek()) == expected
 
 
@@ -71,11 +71,12 @@ def test_streams_keep_their_own_stored_positions(warehouse, table):
     assert seen == {"consumed": 1, "replaced": 1, "untouched": 2}
 
 
-def test_capture_ends_with_the_last_stream(table):
+def test_capture_ends_with_the_last_stream(spark, warehouse, table):
     stream = ChangeStream.create(table.changes, "watcher")
     stream.drop()
     table.insert_values([(4, "kiwi")])
     assert table.changes.head() == 0
+    assert backlog(spark, all_streams(warehouse)).isEmpty()
     with pytest.raises(LookupError):
         stream.peek()
 
