@@ -61,7 +61,7 @@ class Location:
     def _visible(self) -> Iterator[tuple[str, object]]:
         for status in self._fs.listStatus(self._hadoop_path) if self.exists() else ():
             name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
+            if not name.startswith(("_", ".")) and not name.endswith("._COPYING_"):
                 yield name, status
 
     def names(self) -> list[str]:

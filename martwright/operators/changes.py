@@ -10,6 +10,9 @@ that is repeated a billion times costs no more to net than any other.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import fits_broadcast
+from martwright.operators.membership import rows_maybe_among, rows_surely_not_among
+
 ACTION = "change_action"
 INSERT, DELETE = "INSERT", "DELETE"
 COPIES = "copies"
@@ -64,9 +67,19 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """`rows` after `changes`, in whatever order those come. A DELETE of an absent row does nothing."""
-    counts = net_counts(as_inserts(rows).unionByName(changes.select(*rows.columns, ACTION)))
-    return repeat_rows(counts, F.col(COPIES)).drop(COPIES)
+    """`rows` after `changes`, in whatever order those come. A DELETE of an absent row does nothing.
+
+    While the deleted images fit a broadcast, only their copies are shuffled and all other rows pass straight through.
+    """
+    changes = changes.select(*rows.columns, ACTION)
+
+    def recounted(affected: DataFrame) -> DataFrame:
+        return repeat_rows(net_counts(as_inserts(affected).union(changes)), F.col(COPIES)).drop(COPIES)
+
+    removed = deleted(changes)
+    if fits_broadcast(removed):
+        return rows_surely_not_among(rows, removed).union(recounted(rows_maybe_among(rows, removed)))
+    return recounted(rows)
 
 
 def repeat_rows(rows: DataFrame, times: Column, number_as: str | None = None, run_length: int = 50_000) -> DataFrame:

@@ -52,29 +52,6 @@ def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str =
     return rows.drop("_origin")
 
 
-def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `wanted` in all of its columns; nulls are equal."""
-    return lookup_join(rows, _as_lookup(wanted), wanted.columns, "left_semi", nulls_match=True)
-
-
-def rows_not_among(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that agree with no row of `unwanted` in all of its columns; nulls are equal."""
-    return lookup_join(rows, _as_lookup(unwanted), unwanted.columns, "left_anti", nulls_match=True)
-
-
-def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the `rows_among` `wanted`: just those if that takes no shuffle, and otherwise all.
-
-    This spares a large stored table the shuffle that a small batch is about to go through with it.
-    """
-    return rows_among(rows, wanted) if fits_broadcast(wanted) else rows
-
-
-def _as_lookup(members: DataFrame) -> DataFrame:
-    """Repeats do no harm in a broadcast, but must not be shuffled to one task or copied for every salt."""
-    return members if fits_broadcast(members) else members.distinct()
-
-
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool, profile: DataFrame, origin: Column
 ) -> DataFrame:

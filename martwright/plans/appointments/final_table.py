@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import month_start
 from martwright.locations import scratch_folder
 from martwright.operators.changes import apply_changes, inserted
-from martwright.operators.joins import narrowed_to
+from martwright.operators.membership import narrowed_to
 from martwright.operators.ordering import latest_per_key
 from martwright.plans.appointments.curation import (
     DASHBOARD_VIEW,

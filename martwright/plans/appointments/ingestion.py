@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.changes import inserted
 from martwright.operators.conform import local_rows
-from martwright.operators.joins import narrowed_to
+from martwright.operators.membership import narrowed_to
 from martwright.plans.appointments.curation import DASHBOARD_VIEW, RAW_TABLE, AppointmentTables, read_dashboard
 from martwright.schemas import BIGINT, INT, RAW_APPOINTMENT, TEXT, declare
 from martwright.sources.archive import Deliveries, FileArchive

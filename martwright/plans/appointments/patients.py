@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright.locations import materialize, scratch_folder
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup_join, narrowed_to, rows_among, rows_not_among
+from martwright.operators.joins import lookup_join
+from martwright.operators.membership import narrowed_to, rows_among, rows_not_among
 from martwright.plans.appointments.dashboard import attendance, is_missed
 from martwright.schemas import BIGINT, DATE, TEXT, declare
 from martwright.tables.edits import replace_keys

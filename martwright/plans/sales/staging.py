@@ -20,7 +20,7 @@ from martwright.tables.warehouse import Warehouse
 STAGING_TABLE = "sales_raw_staging"
 SALES_STREAM = "sales_stream"
 
-# Sale ids that were rung up under the wrong product, with the right one.
+# The products to assign, by sale id, unless the caller names other corrections.
 PRODUCT_CORRECTIONS = {1: "potato", 3: "green apple"}
 
 

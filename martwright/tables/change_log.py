@@ -33,8 +33,8 @@ class ChangeLog:
         return max(self._numbers(), default=0)
 
     def publish(self, number: int, written: Location) -> None:
-        """Move a written folder of row images in as change set `number`, unless that set is there."""
-        if not self._set(number).exists():
+        """Move a written folder of row images in as change set `number`, unless it has been moved already."""
+        if written.exists():
             written.move_to(self._set(number))
 
     def read(self, after: int) -> DataFrame:
@@ -54,6 +54,11 @@ class ChangeLog:
         """The streams that have been created and not dropped."""
         return [name for name in self._streams.names() if self.stream_state(name).latest()]
 
+    def consumed_folders(self) -> list[str]:
+        """The change sets that no stream will read again."""
+        positions = [self.stream_state(name).latest()["position"] for name in self.stream_names()]
+        return [self._set(number).path for number in self._numbers() if number <= min(positions, default=number)]
+
     def _numbers(self) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self._sets.names())
 

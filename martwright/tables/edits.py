@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.locations import scratch_folder
 from martwright.operators.changes import apply_changes, as_deletes, as_inserts, deleted
 from martwright.operators.conform import conform, fit
-from martwright.operators.joins import fits_broadcast, rows_among, rows_not_among
+from martwright.operators.membership import rows_maybe_among, rows_not_among
 from martwright.operators.merge import OUTCOME, ambiguous_rows, matched_keys, merge
 from martwright.tables.table import Batch, Table, source_file
 
@@ -67,7 +67,7 @@ def replace_keys(
     """Remove every stored row that agrees with a row of `keys`, nulls equal, and add `rows`."""
     if table.has_applied(batch):
         return
-    files = _files_sharing(table, keys)
+    files = _files_holding(table, lambda stored: rows_maybe_among(stored, keys))
     kept = rows_not_among(table.read_files(files), keys)
     table.write(kept.unionByName(rows), replacing=files, beside=beside, batch=batch)
 
@@ -78,15 +78,8 @@ def apply_changes_to(table: Table, changes: DataFrame, batch: Batch | None = Non
         return
     with scratch_folder(table.spark) as scratch:
         changes = scratch.keep(changes)
-        removed = deleted(changes)
-        files = _files_sharing(table, removed)
-        old = table.read_files(files)
-        if fits_broadcast(removed):
-            # Only copies of removed rows are shuffled; the rest of each file is carried over as it is.
-            rows = rows_not_among(old, removed).union(apply_changes(rows_among(old, removed), changes))
-        else:
-            rows = apply_changes(old, changes)
-        table.write(rows, replacing=files, batch=batch)
+        files = _files_holding(table, lambda stored: rows_maybe_among(stored, deleted(changes)))
+        table.write(apply_changes(table.read_files(files), changes), replacing=files, batch=batch)
 
 
 def merge_into(
@@ -118,22 +111,12 @@ def merge_into(
 
 
 def _files_holding(table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """The names of the files in which `select` finds any row."""
+    """The files in which `select` finds any row. The list is never longer than the table's own listing."""
     if not table.has_files():
         return []
     selected = select(table.read().withColumn("_file", source_file()))
     return [name for (name,) in selected.select("_file").distinct().collect()]
 
 
-def _files_sharing(table: Table, keys: DataFrame) -> list[str]:
-    """The files that may hold a row which agrees with one of `keys`.
-
-    Only hashes are compared, so wide keys are cheap to move; a collision merely rewrites one file more.
-    """
-    schema = table.schema
-    key_hash = F.xxhash64(*[F.col(name).cast(schema[name].dataType) for name in keys.columns]).alias("_hash")
-    return _files_holding(table, lambda stored: rows_among(stored.select(key_hash, "_file"), keys.select(key_hash)))
-
-
 def _is_not_true(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)

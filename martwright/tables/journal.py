@@ -14,15 +14,18 @@ class Journal:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._last_seen = None
+        self._last_seen = 0
         self._cached = (0, None)
 
     def last_number(self) -> int:
-        """The number of the latest entry, or 0 if there is none."""
-        if self._last_seen is None:
-            self._last_seen = max((int(name.removesuffix(".json")) for name in self.folder.names()), default=0)
-        while self._file(self._last_seen + 1).exists():
-            self._last_seen += 1
+        """The number of the latest entry, or 0 if there is none. Numbers have no gaps, so no listing is needed."""
+        step = 1
+        while step:
+            if self._file(self._last_seen + step).exists():
+                self._last_seen += step
+                step *= 2
+            else:
+                step //= 2
         return self._last_seen
 
     def entry(self, number: int) -> dict | None:

@@ -25,6 +25,8 @@ from martwright.session import run_together
 from martwright.tables.change_log import ChangeLog
 from martwright.tables.journal import Journal
 
+MAX_SIDE_FOLDERS = 32
+
 
 class Batch(NamedTuple):
     """Names one unit of a writer's work. A table takes each at most once, so a retry is harmless."""
@@ -104,10 +106,10 @@ class Table:
         return self._list(self._current().paths)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that only earlier versions or failed writes use, for the storage owner to expire."""
-        current = self._current()
+        """What the storage owner may expire between writes: earlier versions, failed writes and consumed changes."""
+        consumed, current = self.changes.consumed_folders(), self._current()
         in_use = {path.partition("/")[0] for paths in (current.paths, *current.side_paths.values()) for path in paths}
-        return [f"{self._data}/{name}" for name in self._data.names() if name not in {*in_use, current.row_images}]
+        return [f"{self._data}/{name}" for name in self._data.names() if name not in in_use] + consumed
 
     def has_files(self) -> bool:
         return bool(self._current().paths)
@@ -161,11 +163,9 @@ class Table:
             return
         current, schema = self._current(), self.schema
         beside = beside or {}
-        writes = [partial(self._store, frame) for frame in (conform(rows, schema), *beside.values())]
-        added, *added_beside = run_together(self.spark, *writes)
-        side_paths = dict(current.side_paths)
-        for name, path in zip(beside, added_beside):
-            side_paths[name] = [*side_paths.get(name, []), path]
+        side_writes = [partial(self._extend, current.side_paths.get(name, []), more) for name, more in beside.items()]
+        added, *extended = run_together(self.spark, partial(self._store, conform(rows, schema)), *side_writes)
+        side_paths = current.side_paths | dict(zip(beside, extended))
         images = None
         if not same_rows and self.changes.stream_names():
             if changes is None:
@@ -198,6 +198,12 @@ class Table:
     def _store(self, rows: DataFrame) -> str:
         return self._data.store(rows).name
 
+    def _extend(self, paths: list[str], rows: DataFrame) -> list[str]:
+        """A side table's paths after adding `rows`. Its many small folders are folded into one now and then."""
+        if len(paths) < MAX_SIDE_FOLDERS:
+            return [*paths, self._store(rows)]
+        return [self._store(self._scan(paths, rows.schema).union(rows).hint("rebalance"))]
+
     def _list(self, paths: Collection[str]) -> dict[str, int]:
         wanted = set(paths)
         return {

@@ -1,3 +1,6 @@
+import shutil
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +74,22 @@ def test_streams_keep_their_own_stored_positions(warehouse, table):
     assert seen == {"consumed": 1, "replaced": 1, "untouched": 2}
 
 
+def test_streams_carry_on_after_the_unused_folders_have_been_expired(warehouse, table):
+    quick, slow = (ChangeStream.create(table.changes, name) for name in ("quick", "slow"))
+    rename(table, 1, "date")
+    slow.consume(lambda changes, batch: None)
+    table.insert_values([(4, "kiwi")])
+    quick.consume(lambda changes, batch: None)
+    assert len(table.changes.consumed_folders()) == 1
+    for folder in table.unused_folders():
+        shutil.rmtree(folder)
+    table.insert_values([(5, "lime")])
+    copy = warehouse.table("copy", FRUIT)
+    slow.consume(partial(append_images, copy))
+    assert bag(copy.read()) == bag([(4, "kiwi"), (5, "lime")])
+    assert (quick.peek().count(), table.read().count()) == (1, 5)
+
+
 def test_capture_ends_with_the_last_stream(spark, warehouse, table):
     stream = ChangeStream.create(table.changes, "watcher")
     stream.drop()

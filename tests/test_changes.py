@@ -4,7 +4,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martwright.operators.changes import apply_changes, changes_between, net_changes, net_totals, repeat_rows
+from martwright.operators.changes import (
+    apply_changes,
+    as_deletes,
+    changes_between,
+    net_changes,
+    net_totals,
+    repeat_rows,
+)
 from tests.support import bag, largest_task_share
 
 ROW = "id bigint, product string"
@@ -37,6 +44,13 @@ def test_deleting_an_absent_row_does_nothing(spark):
     assert apply_changes(rows, deletes).collect() == [(2, "pear")]
 
 
+def test_rows_with_equal_hashes_are_told_apart_and_equal_doubles_are_not(spark):
+    # Spark's hash passes over nulls, so the first two rows collide.
+    rows = spark.sql("VALUES (1D, NULL), (NULL, 1D), (-0.0D, double('NaN')) AS rows(price, amount)")
+    deletes = spark.sql("VALUES (1D, NULL), (0D, -double('NaN')) AS deletes(price, amount)")
+    assert apply_changes(rows, as_deletes(deletes)).collect() == [(None, 1.0)]
+
+
 def test_copies_are_numbered_without_gaps_across_runs(spark):
     counts = [None, -1, 0, 1, 3, 4, 6, 7]
     rows = spark.createDataFrame([(count,) for count in counts], "times int")

@@ -1,7 +1,8 @@
 import pytest
 
 from martwright.operators.conform import no_rows
-from martwright.operators.joins import lookup_join, rows_among, rows_not_among
+from martwright.operators.joins import lookup_join
+from martwright.operators.membership import rows_among, rows_maybe_among, rows_not_among, rows_surely_not_among
 from tests.support import AS_IF_LARGE, bag, executed_plan, largest_task_share, settings
 
 
@@ -35,6 +36,16 @@ def test_hot_keys_are_spread_over_tasks(spark, rows, lookup):
         assert largest_task_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
 
 
+def test_a_recomputed_shuffle_sends_every_row_to_the_same_task(spark, rows, lookup):
+    """Spark recomputes only the output of a lost executor, so anything else would lose or repeat rows."""
+
+    def placement():
+        return bag(lookup_join(rows, lookup, ["key"], "left").selectExpr("*", "spark_partition_id()"))
+
+    with settings(spark, AS_IF_LARGE):
+        assert placement() == placement()
+
+
 def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(rows, lookup):
     plan = executed_plan(lookup_join(rows, lookup, ["key"], "left"))
     assert "BroadcastHashJoin" in plan
@@ -50,8 +61,9 @@ def test_keys_that_would_hash_differently_are_refused(spark, rows, lookup):
         lookup_join(rows, lookup.selectExpr("int(key) AS key"), ["key"])
 
 
-def test_membership_treats_nulls_as_equal_and_keeps_repeats(spark):
-    rows = spark.createDataFrame([(None, "a"), (None, "a"), (1, "b"), (2, "c")], "key int, label string")
+@pytest.mark.parametrize(("among", "rest"), [(rows_among, rows_not_among), (rows_maybe_among, rows_surely_not_among)])
+def test_membership_treats_nulls_as_equal_and_keeps_repeats(spark, among, rest):
+    rows = spark.createDataFrame([(None, "a"), (None, "a"), (1, "b"), (2, "c")], "key bigint, label string")
     wanted = spark.createDataFrame([(None,), (1,), (1,)], "key int")
-    assert bag(rows_among(rows, wanted)) == {(None, "a"): 2, (1, "b"): 1}
-    assert bag(rows_not_among(rows, wanted)) == {(2, "c"): 1}
+    assert bag(among(rows, wanted)) == {(None, "a"): 2, (1, "b"): 1}
+    assert bag(rest(rows, wanted)) == {(2, "c"): 1}

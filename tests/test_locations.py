@@ -34,3 +34,10 @@ def test_a_journal_refuses_an_entry_based_on_an_outdated_one(spark, tmp_path):
     with pytest.raises(FileExistsError):
         second.add({"by": "second"}, after=0)
     assert second.latest() == {"by": "first"}
+
+
+def test_a_newly_opened_journal_finds_the_latest_entry(spark, tmp_path):
+    writer = Journal(Location(spark, tmp_path))
+    for number in range(1, 40):
+        writer.add({"number": number})
+        assert Journal(writer.folder).latest() == {"number": number}

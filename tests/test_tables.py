@@ -63,6 +63,15 @@ def test_rows_and_side_rows_appear_together_or_not_at_all(table):
     assert (table.read().count(), table.side_table("rejects", FRUIT).count()) == (3, 0)
 
 
+def test_a_side_table_keeps_all_rows_in_few_folders(table, monkeypatch):
+    monkeypatch.setattr("martwright.tables.table.MAX_SIDE_FOLDERS", 2)
+    rows = table.read()
+    for _ in range(4):
+        table.write(rows, beside={"rejects": rows})
+    rejects = table.side_table("rejects", FRUIT)
+    assert (bag(rejects), len(rejects.inputFiles())) == (bag(FIRST_ROWS * 4), 2)
+
+
 def test_a_table_can_be_overwritten_from_itself_and_read_as_it_was(table):
     version, earlier = table.version, table.read()
     table.overwrite(table.read().where("id IS NULL"))
