@@ -28,13 +28,17 @@ def lookup_join(
     nulls_match: bool = False,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of `rows` to a `lookup` that has few rows per key.
+    """A semi or anti join, or an inner or left join to a `lookup` that has few rows per key.
 
     A lookup of checked size is left for Spark to broadcast, and `rows` is not shuffled. Beyond that
     size the hot keys of `rows` are salted: their rows are dealt over many tasks, and their few lookup
     rows are copied to each. Finding those keys costs a scan of the key columns, of `profile` if that
     is a cheaper frame with about the same keys. The result has the columns of `rows` first.
     """
+    if how in ("left_semi", "left_anti"):
+        lookup = lookup.select(*keys)
+        # Repeated keys do no harm in a broadcast, but must not be shuffled to one task or copied for every salt.
+        lookup = lookup if fits_broadcast(lookup) else lookup.distinct()
     profile = rows if profile is None else profile
     # The input partition separates even equal rows, and stays the same when a task is retried.
     return _join(rows, lookup, list(keys), how, nulls_match, profile, origin=F.spark_partition_id())

@@ -10,11 +10,11 @@ from martwright.operators.joins import fits_broadcast, lookup_join
 
 
 def rows_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup_join(rows, _as_lookup(wanted), wanted.columns, "left_semi", nulls_match=True)
+    return lookup_join(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
 
 
 def rows_not_among(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return lookup_join(rows, _as_lookup(unwanted), unwanted.columns, "left_anti", nulls_match=True)
+    return lookup_join(rows, unwanted, unwanted.columns, "left_anti", nulls_match=True)
 
 
 def rows_maybe_among(rows: DataFrame, others: DataFrame) -> DataFrame:
@@ -39,10 +39,5 @@ def _join_hashes(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     types = dict(rows.dtypes)
     values = ", ".join(f"CAST(`{name}` AS {types[name]})" for name in others.columns)
     row_hash = F.expr(f"xxhash64({values})")
-    hashes = _as_lookup(others.select(row_hash.alias("_hash")))
+    hashes = others.select(row_hash.alias("_hash"))
     return lookup_join(rows.withColumn("_hash", row_hash), hashes, ["_hash"], how).drop("_hash")
-
-
-def _as_lookup(members: DataFrame) -> DataFrame:
-    """Repeats do no harm in a broadcast, but must not be shuffled to one task or copied for every salt."""
-    return members if fits_broadcast(members) else members.distinct()

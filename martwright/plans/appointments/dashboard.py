@@ -36,18 +36,24 @@ def attendance_cube(curated: DataFrame) -> DataFrame:
     from a null value.
     """
     slicers = ("age_group", "gender", "scholarship")
-    # Rows are reduced to one per patient and cell before the cube multiplies them by eight.
+    # Rows are reduced to one per patient and cell before the subtotals multiply them by eight.
     per_patient = curated.groupBy(*slicers, "patient_id").agg(
         F.count("*").alias("appointments"),
         F.count_if(is_missed()).alias("missed"),
         F.sum("waiting_days").alias("days_waited"),
         F.count("waiting_days").alias("waits"),
     )
-    cube = per_patient.cube(*slicers).agg(
-        F.expr("int(grouping_id()) AS totalled"),
-        *_summed("appointments", "missed"),
-        F.expr("count(DISTINCT patient_id) AS patients"),
-        F.expr("try_divide(sum(days_waited), sum(waits)) AS avg_waiting_days"),
+    # Unlike `cube`, exploding keeps a patient's rows in their task, so counting patients needs no further shuffle.
+    subtotals = per_patient.repartition("patient_id").withColumn("totalled", F.expr("explode(sequence(0, 7))"))
+    blanked = {name: F.expr(f"IF(totalled & {bit} = 0, {name}, NULL)") for name, bit in zip(slicers, (4, 2, 1))}
+    sums = _summed("appointments", "missed", "days_waited", "waits")
+    cube = (
+        subtotals.withColumns(blanked)
+        .groupBy("totalled", *slicers, "patient_id")
+        .agg(*sums)
+        .groupBy("totalled", *slicers)
+        .agg(*sums, F.count("patient_id").alias("patients"))
+        .withColumn("avg_waiting_days", F.try_divide("days_waited", "waits"))
     )
     figures = ("appointments", "missed", "miss_rate", "patients", "avg_waiting_days")
     return with_miss_rate(cube).select("totalled", *slicers, *figures)
@@ -63,6 +69,7 @@ def neighborhood_ranking(curated: DataFrame) -> DataFrame:
 
 
 def wait_and_sms(curated: DataFrame) -> DataFrame:
+    """Miss rates by band of waiting time and by whether a reminder was sent."""
     return with_miss_rate(attendance(curated, wait_band(F.col("waiting_days")).alias("wait_band"), "sms_received"))
 
 

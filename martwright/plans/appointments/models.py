@@ -1,7 +1,7 @@
 """Models of who misses a visit and of how long patients wait.
 
 All features are categories, so Spark first reduces the appointments to one weighted row per combination.
-The fit then iterates over those cells, whose number does not grow with the table, and its result is the
+The fit then iterates over those cells, whose number is bounded by the categories, and its result is the
 same as over the single rows.
 """
 

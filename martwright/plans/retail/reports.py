@@ -31,14 +31,17 @@ def sales_totals(mart: DataFrame, *keys: str) -> DataFrame:
 
 
 def daily_sales(mart: DataFrame) -> DataFrame:
+    """The `sales_totals` of each day with sales, in date order. Neither count is distinct."""
     return sales_totals(mart, "date").orderBy("date")
 
 
 def customer_spend(mart: DataFrame) -> DataFrame:
+    """The price total per account and first name; customer keys that share both fall together."""
     return mart.groupBy("customer_id", "first_name").agg(total_price())
 
 
 def category_counts(mart: DataFrame) -> DataFrame:
+    """The lines, not the distinct items, of each category, fewest first."""
     counts = mart.groupBy("category").agg(F.count("*").alias("products_count"))
     return counts.select("products_count", "category").orderBy("products_count")
 

@@ -26,7 +26,7 @@ class FileArchive:
         return cls(*read_inputs(spark, data_dir, "stage_files", "stage_lines"))
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        return lookup_join(self.lines, files.select("file_id"), ["file_id"], "left_semi")
+        return lookup_join(self.lines, files, ["file_id"], "left_semi")
 
     def data_lines(self) -> DataFrame:
         """The lines of the listed files, except each file's first and the empty ones."""

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.locations import Location
@@ -15,17 +16,15 @@ from martwright.tables.change_log import ChangeLog
 class ChangeReplay:
     """Publishes the row images of each `round_no` as the change set of that number.
 
-    The export is divided in a single pass without a shuffle; publishing a set is then only a rename.
-    All state is in `folder`, so a replay can be taken up again after a stop.
+    The sets that the log in `folder` does not have yet are divided in a single pass without a shuffle;
+    publishing one is then only a rename. So a replay carries on after a stop, or once the export has grown.
     """
 
     def __init__(self, exported: DataFrame, folder: Location, table_name: str):
         row_schema = StructType([field for field in exported.schema if field.name not in CHANGE_HEADER.names])
         self.log = ChangeLog(folder, table_name, row_schema)
-        self._waiting = folder / "waiting"
-        if not self._waiting.exists():
-            images = exported.select(*self.log.schema.names, "round_no")
-            folder.store(images, partition_by="round_no").move_to(self._waiting)
+        images = exported.where(F.col("round_no") > self.log.head()).select(*self.log.schema.names, "round_no")
+        self._waiting = (folder / "waiting").store(images, partition_by="round_no")
 
     def publish(self, through: int | None = None) -> None:
         """Publish the change sets up to number `through`, or all."""

@@ -18,8 +18,9 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 
 
 def bag(rows) -> Counter:
-    """A frame or a list of rows as a multiset of tuples."""
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    """A frame or a list of rows as a multiset of tuples. All NaNs become one object, which makes them equal."""
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(value if value == value else math.nan for value in row) for row in rows)
 
 
 def duck(data_dir) -> duckdb.DuckDBPyConnection:

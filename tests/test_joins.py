@@ -36,6 +36,12 @@ def test_hot_keys_are_spread_over_tasks(spark, rows, lookup):
         assert largest_task_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_of_a_semi_join_is_reduced_before_it_is_salted(spark, rows):
+    with settings(spark, AS_IF_LARGE):
+        plan = executed_plan(lookup_join(rows, rows, ["key"], "left_semi"))
+    assert "HashAggregate" in plan.partition("Generate explode")[2]
+
+
 def test_a_recomputed_shuffle_sends_every_row_to_the_same_task(spark, rows, lookup):
     """Spark recomputes only the output of a lost executor, so anything else would lose or repeat rows."""
 
