@@ -1,6 +1,7 @@
 """Run a streaming query until it has caught up."""
 
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from martwright.tables.warehouse import Warehouse
 
 Handler = Callable[[DataFrame, Batch], None]
 
+# PySpark sets up its calls back into Python on first use, which two threads must not do at once.
+_registering_handler = threading.Lock()
+
 
 def drain(stream: DataFrame, checkpoint: Location, handler: Handler) -> None:
     """Hand everything that has arrived to `handler`, micro-batch by micro-batch, and stop.
@@ -21,7 +25,8 @@ def drain(stream: DataFrame, checkpoint: Location, handler: Handler) -> None:
     After a failure Spark delivers the unfinished micro-batch again, under the same `Batch`. A handler
     that passes it on to its table writes therefore applies each row exactly once.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handler(rows, Batch(checkpoint.name, number)))
+    with _registering_handler:
+        writer = stream.writeStream.foreachBatch(lambda rows, number: handler(rows, Batch(checkpoint.name, number)))
     writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
 
 

@@ -77,7 +77,7 @@ def started_together(request, run):
     Jobs on small tables mostly wait for Spark to plan and schedule, so several at a time finish much sooner.
     """
     items = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max(2, os.cpu_count() // 2))
+    pool = ThreadPoolExecutor(min(8, os.cpu_count()))
     try:
         yield {item.name: pool.submit(run, **item.callspec.params) for item in items}
     finally:
