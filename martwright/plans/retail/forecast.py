@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.locations import materialize
@@ -15,14 +15,16 @@ def forecast_daily_totals(mart: DataFrame, first_day: date, days: int) -> DataFr
     """Forecast `days` days from `first_day` on, using earlier sales only, beside the actual totals.
 
     A day's forecast is the recent level times a factor for its weekday and one for its month. Totals
-    are first clipped at their 99th percentile so that a freak day cannot bend a factor. The mart is
-    read once; all that follows works on one row per calendar day.
+    are clipped at their 99th percentile and the history starts at the first percentile of the sales
+    days, so that neither a freak day nor a stray early date can bend a factor. The mart is read once;
+    all that follows works on one row per calendar day.
     """
     totals = materialize(mart.groupBy("date").agg(F.sum("price").alias("total")))
     is_past = F.col("date") < first_day
-    start, ceiling = totals.where(is_past).selectExpr("min(date)", "percentile(double(total), 0.99)").first()
-    calendar = _calendar(totals, start or first_day, first_day + timedelta(days=days)).join(totals, "date", "left")
-    daily = calendar.selectExpr(
+    bounds = totals.where(is_past).selectExpr("percentile_approx(date, 0.01)", "percentile(double(total), 0.99)")
+    start, ceiling = bounds.first()
+    calendar = _calendar(mart.sparkSession, start or first_day, first_day + timedelta(days=days))
+    daily = calendar.join(totals, "date", "left").selectExpr(
         "date", "coalesce(total, 0) AS actual_total", "weekday(date) AS weekday", "month(date) AS month"
     )
 
@@ -44,7 +46,7 @@ def forecast_daily_totals(mart: DataFrame, first_day: date, days: int) -> DataFr
     return daily.where(~is_past).select("date", "actual_total", (season * (level or 0.0)).alias("forecast_total"))
 
 
-def _calendar(like: DataFrame, start: date, stop: date) -> DataFrame:
+def _calendar(spark: SparkSession, start: date, stop: date) -> DataFrame:
     """Every day from `start` up to, but not including, `stop`."""
-    offsets = like.sparkSession.range((stop - start).days, numPartitions=1)
+    offsets = spark.range((stop - start).days, numPartitions=1)
     return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))

@@ -52,6 +52,22 @@ def test_a_recomputed_shuffle_sends_every_row_to_the_same_task(spark, rows, look
         assert placement() == placement()
 
 
+def test_a_salted_join_stays_whole_when_shuffle_output_is_lost(spark, rows, lookup):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    with settings(spark, AS_IF_LARGE):
+        joined = lookup_join(rows, lookup, ["key"], "left")
+        earlier, whole = shuffles(), bag(joined)
+        assert len(own := shuffles() - earlier) == 2
+        for shuffle in own:
+            first_output = tracker.shuffleStatuses().apply(shuffle).mapStatuses()[0]
+            tracker.unregisterMapOutput(shuffle, 0, first_output.location())
+        assert bag(joined) == whole
+
+
 def test_a_small_lookup_is_broadcast_and_nothing_is_shuffled(rows, lookup):
     plan = executed_plan(lookup_join(rows, lookup, ["key"], "left"))
     assert "BroadcastHashJoin" in plan

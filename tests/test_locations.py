@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from martwright.locations import Location, new_scratch_folder, scratch_folder
@@ -10,6 +12,12 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert folder.path.startswith(shared.rstrip("/") + "/")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_scratch_folder(cluster)
+
+
 def test_a_scratch_folder_is_removed_even_after_an_error_and_its_neighbours_stay(spark):
     neighbour = new_scratch_folder(spark).make_folder()
     with pytest.raises(ZeroDivisionError), scratch_folder(spark) as scratch:
