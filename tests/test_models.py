@@ -96,7 +96,7 @@ def test_the_forecast_beats_last_years_mean_without_seeing_december(spark, mediu
 
 
 def test_a_freak_day_and_a_stray_early_date_do_not_bend_the_forecast(spark):
-    days = spark.range(730).selectExpr("date_add(DATE '2000-01-01', int(id)) AS date")
+    days = spark.range(366 + 365).selectExpr("date_add(DATE '2000-01-01', int(id)) AS date")
     steady = days.selectExpr("date", "IF(weekday(date) = 6, 0, 100) AS price")
     odd = spark.sql("VALUES (DATE '2000-12-05', 1000000), (DATE '1998-11-30', 5)")
     forecast = forecast_daily_totals(steady.union(odd), date(2001, 12, 1), 31).toPandas()
