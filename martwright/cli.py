@@ -14,6 +14,11 @@ from martwright.session import build_session
 
 Job = Callable[..., DataFrame]
 
+OPTION_HELP = {
+    "warehouse_dir": "folder for the job's tables and progress; default: a fresh one below spark.checkpoint.dir",
+    "view": "name of the view to publish, with a database to put it in the catalog; default: %(default)s",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """The public functions under `martwright.plans` that start from a session and a data folder."""
@@ -40,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
             if isinstance(option.default, str | int | None):
                 kind = int if isinstance(option.default, int) else str
                 flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+                help_text = OPTION_HELP.get(option.name, "default: %(default)s")
+                command.add_argument(flag, type=kind, default=option.default, help=help_text)
     return parser
 
 

@@ -162,6 +162,7 @@ class Table:
         if self.has_applied(batch):
             return
         current, schema = self._current(), self.schema
+        kept = self._without(current.paths, set(replacing))
         beside = beside or {}
         side_writes = [partial(self._extend, current.side_paths.get(name, []), more) for name, more in beside.items()]
         added, *extended = run_together(self.spark, partial(self._store, conform(rows, schema)), *side_writes)
@@ -172,9 +173,8 @@ class Table:
                 new = self._scan([added], schema)
                 changes = changes_between(self.read_files(replacing), new) if replacing else as_inserts(new)
             images = self._store(changes)
-        paths = [*self._without(current.paths, set(replacing)), added]
         applied = current.applied | ({batch.writer: batch.number} if batch else {})
-        self._commit(replace(current, paths=paths, side_paths=side_paths, applied=applied), images)
+        self._commit(replace(current, paths=[*kept, added], side_paths=side_paths, applied=applied), images)
 
     def publish_view(self, name: str) -> None:
         """Create or replace a view that holds no copy and shows the current rows after every write.
@@ -215,7 +215,9 @@ class Table:
 
     def _without(self, paths: Sequence[str], retired: set[str]) -> list[str]:
         """`paths` less `retired`. A folder that loses some of its files is named by the rest of them."""
-        split = {path.partition("/")[0] for path in retired}.intersection(paths) - retired
+        split = {path.partition("/")[0] for path in retired.difference(paths)}
+        if not split.issubset(paths):
+            raise RuntimeError(f"another write has already replaced some of these files of {self.folder}")
         return [path for path in [*paths, *self._list(split)] if path not in retired and path not in split]
 
     def _commit(self, draft: Version, row_images: str | None = None) -> None:

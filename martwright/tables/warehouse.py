@@ -20,17 +20,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Location(spark, path or new_scratch_folder(spark).path)
+        self._tables = self.folder / "tables"
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
-        """Open a table, creating it empty with `schema` if it is not there."""
-        return Table(self.folder / "tables" / name, schema)
+        """Open a table, creating it empty with `schema` if it is not there. If it is, it must have those columns."""
+        table = Table(self._tables / name, schema)
+        if schema is not None and schema.simpleString() != table.schema.simpleString():
+            raise ValueError(f"{name} exists with other columns: {table.schema.simpleString()}")
+        return table
 
     def tables(self) -> list[Table]:
-        return [self.table(name) for name in (self.folder / "tables").names()]
+        return [self.table(name) for name in self._tables.names()]
 
     def create_table_as(self, name: str, rows: DataFrame) -> Table:
         """Create or replace a table from a query. It is a copy and does not follow the query's sources."""
-        table = self.table(name, rows.schema)
+        table = Table(self._tables / name, rows.schema)
         table.recreate(rows)
         return table
 

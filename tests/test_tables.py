@@ -28,6 +28,19 @@ def test_opening_a_missing_table_fails(warehouse):
         warehouse.table("missing")
 
 
+def test_a_table_cannot_be_opened_under_other_columns(warehouse, table):
+    with pytest.raises(ValueError, match="other columns"):
+        warehouse.table("fruit", declare(name=TEXT, id=BIGINT))
+
+
+def test_a_rewrite_of_files_that_were_replaced_meanwhile_is_refused(table):
+    rows, files = table.read(), table.files()
+    table.overwrite(rows)
+    with pytest.raises(RuntimeError, match="already replaced"):
+        table.write(rows, replacing=files)
+    assert bag(table.read()) == bag(FIRST_ROWS)
+
+
 def test_literals_take_the_declared_types(warehouse):
     table = warehouse.table("typed", declare(amount=DOUBLE, booked=TIMESTAMP, day=DATE))
     table.insert_values([(1, "2024-05-05", "2024-05-06"), (1.89, "2024-05-01 10:00:00", None)])
