@@ -15,13 +15,12 @@ from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZTyp
 
 from martwright.functions.csv_text import split_fields, typed_value_sql
 from martwright.locations import Location, OwnLocation, new_scratch_folder
-from martwright.operators.conform import local_rows, no_rows
+from martwright.operators.conform import local_rows
 from martwright.operators.joins import lookup_join
 from martwright.schemas import BIGINT, TEXT, TIMESTAMP, declare, max_length
 
 EVERY_FILE = ".*"
 LISTING = declare(stage_file=TEXT, size_bytes=BIGINT, modified_utc=TIMESTAMP)
-LINES = declare(stage_file=TEXT, split_start=BIGINT, line_text=TEXT)
 
 
 @dataclass(frozen=True)
@@ -85,12 +84,9 @@ class Stage:
         return local_rows(self.spark, matching, LISTING)
 
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The raw lines of the named files, or of all."""
-        if names is None:
-            paths = [self.folder.path]
-        else:
-            paths = [f"{self.folder}/" + re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
-        return _with_origin(self.spark.read.text(paths)) if paths else no_rows(self.spark, LINES)
+        """The raw lines of the named files, or of all. Spark passes over the others without opening them."""
+        lines = _with_origin(self.spark.read.text(self.folder.path))
+        return lines if names is None else lines.where(F.col("stage_file").isin(list(names)))
 
     def line_stream(self, pattern: str = EVERY_FILE) -> DataFrame:
         """The raw lines of files as they land, however old their own modification times are."""

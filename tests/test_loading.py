@@ -77,6 +77,15 @@ def test_bad_lines_are_quarantined_once(folder, stage, table):
     assert load_history(table).collect() == [("a.csv", "loaded", 2, 1)]
 
 
+def test_a_bulk_load_does_not_open_files_that_are_loaded_already(folder, stage, table):
+    (folder / "a b.csv.gz").write_bytes(gzip.compress(b"id,name\n1,fig\n"))
+    copy_into(table, stage)
+    (folder / "a b.csv.gz").write_bytes(b"no longer readable")
+    (folder / "c.csv").write_text("id,name\n2,pear\n")
+    copy_into(table, stage)
+    assert bag(table.read()) == bag([(1, "fig"), (2, "pear")])
+
+
 def test_awkwardly_named_and_compressed_files_load_once(folder, stage, table):
     for name in ("a b+c%20.csv", "[x]{y}*.csv", "part=1.csv"):
         (folder / name).write_text("id,name\n1,fig\n")
