@@ -144,13 +144,13 @@ class OwnLocation(Location):
         self._fs.concat(self.create()._hadoop_path, sources)
         return self
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, **options: object) -> DataFrame:
         """Write `rows` below this folder and read them back.
 
         The copy has no lineage, outlives any executor and has a known size, from which Spark
         decides whether it is small enough to broadcast.
         """
-        return self.spark.read.schema(rows.schema).parquet(self.store(rows).path)
+        return self.spark.read.schema(rows.schema).parquet(self.store(rows, **options).path)
 
 
 def new_scratch_folder(spark: SparkSession) -> OwnLocation:
@@ -175,6 +175,6 @@ def scratch_folder(spark: SparkSession) -> Iterator[OwnLocation]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: object) -> DataFrame:
     """Compute `rows` once into shared scratch space, for a result that reads them several times."""
-    return new_scratch_folder(rows.sparkSession).keep(rows)
+    return new_scratch_folder(rows.sparkSession).keep(rows, **options)

@@ -11,17 +11,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.locations import new_scratch_folder
+from martwright.locations import OwnLocation, new_scratch_folder
 from martwright.operators.joins import lookup_join
 
 
-def connected_components(links: DataFrame, links_per_chunk: int = 500_000) -> DataFrame:
+def connected_components(
+    links: DataFrame, links_per_chunk: int = 500_000, scratch: OwnLocation | None = None
+) -> DataFrame:
     """Map each linked `node` to the least node of its component, its `root`. Roots have no row.
 
     `links` has two columns of one type; direction, repeats, self-links and null ends do not matter.
-    A task holds about `links_per_chunk` links in memory at a time.
+    A task holds about `links_per_chunk` links in memory at a time. The result is read from `scratch`, if one is given.
     """
-    scratch = new_scratch_folder(links.sparkSession)
+    scratch = scratch or new_scratch_folder(links.sparkSession)
     ends = links.toDF("a", "b").where("a != b")
     pointers = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     previous_pass = None
