@@ -134,9 +134,9 @@ def is_dominated(chosen: Bin, waste: int, stock: dict[int, int]) -> bool:
     for length in chosen:
         several |= (several | one) << length
         one |= 1 << length
-    replaceable = several | one << 1 | 1
+    # A piece improves on a single one only if it is longer, and on none or several if it is as long as they are.
     return any(
-        (replaceable & (2 << length) - 1) >> max(length - waste, 0)
+        (one & (1 << length) - 1 | (several | 1) & (2 << length) - 1) >> max(length - waste, 0)
         for length, count in stock.items()
         if count > chosen.count(length)
     )
