@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martwright.llm.documents import unwrap
 from martwright.llm.offsets import place_in_partition, slice_totals, with_offset, with_ticket
 from martwright.locations import materialize, scratch_folder
+from martwright.operators.skew import share_count
 
 # A matrix of up to 64 MB is broadcast. A larger one is joined by a shuffle.
 MAX_BROADCAST_CELLS = 8_000_000
@@ -62,7 +63,9 @@ def communication_matrix(sizes: DataFrame, total: int, blocks: int, shards: int,
             F.sum(F.when(in_left_half, F.col("count")).otherwise(0)).alias("left_rows")
         )
         left = _split_quotas(F.col("quotas"), F.col("left_rows"), F.xxhash64(F.lit(seed), F.lit(level), "node"))
-        nodes = nodes.join(halves, "node").withColumn("drawn", left)
+        # A node is a small row but a long draw, so Spark must not judge the number of tasks by the bytes.
+        tasks = min((blocks >> level + 1) + 1, share_count(sizes.sparkSession))
+        nodes = nodes.join(halves, "node").repartition(tasks, F.xxhash64("node")).withColumn("drawn", left)
         nodes = nodes.selectExpr(
             "stack(2, 2 * node, drawn, 2 * node + 1, zip_with(quotas, drawn, (q, d) -> q - d)) AS (node, quotas)"
         )
