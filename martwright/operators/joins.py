@@ -39,42 +39,67 @@ def lookup_join(
         lookup = lookup.select(*keys)
         # Repeated keys do no harm in a broadcast, but must not be shuffled to one task or copied for every salt.
         lookup = lookup if fits_broadcast(lookup) else lookup.distinct()
-    profile = rows if profile is None else profile
+    if fits_broadcast(lookup):
+        return _join(rows, lookup, keys, how, nulls_match)
+    if how in ("inner", "left_semi") and not nulls_match:
+        rows = _with_keys(rows, keys)
+    key = _shared_hash(rows, lookup, keys)
+    (hot,) = _hot_keys(rows if profile is None else profile, [key])
     # The input partition separates even equal rows, and stays the same when a task is retried.
-    return _join(rows, lookup, list(keys), how, nulls_match, profile, origin=F.spark_partition_id())
+    return _join(*_salted(rows, lookup, keys, key, hot, F.spark_partition_id()), how, nulls_match)
 
 
 def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """A `lookup_join` with each dimension in turn, on the key column that it is listed under.
 
-    Hot keys and salts come from `facts` itself, so no join is run twice to profile the next one, and
-    rows that one shuffle brings together are still told apart by the next.
+    Hot keys and salts come from `facts` itself, in one scan for all large dimensions. So no join is run twice
+    to profile the next one, and rows that one shuffle brings together are still told apart by the next.
     """
+    if how == "inner":
+        facts = _with_keys(facts, list(dimensions))
+    large = {key: _shared_hash(facts, other, [key]) for key, other in dimensions.items() if not fits_broadcast(other)}
+    hot = dict(zip(large, _hot_keys(facts, list(large.values()))))
     rows = facts.withColumn("_origin", F.xxhash64(F.spark_partition_id(), *dimensions))
     for key, dimension in dimensions.items():
-        rows = _join(rows, dimension, [key], how, nulls_match=False, profile=facts, origin=F.col("_origin"))
+        rows = _join(*_salted(rows, dimension, [key], large.get(key), hot.get(key), F.col("_origin")), how)
     return rows.drop("_origin")
 
 
-def _join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, nulls_match: bool, profile: DataFrame, origin: Column
-) -> DataFrame:
-    if not fits_broadcast(lookup) and (hot := _hot_keys(profile, keys)):
-        if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-            raise TypeError(f"the join keys {keys} must have the same types on both sides to hash alike")
-        # Salts go by a key's share of the rows, so their total is bounded however many keys are hot.
-        shares_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        salts = F.when(key_hash(keys).isin(*hot), SALTS_PER_SHARE * shares_of[key_hash(keys)]).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(origin, salts).cast("int"))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*keys, "_salt"]
+def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spark infers this filter from an inner join, but would not push it past the salt to the scan."""
+    return rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+
+
+def _shared_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash of the keys in the types that both sides widen to, so that equal keys hash alike."""
+    widened = rows.select(*keys).union(lookup.select(*keys)).schema
+    return key_hash([F.col(field.name).cast(field.dataType) for field in widened])
+
+
+def _hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[float, int]]:
+    if not hashes:
+        return []
+    bounds = [share_bounds(key, share_count(rows.sparkSession)) for key in hashes]
+    return [hot_hashes(found) for found in rows.sample(PROFILED_SHARE, seed=0).agg(*bounds).first()]
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], key: Column, hot: dict[float, int] | None, origin: Column
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    if not hot:
+        return rows, lookup, keys
+    # Salts go by a key's share of the rows, so their total is bounded however many keys are hot.
+    shares_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key.isin(*hot), SALTS_PER_SHARE * shares_of[key]).otherwise(1)
+    return (
+        rows.withColumn("_salt", F.pmod(origin, salts).cast("int")),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*keys, "_salt"],
+    )
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     same_key = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[float, int]:
-    profiled = rows.select(*keys).sample(PROFILED_SHARE, seed=0)
-    (bounds,) = profiled.agg(share_bounds(key_hash(keys), share_count(rows.sparkSession))).first()
-    return hot_hashes(bounds)

@@ -25,7 +25,7 @@ def share_bounds(value: Column, shares: int) -> Column:
     return F.percentile_approx(value.cast("double"), steps, 10 * shares)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str | Column]) -> Column:
     """A double, because quantiles are computed in double precision."""
     return F.xxhash64(*keys).cast("double")
 

@@ -78,9 +78,12 @@ def test_a_join_with_an_empty_table_is_planned_away(spark, rows):
     assert "Join" not in executed_plan(rows_not_among(rows, no_rows(spark, rows.schema)))
 
 
-def test_keys_that_would_hash_differently_are_refused(spark, rows, lookup):
-    with settings(spark, AS_IF_LARGE), pytest.raises(TypeError):
-        lookup_join(rows, lookup.selectExpr("int(key) AS key"), ["key"])
+@pytest.mark.parametrize("session", [{}, AS_IF_LARGE])
+@pytest.mark.parametrize("kind", ["int", "double", "decimal(9, 2)", "string"])
+def test_keys_of_different_types_join_alike_at_any_size(spark, rows, lookup, session, kind):
+    expected = bag(rows.join(lookup, "key").select("kind", "key", "label"))
+    with settings(spark, session):
+        assert bag(lookup_join(rows, lookup.withColumn("key", lookup.key.cast(kind)), ["key"])) == expected
 
 
 @pytest.mark.parametrize(("among", "rest"), [(rows_among, rows_not_among), (rows_maybe_among, rows_surely_not_among)])
