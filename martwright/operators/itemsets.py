@@ -1,76 +1,56 @@
-"""Frequent itemsets by count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996).
+"""Frequent itemsets by intersecting bitmaps of baskets (Zaki, "Scalable algorithms for association mining", 2000).
 
-There is one pass over the baskets per set size. Each task counts the candidate sets in its own baskets,
-and only those counts are shuffled. MLlib's FP-growth instead sends every basket that holds an item to
-that item's task, which cannot work when a few dozen items share billions of baskets.
+The baskets are cut into blocks, and a set has one row per block with a bit for each basket that holds it. Two
+frequent sets that differ only in their last item make a candidate, whose bits are the AND of theirs. Each level is a
+stored table, and no task sees more of an item than some of its blocks. MLlib's FP-growth instead sends every basket
+that holds an item to that item's task, which cannot work when a few dozen items share billions of baskets.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from martwright.operators.conform import local_rows
-from martwright.schemas import BIGINT, TEXT, declare
 
-# No more candidates than this are sent to the tasks at a time; further ones get a pass of their own.
-CANDIDATES_PER_PASS = 1_000_000
+from martwright.locations import materialize, scratch_folder
+from martwright.operators.skew import share_count
 
-Itemset = tuple[int, ...]
+# A block's bitmap is an array of this many longs.
+BLOCK_WORDS = 32
 
 
 def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every non-empty set of `items`, sorted, that at least `min_baskets` baskets hold, with its `baskets`.
 
-    The input has one column, `items`, of distinct strings, and should be materialized. How many sets are
-    found depends on the threshold's share of the baskets, not on their number.
+    The input has one column, `items`, of distinct values.
     """
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    counts = dict(singles.where(F.col("count") >= min_baskets).collect())
-    items = sorted(counts)
-    found = level = {(place,): counts[item] for place, item in enumerate(items)}
-    while level:
-        passes = batched(_extensions(level, len(items)), CANDIDATES_PER_PASS)
-        level = dict(pair for candidates in passes for pair in _frequent(baskets, items, candidates, min_baskets))
-        found = found | level
-    named = [([items[place] for place in itemset], count) for itemset, count in found.items()]
-    return local_rows(baskets.sparkSession, named, declare(items=ArrayType(TEXT), baskets=BIGINT))
-
-
-def _extensions(frequent: dict[Itemset, int], item_count: int) -> Iterator[Itemset]:
-    """The sets with one item more whose subsets are all frequent; no other set can be."""
-    for itemset in frequent:
-        for item in range(itemset[-1] + 1, item_count):
-            if all((*itemset[:gap], *itemset[gap + 1 :], item) in frequent for gap in range(len(itemset))):
-                yield *itemset, item
-
-
-def _frequent(
-    baskets: DataFrame, items: list[str], candidates: Sequence[Itemset], min_baskets: int
-) -> list[tuple[Itemset, int]]:
-    members = np.array(candidates, dtype=np.int32)
-
-    def count_candidates(batches):
-        totals = np.zeros(len(members), dtype=np.int64)
-        for batch in batches:
-            # One bit per item and basket; a set's baskets are the AND of its items' bits.
-            item = pc.index_in(pc.list_flatten(batch["items"]), pa.array(items)).fill_null(len(items))
-            holds = np.zeros((len(items) + 1, len(batch)), dtype=bool)
-            holds[item.to_numpy(), pc.list_parent_indices(batch["items"]).to_numpy()] = True
-            bits = np.packbits(holds, axis=1)
-            for start in range(0, len(members), 1024):
-                together = np.bitwise_and.reduce(bits[members[start : start + 1024]], axis=1)
-                totals[start : start + 1024] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
-        seen = np.flatnonzero(totals)
-        yield pa.record_batch({"candidate": seen, "baskets": totals[seen]})
-
-    per_task = baskets.where(F.size("items") >= members.shape[1]).mapInArrow(
-        count_candidates, "candidate bigint, baskets bigint"
+    held = F.aggregate("bits", F.lit(0), lambda total, word: total + F.bit_count(word))
+    with scratch_folder(baskets.sparkSession) as scratch:
+        candidates, found = scratch.keep(_single_items(baskets)), None
+        while True:
+            counts = candidates.groupBy("items").agg(F.sum(held).alias("baskets"))
+            level = scratch.keep(counts.where(F.col("baskets") >= min_baskets))
+            found = found.union(level) if found else level
+            if level.isEmpty():
+                return materialize(found)
+            candidates = _extensions(scratch.keep(candidates.join(level.select("items"), "items")))
+
+
+def _single_items(baskets: DataFrame) -> DataFrame:
+    numbered = baskets.select("items", F.monotonically_increasing_id().alias("basket"))
+    places = numbered.selectExpr(
+        "explode(items) AS item",
+        f"basket DIV {64 * BLOCK_WORDS} AS block",
+        f"int(basket DIV 64 % {BLOCK_WORDS}) AS word",
+        "shiftleft(1L, int(basket % 64)) AS bit",
     )
-    counts = per_task.groupBy("candidate").agg(F.sum("baskets").alias("baskets"))
-    return [(candidates[place], count) for place, count in counts.where(F.col("baskets") >= min_baskets).collect()]
+    words = [F.bit_or(F.when(F.col("word") == word, F.col("bit")).otherwise(0)) for word in range(BLOCK_WORDS)]
+    bitmaps = places.groupBy("item", "block").agg(F.array(*words).alias("bits"))
+    return bitmaps.select(F.array("item").alias("items"), "block", "bits")
+
+
+def _extensions(frequent: DataFrame) -> DataFrame:
+    split = frequent.selectExpr("block", "slice(items, 1, size(items) - 1) AS prefix", "element_at(items, -1)", "bits")
+    # A row makes many candidates, so Spark must not judge the number of tasks by the size of the rows.
+    split = split.repartition(share_count(frequent.sparkSession), "block", "prefix")
+    left, right = split.toDF("block", "prefix", "a", "a_bits"), split.toDF("block", "prefix", "b", "b_bits")
+    pairs = left.join(right, ["block", "prefix"]).where("a < b")
+    both = "zip_with(a_bits, b_bits, (x, y) -> x & y)"
+    return pairs.selectExpr("concat(prefix, array(a, b)) AS items", "block", f"{both} AS bits")

@@ -6,12 +6,12 @@ from martwright.operators import itemsets
 
 
 def test_sets_of_every_size_match_a_brute_force_count(spark, monkeypatch):
-    monkeypatch.setattr(itemsets, "CANDIDATES_PER_PASS", 20)
+    monkeypatch.setattr(itemsets, "BLOCK_WORDS", 2)
     draw = random.Random(2)
     names = ["", "a", "A", "b", "c", "～", "\U0001f333"]
     baskets = [draw.sample(names, draw.randrange(6)) for _ in range(150)] + [["rare", "a"]] + [names[:5]] * 6
     counts = Counter(
         subset for basket in baskets for size in range(1, 7) for subset in combinations(sorted(basket), size)
     )
-    found = itemsets.frequent_itemsets(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), 6)
+    found = itemsets.frequent_itemsets(spark.createDataFrame(zip(baskets), "items array<string>").coalesce(1), 6)
     assert {tuple(items): count for items, count in found.collect()} == {s: n for s, n in counts.items() if n >= 6}
