@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.locations import materialize
@@ -10,20 +10,23 @@ from martwright.locations import materialize
 # The level is read from this many of the latest days, enough to hold each weekday many times.
 LEVEL_DAYS = 182
 
+# Sales days that are further apart than this have a closure between them, not days without demand.
+LONGEST_LULL_DAYS = 28
+
 
 def forecast_daily_totals(mart: DataFrame, first_day: date, days: int) -> DataFrame:
     """Forecast `days` days from `first_day` on, using earlier sales only, beside the actual totals.
 
     A day's forecast is the recent level times a factor for its weekday and one for its month. Totals
-    are clipped at their 99th percentile and the history starts at the first percentile of the sales
-    days, so that neither a freak day nor a stray early date can bend a factor. The mart is read once;
-    all that follows works on one row per calendar day.
+    are clipped at their 99th percentile, so that a freak day cannot bend a factor. The history is every
+    day on which the shop was trading. The mart is read once; all that follows works on one row per
+    calendar day.
     """
     totals = materialize(mart.groupBy("date").agg(F.sum("price").alias("total")))
     is_past = F.col("date") < first_day
-    bounds = totals.where(is_past).selectExpr("percentile_approx(date, 0.01)", "percentile(double(total), 0.99)")
-    start, ceiling = bounds.first()
-    calendar = _calendar(mart.sparkSession, start or first_day, first_day + timedelta(days=days))
+    (ceiling,) = totals.where(is_past).selectExpr("percentile(double(total), 0.99)").first()
+    ahead = _calendar(mart.sparkSession, first_day, first_day + timedelta(days=days))
+    calendar = _trading_days(totals.where(is_past), first_day).union(ahead)
     daily = calendar.join(totals, "date", "left").selectExpr(
         "date", "coalesce(total, 0) AS actual_total", "weekday(date) AS weekday", "month(date) AS month"
     )
@@ -46,6 +49,17 @@ def forecast_daily_totals(mart: DataFrame, first_day: date, days: int) -> DataFr
     return daily.where(~is_past).select("date", "actual_total", (season * (level or 0.0)).alias("forecast_total"))
 
 
+def _trading_days(sales_days: DataFrame, stop: date) -> DataFrame:
+    """The sales days and the lulls between them. A lone date in the midst of a closure is part of that closure."""
+    in_order = Window.orderBy("date")
+    following = F.coalesce(F.lead("date").over(in_order), F.lit(stop))
+    spaced = sales_days.select("date", F.lag("date").over(in_order).alias("previous"), following.alias("following"))
+    days = F.when(
+        F.datediff("following", "date") <= LONGEST_LULL_DAYS, F.sequence("date", F.date_sub("following", 1))
+    ).when(F.datediff("date", "previous") <= LONGEST_LULL_DAYS, F.array("date"))
+    return spaced.select(F.explode(days).alias("date"))
+
+
 def _calendar(spark: SparkSession, start: date, stop: date) -> DataFrame:
     """Every day from `start` up to, but not including, `stop`."""
     offsets = spark.range((stop - start).days, numPartitions=1)

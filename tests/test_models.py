@@ -103,6 +103,14 @@ def test_a_freak_day_and_a_stray_early_date_do_not_bend_the_forecast(spark):
     assert list(forecast.forecast_total) == pytest.approx(list(forecast.actual_total))
 
 
+def test_the_forecast_learns_from_its_earliest_ordinary_days(spark):
+    """The only December days of the history are its first three."""
+    days = spark.range(3 + 334).selectExpr("date_add(DATE '2000-12-29', int(id)) AS date")
+    price = F.expr("IF(month(date) = 12 OR date IN ('2001-06-05', '2001-06-06'), 150, 100)")
+    forecast = forecast_daily_totals(days.withColumn("price", price), date(2001, 12, 1), 31)
+    assert forecast.toPandas().forecast_total.mean() == pytest.approx(150, rel=0.02)
+
+
 def test_segments_are_tight_and_each_customer_is_in_the_nearest(spark, medium_data):
     result = retail.customer_segments(spark, medium_data)
     assert_matches_sql(result.drop("segment"), CUSTOMER_ACTIVITY_SQL, medium_data)
