@@ -15,36 +15,46 @@ from martwright.session import build_session
 Job = Callable[..., DataFrame]
 
 OPTION_HELP = {
-    "warehouse_dir": "folder for the job's tables and progress; default: a fresh one below spark.checkpoint.dir",
-    "view": "name of the view to publish, with a database to put it in the catalog; default: %(default)s",
+    "data_dir": "folder with the input tables, as NAME.parquet",
+    "warehouse_dir": "folder for the tables and their progress; without one, a job works below spark.checkpoint.dir",
 }
 
 
 def find_jobs() -> dict[str, Job]:
     """The public functions under `martwright.plans` that start from a session and a data folder."""
+    return _find("data_dir")
+
+
+def find_commands() -> dict[str, Job]:
+    """Those that start from a session and a warehouse instead, and so work on what is already stored."""
+    return _find("warehouse_dir")
+
+
+def _find(start: str) -> dict[str, Job]:
     jobs = {}
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
             is_public = function.__module__ == module.name and not name.startswith("_")
-            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", start]:
                 jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its text or integer parameters."""
+    """One subcommand per job or command, with an option for each of its text or integer parameters."""
     parser = argparse.ArgumentParser(prog="martwright", description="Batch and incremental warehouse jobs on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (find_commands() | find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder with the input tables, as NAME.parquet")
         command.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
-            if isinstance(option.default, str | int | None):
+        for option in list(inspect.signature(job).parameters.values())[1:]:
+            flag = f"--{option.name.replace('_', '-')}"
+            if option.default is option.empty:
+                command.add_argument(flag, required=True, help=OPTION_HELP.get(option.name))
+            elif isinstance(option.default, str | int | None):
                 kind = int if isinstance(option.default, int) else str
-                flag = f"--{option.name.replace('_', '-')}"
                 help_text = OPTION_HELP.get(option.name, "default: %(default)s")
                 command.add_argument(flag, type=kind, default=option.default, help=help_text)
     return parser

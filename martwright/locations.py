@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple, Self
 
 from py4j.java_gateway import is_instance_of
@@ -52,6 +52,11 @@ class Location:
         is_layered = is_instance_of(self.spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.FilterFileSystem")
         return fs.getRawFileSystem() if is_layered and fs.getUri().getScheme() == "file" else fs
 
+    @cached_property
+    def uri(self) -> str:
+        """The absolute path with its file system, the same however the path was spelled."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -69,12 +74,15 @@ class Location:
         return sorted(name for name, _ in self._visible())
 
     def files(self) -> list[FileInfo]:
-        """The visible files in this folder, zero-byte ones included."""
-        return sorted(
-            FileInfo(name, status.getLen(), _EPOCH + timedelta(milliseconds=status.getModificationTime()))
-            for name, status in self._visible()
-            if status.isFile()
-        )
+        """The visible files in this folder and below it, zero-byte ones included, named by their paths from here."""
+        found = []
+        for name, status in self._visible():
+            if status.isFile():
+                modified = _EPOCH + timedelta(milliseconds=status.getModificationTime())
+                found.append(FileInfo(name, status.getLen(), modified))
+            else:
+                found += [info._replace(name=f"{name}/{info.name}") for info in (self / name).files()]
+        return sorted(found)
 
     def make_folder(self) -> Self:
         self._fs.mkdirs(self._hadoop_path)
@@ -157,12 +165,14 @@ def new_scratch_folder(spark: SparkSession) -> OwnLocation:
     """A fresh folder inside the shared one that `spark.checkpoint.dir` names."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-        shared = context.getCheckpointDir()
-    return Location(spark, shared).unique_child("martwright-")
+    if not shared and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, shared or _single_machine_scratch()).unique_child("martwright-")
+
+
+@cache
+def _single_machine_scratch() -> str:
+    return tempfile.mkdtemp(prefix="martwright-")
 
 
 @contextmanager

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from martwright.schemas import max_length
 
@@ -15,8 +15,9 @@ from martwright.schemas import max_length
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Bind columns to `schema` by position and cast them.
 
-    A value that cannot take its column's type, or text over its column's length, fails the job
-    that reads it. Nothing is silently nulled or cut, whatever the session's ANSI mode.
+    A value that cannot take its column's type, a fraction for an integer column, or text over its
+    column's length fails the job that reads it, whatever the session's ANSI mode. As in SQL, a decimal
+    column rounds to its scale and a date column drops the time of day.
     """
     _check_width(len(rows.columns), schema)
     fitted = {
@@ -33,6 +34,9 @@ def fit(value: Column, field: StructField) -> Column:
     cast = value.try_cast(field.dataType)
     wrong_type = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), value.cast("string"))
     checks = F.when(value.isNotNull() & cast.isNull(), F.raise_error(wrong_type))
+    if isinstance(field.dataType, IntegralType):
+        has_fraction = (value.try_cast("double") != cast) | (value.try_cast("decimal(38, 18)") % 1 != 0)
+        checks = checks.when(has_fraction, F.raise_error(wrong_type))
     if limit := max_length(field):
         checks = checks.when(F.length(cast) > limit, F.raise_error(f"{field.name} is longer than {limit} characters"))
     return checks.otherwise(cast)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.changes import apply_changes, as_deletes
 from martwright.operators.joins import lookup_join
 
 OUTCOME = "merge_outcome"
@@ -52,6 +53,23 @@ def ambiguous_rows(source: DataFrame, keys: Sequence[str], matches: DataFrame) -
     return lookup_join(source, matches.where("source_rows > 1"), keys, "left_semi")
 
 
+def source_outcomes(source: DataFrame, keys: Sequence[str], matches: DataFrame) -> DataFrame:
+    """Each source row with what a merge does about it: its `merge_outcome` is updated, conflict or inserted."""
+    matched = lookup_join(source, matches.select(*keys, "source_rows").distinct(), keys, "left")
+    outcome = "CASE WHEN source_rows = 1 THEN 'updated' WHEN source_rows > 1 THEN 'conflict' ELSE 'inserted' END"
+    return matched.selectExpr("* EXCEPT (source_rows)", f"{outcome} AS {OUTCOME}")
+
+
+def with_outcomes(merged: DataFrame, outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the rows that a merge has left their `merge_outcome`, from its `source_outcomes`."""
+    has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    keyed = lookup_join(merged.where(has_key), outcomes.select(*keys, OUTCOME).distinct(), keys, "left")
+    added_without_key = outcomes.where(~has_key)
+    kept_without_key = apply_changes(merged.where(~has_key), as_deletes(added_without_key))
+    labelled = keyed.union(added_without_key).unionByName(kept_without_key, allowMissingColumns=True)
+    return labelled.fillna("kept", [OUTCOME])
+
+
 def conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per conflicting key: its `source_rows`, how many `source_versions` differ, and its `target_rows`."""
     competing = (

@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from martwright.operators.skew import hot_hashes, key_hash, share_bounds, share_count
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """Each key's row with the highest `order`, found by aggregation and so without a window."""
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), order).alias("_latest"))
     return latest.select("_latest.*")
 
 
+def latest_updates(updates: DataFrame, key: str) -> DataFrame:
+    """The row that a feed of replacement rows leaves for each key: the last one of its last round."""
+    return latest_per_key(updates, [key], F.struct("round_no", "update_seq")).drop("round_no", "update_seq")
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
     """Add `name`: the sum of `value` over the key's rows up to and including this one."""
     sliced, has_hot_keys = _slice_hot_keys(rows.withColumn("_value", value), keys, order)

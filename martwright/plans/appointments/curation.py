@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from martwright.functions.recode import age_group, attendance_status, yes_no
 from martwright.operators.changes import inserted
 from martwright.schemas import CURATED_APPOINTMENT, RAW_APPOINTMENT
 from martwright.streaming.change_stream import ChangeStream
+from martwright.tables.intake import Intake
 from martwright.tables.table import INITIAL_LOAD, Batch, Table
 from martwright.tables.warehouse import Warehouse
 
@@ -19,6 +21,7 @@ RAW_TABLE = "appointment_raw"
 FINAL_TABLE = "appointment_final"
 HOSPITAL_STREAM = "hospital_stream"
 DASHBOARD_VIEW = "appointment_dashboard"
+BOOKINGS = "entered_bookings"
 
 # Curated columns that take a raw column unchanged.
 COPIED = {
@@ -60,6 +63,8 @@ def curate(raw: DataFrame, *also: str) -> DataFrame:
 
 def full_refresh(final: Table, raw: DataFrame, batch: Batch | None = None) -> str:
     """Replace the final table by the recode of all raw rows and report it. On failure it stays as it was."""
+    if final.has_applied(batch):
+        return "Data Already Loaded"
     final.overwrite(curate(raw), batch)
     return "Data Loaded Successfully"
 
@@ -69,10 +74,22 @@ def append_inserts(final: Table, changes: DataFrame, batch: Batch) -> None:
     final.append(curate(inserted(changes)), batch)
 
 
-def read_dashboard(final: Table, view: str = DASHBOARD_VIEW) -> DataFrame:
-    """Publish the dashboard's view of the final table and read through it."""
-    final.publish_view(view)
-    return final.spark.table(view)
+def enter_bookings(table: Table, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]) -> Batch:
+    """Append the INSERT images of those exported `changes` that `table` has not taken yet. Returns the latest entry."""
+    intake = Intake(table, "appointment_changes", "change_seq")
+    pending = intake.pending(changes)
+    if not pending.isEmpty():
+        table.write(to_rows(inserted(pending)), beside=intake.receipt(pending), batch=Batch(BOOKINGS, table.version))
+    return Batch(BOOKINGS, table.last_applied(BOOKINGS) or 0)
+
+
+def publish_dashboard(warehouse: Warehouse, view: str = DASHBOARD_VIEW) -> DataFrame:
+    """Publish the dashboard's view of the final table in the catalog, and read through it.
+
+    A trial run in scratch space gets a view of its own session instead, so that it cannot replace the real one.
+    """
+    warehouse.table(FINAL_TABLE).publish_view(view, temporary=warehouse.is_scratch)
+    return warehouse.spark.table(view)
 
 
 @dataclass(frozen=True)
@@ -103,7 +120,7 @@ class AppointmentTables:
         self.capture().consume(lambda changes, batch: append_inserts(self.final, changes, batch))
 
     def reset(self) -> None:
-        """Drop the streams with their pending changes and empty both tables, keeping their schemas."""
+        """Drop the streams with their pending changes and empty both tables, so that any job starts afresh."""
         for stream in ChangeStream.all_on(self.raw.changes):
             stream.drop()
         self.raw.truncate()

@@ -22,7 +22,9 @@ from martwright.plans.appointments.curation import (
     RAW_TABLE,
     append_inserts,
     curate,
+    enter_bookings,
     full_refresh,
+    publish_dashboard,
 )
 from martwright.schemas import BIGINT, CURATED_APPOINTMENT, declare
 from martwright.sources.inputs import read_input, read_inputs
@@ -30,7 +32,8 @@ from martwright.streaming.batches import drain, stream_input
 from martwright.streaming.change_stream import ChangeStream
 from martwright.streaming.replay import ChangeReplay
 from martwright.tables.edits import replace_keys
-from martwright.tables.layout import cluster_by
+from martwright.tables.intake import rounds_of
+from martwright.tables.layout import cluster_by, in_key_order
 from martwright.tables.table import INITIAL_LOAD, Batch, Table
 from martwright.tables.warehouse import Warehouse
 
@@ -84,7 +87,8 @@ def appointments_stream_append(spark: SparkSession, data_dir: str, warehouse_dir
 def appointments_stream_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep one current row per changed appointment: corrections replace it and cancellations remove it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    final = _start_final_table(warehouse, data_dir)
+    final = warehouse.table(FINAL_TABLE, CURATED_APPOINTMENT)
+    full_refresh(final, in_key_order(read_input(spark, data_dir, RAW_TABLE), ["appointmentid"]), INITIAL_LOAD)
     applied = warehouse.table("applied_appointment_changes", APPLIED_CHANGES)
     changes = stream_input(warehouse, data_dir, "appointment_changes")
     drain(changes, warehouse.checkpoint("appointment_upserts"), partial(upsert_latest, final, applied))
@@ -95,9 +99,10 @@ def appointments_dashboard_view(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, view: str = DASHBOARD_VIEW
 ) -> DataFrame:
     """Publish the dashboard's view, append all later bookings to the table under it, and read the view."""
-    final = _start_final_table(Warehouse(spark, warehouse_dir), data_dir)
-    final.publish_view(view)
-    append_inserts(final, read_input(spark, data_dir, "appointment_changes"), Batch("entered_bookings", 0))
+    warehouse = Warehouse(spark, warehouse_dir)
+    final = _start_final_table(warehouse, data_dir)
+    publish_dashboard(warehouse, view)
+    enter_bookings(final, read_input(spark, data_dir, "appointment_changes"), curate)
     return spark.table(view)
 
 
@@ -105,8 +110,8 @@ def appointments_table_compaction(spark: SparkSession, data_dir: str, warehouse_
     """Append each change set's bookings, then compact the final table into few files by appointment month."""
     final = _start_final_table(Warehouse(spark, warehouse_dir), data_dir)
     changes = read_input(spark, data_dir, "appointment_changes")
-    for (number,) in sorted(changes.select("round_no").distinct().collect()):
-        append_inserts(final, changes.where(F.col("round_no") == number), Batch("entered_bookings", number))
+    for round_no in rounds_of(changes):
+        enter_bookings(final, changes.where(F.col("round_no") == round_no), curate)
     cluster_by(final, month_start("appointment_date"))
     return final.read()
 

@@ -5,21 +5,27 @@ on the same `warehouse_dir`, a job carries on without losing or repeating anythi
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.changes import inserted
 from martwright.operators.conform import local_rows
 from martwright.operators.membership import narrowed_to
-from martwright.plans.appointments.curation import DASHBOARD_VIEW, RAW_TABLE, AppointmentTables, read_dashboard
+from martwright.plans.appointments.curation import (
+    DASHBOARD_VIEW,
+    RAW_TABLE,
+    AppointmentTables,
+    enter_bookings,
+    publish_dashboard,
+)
 from martwright.schemas import BIGINT, INT, RAW_APPOINTMENT, TEXT, declare
-from martwright.sources.archive import Deliveries, FileArchive
+from martwright.sources.archive import STAGED_NAME_SQL, Deliveries, FileArchive
 from martwright.sources.inputs import read_input
 from martwright.sources.stage import EVERY_FILE, Stage, parse_lines
 from martwright.streaming.pipe import Pipe
 from martwright.tables.loading import Load, LoadRefused, OnError, copy_into
-from martwright.tables.table import INITIAL_LOAD, Batch, Table
+from martwright.tables.table import INITIAL_LOAD, Table
 from martwright.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -95,7 +101,7 @@ def appointments_pipe_refresh(spark: SparkSession, data_dir: str, warehouse_dir:
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = _deliveries(warehouse, data_dir)
     raw = warehouse.table(RAW_TABLE, RAW_APPOINTMENT)
-    pipe = _hospital_pipe(raw, deliveries.stage)
+    pipe = _hospital_pipe(warehouse, deliveries.stage)
     for wave in deliveries.waves:
         deliveries.land(wave)
         pipe.refresh()
@@ -107,7 +113,7 @@ def pipe_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged file's state and counts, as seen when the last wave has landed but is not loaded yet."""
     warehouse = Warehouse(spark)
     deliveries = _deliveries(warehouse, data_dir)
-    pipe = _hospital_pipe(warehouse.table(RAW_TABLE, RAW_APPOINTMENT), deliveries.stage)
+    pipe = _hospital_pipe(warehouse, deliveries.stage)
     for wave in deliveries.waves[:-1]:
         deliveries.land(wave)
         pipe.refresh()
@@ -115,6 +121,33 @@ def pipe_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.with_manifest(pipe.status()).select("file_id", "file_name", "state", "rows_loaded", "bad_lines")
 
 
+def named_pipe_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse widening a stored pipe from the first wave's subfolder to the whole stage, losing no file.
+
+    Reports each file's state after the pipe is created, refreshed, replaced and refreshed again. Every step finds
+    the pipe by its name, as a later session would.
+    """
+    warehouse = Warehouse(spark)
+    deliveries = _deliveries(warehouse, data_dir, path_sql=f"concat('wave', wave, '/', {STAGED_NAME_SQL})")
+    deliveries.land(*deliveries.waves)
+
+    def stored_pipe() -> Pipe:
+        return Pipe.open(warehouse, HOSPITAL_PIPE)
+
+    steps = {
+        "created": lambda: _hospital_pipe(warehouse, deliveries.stage, "wave1/.*"),
+        "refreshed": lambda: stored_pipe().refresh(),
+        "replaced": lambda: _hospital_pipe(warehouse, stored_pipe().load.stage),
+        "caught_up": lambda: stored_pipe().refresh(),
+    }
+    reports = []
+    for phase, step in steps.items():
+        step()
+        reports.append(stored_pipe().stage_status().withColumn("phase", F.lit(phase)))
+    states = deliveries.with_manifest(reduce(DataFrame.union, reports))
+    return states.select("phase", "file_id", "file_name", "state", "rows_loaded")
+
+
 def stream_dedup_appointments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ingest so that re-uploaded files and resent lines add each row once, noting the wave that first had it.
 
@@ -148,12 +181,12 @@ def appointments_continuous_ingest(
     tables.start_from(read_input(spark, data_dir, RAW_TABLE))
     tables.capture()
     deliveries = _deliveries(warehouse, data_dir)
-    pipe = _hospital_pipe(tables.raw, deliveries.stage)
+    pipe = _hospital_pipe(warehouse, deliveries.stage)
     for wave in deliveries.waves:
         deliveries.land(wave)
         pipe.refresh()
         tables.catch_up()
-    return read_dashboard(tables.final, view)
+    return publish_dashboard(warehouse, view)
 
 
 def appointments_stage_to_dashboard(
@@ -172,14 +205,16 @@ def appointments_stage_to_dashboard(
     tables.refresh(INITIAL_LOAD)
 
     tables.capture()
-    bookings = inserted(read_input(spark, data_dir, "appointment_changes")).select(*RAW_APPOINTMENT.names)
-    tables.raw.append(bookings, Batch("entered_bookings", 0))
-    warehouse.run_once("append_entered_bookings", tables.catch_up)
+    changes = read_input(spark, data_dir, "appointment_changes")
+    entered = enter_bookings(tables.raw, changes, lambda bookings: bookings.select(*RAW_APPOINTMENT.names))
+    if not tables.final.has_applied(entered):
+        tables.catch_up()
+        tables.final.mark_applied(entered)
 
     later_waves = [wave for wave in deliveries.waves if wave > BULK_LOADED_WAVE]
     deliveries.land(*later_waves)
-    _hospital_pipe(tables.raw, deliveries.stage, Deliveries.pattern(*later_waves)).refresh()
-    return read_dashboard(tables.final, view)
+    _hospital_pipe(warehouse, deliveries.stage, Deliveries.pattern(*later_waves)).refresh()
+    return publish_dashboard(warehouse, view)
 
 
 def appointments_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,13 +241,14 @@ def appointments_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFra
     return local_rows(spark, [before, reset, counts("reloaded")], columns)
 
 
-def _deliveries(warehouse: Warehouse, data_dir: str) -> Deliveries:
+def _deliveries(warehouse: Warehouse, data_dir: str, path_sql: str = STAGED_NAME_SQL) -> Deliveries:
     stage = Stage(warehouse.spark, (warehouse.folder / "stage").path)
-    return Deliveries(FileArchive.read(warehouse.spark, data_dir), stage)
+    return Deliveries(FileArchive.read(warehouse.spark, data_dir), stage, path_sql)
 
 
-def _hospital_pipe(raw: Table, stage: Stage, pattern: str = EVERY_FILE) -> Pipe:
-    return Pipe(HOSPITAL_PIPE, Load(raw, stage, OnError.SKIP_FILE, pattern))
+def _hospital_pipe(warehouse: Warehouse, stage: Stage, pattern: str = EVERY_FILE) -> Pipe:
+    raw = warehouse.table(RAW_TABLE, RAW_APPOINTMENT)
+    return Pipe.create(warehouse, HOSPITAL_PIPE, Load(raw, stage, OnError.SKIP_FILE, pattern))
 
 
 def _bulk_load(raw: Table, deliveries: Deliveries, wave: int) -> bool:

@@ -280,6 +280,21 @@ DISTINCT_DELIVERED_ROWS_SQL = f"""{_WITH_CHECKED_LINES}
 SELECT {RAW_COLUMNS}, min(wave) AS first_wave FROM typed WHERE reason IS NULL GROUP BY ALL
 """
 
+SOUND_FILE_LINES_SQL = f"{_WITH_CHECKED_LINES} SELECT file_id, {RAW_COLUMNS} FROM typed WHERE sound_file"
+
+FILE_STATES_BY_PHASE_SQL = f"""{_WITH_CHECKED_LINES},
+files AS (
+    SELECT file_id, file_name, wave, count(line_no) AS lines, count(reason) AS bad
+    FROM stage_files LEFT JOIN checked USING (file_id, wave) GROUP BY ALL
+)
+SELECT phase, file_id, file_name,
+       CASE WHEN wave != 1 AND phase IN ('created', 'refreshed') THEN 'excluded'
+            WHEN phase = IF(wave = 1, 'created', 'replaced') THEN 'pending'
+            WHEN bad > 0 THEN 'failed' ELSE 'loaded' END AS state,
+       IF(state = 'loaded', lines, 0) AS rows_loaded
+FROM (SELECT unnest(['created', 'refreshed', 'replaced', 'caught_up']) AS phase, * FROM files)
+"""
+
 FILE_STATES_SQL = f"""{_WITH_CHECKED_LINES},
 files AS (
     SELECT file_id, file_name, wave = (SELECT max(wave) FROM stage_files) AS pending,

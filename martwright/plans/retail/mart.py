@@ -9,10 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import fits_broadcast, lookup_join, star_join
+from martwright.operators.joins import lookup_join, star_join
+from martwright.schemas import INPUT_TABLES, declare
 from martwright.sources.inputs import read_inputs
 
 MART_TABLE = "campaign_sales"
+SOURCE_TABLES = ("store_sales", "retail_customer", "date_dim", "retail_item")
 
 # The mart's columns, each with the source column that it takes unchanged.
 MART_COLUMNS = {
@@ -32,6 +34,9 @@ MART_COLUMNS = {
     "product_class": "i_class",
 }
 
+_SOURCE_COLUMNS = declare(*(INPUT_TABLES[name] for name in SOURCE_TABLES))
+MART_SCHEMA = declare(**{name: _SOURCE_COLUMNS[source].dataType for name, source in MART_COLUMNS.items()})
+
 # The mart's key columns, each with the dimension key that it refers to.
 DIMENSION_KEYS = {"id": "c_customer_sk", "sold_sk": "d_date_sk", "item_id": "i_item_sk"}
 
@@ -56,12 +61,12 @@ class Star:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
-        sources = read_inputs(spark, data_dir, "store_sales", "retail_customer", "date_dim", "retail_item")
-        return cls(*map(_with_mart_names, sources))
+        sources = read_inputs(spark, data_dir, *SOURCE_TABLES)
+        return cls(*map(with_mart_names, sources))
 
     def with_lines(self, till_lines: DataFrame) -> Star:
         """The same dimensions around other till lines, such as a micro-batch."""
-        return replace(self, till_lines=_with_mart_names(till_lines))
+        return replace(self, till_lines=with_mart_names(till_lines))
 
     def on_days(self, condition: Column) -> Star:
         """Narrow to the days whose `date` meets `condition`.
@@ -80,14 +85,12 @@ class Star:
         return self._joined(columns, "sold_sk", "id", "item_id").select(*columns)
 
     def summed(self, *columns: str) -> DataFrame:
-        """These mart columns with `price` and `lines`, where one row may stand for several lines.
+        """These mart columns with the summed `price` and the number of `lines`, per customer key and their values.
 
-        This is for reports that ignore what was bought. If the customer join must shuffle, each
-        customer's lines are summed before it, so that it moves a row per visit instead of one per line.
+        This is for reports that ignore what was bought. Each customer's lines are summed before the customer
+        join, so that it moves a row per visit instead of one per line.
         """
         customers = self._dimension("id", columns)
-        if fits_broadcast(customers):
-            return self.mart(*columns, "price").withColumn("lines", F.lit(1))
         lines = self._joined(columns, "sold_sk", "item_id")
         sums = lines.groupBy(*[name for name in lines.columns if name in ("id", *columns)]).agg(
             F.sum("price").alias("price"), F.count("*").alias("lines")
@@ -110,6 +113,6 @@ class Star:
         return star_join(self.till_lines, {key: self._dimension(key, columns) for key in keys})
 
 
-def _with_mart_names(source: DataFrame) -> DataFrame:
+def with_mart_names(source: DataFrame) -> DataFrame:
     names = {column: name for name, column in [*MART_COLUMNS.items(), *DIMENSION_KEYS.items()]}
     return source.toDF(*[names.get(column, column) for column in source.columns])

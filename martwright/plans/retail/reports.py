@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
+from martwright.locations import materialize
 
 # The columns of the sorted extract and of the one-day lookup.
 EXTRACT_COLUMNS = ("customer_id", "first_name", "last_name", "item_id", "sold_sk", "price", "date", "product_name")
@@ -62,17 +63,19 @@ def sales_on(mart: DataFrame, day: str) -> DataFrame:
 
 
 def distinct_reach(mart: DataFrame) -> DataFrame:
-    """Per day, the exact distinct customers, items and tickets, the first-time customers and the revenue."""
-    daily = mart.groupBy("date").agg(
-        F.count_distinct("id").alias("customers"),
-        F.count_distinct("item_id").alias("products"),
-        F.count_distinct("ticket_no").alias("tickets"),
-        _revenue(),
-    )
-    first_days = mart.groupBy("id").agg(F.min("date").alias("date"))
-    newcomers = first_days.groupBy("date").agg(F.count("*").alias("new_customers"))
-    joined = daily.join(newcomers, "date", "left").fillna(0, ["new_customers"])
-    return joined.select("date", "customers", "products", "tickets", "new_customers", "revenue")
+    """Per day, the exact distinct customers, items and tickets, the first-time customers and the revenue.
+
+    The mart is read once, into one stored row per day and customer, item or ticket.
+    """
+    roles = "stack(3, 'customers', id, quantity, 'products', item_id, NULL, 'tickets', ticket_no, NULL)"
+    keyed = mart.selectExpr("date", "price", f"{roles} AS (kind, key, units)").withColumnRenamed("units", "quantity")
+    seen = materialize(keyed.groupBy("date", "kind", "key").agg(_revenue()))
+    first_days = seen.where("kind = 'customers'").groupBy("key").agg(F.min("date").alias("date"))
+    newcomers = first_days.withColumn("kind", F.lit("new_customers"))
+    kinds = ("customers", "products", "tickets", "new_customers")
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
+    per_day = seen.unionByName(newcomers, allowMissingColumns=True).groupBy("date")
+    return per_day.agg(*counts, F.sum("revenue").alias("revenue"))
 
 
 def category_rollup(mart: DataFrame) -> DataFrame:

@@ -13,6 +13,15 @@ JOIN retail_item ON ss_item_sk = i_item_sk
 
 _WITH_MART = f"WITH mart AS ({MART_SQL})"
 
+_UPDATED = """(
+    SELECT * EXCLUDE (round_no, update_seq) FROM (FROM {0} UNION ALL BY NAME FROM {1})
+    QUALIFY row_number() OVER (PARTITION BY {2} ORDER BY round_no DESC NULLS LAST, update_seq DESC) = 1
+)"""
+
+REFRESHED_MART_SQL = MART_SQL.replace(
+    "retail_customer", _UPDATED.format("retail_customer", "customer_updates", "c_customer_sk")
+).replace("retail_item", _UPDATED.format("retail_item", "item_updates", "i_item_sk"))
+
 DAILY_SALES_SQL = f"""{_WITH_MART}
 SELECT date, sum(price)::DECIMAL(28, 2) AS total_price,
        count(item_id) AS count_products, count(customer_id) AS count_customers

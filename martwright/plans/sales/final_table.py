@@ -1,30 +1,39 @@
 """Jobs that build the enriched final sales table and keep it up with changes to staging.
 
 Each keeps its tables and its stream position in `warehouse_dir`, or in a fresh scratch folder without
-one. Started again on the same folder, a job carries on without losing or repeating anything.
+one. Started again on the same folder, a job carries on without losing or repeating anything. Changes
+that were stored after their round was consumed are applied when they are found, in the order of arrival.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.locations import materialize
 from martwright.operators import merge
 from martwright.operators.changes import ACTION, inserted, net_changes
 from martwright.plans.sales.enrichment import enrich
 from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
-from martwright.schemas import ENRICHED_SALE, SALE
+from martwright.schemas import ENRICHED_SALE, INT, SALE, TEXT, declare
+from martwright.session import run_together
 from martwright.sources.inputs import read_input
 from martwright.tables.edits import AMBIGUOUS, MergeConflict, apply_changes_to, merge_into
+from martwright.tables.intake import Intake
+from martwright.tables.layout import in_key_order
 from martwright.tables.table import INITIAL_LOAD, Batch, Table
 from martwright.tables.warehouse import Warehouse
 
 FINAL_TABLE = "sales_final_table"
-MERGE_KEYS = ["id"]
+MERGE_KEYS = ("id",)
 
-# The full cycle appends the change sets up to this one and merges the later ones.
-LAST_APPENDED_SET = 2
+# The full cycle appends the changes of the rounds up to this one and merges the later ones.
+LAST_APPENDED_ROUND = 2
+
+# Beside the final table, every catch-up merge logs what became of its source rows.
+CATCH_UP = "catch_up"
+CATCH_UP_LOG = declare(ENRICHED_SALE, merge_outcome=TEXT, merge_no=INT)
 
 ApplyChanges = Callable[[Table, DataFrame, Batch], None]
 
@@ -39,10 +48,14 @@ def merge_images(final: Table, changes: DataFrame, batch: Batch) -> None:
     merge_into(final, inserted(changes), MERGE_KEYS, batch=batch)
 
 
-def start_final_table(warehouse: Warehouse, data_dir: str) -> Table:
-    """The final table, built from staging unless an earlier run of the job has done so."""
+def start_final_table(warehouse: Warehouse, data_dir: str, keys: Sequence[str] = MERGE_KEYS) -> Table:
+    """The final table, built from staging unless an earlier run of the job has done so.
+
+    It is stored in the order of `keys`, so that changes to a narrow range of them rewrite few files.
+    """
     final = warehouse.table(FINAL_TABLE, ENRICHED_SALE)
-    final.overwrite(_enriched_staging(warehouse.spark, data_dir), INITIAL_LOAD)
+    rows = _enriched_staging(warehouse.spark, data_dir)
+    final.overwrite(in_key_order(rows, keys) if keys else rows, INITIAL_LOAD)
     return final
 
 
@@ -53,75 +66,93 @@ def sales_final_initial_build(spark: SparkSession, data_dir: str, warehouse_dir:
 
 def sales_stream_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each change set's net images, old ones too, to the final table."""
-    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, append_images).read()
+    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, lambda _: append_images, keys=()).read()
 
 
 def sales_stream_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert each change set's new images into the final table by sale id."""
-    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, merge_images).read()
+    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, lambda _: merge_images).read()
 
 
 def sales_merge_set_aside(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring the merged final table up to date and list the source rows it could not apply, for someone to settle."""
-    final = _follow_staging(Warehouse(spark, warehouse_dir), data_dir, merge_images)
+    final = _follow_staging(Warehouse(spark, warehouse_dir), data_dir, lambda _: merge_images)
     return final.side_table(AMBIGUOUS, ENRICHED_SALE)
 
 
 def sales_mirror_with_deletes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the final table equal to a rebuild from staging, by applying deletes as well."""
-    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, apply_changes_to).read()
+    mirror = partial(apply_changes_to, keys=MERGE_KEYS)
+    return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, lambda _: mirror).read()
 
 
 def sales_change_cycle(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The whole sales job: build the final table, append the first two change sets and merge the rest."""
 
-    def append_then_merge(final: Table, changes: DataFrame, batch: Batch) -> None:
-        apply = append_images if batch.number <= LAST_APPENDED_SET else merge_images
-        apply(final, changes, batch)
+    def append_then_merge(round_no: int) -> ApplyChanges:
+        return append_images if round_no <= LAST_APPENDED_ROUND else merge_images
 
     return _follow_staging(Warehouse(spark, warehouse_dir), data_dir, append_then_merge).read()
 
 
 def sales_merge_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Catch the final table up in one merge of all changes, and show each row with its `merge_outcome`."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    final = start_final_table(warehouse, data_dir)
-    source = _all_new_images(spark, data_dir)
-    matches = materialize(merge.matched_keys(final.read(), source, MERGE_KEYS))
-    merged = merge.merge(final.read(), source, MERGE_KEYS, matches)
-    catch_up = Batch("catch_up", 0)
-    outcomes = warehouse.table("sales_merge_outcomes", merged.schema)
-    outcomes.overwrite(merged, catch_up)
-    set_aside = {AMBIGUOUS: merge.ambiguous_rows(source, MERGE_KEYS, matches)}
-    final.write(outcomes.read().drop(merge.OUTCOME), replacing=final.files(), beside=set_aside, batch=catch_up)
-    return outcomes.read()
+    """Catch the final table up in one merge of all pending changes, and show each row with its `merge_outcome`.
+
+    If nothing is pending, the outcomes are those of the latest merge.
+    """
+    final = start_final_table(Warehouse(spark, warehouse_dir), data_dir)
+    _CatchUp(final, data_dir).merge(strict=False)
+    latest = final.side_table(CATCH_UP, CATCH_UP_LOG).where(F.col("merge_no") == final.last_applied(CATCH_UP))
+    return merge.with_outcomes(final.read(), latest.drop("merge_no"), MERGE_KEYS)
 
 
 def sales_merge_conflicts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Try a strict merge of all changes and list the ids that stand in its way. If there are any, nothing is merged."""
+    """Try a strict merge of all pending changes and list the ids in its way. If there are any, nothing is merged."""
     final = start_final_table(Warehouse(spark, warehouse_dir), data_dir)
-    source = _all_new_images(spark, data_dir)
-    conflicts = merge.conflicts(final.read(), source, MERGE_KEYS)
+    catch_up = _CatchUp(final, data_dir)
+    conflicts = merge.conflicts(final.read(), catch_up.source, MERGE_KEYS)
     with suppress(MergeConflict):
-        merge_into(final, source, MERGE_KEYS, strict=True, batch=Batch("catch_up", 0))
-        return conflicts.limit(0)
+        catch_up.merge(strict=True)
     return conflicts
 
 
-def _enriched_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich(read_input(spark, data_dir, "sales_raw_staging"), read_input(spark, data_dir, "store_table"))
+class _CatchUp:
+    """The exported changes that the final table has not taken yet, netted all at once."""
 
+    def __init__(self, final: Table, data_dir: str):
+        self.final = final
+        self.intake = Intake(final, "sales_changes", "change_seq")
+        self.pending = self.intake.pending(read_input(final.spark, data_dir, "sales_changes"))
+        new_images = inserted(net_changes(self.pending.select(*SALE.names, ACTION)))
+        self.source = enrich(new_images, read_input(final.spark, data_dir, "store_table"))
 
-def _all_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    images = read_input(spark, data_dir, "sales_changes").select(*SALE.names, ACTION)
-    return materialize(enrich(inserted(net_changes(images)), read_input(spark, data_dir, "store_table")))
+    def merge(self, strict: bool) -> None:
+        batch = Batch(CATCH_UP, self.final.version)
+
+        def log(source: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
+            outcomes = merge.source_outcomes(source, MERGE_KEYS, matches).withColumn("merge_no", F.lit(batch.number))
+            return {CATCH_UP: outcomes} | self.intake.receipt(self.pending)
+
+        if not self.pending.isEmpty():
+            merge_into(self.final, self.source, MERGE_KEYS, strict, batch, beside=log)
+
+
+def _enriched_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich(read_input(spark, data_dir, "sales_raw_staging"), read_input(spark, data_dir, "store_table"))
 
 
-def _follow_staging(warehouse: Warehouse, data_dir: str, apply: ApplyChanges) -> Table:
-    final = start_final_table(warehouse, data_dir)
+def _follow_staging(
+    warehouse: Warehouse, data_dir: str, for_round: Callable[[int], ApplyChanges], keys: Sequence[str] = MERGE_KEYS
+) -> Table:
+    final, replay = run_together(
+        warehouse.spark,
+        partial(start_final_table, warehouse, data_dir, keys),
+        partial(replay_sales_changes, warehouse, data_dir),
+    )
 
     def enrich_and_apply(changes: DataFrame, batch: Batch) -> None:
+        apply = for_round(replay.rounds[batch.number])
         apply(final, enrich(changes, read_input(warehouse.spark, data_dir, "store_table")), batch)
 
-    replay_sales_changes(warehouse, data_dir).consume_all(SALES_STREAM, enrich_and_apply)
+    replay.consume_all(SALES_STREAM, enrich_and_apply)
     return final

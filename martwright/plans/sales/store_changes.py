@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from martwright.locations import scratch_folder
 from martwright.operators.changes import inserted
 from martwright.operators.joins import lookup_join
-from martwright.plans.sales.enrichment import enrich, latest_store_rows, stores_as_of
+from martwright.operators.ordering import latest_updates
+from martwright.plans.sales.enrichment import enrich, stores_as_of
 from martwright.plans.sales.final_table import start_final_table
 from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
 from martwright.schemas import ENRICHED_SALE, INT, SALE, STORE, declare
 from martwright.sources.inputs import read_input
 from martwright.tables.edits import replace_keys
-from martwright.tables.layout import cluster_by
+from martwright.tables.intake import Intake, rounds_of
 from martwright.tables.table import Batch
 from martwright.tables.warehouse import Warehouse
 
@@ -29,7 +30,11 @@ def stream_join_current_stores(spark: SparkSession, data_dir: str, warehouse_dir
     """Append new sales with their store as it stands when they arrive. Sales of unknown stores are lost."""
     warehouse = Warehouse(spark, warehouse_dir)
     target = warehouse.table("sales_as_arrived", declare(ARRIVAL, ENRICHED_SALE))
-    _consume_with_stores(warehouse, data_dir, lambda sales, stores, batch: target.append(enrich(sales, stores), batch))
+
+    def append(sales: DataFrame, stores: DataFrame, _: int, batch: Batch) -> None:
+        target.append(enrich(sales, stores), batch)
+
+    _consume_with_stores(warehouse, data_dir, append)
     return target.read()
 
 
@@ -42,10 +47,10 @@ def sales_late_store_retry(spark: SparkSession, data_dir: str, warehouse_dir: st
     loaded = warehouse.table("sales_loaded", declare(ARRIVAL, ENRICHED_SALE, loaded_round=INT))
     parked = warehouse.table("sales_parked", declare(ARRIVAL, SALE))
 
-    def load_or_park(sales: DataFrame, stores: DataFrame, batch: Batch) -> None:
+    def load_or_park(sales: DataFrame, stores: DataFrame, current_round: int, batch: Batch) -> None:
         # The parked table changes last, so a retry finds the same sales waiting.
         waiting = parked.read().union(sales)
-        loaded.append(enrich(waiting, stores).withColumn("loaded_round", F.lit(batch.number)), batch)
+        loaded.append(enrich(waiting, stores).withColumn("loaded_round", F.lit(current_round)), batch)
         parked.overwrite(lookup_join(waiting, stores, ["store_id"], "left_anti"), batch)
 
     _consume_with_stores(warehouse, data_dir, load_or_park)
@@ -55,29 +60,35 @@ def sales_late_store_retry(spark: SparkSession, data_dir: str, warehouse_dir: st
 def store_change_propagation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Carry each set of store updates into the final table, by enriching the sales of those stores anew.
 
-    The table is clustered by store first, so that an update rewrites only the files of its stores.
+    The table is stored in store order, so that an update rewrites only the files of its stores. An update that
+    turns up after a later one of its store has been applied does not undo that.
     """
-    final = start_final_table(Warehouse(spark, warehouse_dir), data_dir)
-    cluster_by(final, F.col("store_id"), batch=Batch("cluster_by_store", 0))
+    final = start_final_table(Warehouse(spark, warehouse_dir), data_dir, keys=["store_id"])
     staging = read_input(spark, data_dir, "sales_raw_staging")
     updates = read_input(spark, data_dir, "store_updates")
-    for (number,) in sorted(updates.select("round_no").distinct().collect()):
+    intake = Intake(final, "store_updates", "update_seq")
+    pending = intake.pending(updates)
+    for round_no in rounds_of(pending):
+        due = pending.where(F.col("round_no") == round_no)
         with scratch_folder(spark) as scratch:
-            changed = scratch.keep(latest_store_rows(updates.where(F.col("round_no") == number)))
-            replace_keys(final, changed.select("store_id"), enrich(staging, changed), Batch("store_updates", number))
+            in_force = latest_updates(intake.applied(updates).union(due), "store_id")
+            changed = scratch.keep(lookup_join(in_force, due, ["store_id"], "left_semi"))
+            replace_keys(final, changed.select("store_id"), enrich(staging, changed), beside=intake.receipt(due))
     return final.read()
 
 
 def _consume_with_stores(
-    warehouse: Warehouse, data_dir: str, handler: Callable[[DataFrame, DataFrame, Batch], None]
+    warehouse: Warehouse, data_dir: str, handler: Callable[[DataFrame, DataFrame, int, Batch], None]
 ) -> None:
-    """Hand each change set's new sales to `handler`, after bringing the stored store table up to that set."""
+    """Hand each change set's new sales to `handler`, with the stored stores as of the latest round, and that round."""
     first_stores = read_input(warehouse.spark, data_dir, "store_table")
     updates = read_input(warehouse.spark, data_dir, "store_updates")
     stores = warehouse.table("store_table", STORE)
+    replay = replay_sales_changes(warehouse, data_dir)
 
     def update_stores_and_handle(changes: DataFrame, batch: Batch) -> None:
-        stores.overwrite(stores_as_of(first_stores, updates, batch.number), batch)
-        handler(inserted(changes).select(F.lit(batch.number).alias("round_no"), "*"), stores.read(), batch)
+        stores.overwrite(stores_as_of(first_stores, updates, replay.latest_round), batch)
+        sales = inserted(changes).select(F.lit(replay.rounds[batch.number]).alias("round_no"), "*")
+        handler(sales, stores.read(), replay.latest_round, batch)
 
-    replay_sales_changes(warehouse, data_dir).consume_all(SALES_STREAM, update_stores_and_handle)
+    replay.consume_all(SALES_STREAM, update_stores_and_handle)

@@ -51,6 +51,8 @@ TILL_LINE = declare(
     ss_quantity=BIGINT,
     ss_sales_price=MONEY,
 )
+CUSTOMER = declare(c_customer_sk=BIGINT, c_customer_id=TEXT, c_first_name=TEXT, c_last_name=TEXT)
+ITEM = declare(i_item_sk=BIGINT, i_product_name=TEXT, i_category=TEXT, i_class=TEXT)
 
 SALE = declare(id=BIGINT, product=TEXT, price=DOUBLE, amount=DOUBLE, store_id=BIGINT)
 STORE = declare(store_id=BIGINT, location=TEXT, employees=BIGINT)
@@ -97,15 +99,21 @@ CURATED_APPOINTMENT = declare(
 # What an exported change log says about each row image: its order, its change set and its action.
 CHANGE_HEADER = declare(change_seq=BIGINT, round_no=INT, change_action=TEXT)
 
+# What a feed of replacement rows says about each: its order and the run that picks it up.
+UPDATE_HEADER = declare(update_seq=BIGINT, round_no=INT)
+
 INPUT_TABLES = {
     "store_sales": TILL_LINE,
-    "retail_customer": declare(c_customer_sk=BIGINT, c_customer_id=TEXT, c_first_name=TEXT, c_last_name=TEXT),
-    "retail_item": declare(i_item_sk=BIGINT, i_product_name=TEXT, i_category=TEXT, i_class=TEXT),
+    "retail_customer": CUSTOMER,
+    "retail_item": ITEM,
     "date_dim": declare(d_date_sk=BIGINT, d_date=DATE),
+    "ticket_loads": declare(ticket_number=BIGINT, loaded_at=TIMESTAMP),
+    "customer_updates": declare(UPDATE_HEADER, CUSTOMER),
+    "item_updates": declare(UPDATE_HEADER, ITEM),
     "sales_raw_staging": SALE,
     "store_table": STORE,
     "sales_changes": declare(CHANGE_HEADER, SALE),
-    "store_updates": declare(declare(update_seq=BIGINT, round_no=INT), STORE),
+    "store_updates": declare(UPDATE_HEADER, STORE),
     "appointment_raw": RAW_APPOINTMENT,
     "appointment_changes": declare(CHANGE_HEADER, RAW_APPOINTMENT),
     "stage_files": declare(file_id=BIGINT, file_name=TEXT, wave=INT, modified_at=TIMESTAMP),

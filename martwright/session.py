@@ -21,9 +21,10 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# On a local disk opening a file is cheap, so small inputs are worth splitting, and checksum files are not needed.
+# On a local disk listing and opening are cheap, so small inputs are worth splitting. Checksum files are not needed.
 LOCAL_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

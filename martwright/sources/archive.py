@@ -7,12 +7,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.locations import OwnLocation, materialize
+from martwright.locations import OwnLocation, materialize, scratch_folder
 from martwright.operators.joins import lookup_join
 from martwright.operators.ordering import with_position
 from martwright.sources.inputs import read_inputs
 from martwright.sources.stage import Stage
 
+STAGED_NAME_SQL = "concat('wave', wave, '_file', file_id, '.csv')"
+
 
 @dataclass(frozen=True)
 class FileArchive:
@@ -41,14 +43,26 @@ class FileArchive:
         A checksum that ignores order, and so needs no sort, rules out most files. Only those that
         share it are numbered line by line and compared by a SHA-256 digest of position and text.
         """
+        with scratch_folder(self.files.sparkSession) as scratch:
+            contents = materialize(self._contents(self._suspects(scratch), scratch))
+        originals = contents.groupBy("content").agg(F.expr("min(struct(wave, file_id)).file_id AS original_file_id"))
+        return (
+            lookup_join(contents, originals, ["content"])
+            .where("file_id != original_file_id")
+            .select("file_id", "file_name", "original_file_id", "line_count")
+        )
+
+    def _suspects(self, scratch: OwnLocation) -> DataFrame:
         checksums = self.lines.groupBy("file_id").agg(
             F.count("*").alias("line_count"), F.bit_xor(F.xxhash64("line_text")).alias("checksum")
         )
-        files = materialize(self.files.join(checksums, "file_id", "left").fillna(0, ["line_count", "checksum"]))
+        files = scratch.keep(self.files.join(checksums, "file_id", "left").fillna(0, ["line_count", "checksum"]))
         shared = files.groupBy("line_count", "checksum").count().where("count > 1")
-        suspects = lookup_join(files, shared, ["line_count", "checksum"], "left_semi")
-        line_digests = materialize(
-            self.lines_of(suspects).selectExpr("file_id", "line_no", "unhex(sha2(line_text, 256)) AS line_digest")
+        return lookup_join(files, shared, ["line_count", "checksum"], "left_semi")
+
+    def _contents(self, files: DataFrame, scratch: OwnLocation) -> DataFrame:
+        line_digests = scratch.keep(
+            self.lines_of(files).selectExpr("file_id", "line_no", "unhex(sha2(line_text, 256)) AS line_digest")
         )
         placed = with_position(line_digests, ["file_id"], "line_no", "position").selectExpr(
             "file_id", "sha2(concat(line_digest, binary(string(position))), 256) AS digest"
@@ -56,24 +70,20 @@ class FileArchive:
         # XOR works on integers, so the digests are combined in four pieces of 15 hex digits.
         pieces = ", ".join(f"bit_xor(bigint(conv(substr(digest, {at}, 15), 16, 10)))" for at in (1, 16, 31, 46))
         digests = placed.groupBy("file_id").agg(F.expr(f"concat_ws(' ', {pieces})").alias("content"))
-        contents = materialize(suspects.join(digests, "file_id", "left").fillna("", ["content"]))
-        originals = contents.groupBy("content").agg(F.expr("min(struct(wave, file_id)).file_id AS original_file_id"))
-        return (
-            lookup_join(contents, originals, ["content"])
-            .where("file_id != original_file_id")
-            .select("file_id", "file_name", "original_file_id", "line_count")
-        )
+        return files.join(digests, "file_id", "left").fillna("", ["content"])
 
 
 class Deliveries:
     """Lands the files of an archive in a stage, wave by wave, each with its own modification time.
 
     A file is staged as `wave<wave>_file<file_id>.csv`, since the sender's name need not be a legal path.
+    `path_sql` gives the files other paths in the stage, as a SQL expression over the manifest.
     """
 
-    def __init__(self, archive: FileArchive, stage: Stage):
+    def __init__(self, archive: FileArchive, stage: Stage, path_sql: str = STAGED_NAME_SQL):
         self.archive = archive
         self.stage = stage
+        self.path_sql = path_sql
         self._outbox: OwnLocation | None = None
         self._landed: dict[int, OwnLocation] = {}
 
@@ -100,7 +110,7 @@ class Deliveries:
 
     def land(self, *waves: int) -> None:
         """Put the files of these waves in the stage, except those that are there already."""
-        present = set(self.stage.folder.names())
+        present = {file.name for file in self.stage.files()}
         missing = [file for file in self._manifest if file.stage_file not in present]
         due = [file for file in missing if file.wave in waves]
         if due and self._outbox is None:
@@ -121,7 +131,7 @@ class Deliveries:
     @cached_property
     def _manifest(self) -> list[Row]:
         """A row per file, as large as the listing of the stage that it fills."""
-        stage_file = "concat('wave', wave, '_file', file_id, '.csv') AS stage_file"
+        stage_file = f"{self.path_sql} AS stage_file"
         return self.archive.files.selectExpr("file_id", "wave", "modified_at", stage_file).collect()
 
     def _write_parts(self, waves: set[int]) -> OwnLocation:

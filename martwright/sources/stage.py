@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructType, TimestampNTZType
 
 from martwright.functions.csv_text import split_fields, typed_value_sql
-from martwright.locations import Location, OwnLocation, new_scratch_folder
+from martwright.locations import FileInfo, Location, OwnLocation, new_scratch_folder
 from martwright.operators.conform import local_rows
 from martwright.operators.joins import lookup_join
 from martwright.schemas import BIGINT, TEXT, TIMESTAMP, declare, max_length
 
 EVERY_FILE = ".*"
+FILE_SYSTEM_PREFIX = "^[^/]*(?://[^/]*)?"
 LISTING = declare(stage_file=TEXT, size_bytes=BIGINT, modified_utc=TIMESTAMP)
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How a stage's files are written. A header is skipped unread: columns bind by position."""
+    """How a stage's files are written. Header lines are skipped unread: columns bind by position."""
 
     delimiter: str = ","
-    header: bool = True
+    header_lines: int = 1
 
 
 class CheckedFiles(NamedTuple):
@@ -71,27 +72,35 @@ def parse_lines(lines: DataFrame, schema: StructType, delimiter: str = ",") -> D
 
 
 class Stage:
-    """A landing folder with its file format. `pattern` arguments are regular expressions on the file name."""
+    """A landing folder with its file format.
+
+    A file is named by its path within the stage, such as `2024/a.csv`. A `pattern` is a regular expression that
+    must match the whole of that name.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: CsvFormat = CsvFormat()):
         self.spark = spark
         self.folder = Location(spark, path).make_folder()
         self.file_format = file_format
 
+    def files(self, pattern: str = EVERY_FILE) -> list[FileInfo]:
+        return [info for info in self.folder.files() if re.fullmatch(pattern, info.name)]
+
     def listing(self, pattern: str = EVERY_FILE) -> DataFrame:
         """One row per file with its size and modification time. Spark's own listing omits zero-byte files."""
-        matching = [info for info in self.folder.files() if re.fullmatch(pattern, info.name)]
-        return local_rows(self.spark, matching, LISTING)
+        return local_rows(self.spark, self.files(pattern), LISTING)
 
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The raw lines of the named files, or of all. Spark passes over the others without opening them."""
-        lines = _with_origin(self.spark.read.text(self.folder.path))
-        return lines if names is None else lines.where(F.col("stage_file").isin(list(names)))
+        """The raw lines of the named files, or of all."""
+        paths = [self.folder.path] if names is None else [f"{self.folder}/{name}" for name in names]
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return self._with_origin(reader.text([_literal_path(path) for path in paths]))
 
     def line_stream(self, pattern: str = EVERY_FILE) -> DataFrame:
         """The raw lines of files as they land, however old their own modification times are."""
-        reader = self.spark.readStream.schema(declare(value=TEXT)).option("maxFileAge", "3650000d")
-        lines = _with_origin(reader.text(self.folder.path))
+        reader = self.spark.readStream.schema(declare(value=TEXT))
+        lines = reader.options(maxFileAge="3650000d", recursiveFileLookup=True).text(self.folder.path)
+        lines = self._with_origin(lines)
         return lines if pattern == EVERY_FILE else lines.where(F.col("stage_file").rlike(f"\\A(?:{pattern})\\z"))
 
     def check(
@@ -114,11 +123,11 @@ class Stage:
                 "IF(reason IS NULL, NULL, line_text) AS line_text",
             )
         )
-        splits = scratch.keep(_split_summary(parsed, self.file_format.header))
+        splits = scratch.keep(_split_summary(parsed, self.file_format.header_lines))
         data_lines = (
             parsed.join(splits, ["stage_file", "split_start"])
             .withColumn("line_no", F.expr("_scan_no + _shift"))
-            .where(f"_filled AND line_no > {int(self.file_format.header)}")
+            .where(f"_filled AND line_no > {self.file_format.header_lines}")
             .select("stage_file", "line_no", *schema.names, "reason", "line_text", "bad_lines")
         )
         return CheckedFiles(data_lines, splits.where("split_start = 0").select("stage_file", "data_lines", "bad_lines"))
@@ -133,34 +142,34 @@ class Stage:
         """A dry run of a load: every bad line with its file, line number and reason."""
         return self.check(self.lines(), schema, new_scratch_folder(self.spark)).bad_lines()
 
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    # Spark reports file names URL-encoded.
-    name = "_metadata.file_name"
-    return text.selectExpr(
-        f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name}) AS stage_file",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+    def _with_origin(self, text: DataFrame) -> DataFrame:
+        depth = re.sub(FILE_SYSTEM_PREFIX, "", self.folder.uri).rstrip("/").count("/")
+        name = F.regexp_replace("_metadata.file_path", f"{FILE_SYSTEM_PREFIX}(?:/[^/]+){{{depth}}}/", "")
+        # Spark reports paths URL-encoded, except that a plus sign stands for itself.
+        return text.select(
+            F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("stage_file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
 
 
-def _split_summary(parsed: DataFrame, header: bool) -> DataFrame:
-    """Per file split: the `_shift` from scan numbers to line numbers, and the whole file's line counts."""
-    opens_with_header = f"{header} AND split_start = 0"
+def _literal_path(path: str) -> str:
+    """Keep Spark from reading a path as a wildcard pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
-    def count_data_lines(test: str):
-        return F.expr(f"count_if({test}) - IF({opens_with_header} AND min_by({test}, _scan_no), 1, 0)")
 
-    splits = parsed.groupBy("stage_file", "split_start").agg(
-        F.max("_scan_no").alias("_last"),
-        F.count("*").alias("_lines"),
-        count_data_lines("_filled").alias("_data"),
-        count_data_lines("reason IS NOT NULL").alias("_bad"),
-    )
-    return splits.selectExpr(
-        "stage_file",
-        "split_start",
-        "sum(_lines) OVER (PARTITION BY stage_file ORDER BY split_start) - _last AS _shift",
+def _split_summary(parsed: DataFrame, header_lines: int) -> DataFrame:
+    """Per file split: the `_shift` from scan numbers to line numbers, and the whole file's line counts."""
+    split = ["stage_file", "split_start"]
+    sizes = parsed.groupBy(*split).agg(F.max("_scan_no").alias("_last"), F.count("*").alias("_lines"))
+    lines_so_far = "sum(_lines) OVER (PARTITION BY stage_file ORDER BY split_start)"
+    shifts = sizes.selectExpr(*split, f"{lines_so_far} - _last AS _shift")
+    is_data = F.expr(f"_filled AND _scan_no + _shift > {header_lines}")
+    counts = parsed.join(shifts, split).groupBy(*split, "_shift")
+    counts = counts.agg(F.count_if(is_data).alias("_data"), F.count(F.when(is_data, F.col("reason"))).alias("_bad"))
+    return counts.selectExpr(
+        *split,
+        "_shift",
         "sum(_data) OVER (PARTITION BY stage_file) AS data_lines",
         "sum(_bad) OVER (PARTITION BY stage_file) AS bad_lines",
     )

@@ -1,14 +1,17 @@
 """Run a streaming query until it has caught up."""
 
+import hashlib
 import math
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from martwright.locations import Location
+from martwright.locations import FileInfo, Location, scratch_folder
+from martwright.operators.changes import changes_between, deleted, inserted
 from martwright.schemas import INPUT_TABLES
 from martwright.sources.inputs import input_path, read_input
+from martwright.tables.journal import Journal
 from martwright.tables.layout import file_count
 from martwright.tables.table import Batch
 from martwright.tables.warehouse import Warehouse
@@ -18,6 +21,12 @@ Handler = Callable[[DataFrame, Batch], None]
 # PySpark sets up its calls back into Python on first use, which two threads must not do at once.
 _registering_handler = threading.Lock()
 
+MAX_BATCH_BYTES = 256 * 2**30
+
+
+class InputRewritten(Exception):
+    """An input that a job has been streaming was changed other than by adding rows."""
+
 
 def drain(stream: DataFrame, checkpoint: Location, handler: Handler) -> None:
     """Hand everything that has arrived to `handler`, micro-batch by micro-batch, and stop.
@@ -30,21 +39,55 @@ def drain(stream: DataFrame, checkpoint: Location, handler: Handler) -> None:
     writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
 
 
-def stream_input(warehouse: Warehouse, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """An input table as a file stream that takes about `batches` micro-batches to catch up.
+def stream_input(
+    warehouse: Warehouse, data_dir: str, name: str, batches: int = 3, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """An input table that only grows, as a file stream. It takes about `batches` micro-batches to read all of it,
+    or more if they would exceed `max_batch_bytes`.
 
-    A folder of files is streamed in place, so files added to it later are picked up too. A single
-    file cannot be divided among micro-batches; it is split once, without a shuffle, into the warehouse.
+    A folder is streamed in place and grows by new files. A single file cannot be divided among micro-batches, so
+    its rows are copied into the warehouse in pieces; once it is replaced, only the added rows are. An input that has
+    been changed in any other way raises `InputRewritten`.
     """
     spark = warehouse.spark
-    folder = Location(spark, input_path(data_dir, name))
-    if not folder.is_folder():
-        (whole,) = folder.files()
-        folder = warehouse.folder / "split_inputs" / name
-        if not folder.exists():
-            rows = read_input(spark, data_dir, name)
-            pieces = batches * file_count(spark, whole.size_bytes / batches)
-            warehouse.folder.store(rows, maxRecordsPerFile=math.ceil(rows.count() / pieces)).move_to(folder)
-    files_per_batch = max(1, math.ceil(len(folder.names()) / batches))
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="3650000d").parquet(folder.path)
+    source = Location(spark, input_path(data_dir, name))
+    copies = warehouse.folder / "split_inputs" / name
+    watched = Journal(warehouse.folder / "watched_inputs" / name)
+    if watched.latest() or (source.is_folder() and not copies.exists()):
+        folder, files = source, source.files()
+        _watch(source, files, watched)
+    else:
+        _copy_added_rows(source, read_input(spark, data_dir, name), copies, batches)
+        folder, files = copies, copies.files()
+    # A micro-batch stops short of the limit, so an exact share would leave a few files for one more.
+    batch_bytes = min(max_batch_bytes, math.ceil(1.2 * sum(file.size_bytes for file in files) / batches) + 1)
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "3650000d", "recursiveFileLookup": folder is copies}
+    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(folder.path)
+
+
+def _watch(folder: Location, files: list[FileInfo], watched: Journal) -> None:
+    """Remember the folder's newest file. If that is gone or altered, rows already taken would be taken for new."""
+    marks = {f"{folder.uri}/{file.name} {file.size_bytes} {file.modified_utc}": file.modified_utc for file in files}
+    earlier = watched.latest()
+    if earlier and earlier["newest"] not in marks:
+        raise InputRewritten(f"{folder} no longer has the file {earlier['newest']}; start in a new warehouse")
+    if marks and (current := {"newest": max(marks, key=marks.get)}) != earlier:
+        watched.add(current)
+
+
+def _copy_added_rows(source: Location, rows: DataFrame, copies: Location, batches: int) -> None:
+    files = source.files()
+    edition = copies / hashlib.sha256(f"{source.uri} {files}".encode()).hexdigest()
+    if edition.exists():
+        return
+    spark = source.spark
+    with scratch_folder(spark) as scratch:
+        if copies.names():
+            copied = spark.read.schema(rows.schema).parquet(copies.path, recursiveFileLookup=True)
+            # Rows are wrapped, since an exported change log has an action column of its own.
+            changes = scratch.keep(changes_between(*(side.selectExpr("struct(*) AS row") for side in (copied, rows))))
+            if not deleted(changes).isEmpty():
+                raise InputRewritten(f"{source} has lost rows that were already taken; start in a new warehouse")
+            rows = inserted(changes).select("row.*")
+        pieces = batches * file_count(spark, sum(file.size_bytes for file in files) / batches)
+        (copies / "_unfinished").store(rows, maxRecordsPerFile=math.ceil(rows.count() / pieces)).move_to(edition)

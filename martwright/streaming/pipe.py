@@ -1,9 +1,18 @@
-"""A pipe: a stage-to-table load that is kept, and refreshed on demand."""
+"""A pipe: a stage-to-table load that is kept under a name, and refreshed on demand."""
+
+from __future__ import annotations
+
+import hashlib
+import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from martwright.sources.stage import CsvFormat, Stage
 from martwright.streaming.batches import drain
-from martwright.tables.loading import Load
+from martwright.tables.journal import Journal
+from martwright.tables.loading import Load, OnError
+from martwright.tables.warehouse import Warehouse
 
 
 class Pipe:
@@ -13,15 +22,58 @@ class Pipe:
         self.name = name
         self.load = load
 
+    @classmethod
+    def create(cls, warehouse: Warehouse, name: str, load: Load) -> Pipe:
+        """Store a pipe into one of the warehouse's tables, replacing any of that name. Nothing is loaded yet.
+
+        The load history belongs to the table, so a replacement loads the files that it newly covers and no others.
+        """
+        if load.file_schema or load.to_rows:
+            raise ValueError("a stored pipe loads files that have its table's columns")
+        pipe, stored = cls(name, load), _definitions(warehouse, name)
+        if stored.latest() != pipe.definition:
+            stored.add(pipe.definition)
+        return pipe
+
+    @classmethod
+    def open(cls, warehouse: Warehouse, name: str) -> Pipe:
+        """The pipe as it was last stored, by any session."""
+        stored = _definitions(warehouse, name).latest()
+        if not stored:
+            raise LookupError(f"{warehouse.folder} has no pipe called {name}")
+        stage = Stage(warehouse.spark, stored["stage"], CsvFormat(**stored["file_format"]))
+        return cls(name, Load(warehouse.table(stored["table"]), stage, OnError[stored["on_error"]], stored["pattern"]))
+
+    @property
+    def definition(self) -> dict:
+        return {
+            "table": self.load.table.folder.name,
+            "stage": self.load.stage.folder.uri,
+            "file_format": asdict(self.load.stage.file_format),
+            "pattern": self.load.pattern,
+            "on_error": self.load.on_error.name,
+        }
+
     def refresh(self) -> None:
         """Load the files that have landed since the last refresh. Nothing happens between refreshes.
 
-        A micro-batch that is delivered again finds its files in the load history and adds nothing.
-        Truncating the table clears that history, so the pipe then starts over too.
+        A micro-batch that is delivered again finds its files in the load history and adds nothing. The file
+        stream starts over when the definition changes, and when truncating the table clears that history.
         """
-        checkpoint = self.load.table.folder / "pipes" / f"{self.name}-{self.load.table.truncations}"
+        edition = hashlib.sha256(json.dumps([self.definition, self.load.table.truncations]).encode()).hexdigest()
+        checkpoint = self.load.table.folder / "pipes" / f"{self.name}-{edition[:16]}"
         drain(self.load.stage.line_stream(self.load.pattern), checkpoint, lambda lines, _: self.load.load_lines(lines))
 
     def status(self) -> DataFrame:
-        """For each staged file, whether it is loaded, failed or pending, with its row and error counts."""
+        """For each file that the pipe covers, whether it is loaded, failed or pending, with row and error counts."""
         return self.load.status()
+
+    def stage_status(self) -> DataFrame:
+        """The same for every file in the stage. One that the pipe does not cover is 'excluded'."""
+        listing = self.load.stage.listing()
+        covered = self.status().drop("size_bytes", "modified_utc")
+        return listing.join(covered, "stage_file", "left").fillna({"state": "excluded", "rows_loaded": 0})
+
+
+def _definitions(warehouse: Warehouse, name: str) -> Journal:
+    return Journal(warehouse.folder / "pipes" / name)

@@ -3,34 +3,47 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.locations import Location
 from martwright.schemas import CHANGE_HEADER
 from martwright.streaming.batches import Handler
 from martwright.streaming.change_stream import ChangeStream
-from martwright.tables.change_log import ChangeLog
+from martwright.tables.change_log import CHANGE_SET, ChangeLog
 
 
 class ChangeReplay:
-    """Publishes the row images of each `round_no` as the change set of that number.
+    """Publishes the row images of each `round_no` as one change set.
 
-    The sets that the log in `folder` does not have yet are divided in a single pass without a shuffle;
-    publishing one is then only a rename. So a replay carries on after a stop, or once the export has grown.
+    The published sets keep each image's `change_seq`, so a replay carries on after a stop or once the export has
+    grown. Images that were stored after their round was published make a further set of that round, which consumers
+    take in the order of arrival. A set has the number of its round unless that is not above the latest set's.
+
+    The unpublished images are divided in a single pass; publishing a set is then only a rename.
     """
 
     def __init__(self, exported: DataFrame, folder: Location, table_name: str):
         row_schema = StructType([field for field in exported.schema if field.name not in CHANGE_HEADER.names])
         self.log = ChangeLog(folder, table_name, row_schema)
-        images = exported.where(F.col("round_no") > self.log.head()).select(*self.log.schema.names, "round_no")
-        self._waiting = (folder / "waiting").store(images, partition_by="round_no")
+        self.rounds: dict[int, int] = {}  # of the published sets, by their numbers
+        if self.log.head():
+            published = self.log.read_stored(CHANGE_HEADER)
+            self.rounds = dict(published.select(CHANGE_SET, "round_no").distinct().collect())
+            exported = exported.join(published.select("change_seq"), "change_seq", "left_anti")
+        # The folders are named by a copy of the round, so that the files keep it when a folder is renamed.
+        self._waiting = (folder / "waiting").store(exported.selectExpr("*", "round_no AS round"), partition_by="round")
+
+    @property
+    def latest_round(self) -> int:
+        return max(self.rounds.values(), default=0)
 
     def publish(self, through: int | None = None) -> None:
-        """Publish the change sets up to number `through`, or all."""
-        for number in self._unpublished():
-            if through is None or number <= through:
-                self.log.publish(number, self._waiting / f"round_no={number}")
+        """Publish what is left of the rounds up to `through`, or of all."""
+        for round_no in self._unpublished():
+            if through is None or round_no <= through:
+                number = max(round_no, self.log.head() + 1)
+                self.log.publish(number, self._waiting / f"round={round_no}")
+                self.rounds[number] = round_no
 
     def one_by_one(self, stream: ChangeStream) -> Iterator[int]:
         """Publish the sets one at a time, yielding each number for the caller to consume `stream`.
@@ -39,9 +52,9 @@ class ChangeReplay:
         """
         if self.log.head() > stream.position:
             yield self.log.head()
-        for number in self._unpublished():
-            self.publish(through=number)
-            yield number
+        for round_no in self._unpublished():
+            self.publish(through=round_no)
+            yield self.log.head()
 
     def consume_all(self, stream_name: str, handler: Handler) -> None:
         """Consume every set by itself through the named stream. The batch number is the set's number."""

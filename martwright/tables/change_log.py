@@ -42,8 +42,12 @@ class ChangeLog:
         paths = [self._set(number).path for number in self._numbers() if number > after]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
+    def read_stored(self, columns: StructType) -> DataFrame:
+        """These `columns` of all change sets, each row with its `change_set`. A set may hold more than images."""
+        return self.spark.read.schema(declare(columns, **{CHANGE_SET: BIGINT})).parquet(self._sets.path)
+
     def read_stream(self, after: int) -> DataFrame:
-        """The same rows as a streaming frame, each with its `change_set`."""
+        """The rows of `read` as a streaming frame, each with its `change_set`."""
         reader = self.spark.readStream.schema(declare(self.schema, **{CHANGE_SET: BIGINT}))
         return reader.option("maxFileAge", "3650000d").parquet(self._sets.path).where(F.col(CHANGE_SET) > after)
 

@@ -1,20 +1,25 @@
 """Row-level edits of stored tables.
 
 Each edit first finds the files that hold affected rows, reading only the columns it needs for that,
-and rewrites just those. It takes effect whole or not at all.
+and rewrites just those. It takes effect whole or not at all. Edits by key touch few files if the table
+is stored `in_key_order`; where their join has to shuffle, they restore that order in what they rewrite.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from martwright.locations import scratch_folder
 from martwright.operators.changes import apply_changes, as_deletes, as_inserts, deleted
 from martwright.operators.conform import conform, fit
+from martwright.operators.joins import fits_broadcast
 from martwright.operators.membership import rows_maybe_among, rows_not_among
 from martwright.operators.merge import OUTCOME, ambiguous_rows, matched_keys, merge
-from martwright.tables.table import Batch, Table, source_file
+from martwright.tables.layout import in_key_order
+from martwright.tables.table import Batch, PartitionFilter, Table, source_file
 
 AMBIGUOUS = "ambiguous_merge_rows"
 
@@ -23,38 +28,42 @@ class MergeConflict(Exception):
     """Several source rows match one target key, so a strict merge was refused."""
 
 
-def update_where(table: Table, condition: Column, assignments: Mapping[str, object]) -> None:
+def update_where(
+    table: Table, condition: Column, assignments: Mapping[str, object], batch: Batch | None = None
+) -> None:
     """Assign values or expressions where `condition` is true. All assignments see the old row."""
     schema = table.schema
     if unknown := set(assignments) - set(schema.names):
         raise ValueError(f"no such column: {', '.join(sorted(unknown))}")
+    values = F.struct(*[fit(F.lit(value), schema[name]).alias(name) for name, value in assignments.items()])
 
     def assign(rows: DataFrame) -> DataFrame:
-        values = {
-            name: F.when(condition, fit(F.lit(value), schema[name])).otherwise(F.col(name))
-            for name, value in assignments.items()
-        }
-        return rows.withColumns(values)
+        return rows.withColumns({name: F.nvl2("_new", F.col("_new")[name], name) for name in assignments}).drop("_new")
 
-    if files := _files_holding(table, lambda rows: rows.where(condition)):
-        old = table.read_files(files)
-        matching = old.where(condition)
-        table.write(assign(old), replacing=files, changes=as_deletes(matching).union(as_inserts(assign(matching))))
+    if not table.has_applied(batch) and (files := files_holding(table, lambda rows: rows.where(condition))):
+        with _decided(table, table.read_files(files).withColumn("_new", F.when(condition, values))) as old:
+            matching = old.where("_new IS NOT NULL")
+            changes = as_deletes(matching.drop("_new")).union(as_inserts(assign(matching)))
+            table.write(assign(old), replacing=files, changes=changes, batch=batch)
 
 
 def delete_where(table: Table, condition: Column) -> None:
     """Remove the rows for which `condition` is true; where it is unknown they stay."""
-    if files := _files_holding(table, lambda rows: rows.where(condition)):
-        old = table.read_files(files)
-        table.write(old.where(_is_not_true(condition)), replacing=files, changes=as_deletes(old.where(condition)))
+    if files := files_holding(table, lambda rows: rows.where(condition)):
+        with _decided(table, table.read_files(files).withColumn("_stays", _is_not_true(condition))) as old:
+            kept, removed = (old.where(test).drop("_stays") for test in ("_stays", "NOT _stays"))
+            table.write(kept, replacing=files, changes=as_deletes(removed))
+
 
+def replace_where(table: Table, condition: Column, rows: DataFrame, within: PartitionFilter | None = None) -> None:
+    """Swap the stored rows that meet `condition` for `rows`, which must all meet it too.
 
-def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
-    """Swap the stored rows that meet `condition` for `rows`, which must all meet it too."""
-    files = _files_holding(table, lambda stored: stored.where(condition))
+    `within` names the partitions that can hold such rows; the others are not opened.
+    """
+    files = files_holding(table, lambda stored: stored.where(condition), within)
     in_range = F.assert_true(condition, "a replacement row does not meet the condition").isNull()
     kept = table.read_files(files).where(_is_not_true(condition))
-    table.write(kept.union(conform(rows, table.schema).where(in_range)), replacing=files)
+    table.write(table.by_partition(kept.union(conform(rows, table.schema).where(in_range))), replacing=files)
 
 
 def replace_keys(
@@ -67,56 +76,84 @@ def replace_keys(
     """Remove every stored row that agrees with a row of `keys`, nulls equal, and add `rows`."""
     if table.has_applied(batch):
         return
-    files = _files_holding(table, lambda stored: rows_maybe_among(stored, keys))
-    kept = rows_not_among(table.read_files(files), keys)
-    table.write(kept.unionByName(rows), replacing=files, beside=beside, batch=batch)
+    files = files_holding(table, lambda stored: rows_maybe_among(stored, keys))
+    rewritten = rows_not_among(table.read_files(files), keys).unionByName(rows)
+    table.write(_reordered(rewritten, keys, keys.columns), replacing=files, beside=beside, batch=batch)
+
 
+def apply_changes_to(table: Table, changes: DataFrame, batch: Batch | None = None, keys: Sequence[str] = ()) -> None:
+    """Add one row per INSERT image and remove one equal row, if there is any, per DELETE image.
 
-def apply_changes_to(table: Table, changes: DataFrame, batch: Batch | None = None) -> None:
-    """Add one row per INSERT image and remove one equal row, if there is any, per DELETE image."""
+    Rows are compared whole. `keys` only says in which order the table is stored.
+    """
     if table.has_applied(batch):
         return
     with scratch_folder(table.spark) as scratch:
         changes = scratch.keep(changes)
-        files = _files_holding(table, lambda stored: rows_maybe_among(stored, deleted(changes)))
-        table.write(apply_changes(table.read_files(files), changes), replacing=files, batch=batch)
+        files = files_holding(table, lambda stored: rows_maybe_among(stored, deleted(changes)))
+        rewritten = apply_changes(table.read_files(files), changes)
+        table.write(_reordered(rewritten, changes, keys), replacing=files, batch=batch)
 
 
 def merge_into(
-    table: Table, source: DataFrame, keys: Sequence[str], strict: bool = False, batch: Batch | None = None
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    strict: bool = False,
+    batch: Batch | None = None,
+    beside: Callable[[DataFrame, DataFrame], Mapping[str, DataFrame]] | None = None,
 ) -> None:
     """Update matched rows from `source` and insert its other rows; nothing is deleted.
 
     Where several source rows match one target key, a `strict` merge raises `MergeConflict` and writes
-    nothing. Otherwise that key stays as it is and the rows go to the side table `AMBIGUOUS`.
+    nothing. Otherwise that key stays as it is and the rows go to the side table `AMBIGUOUS`. `beside`
+    makes rows for further side tables out of the source and its `matched_keys`.
     """
     if table.has_applied(batch):
         return
-    if not table.has_files():
-        table.append(source, batch)
-        return
     with scratch_folder(table.spark) as scratch:
         source = scratch.keep(conform(source, table.schema))
-        target = table.read().withColumn("_file", source_file())
-        matches = scratch.keep(matched_keys(target, source, keys, carry=["_file"]))
+        target = table.read().withColumn("_file", source_file() if table.has_files() else F.lit(""))
+        matches = scratch.keep(matched_keys(_in_key_range(target, source, keys[0]), source, keys, carry=["_file"]))
         most_offers = dict(matches.groupBy("_file").max("source_rows").collect())
-        set_aside = {}
+        side_rows = dict(beside(source, matches)) if beside else {}
         if max(most_offers.values(), default=0) > 1:
             if strict:
                 raise MergeConflict(f"several source rows match one key of {table.folder}")
-            set_aside[AMBIGUOUS] = ambiguous_rows(source, keys, matches)
+            side_rows[AMBIGUOUS] = ambiguous_rows(source, keys, matches)
         files = list(most_offers)
         rows = merge(table.read_files(files), source, keys, matches).drop(OUTCOME) if files else source
-        table.write(rows, replacing=files, beside=set_aside, batch=batch)
+        table.write(_reordered(rows, source, keys), replacing=files, beside=side_rows, batch=batch)
 
 
-def _files_holding(table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+def files_holding(
+    table: Table, select: Callable[[DataFrame], DataFrame], within: PartitionFilter | None = None
+) -> list[str]:
     """The files in which `select` finds any row. The list is never longer than the table's own listing."""
-    if not table.has_files():
+    stored = table.read(within)
+    if stored.isLocal():
         return []
-    selected = select(table.read().withColumn("_file", source_file()))
+    selected = select(stored.withColumn("_file", source_file()))
     return [name for (name,) in selected.select("_file").distinct().collect()]
 
 
+@contextmanager
+def _decided(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+    """Store `rows` if both the table and its change log will read them, so that clocks and chance act only once."""
+    with scratch_folder(table.spark) as scratch:
+        yield scratch.keep(rows) if table.changes.stream_names() else rows
+
+
+def _in_key_range(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Let the scan of `target` skip the row groups outside the source's range of an integer or text `key`."""
+    if not isinstance(source.schema[key].dataType, IntegralType | StringType):
+        return target
+    return target.where(F.col(key).between(*source.agg(F.min(key), F.max(key)).first()))
+
+
+def _reordered(rows: DataFrame, joined_with: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return in_key_order(rows, keys) if keys and not fits_broadcast(joined_with) else rows
+
+
 def _is_not_true(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)

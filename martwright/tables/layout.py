@@ -10,7 +10,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.tables.table import Batch, Table, source_file
@@ -32,6 +32,14 @@ def file_count(spark: SparkSession, size_bytes: float) -> int:
     return max(1, to_use_cores, math.ceil(size_bytes / FULL_FILE_BYTES))
 
 
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort rows that are about to be written, so that each file covers a narrow range of `keys`.
+
+    Ties go by the task that read the row, which spreads a frequent key over many files.
+    """
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, "_origin").drop("_origin")
+
+
 def cluster_by(
     table: Table, key: Column, min_files: int = 2, only_files: Collection[str] | None = None, batch: Batch | None = None
 ) -> None:
@@ -48,8 +56,8 @@ def cluster_by(
     new_files = max(min_files, file_count(table.spark, sum(sizes[name] for name in files)))
     old = table.read() if only_files is None else table.read_files(files)
     keyed = old.withColumns({"_key": key, "_position": F.col("_metadata.row_index")})
-    ordered = keyed.repartitionByRange(new_files, "_key", "_position").sortWithinPartitions("_key")
-    table.write(ordered.drop("_key", "_position"), replacing=files, same_rows=True, batch=batch)
+    ranged = keyed.repartitionByRange(new_files, "_key", "_position").drop("_key", "_position")
+    table.write(ranged, replacing=files, same_rows=True, order=key, batch=batch)
 
 
 def file_ranges(table: Table, key: Column) -> list[FileRange]:

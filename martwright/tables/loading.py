@@ -1,24 +1,27 @@
 """Load staged CSV files into a table, each file once.
 
 The rows, the load history and the quarantined lines of a load are published in one table version. All
-loads into a table share that history, so a file is not loaded twice by a retry, nor by a bulk load and
-a pipe. A corrected file must come under a new name.
+loads into a table share that history, which knows a file by its stage and its path there. So a file is
+not loaded twice by a retry, nor by a bulk load and a pipe. A corrected file must come under a new name.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.locations import scratch_folder
+from martwright.operators.conform import local_rows
 from martwright.schemas import BIGINT, TEXT, declare
-from martwright.sources.stage import EVERY_FILE, Stage
+from martwright.sources.stage import EVERY_FILE, LISTING, Stage
 from martwright.tables.table import Table
 
-HISTORY = declare(stage_file=TEXT, state=TEXT, rows_loaded=BIGINT, bad_lines=BIGINT)
-QUARANTINE = declare(stage_file=TEXT, line_no=BIGINT, reason=TEXT, line_text=TEXT)
+HISTORY = declare(stage_file=TEXT, state=TEXT, rows_loaded=BIGINT, bad_lines=BIGINT, stage=TEXT)
+QUARANTINE = declare(stage_file=TEXT, line_no=BIGINT, reason=TEXT, line_text=TEXT, stage=TEXT)
 
 
 class OnError(Enum):
@@ -62,19 +65,42 @@ class Load:
     file_schema: StructType | None = None
     to_rows: Callable[[DataFrame], DataFrame] | None = None
 
+    @classmethod
+    def with_origin(cls, table: Table, stage: Stage, on_error: OnError = OnError.ABORT_LOAD) -> Self:
+        """A load into a table whose first two columns take the stage folder's name and the file's path in it."""
+
+        def add_stage_name(lines: DataFrame) -> DataFrame:
+            return lines.select(F.lit(stage.folder.name), "*")
+
+        return cls(table, stage, on_error, file_schema=table.schema[2:], to_rows=add_stage_name)
+
     def run(self) -> None:
         """Load the matching files that are not in the table's history. The others are not even opened."""
-        unseen = self.stage.listing(self.pattern).join(load_history(self.table), "stage_file", "left_anti")
-        if names := [name for (name,) in unseen.select("stage_file").collect()]:
-            self.load_lines(self.stage.lines(names))
+        unseen = self._unseen_files().collect()
+        if unseen:
+            lines = self.stage.lines([file.stage_file for file in unseen])
+            self._load(lines, local_rows(self.table.spark, unseen, LISTING))
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load the raw lines of some whole files, passing over files that are in the history."""
+        self._load(lines, self._unseen_files(), skip=self._history())
+
+    def status(self) -> DataFrame:
+        """The history of each matching file in the stage; a file without one is 'pending'."""
+        files = self.stage.listing(self.pattern).join(self._history(), "stage_file", "left")
+        return files.fillna({"state": "pending", "rows_loaded": 0})
+
+    def _history(self) -> DataFrame:
+        return load_history(self.table).where(F.col("stage") == self.stage.folder.uri).drop("stage")
+
+    def _unseen_files(self) -> DataFrame:
+        return self.stage.listing(self.pattern).join(self._history(), "stage_file", "left_anti")
+
+    def _load(self, lines: DataFrame, unseen: DataFrame, skip: DataFrame | None = None) -> None:
         schema = self.file_schema or self.table.schema
-        seen = load_history(self.table).select("stage_file")
         with scratch_folder(self.table.spark) as scratch:
-            checked = self.stage.check(lines, schema, scratch, skip=seen)
-            history = self._history_rows(checked.files, seen)
+            checked = self.stage.check(lines, schema, scratch, skip)
+            history = self._history_rows(checked.files, unseen)
             worst = history.orderBy("bad_lines", ascending=False).first()
             if worst is None:
                 return
@@ -88,16 +114,12 @@ class Load:
             accepted = checked.lines.where(accept).select("stage_file", *schema.names)
             # A stored copy has a known size, which any join in `to_rows` needs to choose its strategy.
             rows = self.to_rows(scratch.keep(accepted)) if self.to_rows else accepted.drop("stage_file")
-            self.table.write(rows, beside=beside)
-
-    def status(self) -> DataFrame:
-        """The history of each matching file in the stage; a file without one is 'pending'."""
-        files = self.stage.listing(self.pattern).join(load_history(self.table), "stage_file", "left")
-        return files.fillna({"state": "pending", "rows_loaded": 0})
+            stage = F.lit(self.stage.folder.uri)
+            self.table.write(rows, beside={name: side.withColumn("stage", stage) for name, side in beside.items()})
 
-    def _history_rows(self, files: DataFrame, seen: DataFrame) -> DataFrame:
+    def _history_rows(self, files: DataFrame, unseen: DataFrame) -> DataFrame:
         # Zero-byte files have no lines, so only the listing tells of them.
-        empty = self.stage.listing(self.pattern).where("size_bytes = 0").join(seen, "stage_file", "left_anti")
+        empty = unseen.where("size_bytes = 0")
         failed = "bad_lines > 0" if self.on_error is OnError.SKIP_FILE else "false"
         return files.union(empty.selectExpr("stage_file", "0L", "0L")).selectExpr(
             "stage_file",

@@ -3,13 +3,13 @@
 Plain Parquet cannot be overwritten while it is read, and a write that fails halfway shows. So every
 write here is an ordinary Spark write into a fresh folder, followed by a small version file that lists
 the paths that now make up the table. Until that file appears, readers see the table as it was. Nothing
-is ever deleted, which also keeps earlier versions readable. A table has one writer at a time.
+is ever deleted, so a frame stays readable after later writes. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
@@ -27,6 +27,12 @@ from martwright.tables.journal import Journal
 
 MAX_SIDE_FOLDERS = 32
 
+# The column that names the subfolders of a partitioned table. It is not part of the rows.
+PARTITION = "partition"
+
+# Given the name of a partition, says whether it is needed.
+PartitionFilter = Callable[[str], bool]
+
 
 class Batch(NamedTuple):
     """Names one unit of a writer's work. A table takes each at most once, so a retry is harmless."""
@@ -51,18 +57,22 @@ class Version:
     views: list[str] = field(default_factory=list)
     row_images: str | None = None
     truncations: int = 0
+    partition_by: str | None = None
 
 
 def source_file() -> Column:
     """The file that a row of `Table.read()` lies in, named as `Table.files()` names it."""
-    return F.substring_index("_metadata.file_path", "/", -2)
+    return F.substring_index("_metadata.file_path", "/data/", -1)
 
 
 class Table:
     """A bag of rows under a declared schema. Every write is conformed to that schema by position."""
 
-    def __init__(self, folder: Location, schema: StructType | None = None):
-        """Open the table in `folder`. If there is none, create an empty one with `schema`."""
+    def __init__(self, folder: Location, schema: StructType | None = None, partition_by: str | None = None):
+        """Open the table in `folder`. If there is none, create an empty one with `schema`.
+
+        `partition_by` is a SQL expression that names each row's partition in letters, digits and dashes.
+        """
         self.spark = folder.spark
         self.folder = folder
         self._data = folder / "data"
@@ -70,7 +80,7 @@ class Table:
         if not self.version:
             if schema is None:
                 raise FileNotFoundError(f"no table in {folder}")
-            self._commit(Version(0, schema.toNullable().jsonValue()))
+            self._commit(Version(0, schema.toNullable().jsonValue(), partition_by=partition_by))
 
     @property
     def version(self) -> int:
@@ -89,10 +99,14 @@ class Table:
         """The table's change log. Writes are captured in it for as long as it has a stream."""
         return self._log_through(self._current())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or were at `version`. Later writes do not affect the frame."""
-        state = self._current() if version is None else Version(**self._versions.entry(version))
-        return self._scan(state.paths, StructType.fromJson(state.schema))
+    def read(self, partitions: PartitionFilter | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not affect the frame.
+
+        If the table is partitioned, the folders that `partitions` rejects are not even listed.
+        """
+        current = self._current()
+        wanted = partitions if partitions and current.partition_by else lambda _: True
+        return self._scan([path for path in current.paths if wanted(_folder_of(path).partition("=")[2])], self.schema)
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         return self._scan(sorted(files), self.schema)
@@ -117,8 +131,16 @@ class Table:
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self._current().applied.get(batch.writer, -math.inf) >= batch.number
 
+    def last_applied(self, writer: str) -> int | None:
+        return self._current().applied.get(writer)
+
+    def mark_applied(self, batch: Batch) -> None:
+        """Record a unit of work that is done and has no rows left to write."""
+        current = self._current()
+        self._commit(replace(current, applied=current.applied | {batch.writer: batch.number}))
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        self.write(rows, batch=batch)
+        self.write(self.by_partition(rows), batch=batch)
 
     def insert_values(self, values: Sequence[Sequence]) -> None:
         """Append a few literal rows."""
@@ -126,23 +148,31 @@ class Table:
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows; `rows` may be computed from the table itself."""
-        self.write(rows, replacing=self._current().paths, batch=batch)
+        self.write(self.by_partition(rows), replacing=self._current().paths, batch=batch)
 
     def truncate(self) -> None:
-        """Remove all rows and keep the schema. Side tables are emptied too, so staged files load anew."""
+        """Remove all rows and keep the schema. Side tables and applied batches are forgotten, so loads start anew."""
         current = self._current()
         images = self._store(as_deletes(self.read())) if self.changes.stream_names() else None
-        self._commit(replace(current, paths=[], side_paths={}, truncations=current.truncations + 1), images)
+        emptied = replace(current, paths=[], side_paths={}, applied={}, truncations=current.truncations + 1)
+        self._commit(emptied, images)
 
-    def recreate(self, rows: DataFrame) -> None:
-        """Replace the table by `rows`, taking their columns."""
+    def recreate(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Replace the table by `rows`, taking their columns and these partitions."""
         current = self._current()
-        if rows.schema.simpleString() == self.schema.simpleString():
+        if (rows.schema.simpleString(), partition_by) == (self.schema.simpleString(), current.partition_by):
             self.overwrite(rows)
         elif self.changes.stream_names():
-            raise ValueError(f"drop the streams on {self.folder} before changing its columns")
+            raise ValueError(f"drop the streams on {self.folder} before changing its columns or partitions")
         else:
-            self._commit(replace(current, schema=rows.schema.toNullable().jsonValue(), paths=[self._store(rows)]))
+            paths = self._store_rows(_gathered(rows, partition_by), partition_by)
+            schema = rows.schema.toNullable().jsonValue()
+            self._commit(replace(current, schema=schema, paths=paths, partition_by=partition_by))
+
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """Prepare new rows for `write`, so that they make a few large files in each partition."""
+        partition_by = self._current().partition_by
+        return _gathered(conform(rows, self.schema), partition_by) if partition_by else rows
 
     def write(
         self,
@@ -152,12 +182,14 @@ class Table:
         beside: Mapping[str, DataFrame] | None = None,
         changes: DataFrame | None = None,
         same_rows: bool = False,
+        order: Column | None = None,
         batch: Batch | None = None,
     ) -> None:
         """In one step add `rows`, retire the files in `replacing` and append `beside` to the side tables.
 
         Streams on the table are shown the difference between the retired and the added rows. A caller
         who knows it saves that comparison by passing `changes`, or `same_rows` if there is none.
+        Each new file is sorted by `order`, if that is given.
         """
         if self.has_applied(batch):
             return
@@ -165,24 +197,29 @@ class Table:
         kept = self._without(current.paths, set(replacing))
         beside = beside or {}
         side_writes = [partial(self._extend, current.side_paths.get(name, []), more) for name, more in beside.items()]
-        added, *extended = run_together(self.spark, partial(self._store, conform(rows, schema)), *side_writes)
+        main_write = partial(self._store_rows, conform(rows, schema), current.partition_by, order)
+        added, *extended = run_together(self.spark, main_write, *side_writes)
         side_paths = current.side_paths | dict(zip(beside, extended))
         images = None
         if not same_rows and self.changes.stream_names():
             if changes is None:
-                new = self._scan([added], schema)
+                new = self._scan(added, schema)
                 changes = changes_between(self.read_files(replacing), new) if replacing else as_inserts(new)
             images = self._store(changes)
         applied = current.applied | ({batch.writer: batch.number} if batch else {})
-        self._commit(replace(current, paths=[*kept, added], side_paths=side_paths, applied=applied), images)
+        self._commit(replace(current, paths=kept + added, side_paths=side_paths, applied=applied), images)
 
-    def publish_view(self, name: str) -> None:
+    def publish_view(self, name: str, temporary: bool = False) -> None:
         """Create or replace a view that holds no copy and shows the current rows after every write.
 
-        A plain name makes a view of this session. A name with a database makes one in the catalog,
-        where other sessions and dashboard tools find it.
+        The view is put in the catalog, by default in the current database, where other sessions and dashboard
+        tools find it. A `temporary` one belongs to this session and follows only this session's writes.
         """
         current = self._current()
+        if not temporary and "." not in name:
+            # A temporary view of the same name would hide the new one.
+            self.spark.catalog.dropTempView(name)
+            name = f"{self.spark.catalog.currentDatabase()}.{name}"
         self._point_view(name, current)
         if name not in current.views:
             self._commit(replace(current, views=[*current.views, name]))
@@ -198,6 +235,13 @@ class Table:
     def _store(self, rows: DataFrame) -> str:
         return self._data.store(rows).name
 
+    def _store_rows(self, rows: DataFrame, partition_by: str | None, order: Column | None = None) -> list[str]:
+        if not partition_by:
+            return [self._store(rows if order is None else rows.sortWithinPartitions(order))]
+        named = rows.withColumn(PARTITION, F.expr(partition_by))
+        folder = self._data.store(named if order is None else named.sortWithinPartitions(PARTITION, order), PARTITION)
+        return [f"{folder.name}/{name}" for name in folder.names()]
+
     def _extend(self, paths: list[str], rows: DataFrame) -> list[str]:
         """A side table's paths after adding `rows`. Its many small folders are folded into one now and then."""
         if len(paths) < MAX_SIDE_FOLDERS:
@@ -208,14 +252,14 @@ class Table:
         wanted = set(paths)
         return {
             f"{folder}/{info.name}": info.size_bytes
-            for folder in sorted({path.partition("/")[0] for path in wanted})
+            for folder in sorted(set(map(_folder_of, wanted)))
             for info in (self._data / folder).files()
             if folder in wanted or f"{folder}/{info.name}" in wanted
         }
 
     def _without(self, paths: Sequence[str], retired: set[str]) -> list[str]:
         """`paths` less `retired`. A folder that loses some of its files is named by the rest of them."""
-        split = {path.partition("/")[0] for path in retired.difference(paths)}
+        split = set(map(_folder_of, retired.difference(paths)))
         if not split.issubset(paths):
             raise RuntimeError(f"another write has already replaced some of these files of {self.folder}")
         return [path for path in [*paths, *self._list(split)] if path not in retired and path not in split]
@@ -252,3 +296,14 @@ class Table:
             query = f"SELECT {nulls} WHERE false"
         view = ".".join(f"`{part}`" for part in name.split("."))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
+def _folder_of(path: str) -> str:
+    return path.rpartition("/")[0] if path.endswith(".parquet") else path
+
+
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shuffle by partition. Unlike a repartition, a rebalance lets Spark cut a large one into many tasks."""
+    if not partition_by:
+        return rows
+    return rows.withColumn(PARTITION, F.expr(partition_by)).hint("rebalance", PARTITION).drop(PARTITION)

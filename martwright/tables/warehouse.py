@@ -1,6 +1,5 @@
 """The folder in which a job keeps its tables and its progress."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +18,13 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
+        self.is_scratch = not path
         self.folder = Location(spark, path or new_scratch_folder(spark).path)
         self._tables = self.folder / "tables"
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    def table(self, name: str, schema: StructType | None = None, partition_by: str | None = None) -> Table:
         """Open a table, creating it empty with `schema` if it is not there. If it is, it must have those columns."""
-        table = Table(self._tables / name, schema)
+        table = Table(self._tables / name, schema, partition_by)
         if schema is not None and schema.simpleString() != table.schema.simpleString():
             raise ValueError(f"{name} exists with other columns: {table.schema.simpleString()}")
         return table
@@ -32,10 +32,10 @@ class Warehouse:
     def tables(self) -> list[Table]:
         return [self.table(name) for name in self._tables.names()]
 
-    def create_table_as(self, name: str, rows: DataFrame) -> Table:
+    def create_table_as(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Table:
         """Create or replace a table from a query. It is a copy and does not follow the query's sources."""
         table = Table(self._tables / name, rows.schema)
-        table.recreate(rows)
+        table.recreate(rows, partition_by)
         return table
 
     def create_tables_as(self, **queries: DataFrame) -> dict[str, Table]:
@@ -46,10 +46,3 @@ class Warehouse:
     def checkpoint(self, name: str) -> Location:
         """Where the streaming query called `name` keeps its progress."""
         return self.folder / "checkpoints" / name
-
-    def run_once(self, step: str, action: Callable[[], object]) -> None:
-        """Run a step unless it has finished here before. An interrupted step runs again, so it must be repeatable."""
-        marker = self.folder / "finished" / step
-        if not marker.exists():
-            action()
-            marker.create()

@@ -5,6 +5,7 @@ from martwright.plans.appointments import final_table as appointment_final
 from martwright.plans.appointments import ingestion, monitors
 from martwright.plans.appointments import queries as appointments
 from martwright.plans.appointments import sql as appointments_sql
+from martwright.plans.retail import dimensions
 from martwright.plans.retail import jobs as retail_jobs
 from martwright.plans.retail import queries as retail
 from martwright.plans.retail import sql as retail_sql
@@ -96,5 +97,7 @@ EXPECTED_SQL = {
     appointments.appointments_row_counts: appointments_sql.TABLE_ROW_COUNTS_SQL,
     appointments.appointments_refresh_drift: appointments_sql.DRIFT_BY_MONTH_SQL,
     appointments.stream_peek_inserts: appointments_sql.PENDING_INSERTS_SQL,
+    dimensions.mart_dimension_refresh: retail_sql.REFRESHED_MART_SQL,
+    ingestion.named_pipe_lifecycle: appointments_sql.FILE_STATES_BY_PHASE_SQL,
     operations.stream_backlog_report: operations.BACKLOG_SQL,
 }

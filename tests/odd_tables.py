@@ -82,7 +82,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
-    return _retail(draw) | _sales(draw) | _appointments(draw) | _deliveries(draw)
+    return _retail(draw) | _sales(draw) | _appointments(draw) | _deliveries(draw) | _retail_updates(draw)
 
 
 def _retail(draw: random.Random) -> dict[str, list[tuple]]:
@@ -112,6 +112,21 @@ def _retail(draw: random.Random) -> dict[str, list[tuple]]:
     }
 
 
+def _retail_updates(draw: random.Random) -> dict[str, list[tuple]]:
+    """Key 999 has sales but no row at first, and key 5000 has no sales."""
+
+    def updates(rounds: list[int]) -> list[tuple]:
+        keys = [999, 999, 5000, LARGEST, 7, 7, 7, *draw.choices(range(12), k=15)]
+        return [(seq, draw.choice(rounds), key, *draw.choices(TEXTS, k=3)) for seq, key in enumerate(keys)]
+
+    moments = [None, datetime(1999, 1, 1), datetime(2000, 10, 16, 23, 59, 59, 999999), datetime(2000, 10, 17)]
+    return {
+        "customer_updates": updates([1, 2, 4]),
+        "item_updates": updates([2, 3]),
+        "ticket_loads": [(ticket, draw.choice(moments)) for ticket in range(5, 70)],
+    }
+
+
 def _change_log(draw: random.Random, rows: list[tuple], new_row, change_sets: list[int]) -> list[tuple]:
     """Inserts, deletes and updates whose numbers do not follow their change sets, stored out of order."""
     known, images = list(rows), []

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,8 +38,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
         expected = connection.sql(sql)
         assert result.columns == expected.columns
         assert [DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes] == [str(t) for t in expected.types]
-        wanted = sorted(expected.fetchall(), key=_sort_key)
-    got = sorted(map(tuple, result.collect()), key=_sort_key)
+        assert_same_rows(result.collect(), expected.fetchall())
+
+
+def assert_same_rows(rows: list[tuple], expected: list[tuple]) -> None:
+    got, wanted = sorted(map(tuple, rows), key=_sort_key), sorted(expected, key=_sort_key)
     assert len(got) == len(wanted)
     for row, other in zip(got, wanted):
         assert row == other or all(map(_same, row, other)), f"{row} != {other}"
@@ -84,6 +88,14 @@ def started_together(request, run):
         pool.shutdown(cancel_futures=True)
 
 
+def session_with_own_database(spark: SparkSession) -> SparkSession:
+    """A new session whose views cannot clash with those of jobs that run beside it."""
+    session, database = spark.newSession(), f"test_{uuid.uuid4().hex}"
+    session.sql(f"CREATE DATABASE {database}")
+    session.catalog.setCurrentDatabase(database)
+    return session
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same frame, except that the job which computes it dies."""
     return rows.where("assert_true(rand() < 0, 'planned failure') IS NULL")

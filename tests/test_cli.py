@@ -17,3 +17,11 @@ def test_a_result_is_written_to_a_new_folder_only(spark, odd_data, tmp_path):
     assert spark.read.parquet(output).selectExpr("string(date)").distinct().collect() == [("2000-12-27",)]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(arguments)
+
+
+def test_a_users_stage_folder_loads_into_a_declared_table(warehouse, tmp_path):
+    (tmp_path / "stage").mkdir()
+    (tmp_path / "stage" / "stores.csv").write_text("1|Oak|3\n")
+    places = ["--warehouse-dir", warehouse.folder.path, "--stage-dir", str(tmp_path / "stage")]
+    main(["stage_load", *places, "--table", "store_table", "--delimiter", "|", "--header-lines", "0"])
+    assert warehouse.table("store_table").read().collect() == [(1, "Oak", 3)]

@@ -4,9 +4,11 @@ import gzip
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
+from martwright.plans import stages
 from martwright.schemas import BIGINT, DATE, DOUBLE, MONEY, RAW_APPOINTMENT, TEXT, declare
 from martwright.sources.archive import Deliveries, FileArchive
 from martwright.sources.stage import CsvFormat, Stage, parse_lines
@@ -40,7 +42,7 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
 
 
 def test_another_format_with_other_types(spark, folder, warehouse):
-    stage = Stage(spark, folder, CsvFormat(delimiter="|", header=False))
+    stage = Stage(spark, folder, CsvFormat(delimiter="|", header_lines=0))
     (folder / "a.csv").write_bytes(b'1.5e1|-.25|2024-02-29|"a|""b"""\r\n|||a,b')
     table = warehouse.table("typed", declare(amount=DOUBLE, price=MONEY, day=DATE, note=TEXT))
     copy_into(table, stage)
@@ -73,8 +75,8 @@ def test_bad_lines_are_quarantined_once(folder, stage, table):
     for _ in range(2):
         copy_into(table, stage, OnError.SKIP_LINE)
     assert bag(table.read()) == {(1, "fig"): 2}
-    assert quarantine(table).collect() == [("a.csv", 4, "shape", "fig")]
-    assert load_history(table).collect() == [("a.csv", "loaded", 2, 1)]
+    assert quarantine(table).collect() == [("a.csv", 4, "shape", "fig", stage.folder.uri)]
+    assert load_history(table).collect() == [("a.csv", "loaded", 2, 1, stage.folder.uri)]
 
 
 def test_a_bulk_load_does_not_open_files_that_are_loaded_already(folder, stage, table):
@@ -120,6 +122,50 @@ def test_a_pipe_loads_on_refresh_only_and_reports_every_file(folder, stage, tabl
     ]
 
 
+@pytest.mark.parametrize("through_pipe", [False, True])
+def test_one_name_in_two_stages_and_in_subfolders_loads_each_time(spark, tmp_path, table, through_pipe):
+    for number, path in enumerate(["north/a.csv", "north/2024 Q1/a.csv", "north/day=3/x/a.csv", "south/a.csv"]):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(f"id,name\n{number},fig\n")
+    for spelling in (tmp_path / "north", tmp_path / "south", f"file://{tmp_path}/north/"):
+        load = Load(table, Stage(spark, spelling))
+        Pipe("pipe", load).refresh() if through_pipe else load.run()
+    assert bag(table.read()) == bag((number, "fig") for number in range(4))
+    assert sorted(row.stage_file for row in load.status().collect()) == ["2024 Q1/a.csv", "a.csv", "day=3/x/a.csv"]
+
+
+def test_several_header_lines_are_skipped_even_across_splits(spark, folder, table):
+    stage = Stage(spark, folder, CsvFormat(header_lines=3))
+    (folder / "a.csv").write_text("a rather long title line\n\n7,seven\n1,fig\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8", "spark.sql.files.openCostInBytes": "0"}):
+        copy_into(table, stage)
+    assert table.read().collect() == [(1, "fig")]
+
+
+def test_a_bulk_load_lists_the_stage_once(folder, stage, table, monkeypatch):
+    (folder / "a.csv").write_text("id,name\n1,fig\n")
+    monkeypatch.setattr(stage, "files", Mock(wraps=stage.files))
+    copy_into(table, stage)
+    assert stage.files.call_count == 1
+
+
+def test_later_sessions_widen_and_refresh_a_stored_pipe_and_lose_no_file(spark, warehouse, folder, stage, table):
+    def states(command, **options):
+        report = command(spark.newSession(), warehouse.folder.path, "fruit_pipe", **options)
+        return [row.state for row in report.orderBy("stage_file").collect()]
+
+    (folder / "a.csv").write_text("1;fig\n")
+    (folder / "b.txt").write_text("2;pear\n")
+    definition = {"stage_dir": str(folder), "table": "fruit", "delimiter": ";", "header_lines": 0}
+    with pytest.raises(LookupError):
+        states(stages.pipe_refresh)
+    assert states(stages.pipe_create, **definition, pattern=".*csv") == ["pending", "excluded"]
+    assert states(stages.pipe_refresh) == ["loaded", "excluded"]
+    assert states(stages.pipe_create, **definition) == states(stages.pipe_status) == ["loaded", "pending"]
+    assert states(stages.pipe_refresh) == ["loaded", "loaded"]
+    assert bag(table.read()) == bag([(1, "fig"), (2, "pear")])
+
+
 def test_files_load_anew_after_a_truncate(folder, stage, table):
     (folder / "a.csv").write_text("id,name\n1,fig\n")
     pipe = Pipe("pipe", Load(table, stage))

@@ -61,10 +61,33 @@ def test_a_repeated_request_is_served_from_the_kept_result_until_it_is_released(
     assert "InMemoryTableScan" not in executed_plan(request())
 
 
-def test_the_experiments_time_the_same_results_under_both_layouts(spark, odd_data):
-    timings = tuning.retail_timing_experiments(spark, odd_data).collect()
-    assert len({(row.query_name, row.row_count) for row in timings}) == len(tuning.WORKLOAD) == len(timings) / 2
-    assert all(row.computed_seconds > 0 and row.reused_seconds > 0 for row in timings)
+def test_the_experiments_time_the_same_results_and_only_the_lookup_scans_less_when_clustered(spark, small_data):
+    timings = {row[:2]: row for row in tuning.retail_timing_experiments(spark, small_data, runs=1).collect()}
+    assert all(row.computed_seconds > 0 and row.reused_seconds > 0 for row in timings.values())
+    for name in tuning.WORKLOAD:
+        unordered, clustered = timings[name, "unordered"], timings[name, "clustered"]
+        assert unordered.row_count == clustered.row_count
+        assert (clustered.rows_scanned < unordered.rows_scanned / 10) == (name == "one_day_lookup")
+    assert timings["one_day_lookup", "clustered"].files_scanned < timings["full_scan", "clustered"].files_scanned / 10
+
+
+def test_salted_joins_still_hand_their_filters_to_the_scan(spark, small_data):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(Star.read(spark, small_data).mart())
+    assert "_salt" in plan
+    assert all(f"IsNotNull({key})" in plan for key in ("ss_sold_date_sk", "ss_customer_sk", "ss_item_sk"))
+
+
+def test_the_reach_report_reads_each_mart_row_once(spark, small_data):
+    mart, rows_read = Star.read(spark, small_data).mart(), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    reports.distinct_reach(mart.mapInArrow(count_rows, mart.schema)).collect()
+    assert rows_read.value == mart.count()
 
 
 def test_files_added_to_a_folder_of_till_lines_are_picked_up_by_the_next_run(spark, odd_data, tmp_path, warehouse):

@@ -1,12 +1,17 @@
 """The steps of the sales jobs that their results do not show."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from martwright.operators.conform import literal_rows
 from martwright.plans.sales import final_table, sql
+from martwright.plans.sales.live import LiveSales, StagingWrite, sales_catch_up
 from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
-from martwright.schemas import ENRICHED_SALE
+from martwright.schemas import ENRICHED_SALE, SALE
 from martwright.streaming.change_stream import ChangeStream
 from martwright.tables.edits import AMBIGUOUS
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, settings
 
 ONE_STORE = {"store_table": [(1, "Oak", 3)], "sales_raw_staging": [(1, "fig", 1.0, 1.0, 1)]}
 
@@ -38,3 +43,60 @@ def test_the_catch_up_merge_stores_what_it_shows_and_what_it_sets_aside(spark, o
     set_aside_ids = bag(final.side_table(AMBIGUOUS, ENRICHED_SALE).select("id"))
     assert set_aside_ids.keys() == bag(outcomes.where("merge_outcome = 'conflict'").select("id")).keys()
     assert min(set_aside_ids.values()) > 1
+
+
+def test_a_conflict_that_comes_after_a_clean_run_is_reported(spark, tmp_path, warehouse):
+    changes = [(seq, 1, "INSERT", 1, f"offer {seq}", 2.0, None, 1) for seq in (5, 3, 4)]
+    for count, expected in [(1, []), (3, [(1, 2, 2, 1)]), (3, [(1, 2, 2, 1)])]:
+        data_dir = write_tables(tmp_path, ONE_STORE | {"sales_changes": changes[:count]})
+        assert final_table.sales_merge_conflicts(spark, data_dir, warehouse.folder.path).collect() == expected
+
+
+def test_each_catch_up_merges_only_what_is_new_even_under_a_lower_number(spark, tmp_path, warehouse):
+    first = [(8, 1, "INSERT", 1, "date", 2.0, 1.0, 1), (9, 1, "INSERT", None, "lime", 1.0, 1.0, 1)]
+    late = [(2, 1, "INSERT", None, "lime", 1.0, 1.0, 1), (3, 1, "INSERT", 2, "plum", 1.0, 1.0, 1)]
+    after_first = [(1, "date", "updated"), (None, "lime", "inserted")]
+    after_late = [(1, "date", "kept"), (None, "lime", "kept"), (None, "lime", "inserted"), (2, "plum", "inserted")]
+    for changes, expected in [(first, after_first), (first + late, after_late), (first + late, after_late)]:
+        data_dir = write_tables(tmp_path, ONE_STORE | {"sales_changes": changes})
+        merged = final_table.sales_merge_upsert(spark, data_dir, warehouse.folder.path)
+        assert bag(merged.select("id", "product", "merge_outcome")) == bag(expected)
+
+
+def test_late_changes_are_appended_or_merged_as_their_own_round_is(spark, tmp_path, warehouse):
+    first = [(1, 1, "INSERT", 2, "pear", 1.0, 1.0, 1), (9, 4, "INSERT", 3, "plum", 1.0, 1.0, 1)]
+    late = [(2, 1, "INSERT", 1, "second fig", 1.0, 1.0, 1), (5, 3, "INSERT", 2, "ripe pear", 1.0, 1.0, 1)]
+    for changes in (first, first + late, first + late + [(10, 5, "INSERT", 3, "prune", 1.0, 1.0, 1)]):
+        data_dir = write_tables(tmp_path, ONE_STORE | {"sales_changes": changes})
+        final = final_table.sales_change_cycle(spark, data_dir, warehouse.folder.path)
+    assert bag(final.select("id", "product")) == bag([(1, "fig"), (1, "second fig"), (2, "ripe pear"), (3, "prune")])
+
+
+@pytest.mark.parametrize("job", [final_table.sales_stream_merge, final_table.sales_merge_upsert])
+def test_a_narrow_range_of_ids_rewrites_few_files_although_staging_is_unordered(spark, tmp_path, warehouse, job):
+    tables = ONE_STORE | {"sales_raw_staging": [(n * 37 % 2000, "fig", 1.0, 1.0, 1) for n in range(2000)]}
+    changes = [(n, 1, "INSERT", n, "date", 1.0, 1.0, 1) for n in range(730, 790)]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):
+        job(spark, write_tables(tmp_path, tables), warehouse.folder.path)
+        before = warehouse.table(final_table.FINAL_TABLE).files()
+        merged = job(spark, write_tables(tmp_path, tables | {"sales_changes": changes}), warehouse.folder.path)
+    assert merged.where("product = 'date'").count() == 60
+    assert len(before) >= 20 and len(before.keys() - warehouse.table(final_table.FINAL_TABLE).files()) <= 2
+
+
+def test_writes_to_live_staging_reach_the_final_table_once_through_any_stop(spark, tmp_path, warehouse):
+    def stop(final, changes, batch):
+        raise RuntimeError("planned stop")
+
+    data_dir = write_tables(tmp_path, ONE_STORE)
+    sales = [(1, "date", 2, 1, 1), (2, "pear", 3, 1, 1), (3, "lost", 1, 1, 9)]
+    insert = StagingWrite.insert(literal_rows(spark, sales, SALE))
+    update = StagingWrite.update(F.col("id") == 2, {"product": "ripe pear"})
+    for writes in ([insert._replace(carry=stop)], [insert, update._replace(carry=stop)]):
+        with pytest.raises(Exception, match="planned stop"):
+            LiveSales.open(warehouse, data_dir).run("script", writes)
+    LiveSales.open(warehouse, data_dir).run("script", [insert, update])
+    warehouse.table("sales_raw_staging").insert_values([(4, "lime", 1, 1, 1)])
+    final = sales_catch_up(spark.newSession(), warehouse.folder.path, data_dir)
+    assert bag(final.select("id", "product")) == bag([(1, "fig"), (1, "date"), (2, "ripe pear"), (4, "lime")])
+    assert LiveSales.open(warehouse, data_dir).stream.peek().isEmpty()

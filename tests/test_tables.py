@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import VarcharType
@@ -55,7 +56,13 @@ def test_appends_bind_by_position_and_keep_repeats(spark, table):
 
 @pytest.mark.parametrize(
     ("row", "complaint"),
-    [((2,), "expected 2 values"), (("two", "pear"), "id is not a bigint"), ((2, "banana"), "longer than 5")],
+    [
+        ((2,), "expected 2 values"),
+        (("two", "pear"), "id is not a bigint"),
+        ((1.9, "pear"), "id is not a bigint: 1.9"),
+        ((Decimal("9007199254740993.5"), "pear"), "id is not a bigint"),
+        ((2, "banana"), "longer than 5"),
+    ],
 )
 def test_a_row_that_does_not_fit_fails_the_whole_insert(spark, table, row, complaint):
     with settings(spark, {"spark.sql.ansi.enabled": "false"}), pytest.raises(Exception, match=complaint):
@@ -85,11 +92,11 @@ def test_a_side_table_keeps_all_rows_in_few_folders(table, monkeypatch):
     assert (bag(rejects), len(rejects.inputFiles())) == (bag(FIRST_ROWS * 4), 2)
 
 
-def test_a_table_can_be_overwritten_from_itself_and_read_as_it_was(table):
-    version, earlier = table.version, table.read()
+def test_a_table_can_be_overwritten_from_itself_and_earlier_frames_stay_as_they_were(table):
+    earlier = table.read()
     table.overwrite(table.read().where("id IS NULL"))
     assert table.read().collect() == [(None, None)]
-    assert bag(earlier) == bag(table.read(version)) == bag(FIRST_ROWS)
+    assert bag(earlier) == bag(FIRST_ROWS)
 
 
 def test_a_batch_is_taken_once_even_by_a_new_handle(warehouse, table):
@@ -105,6 +112,22 @@ def test_truncating_keeps_the_schema(table):
     assert table.read().collect() == [(2, "pear")]
 
 
+def test_a_truncated_table_takes_a_batch_anew(table):
+    rows = table.read()
+    for _ in range(2):
+        table.truncate()
+        table.append(rows, Batch("writer", 0))
+    assert bag(table.read()) == bag(FIRST_ROWS)
+
+
+def test_a_partitioned_table_keeps_its_columns_and_reads_only_the_partitions_asked_for(spark, warehouse):
+    table = warehouse.create_table_as("tens", spark.range(30), partition_by="string(id DIV 10)")
+    table.publish_view("tens_view")
+    table.insert_values([(15,), (None,)])
+    assert bag(table.read()) == bag(spark.table("tens_view")) == bag(zip([*range(30), 15, None]))
+    assert bag(table.read(lambda name: name == "1")) == bag(zip([*range(10, 20), 15]))
+
+
 def test_a_table_made_from_a_query_takes_its_columns_and_does_not_follow_it(warehouse, table):
     warehouse.table("copy", declare(other=TEXT))
     copy = warehouse.create_table_as("copy", table.read().select("name"))
@@ -112,15 +135,15 @@ def test_a_table_made_from_a_query_takes_its_columns_and_does_not_follow_it(ware
     assert (copy.read().columns, bag(copy.read())) == (["name"], {("fig",): 2, (None,): 1})
 
 
-def test_a_view_follows_writes_through_any_handle(spark, warehouse, table):
-    table.publish_view("fruit_view")
+def test_a_temporary_view_follows_writes_through_any_handle(spark, warehouse, table):
+    table.publish_view("fruit_view", temporary=True)
     warehouse.table("fruit").insert_values([(2, "pear")])
     assert bag(spark.sql("SELECT * FROM fruit_view")) == bag([*FIRST_ROWS, (2, "pear")])
 
 
 def test_a_catalog_view_is_current_in_other_sessions(spark, table):
     other = spark.newSession()
-    table.publish_view("default.shared_fruit")
+    table.publish_view("shared_fruit")
     table.insert_values([(2, "pear")])
     assert bag(other.table("default.shared_fruit")) == bag([*FIRST_ROWS, (2, "pear")])
     table.truncate()
