@@ -147,7 +147,8 @@ class Scanner:
                     best = max(best, Chain(matched, chain.text_start, text_end, notice_end))
             recent.append(best)
             if best.matched_words >= max(self.min_coverage * size, min(size, MIN_PARTIAL_WORDS)):
-                yield Span(self.labels[notice], best.text_start, text_end - 1, best.matched_words, best.matched_words / size)
+                coverage = best.matched_words / size
+                yield Span(self.labels[notice], best.text_start, text_end - 1, best.matched_words, coverage)
 
 
 def _without_overlaps(spans: list[Span]) -> list[Span]:

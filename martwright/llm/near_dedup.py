@@ -77,7 +77,8 @@ def _sketch(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         return list(map(xxhash.xxh3_128_digest, sequences)), weights, list(map(method.sketch, sequences))
 
     sketched = annotate(docs, sketch, "digest binary, weight long, buckets array<long>")
-    return sketched.select(F.monotonically_increasing_id().alias("number"), document_key(), "digest", "weight", "buckets")
+    number = F.monotonically_increasing_id().alias("number")
+    return sketched.select(number, document_key(), "digest", "weight", "buckets")
 
 
 def _shared_buckets(nodes: DataFrame, scratch: OwnLocation) -> DataFrame:

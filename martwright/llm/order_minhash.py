@@ -51,7 +51,7 @@ def banded_matches(first: np.ndarray, second: np.ndarray, deletions: int, insert
     width = deletions + insertions + 1
     band, newest = (1 << width) - 1, 1 << (width - 1)
     # The columns of each value as bits, in pages as wide as the band. Row i sees the columns from i on.
-    pages: list[dict[int, int]] = [defaultdict(int) for _ in range((max(len(first), len(second)) + deletions) // width + 2)]
+    pages = [defaultdict(int) for _ in range((max(len(first), len(second)) + deletions) // width + 2)]
     for column, value in enumerate(second.tolist(), deletions):
         pages[column // width][value] |= 1 << column % width
     row, passed = band, 0
@@ -129,7 +129,8 @@ class OrderMinHash:
             in_probe = np.zeros(len(holders), bool)
             in_probe[ids[bounds[probe] : bounds[probe + 1]]] = True
             shared = np.add.reduceat(in_probe[ids], bounds[:-1])
-            for other in np.flatnonzero((shared >= self.matches_needed(sizes + sizes[probe])) & (joined != joined[probe])):
+            may_align = (shared >= self.matches_needed(sizes + sizes[probe])) & (joined != joined[probe])
+            for other in np.flatnonzero(may_align):
                 if joined[other] != joined[probe] and self.aligns(shingles[probe], shingles[other]):
                     yield classes[probe], classes[other]
                     joined[joined == joined[other]] = joined[probe]

@@ -51,7 +51,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     sequences = packed.groupBy("sequence_id").agg(in_order)
     return sequences.select(
-        "sequence_id", joined.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id",
+        joined.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )
 
 

@@ -123,7 +123,8 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Tokenize and pack `docs`; a checksum stands for the ids of each piece."""
     packed = pack_pieces(token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

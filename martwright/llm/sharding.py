@@ -119,7 +119,8 @@ def _permute_partitions(rows: DataFrame, seed: int) -> DataFrame:
     """Each `row` with its input partition, `block`, and its `place` in a random order of that block."""
     lot = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     permuted = rows.select(F.struct("*").alias("row"), lot.alias("lot")).sortWithinPartitions("lot")
-    return permuted.select("row", F.spark_partition_id().cast("long").alias("block"), place_in_partition().alias("place"))
+    block = F.spark_partition_id().cast("long").alias("block")
+    return permuted.select("row", block, place_in_partition().alias("place"))
 
 
 def _with_shard(rows: DataFrame, shards: int) -> DataFrame:

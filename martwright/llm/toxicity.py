@@ -57,7 +57,8 @@ class Lexicon:
             own = slice(words.bounds[row], words.bounds[row + 1])
             starts, ids = words.starts[own], words.ids[own]
             for first, last, total in maximal_segments(scores[own]):
-                passages[row].append((first, last, starts[first], starts[last] + len(words.vocabulary[ids[last]]), total))
+                end = starts[last] + len(words.vocabulary[ids[last]])
+                passages[row].append((first, last, starts[first], end, total))
         return np.diff(words.bounds), passages
 
 
@@ -106,7 +107,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) -> DataFrame:
-    """Add `n_words`, `score` (the estimated chance of label 1) and all `passages` with a `p_value` within `significance`.
+    """Add `n_words`, `score` (the chance of label 1) and all `passages` with a `p_value` within `significance`.
 
     A passage has its first and last word, counted from 0, its range in the UTF-8 bytes of the text, and its summed
     `log_odds`. Only the text is looked at, and all of it. A null or empty text has no passages and the lowest
