@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.learning import fit_sigmoid, training_sample
-from martwright.llm.text import annotate, count_distinct, split_words, text_chunks
-from martwright.locations import scratch_folder
+from martwright.llm.order_minhash import WORD_HASH, word_sequences
+from martwright.llm.text import annotate, count_distinct, ngram_hashes, split_words, text_chunks
+from martwright.locations import OwnLocation, scratch_folder
 
 SCAN_COLUMNS = """
     n_words long,
@@ -29,7 +30,10 @@ SCAN_COLUMNS = """
 PRIOR_COUNT = 2.0
 # Log-odds are drawn towards 0 by this many standard errors, so that a word needs evidence to score at all.
 CAUTION = 2.0
-WORD_COST = 0.05
+WORD_COST = 0.3
+
+# Training texts are taken for copies if they share their least hash among the shingles of any of these sizes.
+COPY_SHINGLE_WORDS = (5, 6, 7, 8)
 
 
 class Segment(NamedTuple):
@@ -88,13 +92,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on the whole texts of at most `max_training_rows` labelled documents; see `training_sample`.
 
-    A word counts once per text and equal texts count once, so repetition is not taken for evidence. The model
+    A word counts once per text and near copies count once, so repetition is not taken for evidence. The model
     holds the `max_lexicon_words` words with the strongest log-odds, if that many have any. For the calibration each
     text is scored as if it had been left out. With one class only, every text gets that class's smoothed rate, and
     with no labels one half.
     """
     with scratch_folder(docs.sparkSession) as scratch:
-        sample = scratch.keep(training_sample(docs, labels, max_training_rows).distinct())
+        sample = _without_copies(training_sample(docs, labels, max_training_rows), scratch)
         counts = sample.mapInArrow(_count_words, "word long, toxic long, clean long").groupBy("word")
         counts = scratch.keep(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
         lexicon, without_own = _lexicons(counts, max_lexicon_words)
@@ -142,6 +146,22 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(segment.first, segment.last, segment.after - segment.before) for segment in found]
 
 
+def _without_copies(sample: DataFrame, scratch: OwnLocation) -> DataFrame:
+    """The texts that come first in each of their MinHash buckets. The texts themselves are not shuffled."""
+
+    def buckets(texts: list[bytes]) -> list[list]:
+        sequences = (np.frombuffer(words, WORD_HASH) for words in word_sequences(texts))
+        least = [[ngram_hashes(own, min(n, len(own))).min() for n in COPY_SHINGLE_WORDS] for own in sequences]
+        return [list(np.array(least).view(np.int64))]
+
+    turn = F.struct(F.xxhash64("text"), F.monotonically_increasing_id())
+    stored = scratch.keep(annotate(sample, buckets, "buckets array<long>").withColumn("turn", turn))
+    entries = stored.select("turn", "label", F.posexplode("buckets").alias("kind", "bucket"))
+    wins = entries.groupBy("label", "kind", "bucket").agg(F.min("turn").alias("turn")).groupBy("turn").count()
+    firsts = scratch.keep(wins.where(F.col("count") == len(COPY_SHINGLE_WORDS)))
+    return stored.join(F.broadcast(firsts), "turn").select("text", "label")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per chunk and word: in how many toxic and clean texts it stands."""
     for batch in batches:

@@ -29,7 +29,7 @@ def labelled(seed: int, count: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = labelled(0, 400)
-    copies = [(1000 + n, f"harmlessword {rows[0][1]}", 1) for n in range(100)]
+    copies = [(1000 + n, f"harmlessword {rows[0][1]} ending{n // 2}", 1) for n in range(100)]
     docs = with_clashing_columns(frame(spark, rows + copies + [(2000, None, 1), (2001, "", 0)], LABELLED))
     return train_toxicity_model(docs, docs)
 
@@ -56,7 +56,7 @@ def test_passages_are_found_anywhere_in_a_long_text_and_can_be_cut_from_it(spark
     assert clean.score < 0.5 < long.score and not clean.passages
 
 
-def test_copies_of_one_text_do_not_make_its_other_words_toxic(spark, model):
+def test_near_copies_of_one_text_do_not_make_its_other_words_toxic(spark, model):
     assert score_toxicity(frame(spark, [(1, "harmlessword " * 9)]), model).first().score < 0.1
 
 
