@@ -5,7 +5,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,21 +31,29 @@ def find_commands() -> dict[str, Job]:
     return _find("warehouse_dir")
 
 
+def jobs_in(module: ModuleType, start: str = "data_dir") -> dict[str, Job]:
+    """The module's own public functions whose first parameters are `spark` and `start`."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", start]
+    }
+
+
 def _find(start: str) -> dict[str, Job]:
     jobs = {}
     for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            is_public = function.__module__ == module.name and not name.startswith("_")
-            if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", start]:
-                jobs[name] = function
+        jobs |= jobs_in(importlib.import_module(module.name), start)
     return dict(sorted(jobs.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job or command, with an option for each of its text or integer parameters."""
     parser = argparse.ArgumentParser(prog="martwright", description="Batch and incremental warehouse jobs on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (find_commands() | find_jobs()).items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -60,8 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs or find_commands() | find_jobs()).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
     job, output = options.pop("job"), options.pop("output")
