@@ -8,11 +8,12 @@ No rows in give no rows out, and texts of any length are taken whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.cli import main
 from martwright.llm.exact_dedup import drop_exact_copies
 from martwright.llm.mixing import mix_by_curriculum, ramp_schedule, word_count
 from martwright.llm.near_dedup import drop_near_copies
 from martwright.llm.quality import keep_good_documents
-from martwright.llm.queries import QUALITY_THRESHOLD, packing_manifest, quality_model
+from martwright.llm.queries import QUALITY_THRESHOLD, packed_pieces, quality_model
 from martwright.locations import new_scratch_folder
 from martwright.sources.inputs import input_path
 
@@ -46,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List where each piece of each row lies; a document drawn twice is packed twice. Null counts as empty."""
-    return packing_manifest(docs)
+    """Each piece of each row with its token ids and its place in a sequence, ready for `assemble_sequences`.
+
+    A document that was drawn twice is packed twice. Null counts as empty.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -70,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

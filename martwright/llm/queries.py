@@ -45,7 +45,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and list where each piece lies."""
-    return packing_manifest(_documents(spark, data_dir, "text"))
+    return packed_pieces(_documents(spark, data_dir, "text")).drop("ids")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from three quarters of the labels, and score all documents."""
     docs = _documents(spark, data_dir, "text")
-    return _verdicts(score_quality(docs, quality_model(docs, data_dir)), QUALITY_HELD_OUT, QUALITY_THRESHOLD)
+    return _decisions(score_quality(docs, quality_model(docs, data_dir)), QUALITY_HELD_OUT, QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir, "text")
     model = train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT))
     passages = F.size("passages").alias("n_passages")
-    return _verdicts(score_toxicity(docs, model), TOXICITY_HELD_OUT, TOXICITY_THRESHOLD, passages)
+    return _decisions(score_toxicity(docs, model), TOXICITY_HELD_OUT, TOXICITY_THRESHOLD, passages)
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
@@ -120,11 +120,11 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(docs, _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_HELD_OUT))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack `docs`; a checksum stands for the ids of each piece."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack `docs`: each piece with its place, its `ids` and their checksum."""
     packed = pack_pieces(token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -136,6 +136,6 @@ def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out:
     return labels.where(~in_fold(*held_out)).select("doc_id", F.col(column).alias("label"))
 
 
-def _verdicts(scored: DataFrame, held_out: tuple[int, int], threshold: float, *more: Column) -> DataFrame:
+def _decisions(scored: DataFrame, held_out: tuple[int, int], threshold: float, *more: Column) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", in_fold(*held_out).alias("held_out"), "score", predicted.alias("predicted"), *more)
