@@ -2,7 +2,8 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
 passes grows with the logarithm of a chain's length, and no pass increases the number of links. Between
-passes each task also short-cuts the links it happens to hold, which saves most of the passes.
+passes each task also short-cuts the links it happens to hold, which saves most of the passes. Once
+all links that are left fit one such chunk, a last short cut finishes them.
 """
 
 import numpy as np
@@ -32,6 +33,8 @@ def connected_components(
         pointers = this_pass.keep(_short_cut(pointers, links_per_chunk))
         if previous_pass:
             previous_pass.remove()
+        if pointers.count() < links_per_chunk:
+            return scratch.keep(_short_cut(pointers.coalesce(1), links_per_chunk))
         if _is_settled(pointers):
             return pointers
         pointers, previous_pass = _small_star(_large_star(pointers)), this_pass

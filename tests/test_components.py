@@ -15,7 +15,7 @@ def least_reachable(links: list[tuple]) -> dict:
     return least
 
 
-@pytest.mark.parametrize("links_per_chunk", [1, 500_000])
+@pytest.mark.parametrize("links_per_chunk", [1, 475, 500_000])
 def test_chains_stars_and_odd_links_match_a_brute_force_search(spark, links_per_chunk):
     draw = random.Random(1)
     shuffled = [f"s{number}" for number in draw.sample(range(80), 80)]
