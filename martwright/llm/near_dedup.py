@@ -27,8 +27,9 @@ from martwright.operators.joins import lookup_join
 
 LINK_COLUMNS = "first long, second long"
 
-# For the size of a tile, a text counts as at least this many words. That bounds a tile's rows as well.
-MIN_WEIGHT = 100
+# For the size of a tile, a text counts as at least this many words. A tile's work grows with the square of its rows,
+# so they need a bound of their own.
+MIN_WEIGHT = 600
 
 
 def find_near_copies(docs: DataFrame, method: OrderMinHash = OrderMinHash(), tile_words: int = 400_000) -> DataFrame:
