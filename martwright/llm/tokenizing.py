@@ -1,9 +1,10 @@
 """Turn documents into token ids and cut them into pieces that fit a training sequence."""
 
-import json
+import codecs
 import os
+import re
+import struct
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.text import binary_array, offsets_of, text_chunks, utf8
 
@@ -18,11 +20,22 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
 # A task forgets the words that it has encoded once there are this many.
-REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 512
+REMEMBERED_WORDS = 750_000
 
-# Bytes that cannot begin white space in UTF-8.
-BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+# What a byte is. An UNSURE one may begin white space or an added token; from LETTER on, all are visible text.
+SPACE, BLANK, UNSURE, LETTER, MARK, OTHER = range(6)
+_PATTERNS = (" ", "[\t-\r]", "[\x00-\x1f<\xc2\xe1-\xe3]", "[A-Za-z]", "[!-/:;?]", ".")
+BYTE_KINDS = bytes([bool(re.match(pattern, chr(byte))) for pattern in _PATTERNS].index(True) for byte in range(256))
+
+# An added token of this form, such as <|endoftext|>, holds none of the places at which words are cut apart.
+MARKER = re.compile(r"</?[\w|]+>")
+
+# Latin or Cyrillic letters after an optional space. A byte-level tokenizer hands such a word to its model in one piece.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+
+# The character that stands for each byte in a byte-level vocabulary: itself if printable, else the next from U+0100.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+BYTE_CHARACTERS = "".join(chr(0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 
 
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
@@ -36,12 +49,11 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
     It is read where the job is started and sent along with the tasks.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    by_word = _encodes_words_apart(json.loads(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition, by_word)
+        encoder = Encoder(definition)
         for batch in batches:
-            for rows, texts in text_chunks(batch["text"]):
+            for rows, texts in text_chunks(batch["text"], 4 << 20):
                 ids, bounds = encoder.encode(texts)
                 yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
@@ -50,24 +62,32 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives. With `by_word` it asks the tokenizer only once for each word."""
+    """Gives the ids that the tokenizer gives. A byte-level tokenizer is asked only once for each word."""
 
-    def __init__(self, definition: str, by_word: bool):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = by_word
+    def __init__(self, definition: str):
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.model = tokenizer.model
         self.known: dict[bytes, bytes] = {}
 
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        self.by_word = (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and tokenizer.normalizer is None
+            and all(MARKER.fullmatch(token.content) and not (token.lstrip or token.rstrip) for token in added)
+        )
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which the texts meet."""
-        data = np.frombuffer(b"".join(texts), np.uint8)
+        data = b"".join(texts)
         text_starts = offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_starts] = True
         if self.by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[BEGINS_VISIBLE[data[spaces + 1]]]] = True
+            is_cut |= _certain_splits(data, is_cut)
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
@@ -78,25 +98,31 @@ class Encoder:
     def _look_up(self, words: list[bytes]) -> pa.Array:
         if not self.by_word or len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        for new in batched([word for word in words if word not in self.known], WORDS_PER_CALL):
-            texts = [word.decode(errors="replace") for word in new]
-            encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            ends = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * TOKEN_ID.itemsize).tolist()
-            self.known.update(zip(new, (ids[start:end] for start, end in zip(ends, ends[1:]))))
-        return pa.array([self.known[word] for word in words], pa.large_binary())
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether no token reaches back over a space that a visible character follows, as in byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in definition["added_tokens"])
-    )
+        return pa.array([self.known.get(word) or self._learn(word) for word in words], pa.large_binary())
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self.by_word and PLAIN_WORD.fullmatch(text):
+            spelled, _ = codecs.charmap_decode(word, "strict", BYTE_CHARACTERS)
+            ids = [token.id for token in self.model.tokenize(spelled)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
+def _certain_splits(data: bytes, starts_text: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether a byte-level tokenizer splits before it, whatever the text around is.
+
+    It does before the last blank of a run, after that blank unless it is a space, and between a letter and a mark.
+    """
+    kinds = np.frombuffer(data.translate(BYTE_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    is_last_blank = (before <= BLANK) & (after >= LETTER) & ~starts_text[1:-1]
+    splits = np.zeros(len(data) + 1, bool)
+    splits[:-2] = is_last_blank
+    splits[1:-1] |= is_last_blank & (before == BLANK) | (before == LETTER) & (after == MARK)
+    return splits
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
