@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 def document_key() -> Column:
     """`doc_key`: never null, equal for rows with the same id and text, and ordered by id with null ids last."""
-    parts = F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*parts).alias("doc_key")
+    parts = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    # With the nullable fields that a stored key has too, a join needs no cast, which would cost a second shuffle.
+    return parts.cast("struct<no_id: boolean, doc_id: long, text_hash: long>").alias("doc_key")
 
 
 def pick_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.exact_dedup import drop_exact_copies, find_exact_copies, sha256
 from tests.llm.corpus import awkward_rows, frame, with_clashing_columns
-from tests.support import AS_IF_LARGE, bag, settings
+from tests.support import AS_IF_LARGE, bag, executed_plan, settings
 
 
 def brute_force(rows):
@@ -40,6 +40,7 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     docs = with_clashing_columns(frame(spark, rows * 2, "doc_id long, text string, source string"))
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
+    assert executed_plan(kept).count("Exchange hashpartitioning") == 2
     assert bag(kept.select("doc_id", "text", "source")) == bag([(2, "a  b", "x"), (5, "c", "p"), (5, None, "r")])
 
 
