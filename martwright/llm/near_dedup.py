@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.documents import document_key, pick_documents
@@ -83,10 +83,16 @@ def _sketch(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, scratch: OwnLocation) -> DataFrame:
-    """The nodes of the buckets that have several, each with its bucket's `leader` and `size`."""
+    """The nodes of the buckets that have several, each with its bucket's `size` and `leader`.
+
+    The leader is the node that meets the most others in all its buckets, as an original does among its copies.
+    """
     entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "weight")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    return lookup_join(entries, scratch.keep(buckets.where("size > 1")), ["bucket"])
+    sizes = scratch.keep(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    met = F.sum("size").over(Window.partitionBy("node"))
+    members = scratch.keep(lookup_join(entries, sizes, ["bucket"]).withColumn("met", met))
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("leader"))
+    return lookup_join(members.drop("met"), leaders, ["bucket"])
 
 
 def _words_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
