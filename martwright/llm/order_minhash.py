@@ -5,11 +5,10 @@ similarity is the share of the alignment's columns that match: common / (first +
 Jaccard similarity of the shingles where the shared ones stand in the same order, and is lower where they do not.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, chain, pairwise, repeat
 
 import numpy as np
 import xxhash
@@ -21,6 +20,9 @@ WORD_HASH = np.dtype("<u4")
 # The most hash values that a sketch holds at once; a longer text takes its permutations a few at a time.
 SKETCH_CELLS = 1 << 22
 
+# An alignment first allows this much drift beyond the difference in length, and widens its band only if it fails.
+FIRST_DRIFT = 256
+
 
 def word_sequences(texts: list[bytes]) -> list[bytes]:
     """Each text as the 32-bit hashes of its lower-case words. A text without words is taken as one word."""
@@ -39,7 +41,7 @@ def label_occurrences(shingles: np.ndarray) -> np.ndarray:
         return shingles
     earlier = np.empty(len(shingles), np.uint64)
     earlier[np.argsort(shingles, kind="stable")] = np.arange(len(shingles)) - np.searchsorted(ordered, ordered)
-    return np.where(earlier, scramble(shingles + earlier), shingles)
+    return np.where(earlier, scramble(scramble(shingles) + earlier), shingles)
 
 
 def banded_matches(first: np.ndarray, second: np.ndarray, deletions: int, insertions: int) -> int:
@@ -50,21 +52,29 @@ def banded_matches(first: np.ndarray, second: np.ndarray, deletions: int, insert
     """
     width = deletions + insertions + 1
     band, newest = (1 << width) - 1, 1 << (width - 1)
-    # The columns of each value as bits, in pages as wide as the band. Row i sees the columns from i on.
-    pages = [defaultdict(int) for _ in range((max(len(first), len(second)) + deletions) // width + 2)]
-    for column, value in enumerate(second.tolist(), deletions):
-        pages[column // width][value] |= 1 << column % width
+    # Row i sees the columns from i on, so each `width` rows need two pages of as many columns.
+    columns = chain(repeat(None, deletions), second.tolist(), repeat(None))
+    pages = pairwise(map(_column_bits, batched(columns, width)))
     row, passed = band, 0
-    values = first.tolist()
-    for start, (page, next_page) in zip(range(0, len(values), width), pairwise(pages)):
-        for shift, value in enumerate(values[start : start + width]):
-            matched = row & (page.get(value, 0) | next_page.get(value, 0) << width) >> shift
+    for values, (page, next_page) in zip(batched(first.tolist(), width), pages):
+        for shift, value in enumerate(values):
+            (start, bits), (next_start, next_bits) = page.get(value, (0, 0)), next_page.get(value, (0, 0))
+            matched = row & (bits << start | next_bits << next_start + width) >> shift
             row = (row + matched | row - matched) & band
             passed += ~row & 1
             row = row >> 1 | newest
     return passed + width - row.bit_count()
 
 
+def _column_bits(values: tuple) -> dict[int, tuple[int, int]]:
+    """Each value's first column, and its columns from there on as bits, which takes little room if it is rare."""
+    page = {}
+    for column, value in enumerate(values):
+        start, bits = page.get(value, (column, 0))
+        page[value] = start, bits | 1 << column - start
+    return page
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """Texts of similarity s agree in one sketch vector with a chance of about s ** `sampled`, if their shared shingles
@@ -106,10 +116,17 @@ class OrderMinHash:
         return np.ceil(shingles_of_both * self.threshold / (1 + self.threshold) - 1e-9).astype(int)
 
     def aligns(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two shingle sequences reach the threshold. No alignment that does can leave the band."""
+        """Whether two shingle sequences reach the threshold. No alignment that does can leave the widest band."""
         needed = int(self.matches_needed(len(first) + len(second)))
-        deletions, insertions = len(first) - needed, len(second) - needed
-        return min(deletions, insertions) >= 0 and banded_matches(first, second, deletions, insertions) >= needed
+        if len(np.intersect1d(label_occurrences(first), label_occurrences(second), assume_unique=True)) < needed:
+            return False
+        shorter = min(len(first), len(second))
+        drift = min(FIRST_DRIFT, shorter - needed)
+        while banded_matches(first, second, len(first) - shorter + drift, len(second) - shorter + drift) < needed:
+            if drift == shorter - needed:
+                return False
+            drift = min(8 * drift, shorter - needed)
+        return True
 
     def links(self, texts: list[bytes], classes: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """Compare the `probes`, given by index, with all `texts`, and give the pairs of `classes` that this joins.

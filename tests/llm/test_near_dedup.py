@@ -61,7 +61,14 @@ def planted():
 @given(*[st.lists(st.integers(0, 2), min_size=1, max_size=14)] * 2, st.sampled_from([0.25, 0.5, 0.625, 0.8, 1.0]))
 def test_the_banded_alignment_decides_as_the_full_table_does(first, second, threshold):
     method = OrderMinHash(threshold=threshold)
-    assert method.aligns(np.array(first), np.array(second)) == (similarity(first, second) >= threshold)
+    aligns = method.aligns(np.array(first, np.uint64), np.array(second, np.uint64))
+    assert aligns == (similarity(first, second) >= threshold)
+
+
+def test_the_band_widens_for_a_long_text_that_has_drifted_far():
+    values = np.arange(60_000, dtype=np.uint64)
+    assert OrderMinHash().aligns(values[:54_000], values[6_000:])
+    assert not OrderMinHash().aligns(values, np.roll(values, 6_667))
 
 
 def test_sketches_agree_as_often_as_the_similarity_predicts():
