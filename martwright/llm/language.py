@@ -7,6 +7,7 @@ and are packed into one integer, so counts are exact. Equally frequent n-grams r
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,9 @@ UNDETERMINED = "und"
 BLANK = ord(" ")
 CODE_POINT_BITS = 21
 
+# The n-grams of a long text are counted this many characters at a time.
+WINDOW = 1 << 17
+
 # Profiles are sent to every task. With this many languages they are a few tens of megabytes.
 MAX_LANGUAGES = 500
 
@@ -32,10 +36,9 @@ class LanguageProfiles:
     ngrams: np.ndarray  # those of all profiles, ascending
     ranks: np.ndarray  # by n-gram and language; a last row stands for all other n-grams
 
-    def distances(self, ngrams: np.ndarray) -> np.ndarray:
+    def distances(self, ngrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The out-of-place distance of a text's n-grams from each language, as a share of the largest possible."""
-        distinct, counts = count_distinct(ngrams)
-        profile = distinct[np.argsort(-counts, kind="stable")[: self.size]]
+        profile = ngrams[np.argsort(-counts, kind="stable")[: self.size]]
         rows = np.searchsorted(self.ngrams, profile)
         rows[self.ngrams.take(rows, mode="clip") != profile] = -1
         ranks = self.ranks[rows]
@@ -44,9 +47,9 @@ class LanguageProfiles:
 
     def identify(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
         languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        for row, ngrams in enumerate(letter_ngrams(texts) if self.languages else ()):
+        for row, (ngrams, counts) in enumerate(ngram_counts(texts) if self.languages else ()):
             if len(ngrams):
-                distances = self.distances(ngrams)
+                distances = self.distances(ngrams, counts)
                 nearest = distances.argmin()
                 languages[row], scores[row] = self.languages[nearest], 1 - distances[nearest]
         return languages, scores
@@ -62,8 +65,8 @@ def learn_language_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfil
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                for _, texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], language)), 1 << 19):
-                    ngrams, counts = count_distinct(np.concatenate(list(letter_ngrams(texts))))
+                for _, texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
+                    ((ngrams, counts),) = ngram_counts([b" ".join(texts)])
                     yield pa.record_batch({"lang": pa.repeat(language, len(ngrams)), "ngram": ngrams, "count": counts})
 
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), utf8().alias("text"))
@@ -92,17 +95,30 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return annotate(docs, profiles.identify, "lang_pred string, score double")
 
 
-def letter_ngrams(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """For each text, all its packed n-grams."""
+def ngram_counts(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its distinct packed n-grams in ascending order and how often each occurs."""
     decoded = [text.decode(errors="replace") for text in texts]
     points = np.frombuffer(" ".join(["", *decoded, ""]).encode("utf-32-le"), np.uint32)
     folded = np.full(points.max() + 1, BLANK, np.int64)
-    for point in np.flatnonzero(np.bincount(points)).tolist():
+    for point in pc.unique(pa.array(points)).to_pylist():
         if chr(point).isalpha():
             folded[point] = ord(chr(point).lower()[0])
     for start, end in pairwise(offsets_of([len(text) + 1 for text in decoded]).tolist()):
-        ones = folded[points[start : end + 1]]
-        is_letter = ones != BLANK
-        twos = ones[:-1] << CODE_POINT_BITS | ones[1:]
-        threes = twos[:-1] << CODE_POINT_BITS | ones[2:]
-        yield np.concatenate([ones[is_letter], twos[is_letter[:-1] | is_letter[1:]], threes[is_letter[1:-1]]])
+        padded = points[start : end + 1]
+        windows = (_window_counts(folded[padded[at : at + WINDOW + 2]]) for at in range(0, end - start, WINDOW))
+        yield reduce(_add_counts, windows)
+
+
+def _window_counts(ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams of each letter between the first and the last character, which only serve as neighbours."""
+    twos = ones[:-1] << CODE_POINT_BITS | ones[1:]
+    threes = twos[:-1] << CODE_POINT_BITS | ones[2:]
+    is_letter = ones[1:-1] != BLANK
+    word_ends = twos[1:][is_letter & (ones[2:] == BLANK)]
+    return count_distinct(np.concatenate([ones[1:-1][is_letter], twos[:-1][is_letter], word_ends, threes[is_letter]]))
+
+
+def _add_counts(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    ngrams, counts = map(np.concatenate, zip(*parts))
+    distinct, places = np.unique(ngrams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
