@@ -30,7 +30,7 @@ from martwright.schemas import BIGINT, CURATED_APPOINTMENT, declare
 from martwright.sources.inputs import read_input, read_inputs
 from martwright.streaming.batches import drain, stream_input
 from martwright.streaming.change_stream import ChangeStream
-from martwright.streaming.replay import ChangeReplay
+from martwright.streaming.replay import ChangeReplay, Consumer, Narrow
 from martwright.tables.edits import replace_keys
 from martwright.tables.intake import rounds_of
 from martwright.tables.layout import cluster_by, in_key_order
@@ -45,7 +45,7 @@ APPLIED_CHANGES = declare(appointmentid=BIGINT, change_seq=BIGINT)
 
 def replay_appointment_changes(warehouse: Warehouse, data_dir: str) -> ChangeReplay:
     exported = read_input(warehouse.spark, data_dir, "appointment_changes")
-    return ChangeReplay(exported, warehouse.folder / "appointment_changes", RAW_TABLE)
+    return ChangeReplay(exported, warehouse, "appointment_changes", RAW_TABLE)
 
 
 def upsert_latest(final: Table, applied: Table, changes: DataFrame, batch: Batch) -> None:
@@ -78,9 +78,14 @@ def appointments_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir:
 
 def appointments_stream_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each change set's net inserts to the final table, recoded. Nothing is ever removed."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    final = _start_final_table(warehouse, data_dir)
-    replay_appointment_changes(warehouse, data_dir).consume_all(HOSPITAL_STREAM, partial(append_inserts, final))
+
+    def start(warehouse: Warehouse, narrow: Narrow) -> Consumer:
+        table = warehouse.table(FINAL_TABLE, CURATED_APPOINTMENT)
+        full_refresh(table, narrow(read_input(spark, data_dir, RAW_TABLE)), INITIAL_LOAD)
+        return Consumer([table], lambda changes, _, batch: append_inserts(table, changes, batch))
+
+    replay = replay_appointment_changes(Warehouse(spark, warehouse_dir), data_dir)
+    (final,) = replay.follow(HOSPITAL_STREAM, start, "appointmentid", "appointment_id")
     return final.read()
 
 

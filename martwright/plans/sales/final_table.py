@@ -1,8 +1,8 @@
 """Jobs that build the enriched final sales table and keep it up with changes to staging.
 
 Each keeps its tables and its stream position in `warehouse_dir`, or in a fresh scratch folder without
-one. Started again on the same folder, a job carries on without losing or repeating anything. Changes
-that were stored after their round was consumed are applied when they are found, in the order of arrival.
+one. Started again on the same folder, a job carries on without losing or repeating anything, and takes
+up the changes that were stored after their round was consumed.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,8 +17,8 @@ from martwright.operators.changes import ACTION, inserted, net_changes
 from martwright.plans.sales.enrichment import enrich
 from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
 from martwright.schemas import ENRICHED_SALE, INT, SALE, TEXT, declare
-from martwright.session import run_together
 from martwright.sources.inputs import read_input
+from martwright.streaming.replay import Consumer, Narrow
 from martwright.tables.edits import AMBIGUOUS, MergeConflict, apply_changes_to, merge_into
 from martwright.tables.intake import Intake
 from martwright.tables.layout import in_key_order
@@ -48,13 +48,15 @@ def merge_images(final: Table, changes: DataFrame, batch: Batch) -> None:
     merge_into(final, inserted(changes), MERGE_KEYS, batch=batch)
 
 
-def start_final_table(warehouse: Warehouse, data_dir: str, keys: Sequence[str] = MERGE_KEYS) -> Table:
+def start_final_table(
+    warehouse: Warehouse, data_dir: str, keys: Sequence[str] = MERGE_KEYS, narrow: Narrow = lambda rows: rows
+) -> Table:
     """The final table, built from staging unless an earlier run of the job has done so.
 
     It is stored in the order of `keys`, so that changes to a narrow range of them rewrite few files.
     """
     final = warehouse.table(FINAL_TABLE, ENRICHED_SALE)
-    rows = _enriched_staging(warehouse.spark, data_dir)
+    rows = narrow(_enriched_staging(warehouse.spark, data_dir))
     final.overwrite(in_key_order(rows, keys) if keys else rows, INITIAL_LOAD)
     return final
 
@@ -144,15 +146,13 @@ def _enriched_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def _follow_staging(
     warehouse: Warehouse, data_dir: str, for_round: Callable[[int], ApplyChanges], keys: Sequence[str] = MERGE_KEYS
 ) -> Table:
-    final, replay = run_together(
-        warehouse.spark,
-        partial(start_final_table, warehouse, data_dir, keys),
-        partial(replay_sales_changes, warehouse, data_dir),
-    )
+    def start(target: Warehouse, narrow: Narrow) -> Consumer:
+        table = start_final_table(target, data_dir, keys, narrow)
+
+        def enrich_and_apply(changes: DataFrame, round_no: int, batch: Batch) -> None:
+            for_round(round_no)(table, enrich(changes, read_input(target.spark, data_dir, "store_table")), batch)
 
-    def enrich_and_apply(changes: DataFrame, batch: Batch) -> None:
-        apply = for_round(replay.rounds[batch.number])
-        apply(final, enrich(changes, read_input(warehouse.spark, data_dir, "store_table")), batch)
+        return Consumer([table], enrich_and_apply)
 
-    replay.consume_all(SALES_STREAM, enrich_and_apply)
+    (final,) = replay_sales_changes(warehouse, data_dir).follow(SALES_STREAM, start, "id")
     return final

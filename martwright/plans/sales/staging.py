@@ -33,7 +33,7 @@ def start_staging(warehouse: Warehouse, data_dir: str) -> Table:
 
 def replay_sales_changes(warehouse: Warehouse, data_dir: str) -> ChangeReplay:
     exported = read_input(warehouse.spark, data_dir, "sales_changes")
-    return ChangeReplay(exported, warehouse.folder / "sales_changes", STAGING_TABLE)
+    return ChangeReplay(exported, warehouse, "sales_changes", STAGING_TABLE)
 
 
 def staging_update_where(

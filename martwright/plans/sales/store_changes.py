@@ -4,8 +4,6 @@ A store update is due just before the sales change set with its `round_no` is co
 the same `warehouse_dir`, a job carries on without losing or repeating anything.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,11 @@ from martwright.plans.sales.enrichment import enrich, stores_as_of
 from martwright.plans.sales.final_table import start_final_table
 from martwright.plans.sales.staging import SALES_STREAM, replay_sales_changes
 from martwright.schemas import ENRICHED_SALE, INT, SALE, STORE, declare
-from martwright.sources.inputs import read_input
+from martwright.sources.inputs import read_input, read_inputs
+from martwright.streaming.replay import Consumer, Narrow
 from martwright.tables.edits import replace_keys
 from martwright.tables.intake import Intake, rounds_of
-from martwright.tables.table import Batch
+from martwright.tables.table import Batch, Table
 from martwright.tables.warehouse import Warehouse
 
 ARRIVAL = declare(round_no=INT)
@@ -28,14 +27,18 @@ ARRIVAL = declare(round_no=INT)
 
 def stream_join_current_stores(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append new sales with their store as it stands when they arrive. Sales of unknown stores are lost."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    target = warehouse.table("sales_as_arrived", declare(ARRIVAL, ENRICHED_SALE))
 
-    def append(sales: DataFrame, stores: DataFrame, _: int, batch: Batch) -> None:
-        target.append(enrich(sales, stores), batch)
+    def start(warehouse: Warehouse, _: Narrow) -> Consumer:
+        table = warehouse.table("sales_as_arrived", declare(ARRIVAL, ENRICHED_SALE))
+
+        def append(changes: DataFrame, round_no: int, batch: Batch) -> None:
+            stores = _update_stores(warehouse, data_dir, round_no, batch)
+            table.append(enrich(_new_sales(changes, round_no), stores), batch)
+
+        return Consumer([table], append)
 
-    _consume_with_stores(warehouse, data_dir, append)
-    return target.read()
+    (arrived,) = replay_sales_changes(Warehouse(spark, warehouse_dir), data_dir).follow(SALES_STREAM, start, "id")
+    return arrived.read()
 
 
 def sales_late_store_retry(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -43,18 +46,23 @@ def sales_late_store_retry(spark: SparkSession, data_dir: str, warehouse_dir: st
 
     Returns the loaded sales with their `loaded_round`, and those still parked with nulls instead.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    loaded = warehouse.table("sales_loaded", declare(ARRIVAL, ENRICHED_SALE, loaded_round=INT))
-    parked = warehouse.table("sales_parked", declare(ARRIVAL, SALE))
 
-    def load_or_park(sales: DataFrame, stores: DataFrame, current_round: int, batch: Batch) -> None:
-        # The parked table changes last, so a retry finds the same sales waiting.
-        waiting = parked.read().union(sales)
-        loaded.append(enrich(waiting, stores).withColumn("loaded_round", F.lit(current_round)), batch)
-        parked.overwrite(lookup_join(waiting, stores, ["store_id"], "left_anti"), batch)
+    def start(warehouse: Warehouse, _: Narrow) -> Consumer:
+        loaded = warehouse.table("sales_loaded", declare(ARRIVAL, ENRICHED_SALE, loaded_round=INT))
+        parked = warehouse.table("sales_parked", declare(ARRIVAL, SALE))
+
+        def load_or_park(changes: DataFrame, round_no: int, batch: Batch) -> None:
+            stores = _update_stores(warehouse, data_dir, round_no, batch)
+            # The parked table changes last, so a retry finds the same sales waiting.
+            waiting = parked.read().union(_new_sales(changes, round_no))
+            loaded.append(enrich(waiting, stores).withColumn("loaded_round", F.lit(round_no)), batch)
+            parked.overwrite(lookup_join(waiting, stores, ["store_id"], "left_anti"), batch)
+
+        return Consumer([loaded, parked], load_or_park)
 
-    _consume_with_stores(warehouse, data_dir, load_or_park)
-    return loaded.read().unionByName(parked.read(), allowMissingColumns=True)
+    tables = replay_sales_changes(Warehouse(spark, warehouse_dir), data_dir).follow(SALES_STREAM, start, "id")
+    loaded_sales, parked_sales = map(Table.read, tables)
+    return loaded_sales.unionByName(parked_sales, allowMissingColumns=True)
 
 
 def store_change_propagation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -77,18 +85,13 @@ def store_change_propagation(spark: SparkSession, data_dir: str, warehouse_dir:
     return final.read()
 
 
-def _consume_with_stores(
-    warehouse: Warehouse, data_dir: str, handler: Callable[[DataFrame, DataFrame, int, Batch], None]
-) -> None:
-    """Hand each change set's new sales to `handler`, with the stored stores as of the latest round, and that round."""
-    first_stores = read_input(warehouse.spark, data_dir, "store_table")
-    updates = read_input(warehouse.spark, data_dir, "store_updates")
+def _update_stores(warehouse: Warehouse, data_dir: str, round_no: int, batch: Batch) -> DataFrame:
+    """Bring the stored store table up to a round, and read it."""
     stores = warehouse.table("store_table", STORE)
-    replay = replay_sales_changes(warehouse, data_dir)
+    first_stores, updates = read_inputs(warehouse.spark, data_dir, "store_table", "store_updates")
+    stores.overwrite(stores_as_of(first_stores, updates, round_no), batch)
+    return stores.read()
 
-    def update_stores_and_handle(changes: DataFrame, batch: Batch) -> None:
-        stores.overwrite(stores_as_of(first_stores, updates, replay.latest_round), batch)
-        sales = inserted(changes).select(F.lit(replay.rounds[batch.number]).alias("round_no"), "*")
-        handler(sales, stores.read(), replay.latest_round, batch)
 
-    replay.consume_all(SALES_STREAM, update_stores_and_handle)
+def _new_sales(changes: DataFrame, round_no: int) -> DataFrame:
+    return inserted(changes).select(F.lit(round_no).alias("round_no"), "*")

@@ -1,41 +1,55 @@
 """Feed an exported change log to change streams in the order in which it was written."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.locations import Location
+from martwright.locations import Location, scratch_folder
+from martwright.operators.changes import net_changes
+from martwright.operators.membership import rows_among, rows_not_among
 from martwright.schemas import CHANGE_HEADER
-from martwright.streaming.batches import Handler
+from martwright.session import run_together
 from martwright.streaming.change_stream import ChangeStream
 from martwright.tables.change_log import CHANGE_SET, ChangeLog
+from martwright.tables.edits import AMBIGUOUS, replace_keys
+from martwright.tables.intake import rounds_of
+from martwright.tables.table import Batch, Table
+from martwright.tables.warehouse import Warehouse
+
+
+class Consumer(NamedTuple):
+    """Tables that follow an export, and how the net changes of a round are applied to them, given its number."""
+
+    tables: Sequence[Table]
+    apply: Callable[[DataFrame, int, Batch], None]
+
+
+# Picks the rows of the source table that a consumer is to start from.
+Narrow = Callable[[DataFrame], DataFrame]
+StartConsumer = Callable[[Warehouse, Narrow], Consumer]
 
 
 class ChangeReplay:
-    """Publishes the row images of each `round_no` as one change set.
+    """Publishes the row images of each `round_no` as one change set, numbered like the round where it can be.
 
     The published sets keep each image's `change_seq`, so a replay carries on after a stop or once the export has
-    grown. Images that were stored after their round was published make a further set of that round, which consumers
-    take in the order of arrival. A set has the number of its round unless that is not above the latest set's.
+    grown. All images that were stored after their round was published make one further, late set.
 
     The unpublished images are divided in a single pass; publishing a set is then only a rename.
     """
 
-    def __init__(self, exported: DataFrame, folder: Location, table_name: str):
+    def __init__(self, exported: DataFrame, warehouse: Warehouse, name: str, table_name: str):
         row_schema = StructType([field for field in exported.schema if field.name not in CHANGE_HEADER.names])
-        self.log = ChangeLog(folder, table_name, row_schema)
-        self.rounds: dict[int, int] = {}  # of the published sets, by their numbers
+        self.exported = exported
+        self.warehouse = warehouse
+        self.log = ChangeLog(warehouse.folder / name, table_name, row_schema)
+        self._rounds: dict[int, int] = {}  # the latest round in each published set
         if self.log.head():
-            published = self.log.read_stored(CHANGE_HEADER)
-            self.rounds = dict(published.select(CHANGE_SET, "round_no").distinct().collect())
-            exported = exported.join(published.select("change_seq"), "change_seq", "left_anti")
-        # The folders are named by a copy of the round, so that the files keep it when a folder is renamed.
-        self._waiting = (folder / "waiting").store(exported.selectExpr("*", "round_no AS round"), partition_by="round")
-
-    @property
-    def latest_round(self) -> int:
-        return max(self.rounds.values(), default=0)
+            self._rounds = dict(self._published().groupBy(CHANGE_SET).max("round_no").collect())
 
     def publish(self, through: int | None = None) -> None:
         """Publish what is left of the rounds up to `through`, or of all."""
@@ -43,7 +57,7 @@ class ChangeReplay:
             if through is None or round_no <= through:
                 number = max(round_no, self.log.head() + 1)
                 self.log.publish(number, self._waiting / f"round={round_no}")
-                self.rounds[number] = round_no
+                self._rounds[number] = round_no
 
     def one_by_one(self, stream: ChangeStream) -> Iterator[int]:
         """Publish the sets one at a time, yielding each number for the caller to consume `stream`.
@@ -56,11 +70,55 @@ class ChangeReplay:
             self.publish(through=round_no)
             yield self.log.head()
 
-    def consume_all(self, stream_name: str, handler: Handler) -> None:
-        """Consume every set by itself through the named stream. The batch number is the set's number."""
+    def follow(self, stream_name: str, start: StartConsumer, key: str, stored_key: str = "") -> Sequence[Table]:
+        """Start a consumer, give it every round through the named stream, and return its tables.
+
+        The consumer must treat each value of `key`, which its tables may call `stored_key`, by itself. A late
+        set cannot simply be applied, since its images may cancel or precede some that have been. Instead its keys
+        are worked out anew from the start, so the tables end as if nothing had come late.
+        """
+        consumer, _ = run_together(self.log.spark, partial(start, self.warehouse, lambda rows: rows), self._unpublished)
+
+        def handle(changes: DataFrame, batch: Batch) -> None:
+            round_no = self._rounds[batch.number]
+            if all(round_no > earlier for number, earlier in self._rounds.items() if number < batch.number):
+                consumer.apply(changes, round_no, batch)
+            else:
+                self._redo_late_keys(consumer.tables, start, key, stored_key or key, batch)
+
         stream = ChangeStream.resume(self.log, stream_name)
         for _ in self.one_by_one(stream):
-            stream.consume(handler)
+            stream.consume(handle)
+        return consumer.tables
+
+    def _redo_late_keys(
+        self, tables: Sequence[Table], start: StartConsumer, key: str, stored_key: str, batch: Batch
+    ) -> None:
+        published = self._published()
+        with scratch_folder(self.log.spark) as scratch:
+            keys = scratch.keep(published.where(F.col(CHANGE_SET) == batch.number).select(key).distinct())
+            history = scratch.keep(rows_among(published, keys))
+            redone = start(Warehouse(self.log.spark, scratch.path), partial(rows_among, wanted=keys))
+            for round_no in rounds_of(published):
+                images = history.where(F.col("round_no") == round_no).select(*self.log.schema.names)
+                redone.apply(net_changes(images), round_no, Batch(batch.writer, round_no))
+            keys = keys.toDF(stored_key)
+            for table, part in zip(tables, redone.tables):
+                others, own = (source.side_table(AMBIGUOUS, table.schema) for source in (table, part))
+                set_aside = rows_not_among(others, keys).union(own)
+                replace_keys(table, keys, part.read(), batch, instead={AMBIGUOUS: set_aside})
+
+    def _published(self) -> DataFrame:
+        return self.log.read_stored(self.exported.schema)
+
+    @cached_property
+    def _waiting(self) -> Location:
+        """The unpublished images in a folder per round. The late ones count as round 0, so they go first."""
+        images = self.exported
+        if self._rounds:
+            images = images.join(self._published().select("change_seq"), "change_seq", "left_anti")
+        due = f"IF(round_no > {max(self._rounds.values(), default=0)}, round_no, 0) AS round"
+        return (self.log.folder / "waiting").store(images.selectExpr("*", due), partition_by="round")
 
     def _unpublished(self) -> list[int]:
         return sorted(int(name.partition("=")[2]) for name in self._waiting.names())

@@ -71,14 +71,17 @@ def replace_keys(
     keys: DataFrame,
     rows: DataFrame,
     batch: Batch | None = None,
-    beside: Mapping[str, DataFrame] | None = None,
+    **side_tables: Mapping[str, DataFrame],
 ) -> None:
-    """Remove every stored row that agrees with a row of `keys`, nulls equal, and add `rows`."""
+    """Remove every stored row that agrees with a row of `keys`, nulls equal, and add `rows`.
+
+    `side_tables` are the `beside` and `instead` of `Table.write`.
+    """
     if table.has_applied(batch):
         return
     files = files_holding(table, lambda stored: rows_maybe_among(stored, keys))
     rewritten = rows_not_among(table.read_files(files), keys).unionByName(rows)
-    table.write(_reordered(rewritten, keys, keys.columns), replacing=files, beside=beside, batch=batch)
+    table.write(_reordered(rewritten, keys, keys.columns), replacing=files, batch=batch, **side_tables)
 
 
 def apply_changes_to(table: Table, changes: DataFrame, batch: Batch | None = None, keys: Sequence[str] = ()) -> None:

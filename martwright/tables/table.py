@@ -180,6 +180,7 @@ class Table:
         *,
         replacing: Collection[str] = (),
         beside: Mapping[str, DataFrame] | None = None,
+        instead: Mapping[str, DataFrame] | None = None,
         changes: DataFrame | None = None,
         same_rows: bool = False,
         order: Column | None = None,
@@ -189,14 +190,15 @@ class Table:
 
         Streams on the table are shown the difference between the retired and the added rows. A caller
         who knows it saves that comparison by passing `changes`, or `same_rows` if there is none.
-        Each new file is sorted by `order`, if that is given.
+        Side tables in `instead` are replaced whole. Each new file is sorted by `order`, if that is given.
         """
         if self.has_applied(batch):
             return
         current, schema = self._current(), self.schema
         kept = self._without(current.paths, set(replacing))
-        beside = beside or {}
-        side_writes = [partial(self._extend, current.side_paths.get(name, []), more) for name, more in beside.items()]
+        side_kept = current.side_paths | dict.fromkeys(instead or (), [])
+        beside = {**(beside or {}), **(instead or {})}
+        side_writes = [partial(self._extend, side_kept.get(name, []), more) for name, more in beside.items()]
         main_write = partial(self._store_rows, conform(rows, schema), current.partition_by, order)
         added, *extended = run_together(self.spark, main_write, *side_writes)
         side_paths = current.side_paths | dict(zip(beside, extended))
