@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Blocks of long vectors have fewer rows, so that a block and its statistics stay within some 100 MB.
+MAX_BLOCK_COMPONENTS = 4_000_000
+
 # A task compares this many queries with this many candidates at a time.
 TILE_QUERIES, TILE_CANDIDATES = 128, 1024
 PAIRS_AT_ONCE = 8192
@@ -52,7 +55,7 @@ def exact_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, candidate_blocks = (max(1, -(-side.count() // block_rows)) for side in (queries, candidates))
+    query_blocks, candidate_blocks = (_block_count(side, block_rows) for side in (queries, candidates))
     asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked = asked.selectExpr(
         "vec_id AS query_id",
@@ -108,6 +111,11 @@ def survivors(queries: Tile, candidates: Tile, needed: np.ndarray, metric: Metri
     return rows, columns[places]
 
 
+def _block_count(vectors: DataFrame, block_rows: int) -> int:
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return max(1, -(-rows // block_rows), -(-rows * (width or 0) // MAX_BLOCK_COMPONENTS))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
