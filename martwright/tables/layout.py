@@ -84,23 +84,22 @@ def overlap_counts(ranges: Sequence[FileRange]) -> list[int]:
 
 
 def worst_files(ranges: Sequence[FileRange], row_share: float) -> list[FileRange]:
-    """The files that overlap more others than the average one does, worst first, within `row_share` of all rows.
+    """The files that cause more overlaps per row than the table does on average, within `row_share` of all rows.
 
-    Narrow files overlap only the wide ones, so rewriting them would gain nothing.
+    A file that overlaps no other chosen one is left alone, since rewriting it would spare no lookup a file.
     """
     counts = overlap_counts(ranges)
-    budget = row_share * sum(span.rows for span in ranges)
-    average = sum(counts) / max(len(counts), 1)
-    chosen = []
-    for count, span in sorted(zip(counts, ranges), key=lambda pair: (-pair[0], pair[1].rows)):
-        if count and count >= average and span.rows <= budget:
+    overlaps, rows = sum(counts), sum(span.rows for span in ranges)
+    budget, chosen = row_share * rows, []
+    for count, span in sorted(zip(counts, ranges), key=lambda pair: -pair[0] / pair[1].rows):
+        if count and count * rows >= overlaps * span.rows and span.rows <= budget:
             chosen.append(span)
             budget -= span.rows
-    return chosen
+    return [span for span, count in zip(chosen, overlap_counts(chosen)) if count]
 
 
 def recluster(table: Table, key: Column, ranges: Sequence[FileRange], row_share: float = 0.25) -> list[FileRange]:
     """Restore clustering after appends by rewriting only the worst of the table's `file_ranges`; returns those."""
     chosen = worst_files(ranges, row_share)
-    cluster_by(table, key, min_files=max(2, len(chosen)), only_files=[span.file for span in chosen])
+    cluster_by(table, key, only_files=[span.file for span in chosen])
     return chosen
