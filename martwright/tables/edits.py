@@ -47,12 +47,17 @@ def update_where(
             table.write(assign(old), replacing=files, changes=changes, batch=batch)
 
 
-def delete_where(table: Table, condition: Column) -> None:
-    """Remove the rows for which `condition` is true; where it is unknown they stay."""
-    if files := files_holding(table, lambda rows: rows.where(condition)):
+def delete_where(table: Table, condition: Column, wholly: PartitionFilter = lambda _: False) -> None:
+    """Remove the rows for which `condition` is true; where it is unknown they stay.
+
+    `wholly` names partitions in which it is true of every row. They are let go without being read.
+    """
+    let_go = table.partition_paths(wholly)
+    files = files_holding(table, lambda rows: rows.where(condition), lambda name: not wholly(name))
+    if files or let_go:
         with _decided(table, table.read_files(files).withColumn("_stays", _is_not_true(condition))) as old:
             kept, removed = (old.where(test).drop("_stays") for test in ("_stays", "NOT _stays"))
-            table.write(kept, replacing=files, changes=as_deletes(removed))
+            table.write(kept, replacing=files + let_go, changes=as_deletes(removed.union(table.read_files(let_go))))
 
 
 def replace_where(table: Table, condition: Column, rows: DataFrame, within: PartitionFilter | None = None) -> None:

@@ -105,8 +105,13 @@ class Table:
         If the table is partitioned, the folders that `partitions` rejects are not even listed.
         """
         current = self._current()
-        wanted = partitions if partitions and current.partition_by else lambda _: True
-        return self._scan([path for path in current.paths if wanted(_folder_of(path).partition("=")[2])], self.schema)
+        paths = self.partition_paths(partitions) if partitions and current.partition_by else current.paths
+        return self._scan(paths, StructType.fromJson(current.schema))
+
+    def partition_paths(self, partitions: PartitionFilter) -> list[str]:
+        """The folders and files of these partitions, as `write` retires them; none if the table has no partitions."""
+        named = ((path, _folder_of(path).partition("=")[2]) for path in self._current().paths)
+        return [path for path, name in named if name and partitions(name)]
 
     def read_files(self, files: Collection[str]) -> DataFrame:
         return self._scan(sorted(files), self.schema)
