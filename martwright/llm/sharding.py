@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.documents import unwrap
+from martwright.llm.hypergeometric import multivariate_hypergeometric
 from martwright.llm.offsets import place_in_partition, slice_totals, with_offset, with_ticket
 from martwright.locations import materialize, scratch_folder
 from martwright.operators.skew import share_count
@@ -57,12 +58,12 @@ def communication_matrix(sizes: DataFrame, total: int, blocks: int, shards: int,
         F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: (shard < larger).cast("long") + share
     )
     nodes = sizes.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("node"), shard_sizes.alias("quotas"))
+    left = multivariate_hypergeometric(F.col("quotas"), F.col("left_rows"), F.xxhash64(F.lit(seed), "level", "node"))
     for level in reversed(range((blocks - 1).bit_length())):
         in_left_half = F.shiftright("block", level) % 2 == 0
         halves = sizes.groupBy(F.shiftright("block", level + 1).alias("node")).agg(
-            F.sum(F.when(in_left_half, F.col("count")).otherwise(0)).alias("left_rows")
+            F.sum(F.when(in_left_half, F.col("count")).otherwise(0)).alias("left_rows"), F.lit(level).alias("level")
         )
-        left = _split_quotas(F.col("quotas"), F.col("left_rows"), F.xxhash64(F.lit(seed), F.lit(level), "node"))
         # A node is a small row but a long draw, so Spark must not judge the number of tasks by the bytes.
         tasks = min((blocks >> level + 1) + 1, share_count(sizes.sparkSession))
         nodes = nodes.join(halves, "node").repartition(tasks, F.xxhash64("node")).withColumn("drawn", left)
@@ -72,43 +73,6 @@ def communication_matrix(sizes: DataFrame, total: int, blocks: int, shards: int,
     return nodes.withColumnRenamed("node", "block")
 
 
-def hypergeometric(marked: Column, total: Column, draws: Column, seed: Column) -> Column:
-    """How many of `marked` items are among `draws` that are taken from `total` without replacement.
-
-    One pass over the outcomes keeps each with its share of the probability seen so far. Outcomes beyond `reach`
-    have a probability below 1e-21 together, by Hoeffding's bound.
-    """
-    mean = marked.cast("double") * draws / F.greatest(total, F.lit(1))
-    reach = 5 * F.sqrt(F.least(marked, draws))
-    least = F.greatest(F.lit(0), draws + marked - total, F.floor(mean - reach))
-    most = F.least(marked, draws, F.ceil(mean + reach))
-
-    def consider(state: Column, k: Column) -> Column:
-        previous_over_this = k / (marked - k + 1) * (total - marked - draws + k) / (draws - k + 1)
-        seen_over_this = 1 + state["seen"] * previous_over_this
-        uniform = (F.shiftrightunsigned(F.xxhash64(seed, k), 12) + 0.5) / 2.0**52
-        outcome = F.when(uniform * seen_over_this < 1, k).otherwise(state["outcome"])
-        return F.struct(seen_over_this.alias("seen"), outcome.alias("outcome"))
-
-    start = F.struct(F.lit(0.0).alias("seen"), least.alias("outcome"))
-    return F.aggregate(F.sequence(least, most), start, consider)["outcome"]
-
-
-def _split_quotas(quotas: Column, rows: Column, seed: Column) -> Column:
-    """A multivariate hypergeometric draw: how `rows` places, taken at random from all `quotas`, fall on each."""
-
-    def draw(state: Column, quota: Column) -> Column:
-        drawn = hypergeometric(quota, state["open"], rows - _total(state["drawn"]), F.xxhash64(seed, state["open"]))
-        return F.struct((state["open"] - quota).alias("open"), F.array_append(state["drawn"], drawn).alias("drawn"))
-
-    start = F.struct(_total(quotas).alias("open"), F.array().cast("array<bigint>").alias("drawn"))
-    return F.aggregate(quotas, start, draw)["drawn"]
-
-
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
-
-
 def _running_totals(counts: Column) -> Column:
     """0, then the total after each count."""
     zero = F.array(F.lit(0)).cast("array<bigint>")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import sharding
+from martwright.llm.hypergeometric import hypergeometric
 from tests.llm.corpus import awkward_rows, frame, with_clashing_columns
 from tests.support import AS_IF_LARGE, bag, executed_plan, largest_task_share, settings
 
@@ -16,10 +17,10 @@ def assert_exact_shards(places: list[tuple[int, int]], shards: int) -> None:
 
 
 @pytest.mark.parametrize(
-    ("marked", "total", "draws"), [(7, 20, 9), (19, 20, 15), (300, 1000, 400), (0, 5, 3), (0, 0, 0)]
+    ("marked", "total", "draws"), [(7, 20, 9), (19, 20, 15), (300, 1000, 400), (2, 900, 30), (0, 5, 3), (0, 0, 0)]
 )
 def test_draws_follow_the_hypergeometric_law(spark, marked, total, draws):
-    drawn = sharding.hypergeometric(*(F.lit(n).cast("long") for n in (marked, total, draws)), F.col("id"))
+    drawn = hypergeometric(*(F.lit(n).cast("long") for n in (marked, total, draws)), F.col("id"))
     seen = dict(spark.range(20_000).groupBy(drawn).count().collect())
     for k in range(draws + 1):
         expected = 20_000 * math.comb(marked, k) * math.comb(total - marked, draws - k) / math.comb(total, draws)
@@ -28,10 +29,10 @@ def test_draws_follow_the_hypergeometric_law(spark, marked, total, draws):
 
 def test_draws_keep_their_mean_and_spread_among_tens_of_billions(spark):
     marked, total, draws = 10**9, 4 * 10**10, 2 * 10**10
-    drawn = sharding.hypergeometric(F.lit(marked).cast("long"), F.lit(total), F.lit(draws), F.col("id"))
-    values = np.array(spark.range(48).select(drawn).collect())
+    drawn = hypergeometric(F.lit(marked).cast("long"), F.lit(total), F.lit(draws), F.col("id"))
+    values = np.array(spark.range(4000).select(drawn).collect())
     spread = math.sqrt(marked / 4 * (1 - marked / total))
-    assert abs(values.mean() - marked / 2) < 0.6 * spread and 0.6 * spread < values.std() < 1.4 * spread
+    assert abs(values.mean() - marked / 2) < 0.07 * spread and 0.95 * spread < values.std() < 1.05 * spread
 
 
 def test_the_matrix_adds_up_to_the_blocks_and_to_the_shards(spark):
