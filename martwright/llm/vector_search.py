@@ -4,8 +4,12 @@ Cut two vectors into the same segments. Their squared distance is at least the s
 segment's length times the squared differences of their means and of their standard deviations (Hwang, Han and Ahn,
 "A fast nearest neighbor search algorithm by nonlinear embedding", 2012). As 2<q, x> = |q|^2 + |x|^2 - |q - x|^2,
 that also bounds an inner product from above. Only pairs that no resolution can rule out are scored exactly.
+
+A bound prunes only as well as the score that it is held against. So the candidates are searched in waves of growing
+size, and each wave starts from the k-th best score that its query has found in all waves before.
 """
 
+from collections.abc import Iterator
 from enum import Enum
 
 import numpy as np
@@ -14,12 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.locations import materialize, scratch_folder
+
+# Each wave multiplies the candidates seen by this much, so it yields fewer than as many times k rows per query,
+# on average and ties aside, however many blocks it has.
+WAVE_GROWTH = 8
+
 # Blocks of long vectors have fewer rows, so that a block and its statistics stay within some 100 MB.
 MAX_BLOCK_COMPONENTS = 4_000_000
 
 # A task compares this many queries with this many candidates at a time.
 TILE_QUERIES, TILE_CANDIDATES = 128, 1024
-PAIRS_AT_ONCE = 8192
+PAIRS_AT_ONCE = 1024
 
 # Numbers of segments, coarse to fine. Those that would leave fewer than two components in a segment are skipped.
 RESOLUTIONS = (2, 8, 32, 128, 512)
@@ -28,6 +38,9 @@ RESOLUTIONS = (2, 8, 32, 128, 512)
 ROUNDING = 1e-9
 LONG_MAX = 2**63 - 1
 
+# Single precision holds every integer up to this one exactly.
+FLOAT_EXACT = 2**24
+
 
 class Metric(Enum):
     INNER_PRODUCT = "inner product"
@@ -51,31 +64,41 @@ def exact_top_k(
     once, with its least vector. If either input is empty, so is the result.
 
     Both sides are dealt into blocks of about `block_rows` whatever their values, and a task searches one block for
-    another. Nothing is broadcast, so the queries may grow with the data.
+    another. Neither side has to fit in memory, so the queries may grow with the data.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, candidate_blocks = (_block_count(side, block_rows) for side in (queries, candidates))
-    asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked = asked.selectExpr(
-        "vec_id AS query_id",
-        "vector AS query",
-        f"int(pmod(xxhash64(vec_id), {query_blocks})) AS own_block",
-        f"explode(sequence(0, {candidate_blocks - 1})) AS other_block",
-    ).selectExpr("query_id", "query", f"own_block * {candidate_blocks}L + other_block AS query_cell")
-    offered = _usable(candidates).selectExpr(
-        "*",
-        f"int(pmod(xxhash64(vec_id, spark_partition_id()), {candidate_blocks})) AS own_block",
-        f"explode(sequence(0, {query_blocks - 1})) AS other_block",
-    ).selectExpr("vec_id", "vector", f"other_block * {candidate_blocks}L + own_block AS cell")
 
     def search_cell(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_block(query_rows, candidate_rows.sort_by("vec_id"), k, metric)
+        return search_block(query_rows, candidate_rows.sort_by("vec_id"), k, metric)
 
-    cells = asked.groupBy("query_cell").cogroup(offered.groupBy("cell"))
-    found = cells.applyInArrow(search_cell, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    with scratch_folder(queries.sparkSession) as scratch:
+        asked = scratch.keep(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
+        offered = scratch.keep(_usable(candidates).withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+        query_blocks, candidate_blocks = (_block_count(side, block_rows) for side in (asked, offered))
+        asked = asked.toDF("query_id", "query").withColumn("block", F.pmod(F.xxhash64("query_id"), query_blocks))
+        offered = offered.withColumn("block", F.pmod("lot", candidate_blocks))
+
+        def search(wave: range, with_floors: DataFrame) -> DataFrame:
+            query_cells, candidate_cells = _cells(with_floors, offered, query_blocks, wave)
+            cells = query_cells.groupBy("query_cell").cogroup(candidate_cells.groupBy("cell"))
+            return cells.applyInArrow(search_cell, "query_id long, vec_id long, score long")
+
+        first, *later = waves(candidate_blocks)
+        best = _ranked(search(first, asked.withColumn("floor", F.lit(None).cast("double"))), k)
+        for wave in later:
+            best = scratch.keep(best)
+            entrants = search(wave, asked.join(_floors(best, k), "query_id", "left"))
+            best = _ranked(best.drop("rank").union(entrants), k)
+        return materialize(best)
+
+
+def waves(blocks: int) -> Iterator[range]:
+    """The candidate blocks that are searched together: the first by itself, then ever more."""
+    start, stop = 0, 1
+    while start < blocks:
+        yield range(start, min(stop, blocks))
+        start, stop = stop, stop * WAVE_GROWTH
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -98,41 +121,33 @@ class Tile:
 def survivors(queries: Tile, candidates: Tile, needed: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of the pairs that may still reach the score that their query has `needed`."""
     norms = queries.norms[:, None] + candidates.norms
-    farthest = norms - 2 * needed[:, None] if metric is Metric.INNER_PRODUCT else -needed[:, None]
-    farthest = farthest + ROUNDING * norms
+    least_product = needed[:, None] if metric is Metric.INNER_PRODUCT else (needed[:, None] + norms) / 2
+    least_product = least_product - ROUNDING * norms
     alive = queries.ids[:, None] != candidates.ids
     columns = np.arange(len(candidates.ids))
     for query_level, candidate_level in zip(queries.levels, candidates.levels):
-        # The statistics have the same norm as their vector.
-        alive &= norms - 2 * query_level @ candidate_level[columns].T <= farthest
+        # The statistics have the same norm as their vector, so the lesser distance makes the greater product.
+        alive &= query_level @ candidate_level[columns].T >= least_product
         if not (wanted := alive.any(axis=0)).all():
-            columns, alive, norms, farthest = columns[wanted], alive[:, wanted], norms[:, wanted], farthest[:, wanted]
-    rows, places = alive.nonzero()
+            columns, alive, least_product = (rest.compress(wanted, -1) for rest in (columns, alive, least_product))
+    rows, places = np.divmod(np.flatnonzero(alive), len(columns))
     return rows, columns[places]
 
 
-def _block_count(vectors: DataFrame, block_rows: int) -> int:
-    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, -(-rows // block_rows), -(-rows * (width or 0) // MAX_BLOCK_COMPONENTS))
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
-
-
-def _search_block(query_rows: pa.Table, by_id: pa.Table, k: int, metric: Metric) -> pa.Table:
+def search_block(query_rows: pa.Table, by_id: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Each query's `k` best of the candidates `by_id` among those that reach its `floor`, if that is not null."""
     width = max(pc.max(pc.list_value_length(side)).as_py() or 1 for side in (query_rows["query"], by_id["vector"]))
     candidate_tiles = _tiles(by_id["vec_id"], by_id["vector"], width, TILE_CANDIDATES)
+    floors = query_rows["floor"].fill_null(-np.inf)
     found = [np.empty((3, 0), np.int64)]
-    for queries in _tiles(query_rows["query_id"], query_rows["query"], width, TILE_QUERIES):
+    for tile, queries in enumerate(_tiles(query_rows["query_id"], query_rows["query"], width, TILE_QUERIES)):
         best = np.empty((3, 0), np.int64)
-        needed = np.full(len(queries.ids), -np.inf)
+        needed = floors.slice(tile * TILE_QUERIES, TILE_QUERIES).to_numpy().copy()
         for candidates in candidate_tiles:
             rows, columns = survivors(queries, candidates, needed, metric)
             scores = _exact_scores(queries, candidates, rows, columns, metric)
-            entrants = np.stack([rows, candidates.ids[columns], scores])[:, scores >= needed[rows]]
-            best = np.hstack([best, entrants])
+            enters = np.flatnonzero(scores >= needed[rows])
+            best = np.hstack([best, np.stack([rows[enters], candidates.ids[columns[enters]], scores[enters]])])
             best = best[:, np.lexsort((-best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
             # Candidates come in the order of their ids, so a later one must beat the last place, not tie with it.
@@ -142,6 +157,37 @@ def _search_block(query_rows: pa.Table, by_id: pa.Table, k: int, metric: Metric)
     return pa.table(dict(zip(("query_id", "vec_id", "score"), np.hstack(found))))
 
 
+def _cells(asked: DataFrame, offered: DataFrame, query_blocks: int, wave: range) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with a row for each cell in which its `block` meets a block of the other side."""
+    query_cells = asked.withColumn("other", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
+    in_wave = offered.where(F.col("block").between(wave[0], wave[-1]))
+    candidate_cells = in_wave.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+    return (
+        query_cells.selectExpr("query_id", "query", "floor", f"other * {query_blocks}L + block AS query_cell"),
+        candidate_cells.selectExpr("vec_id", "vector", f"block * {query_blocks}L + other AS cell"),
+    )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _floors(best: DataFrame, k: int) -> DataFrame:
+    """The score of each full ranking's last place. Every pair ties with or beats the lowest long, so that is none."""
+    return best.where(f"rank = {k} AND score > {-LONG_MAX}").selectExpr("query_id", "double(score) AS floor")
+
+
+def _block_count(vectors: DataFrame, block_rows: int) -> int:
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return max(1, -(-rows // block_rows), -(-rows * (width or 0) // MAX_BLOCK_COMPONENTS))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
+
+
 def _tiles(ids: pa.ChunkedArray, vectors: pa.ChunkedArray, width: int, size: int) -> list[Tile]:
     lengths = pc.list_value_length(vectors).to_numpy()
     padded = np.zeros((len(lengths), width), np.int64)
@@ -150,12 +196,12 @@ def _tiles(ids: pa.ChunkedArray, vectors: pa.ChunkedArray, width: int, size: int
 
 
 def _exact_scores(queries: Tile, candidates: Tile, rows: np.ndarray, columns: np.ndarray, metric: Metric) -> np.ndarray:
-    kind = np.int64 if 4 * (queries.norms.max() + candidates.norms.max()) < LONG_MAX else object
-    scores = np.empty(len(rows), np.int64)
+    largest_sum = 2 * (queries.norms.max() + candidates.norms.max())
+    kind = np.float32 if largest_sum < FLOAT_EXACT else np.int64 if 2 * largest_sum < LONG_MAX else object
+    asked, offered = queries.vectors.astype(kind, copy=False), candidates.vectors.astype(kind, copy=False)
+    scores = np.empty(len(rows), kind)
     for at in range(0, len(rows), PAIRS_AT_ONCE):
         pairs = slice(at, at + PAIRS_AT_ONCE)
-        q = queries.vectors[rows[pairs]].astype(kind, copy=False)
-        x = candidates.vectors[columns[pairs]].astype(kind, copy=False)
-        exact = np.vecdot(q, x) if metric is Metric.INNER_PRODUCT else np.vecdot(q - x, x - q)
-        scores[pairs] = np.clip(exact, -LONG_MAX, LONG_MAX)
-    return scores
+        q, x = asked.take(rows[pairs], axis=0), offered.take(columns[pairs], axis=0)
+        scores[pairs] = np.vecdot(q, x) if metric is Metric.INNER_PRODUCT else np.vecdot(q - x, x - q)
+    return np.clip(scores, -LONG_MAX, LONG_MAX).astype(np.int64)

@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martwright.llm import vector_search
 from martwright.llm.vector_search import LONG_MAX, Metric, Tile, exact_top_k, quantize, segment_statistics, survivors
 from tests.llm.corpus import frame, with_clashing_columns
-from tests.support import bag, executed_plan
+from tests.support import AS_IF_LARGE, bag, settings
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -19,7 +20,8 @@ def brute_force(queries, candidates, k, metric):
 
 
 @pytest.mark.parametrize("metric", Metric)
-def test_search_in_many_blocks_and_tiles_matches_brute_force(spark, monkeypatch, metric):
+def test_search_in_many_waves_blocks_and_tiles_matches_brute_force(spark, monkeypatch, stored_plans, metric):
+    monkeypatch.setattr(vector_search, "WAVE_GROWTH", 2)
     monkeypatch.setattr(vector_search, "TILE_CANDIDATES", 16)
     monkeypatch.setattr(vector_search, "TILE_QUERIES", 32)
     draw = np.random.default_rng(0)
@@ -27,9 +29,37 @@ def test_search_in_many_blocks_and_tiles_matches_brute_force(spark, monkeypatch,
     vectors[::3] = vectors[0]
     vectors[5::50] = 0
     rows = list(zip(draw.permutation(600).tolist(), vectors.tolist()))
-    found = exact_top_k(frame(spark, rows[:200], VECTORS), frame(spark, rows, VECTORS), 5, metric, block_rows=150)
+    with settings(spark, AS_IF_LARGE):
+        found = exact_top_k(frame(spark, rows[:200], VECTORS), frame(spark, rows, VECTORS), 5, metric, block_rows=150)
     assert bag(found) == bag(brute_force(rows[:200], rows, 5, metric))
-    assert not any(word in executed_plan(found) for word in ("Broadcast", "Cartesian"))
+    assert sum("FlatMapCoGroupsInArrow" in plan for plan in stored_plans) == 3
+    assert not any(word in plan for plan in stored_plans for word in ("Broadcast", "Cartesian"))
+
+
+@pytest.mark.parametrize(("blocks", "count"), [(1, 1), (2, 2), (8, 2), (9, 3), (100_000, 7)])
+def test_a_few_waves_cover_every_block_once(blocks, count):
+    waves = list(vector_search.waves(blocks))
+    assert len(waves) == count and [block for wave in waves for block in wave] == list(range(blocks))
+
+
+def test_a_block_yields_only_what_beats_or_ties_with_the_floor():
+    queries = pa.table({"query_id": [10, 20, 30], "query": [[1, 0, 0, 0]] * 3, "floor": [None, 3.0, 5.0]})
+    candidates = pa.table({"vec_id": [1, 2, 3, 4], "vector": [[n, 0, 0, 0] for n in (1, 2, 3, 4)]})
+    found = vector_search.search_block(queries, candidates, 3, Metric.INNER_PRODUCT).to_pydict()
+    assert list(zip(found["query_id"], found["vec_id"])) == [(10, 4), (10, 3), (10, 2), (20, 4), (20, 3)]
+    assert not vector_search.search_block(queries[2:], candidates, 3, Metric.INNER_PRODUCT).num_rows
+
+
+@pytest.mark.parametrize("metric", Metric)
+@pytest.mark.parametrize("magnitude", [510, 515, 1100, 10**8])
+def test_scores_are_exact_within_and_beyond_single_precision(metric, magnitude):
+    draw = np.random.default_rng(3)
+    vectors = (draw.choice([-magnitude, magnitude], (30, 16)) + draw.integers(-1, 2, (30, 16))).tolist()
+    vectors[1] = [-component for component in vectors[0]]
+    queries = pa.table({"query_id": range(30), "query": vectors, "floor": pa.nulls(30, pa.float64())})
+    found = vector_search.search_block(queries, pa.table({"vec_id": range(30), "vector": vectors}), 29, metric)
+    expected = brute_force(enumerate(vectors), list(enumerate(vectors)), 29, metric)
+    assert list(zip(*found.to_pydict().values())) == [(query_id, *hit) for query_id, _, *hit in expected]
 
 
 def test_finer_statistics_bound_a_distance_ever_closer_from_below():
@@ -48,11 +78,12 @@ def test_the_bounds_spare_most_pairs_their_exact_score_and_lose_none():
     assert len(alive) < 0.02 * scores.size
 
 
-def test_awkward_vectors_have_their_stated_results(spark):
+@pytest.mark.parametrize("block_rows", [2, 100])
+def test_awkward_vectors_have_their_stated_results(spark, block_rows):
     rows = [(0, [2, 1]), (0, [9, 9]), (1, None), (2, [1, None]), (None, [5, 5])]
     rows += [(3, [1]), (3, [1]), (4, []), (5, [0, 1, 7])]
     vectors = with_clashing_columns(frame(spark, [*rows, (6, [LONG_MAX, 1]), (7, [-LONG_MAX])], VECTORS))
-    found = exact_top_k(vectors.where("vec_id < 3"), vectors, 10).orderBy("rank")
+    found = exact_top_k(vectors.where("vec_id < 3"), vectors, 10, block_rows=block_rows).orderBy("rank")
     assert [row[2:] for row in found.collect()] == [(6, LONG_MAX), (3, 2), (3, 2), (5, 1), (4, 0), (7, -LONG_MAX)]
 
 
