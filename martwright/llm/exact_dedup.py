@@ -8,7 +8,7 @@ only if its digest is common enough to be salted.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.documents import document_key, pick_documents
@@ -39,16 +39,18 @@ def find_exact_copies(
     content = F.regexp_replace(F.coalesce("text", F.lit("")), IRREGULAR_SPACE, " ")
     texts = docs.select(document_key(), content.alias("content")).withColumn("digest", digest(F.col("content")))
     with scratch_folder(docs.sparkSession) as scratch:
-        members = scratch.keep(texts.drop("content"))
-        repeated = members.groupBy("digest").count().where("count > 1")
-        groups = scratch.keep(_combine(texts, repeated.orderBy(F.desc("count"), "digest").limit(salted_digests)))
+        members = scratch.keep(_numbered(texts.drop("content")))
+        repeated = scratch.keep(members.groupBy("digest").agg(F.count("*").alias("rows"), _keeper()).where("rows > 1"))
+        common = repeated.orderBy(F.desc("rows"), "digest").select("digest", "rows").limit(salted_digests)
+        groups = scratch.keep(_combine(texts, common).join(repeated.drop("rows"), "digest", "left"))
 
         placed = lookup_join(members, groups.where("variants = 1").drop("variants"), ["digest"])
-        placed = _with_kept(placed, "digest")
         collisions = groups.where("variants > 1")
         if not collisions.isEmpty():
-            placed = placed.unionByName(_place_by_content(lookup_join(texts, collisions, ["digest"], "left_semi")))
-        return materialize(placed.select("doc_key.doc_id", "keep_id", "group_size", "kept", "digest", "doc_key"))
+            colliding = scratch.keep(_numbered(lookup_join(texts, collisions, ["digest"], "left_semi")))
+            placed = placed.unionByName(_place_by_content(colliding))
+        kept = F.expr("group_size = 1 OR number = keeper AS kept")
+        return materialize(placed.select("doc_key.doc_id", "keep_id", "group_size", kept, "digest", "doc_key"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
 def _combine(texts: DataFrame, common: DataFrame) -> DataFrame:
     """Per digest: `keep_id`, `group_size`, and the number of different texts that share it, `variants`."""
-    salt = F.when(F.col("count").isNotNull(), F.spark_partition_id() % share_count(texts.sparkSession))
+    salt = F.when(F.col("rows").isNotNull(), F.spark_partition_id() % share_count(texts.sparkSession))
     salted = texts.join(F.broadcast(common), "digest", "left").withColumn("salt", salt)
     # Spark runs this aggregate twice, in each partition and after the shuffle. Those are the first two stages.
     salt_winners = salted.groupBy("digest", "salt", "content").agg(
@@ -73,10 +75,17 @@ def _combine(texts: DataFrame, common: DataFrame) -> DataFrame:
 
 def _place_by_content(texts: DataFrame) -> DataFrame:
     """Find the groups of documents whose digest stands for several texts, and so cannot lead to their group."""
-    groups = texts.groupBy("content").agg(F.min("doc_key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return _with_kept(lookup_join(texts, groups, ["content"]), "content").drop("content")
+    groups = texts.groupBy("content").agg(
+        F.min("doc_key.doc_id").alias("keep_id"), F.count("*").alias("group_size"), _keeper()
+    )
+    return lookup_join(texts, groups, ["content"]).drop("content")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add a `number` that tells even repeated rows apart. It is stable once the rows are stored."""
+    return rows.withColumn("number", F.monotonically_increasing_id())
 
 
-def _with_kept(placed: DataFrame, group: str) -> DataFrame:
-    first_of_its_id = F.row_number().over(Window.partitionBy(group, "doc_key.doc_id").orderBy("doc_key")) == 1
-    return placed.withColumn("kept", F.col("doc_key.doc_id").eqNullSafe(F.col("keep_id")) & first_of_its_id)
+def _keeper() -> Column:
+    """The number of a group's first row. As an aggregate, it is found without bringing the group into one task."""
+    return F.min(F.struct("doc_key", "number"))["number"].alias("keeper")

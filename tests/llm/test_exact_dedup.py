@@ -34,6 +34,15 @@ def test_groups_match_brute_force_even_where_digests_collide(spark, digest, salt
     assert bag(found.select("doc_id", "keep_id", "group_size", "kept")) == bag(brute_force(rows))
 
 
+@pytest.mark.parametrize("digest", [sha256, weak_digest])
+def test_a_row_that_fills_half_the_table_is_kept_once_and_never_ranked(spark, stored_plans, digest):
+    rows = [row for n in range(1000, 3000) for row in [(None, "same"), (n, str(n))]]
+    with settings(spark, AS_IF_LARGE):
+        found = find_exact_copies(frame(spark, rows), digest=digest)
+    assert bag(found.select("doc_id", "keep_id", "group_size", "kept")) == bag(brute_force(rows))
+    assert stored_plans and not any("Window" in plan for plan in stored_plans)
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rows = [(2, "a  b", "x"), (3, "a b", "y"), (None, "a b", "z")]
     rows += [(5, "c", "q"), (5, "c", "p"), (5, None, "r"), (6, "", "s")]
