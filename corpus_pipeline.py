@@ -12,6 +12,7 @@ from martwright.cli import main
 from martwright.llm.exact_dedup import drop_exact_copies
 from martwright.llm.mixing import mix_by_curriculum, ramp_schedule, word_count
 from martwright.llm.near_dedup import drop_near_copies
+from martwright.llm.offsets import row_order
 from martwright.llm.quality import keep_good_documents
 from martwright.llm.queries import QUALITY_THRESHOLD, packed_pieces, quality_model
 from martwright.locations import new_scratch_folder
@@ -49,9 +50,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row with its token ids and its place in a sequence, ready for `assemble_sequences`.
 
+    The order of the mix is kept as each piece's `turn`, and only pieces of one stretch of it share a sequence.
     A document that was drawn twice is packed twice. Null counts as empty.
     """
-    return packed_pieces(docs)
+    return packed_pieces(docs, turn=row_order(docs))
 
 
 STAGES = [

@@ -6,6 +6,7 @@ slices of even size, without sampling. A task then needs only its own slices and
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,22 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1)
 
 
+def row_order(rows: DataFrame) -> Column:
+    """A number that rises with the order of `rows`, also if Spark has written them as Parquet and read them back.
+
+    A scan takes files by size, so there the order is told by the task that wrote a file and the row's place in it.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        task = F.regexp_extract(file["file_name"], r"^part-(\d{1,9})-", 1).try_cast("long")
+        as_written = F.shiftleft(F.coalesce(task, F.lit(0)), ROW_BITS) + file["row_index"]
+        rows.select(as_written)
+    except AnalysisException:
+        # Only a Parquet scan has these columns.
+        return F.monotonically_increasing_id()
+    return as_written
+
+
 def with_ticket(rows: DataFrame, *identity: Column | str) -> DataFrame:
     """Add the `ticket` that is hashed from `identity`, and its `slice`."""
     slice_bits = share_count(rows.sparkSession).bit_length()

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from martwright.llm.bin_completion import BinCompletion
 from martwright.llm.documents import unwrap
+from martwright.llm.offsets import with_rank
 from martwright.llm.text import offsets_of
 from martwright.locations import materialize
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000, patience: int = 20_000) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, group_size: int = 50_000, patience: int = 20_000, order: str | None = None
+) -> DataFrame:
     """Add `sequence_id` and `offset`, so that the pieces of a sequence lie end to end within `capacity`.
 
     `pieces` needs a `length` from 1 to `capacity`; anything else is refused. A full piece is a sequence by itself
@@ -21,6 +24,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000, pati
     same mix of lengths however common one length is. A task packs a group by bin completion and sees only lengths.
     It never needs more sequences than best-fit decreasing, and stops improving after `patience` dead ends.
 
+    With an `order` column, the groups are consecutive stretches of that order instead, nulls first. A sequence then
+    joins only pieces that are due at about the same time, so a curriculum survives. Ties may span several groups.
+
     Repeated rows are separate pieces, and no rows give no rows. Input columns named `sequence_id` or `offset` are
     replaced.
     """
@@ -37,25 +43,31 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 50_000, pati
 
     short = stored.where(length < capacity)
     groups = max(1, round(short_count / group_size))
-    lengths = short.select("number", length, F.pmod(F.xxhash64("number"), groups).cast("int").alias("group"))
+    if order is None:
+        dealt = short.select("number", length, F.pmod(F.xxhash64("number"), groups).alias("group"))
+    else:
+        ranked = with_rank(short.select("number", length, F.col("row")[order].alias("due")), "due", "number")
+        dealt = ranked.withColumn("group", F.expr(f"rank * {groups} DIV {max(short_count, 1)}"))
+    lengths = dealt.select("number", "length", F.col("group").cast("int"))
     places = lengths.repartitionById(groups, "group").groupBy("group")
     places = places.applyInArrow(pack_group, "number long, sequence_id long, offset long")
     full = stored.where(length == capacity).selectExpr("*", "number AS sequence_id", "0L AS offset")
     return unwrap(short.join(places.hint("shuffle_hash"), "number").unionByName(full), "row", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces for masking."""
+def assemble_sequences(packed: DataFrame, order: str | None = None) -> DataFrame:
+    """One row per `sequence_id`: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces for masking.
+
+    With an `order` column, a sequence gets the least value of its pieces under that name, and they are sorted by it.
+    """
     # A sequence has no more pieces than tokens.
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    sequences = packed.groupBy("sequence_id").agg(in_order)
-    return sequences.select(
-        "sequence_id",
-        joined.alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
-    )
+    earliest = [F.min(order).alias(order)] if order else []
+    sequences = packed.groupBy("sequence_id").agg(in_order, *earliest)
+    contents = {"ids": joined, "doc_ids": F.col("pieces.doc_id"), "offsets": F.col("pieces.offset")}
+    sequences = sequences.withColumns(contents).drop("pieces")
+    return sequences.orderBy(order, "sequence_id") if order else sequences
 
 
 def _place(by_length: pa.Table, capacity: int, patience: int) -> pa.Table:

@@ -120,11 +120,16 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(docs, _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_HELD_OUT))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack `docs`: each piece with its place, its `ids` and their checksum."""
-    packed = pack_pieces(token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT), SEQUENCE_TOKENS)
+def packed_pieces(docs: DataFrame, turn: Column | None = None) -> DataFrame:
+    """Tokenize and pack `docs`: each piece with its place, its `ids` and their checksum.
+
+    If each document has a `turn` in training, its pieces carry that and are packed with those of nearby turns.
+    """
+    carried = {} if turn is None else {"turn": turn.alias("turn")}
+    pieces = token_pieces(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT, carried=list(carried.values()))
+    packed = pack_pieces(pieces, SEQUENCE_TOKENS, order="turn" if carried else None)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids", *carried)
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -4,13 +4,14 @@ import codecs
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -18,6 +19,7 @@ from martwright.llm.text import binary_array, offsets_of, text_chunks, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
+PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 
 # A task forgets the words that it has encoded once there are this many.
 REMEMBERED_WORDS = 750_000
@@ -38,12 +40,15 @@ _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isp
 BYTE_CHARACTERS = "".join(chr(0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
 
 
-def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None, carried: Sequence[Column] = ()
+) -> DataFrame:
     """One row per piece: `doc_id`, `piece` from 0, its `start` in the document, its `length` and its `ids`.
 
     A document is its tokens and then `end_id`, so a null or empty text is one token long. Only a document beyond
     `capacity` is cut; its first piece takes the remainder and all others are full. `ids` holds little-endian
-    unsigned 32-bit numbers. Repeated rows and null ids are separate documents, and other columns are ignored.
+    unsigned 32-bit numbers. Repeated rows and null ids are separate documents. Each piece also gets the values of
+    `carried` for its document; other columns are ignored.
 
     `tokenizer_file` is a file of the `tokenizers` library, by default in the folder that TOKENIZER_DIR names.
     It is read where the job is started and sent along with the tasks.
@@ -55,10 +60,12 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: st
         for batch in batches:
             for rows, texts in text_chunks(batch["text"], 4 << 20):
                 ids, bounds = encoder.encode(texts)
-                yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield _pieces(batch.drop_columns("text")[rows], ended, np.diff(bounds) + 1, capacity)
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(F.col("doc_id").cast("long"), *carried, utf8().alias("text"))
+    columns = StructType([*texts.drop("text").schema, *StructType.fromDDL(PIECE_COLUMNS)])
+    return texts.mapInArrow(cut, columns.toNullable())
 
 
 class Encoder:
@@ -125,7 +132,7 @@ def _certain_splits(data: bytes, starts_text: np.ndarray) -> np.ndarray:
     return splits
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(docs: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     owners = np.repeat(np.arange(len(sizes)), counts)
     piece = np.arange(len(owners)) - offsets_of(counts)[owners]
@@ -133,7 +140,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     offsets = offsets_of(lengths)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(owners),
+            **{name: docs[name].take(owners) for name in docs.column_names},
             "piece": piece.astype(np.int32),
             "start": offsets[:-1] - offsets_of(sizes)[owners],
             "length": lengths,
