@@ -66,6 +66,15 @@ def test_calibration_compares_predictions_with_known_outcomes_only(spark):
     assert sorted(models.calibration(scored, bands=2).collect()) == [(0.0, 2, 0.125, 0.5), (0.5, 2, 0.875, 0.5)]
 
 
+def test_extra_slots_are_the_expected_misses_less_a_margin_and_never_negative(spark):
+    busy, quiet, certain = date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 3)
+    rows = [(busy, 0.5)] * 100 + [(quiet, 0.25)] * 2 + [(certain, 1.0)] * 3
+    scored = spark.createDataFrame(rows, "appointment_date date, miss_probability double")
+    # The busy day's misses have a deviation of 5, and 50 - 1.28 * 5 is 43.6.
+    expected = [(busy, 100, 50.0, 43), (quiet, 2, 0.5, 0), (certain, 3, 3.0, 3)]
+    assert sorted(models.overbooking_room(scored).collect()) == expected
+
+
 def test_the_planned_extra_slots_were_really_free_on_nine_days_in_ten(spark, medium_data, curated):
     plan = appointments.noshow_overbooking_plan(spark, medium_data).where("extra_slots > 0")
     days = plan.join(attendance(curated, "appointment_date").drop("appointments"), "appointment_date").toPandas()
