@@ -111,3 +111,23 @@ def executed_plan(result: DataFrame) -> str:
     """Run the frame and return its final physical plan."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession):
+    """Yields a list that, after the block, holds the metrics of every stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
+def shuffles_of(stages: list, row_count: int) -> int:
+    """How many of the `recorded_stages` shuffled at least this many rows."""
+    return sum(stage.shuffleWriteRecords() >= row_count for stage in stages)
