@@ -14,10 +14,10 @@ PROFILED_SHARE = 0.02
 SALTS_PER_SHARE = 8
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of `frame` is within `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(frame: DataFrame, times: int = 1) -> bool:
+    """Whether Spark's size estimate of `frame` is within this many `times` `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, 0)
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= times * max(threshold, 0)
 
 
 def lookup_join(

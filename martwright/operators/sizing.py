@@ -4,6 +4,8 @@ Spark sizes tasks by compressed bytes, but a sort or a hash table holds its rows
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +14,38 @@ UNPACKED_SPLITS = 2
 
 FIELD_OVERHEAD_BYTES = 8
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SHUFFLE_PARTS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+
 
 def task_count(rows: DataFrame, row_count: int) -> int:
     """How many tasks it takes to hold `row_count` rows like `rows` in memory."""
     row_bytes = rows._jdf.schema().defaultSize() + FIELD_OVERHEAD_BYTES * len(rows.columns)
     split_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     return max(1, math.ceil(row_count * row_bytes / (UNPACKED_SPLITS * split_bytes)))
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame, row_count: int) -> Iterator[None]:
+    """Have the session cut the scans and shuffles of the block's actions into about `task_count` tasks or more.
+
+    Unlike a repartition this moves no row, and copies of a row are still combined before they are shuffled.
+    A Parquet row group is never cut.
+    """
+    conf, tasks = rows.sparkSession.conf, task_count(rows, row_count)
+    cores, parts = rows.sparkSession.sparkContext.defaultParallelism, conf.get(_SHUFFLE_PARTS)
+    defaults = {_SCAN_TASKS: cores, _SHUFFLE_PARTS: parts, _ADAPTIVE_PARTS: parts, _SHUFFLE_TASKS: cores}
+    before = {key: conf.get(key, None) for key in defaults}
+    raised = [key for key in defaults if int(before[key] or defaults[key]) < tasks]
+    try:
+        for key in raised:
+            conf.set(key, tasks)
+        yield
+    finally:
+        for key in raised:
+            if before[key] is None:
+                conf.unset(key)
+            else:
+                conf.set(key, before[key])

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.locations import OwnLocation, scratch_folder
-from martwright.operators.joins import lookup_join, star_join
+from martwright.operators.joins import fits_broadcast, lookup_join, star_join
 from martwright.operators.ordering import latest_updates
+from martwright.operators.sizing import bounded_tasks
 from martwright.plans.retail.mart import MART_COLUMNS, Star, with_mart_names
 from martwright.plans.retail.stored import open_mart
 from martwright.sources.inputs import read_inputs
@@ -24,6 +25,9 @@ from martwright.tables.intake import Intake, rounds_of
 from martwright.tables.table import INITIAL_LOAD, Table
 from martwright.tables.warehouse import Warehouse
 
+# Changed dimension rows are broadcast up to this many times Spark's threshold, as that saves two shuffles of the mart.
+BROADCAST_ALLOWANCE = 4
+
 
 class DimensionRound(NamedTuple):
     """What one round of updates does to a dimension, under the mart's column names."""
@@ -47,7 +51,7 @@ class DimensionFeed(NamedTuple):
     def take(self, round_no: int, scratch: OwnLocation) -> DimensionRound:
         applied, due = self.intake.applied(self.updates), self.pending().where(F.col("round_no") == round_no)
         before, after = self._after(applied), self._after(applied.union(due))
-        old = before.select(self.key, F.struct("*").alias("_old"))
+        old = lookup_join(before, due, [self.key], "left_semi").select(self.key, F.struct("*").alias("_old"))
         touched = lookup_join(after, due, [self.key], "left_semi").join(old, self.key, "left")
         differing = scratch.keep(touched.where(~F.col("_old").eqNullSafe(F.struct(*after.columns))))
         changed, added = (differing.where(f"_old {test}").drop("_old") for test in ("IS NOT NULL", "IS NULL"))
@@ -85,18 +89,31 @@ def mart_dimension_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
 def _apply_round(mart: Table, star: Star, customers: DimensionRound, items: DimensionRound) -> None:
     changed = {dimension.key: dimension.changed for dimension in (customers, items)}
     replacements = {key: rows.select(key, F.struct("*").alias(f"new_{key}")) for key, rows in changed.items()}
+    in_place = all(fits_broadcast(rows, BROADCAST_ALLOWANCE) for rows in changed.values())
+
+    def with_replacements(rows: DataFrame) -> DataFrame:
+        if not in_place:
+            return star_join(rows, replacements, "left")
+        for key, new in replacements.items():
+            rows = rows.join(F.broadcast(new), key, "left")
+        return rows
 
     def affected(stored: DataFrame) -> DataFrame:
         keys = stored.select("id", "item_id", "_file")
-        return star_join(keys, replacements, "left").where("new_id IS NOT NULL OR new_item_id IS NOT NULL")
+        return with_replacements(keys).where("new_id IS NOT NULL OR new_item_id IS NOT NULL")
 
     files = files_holding(mart, affected)
     labels = {name: F.nvl2(f"new_{key}", f"new_{key}.{name}", name) for key in changed for name in changed[key].columns}
-    parts = [star_join(mart.read_files(files), replacements, "left").withColumns(labels).select(*MART_COLUMNS)]
+    old = mart.read_files(files)
+    relabelled = with_replacements(old).withColumns(labels).select(*MART_COLUMNS)
+    # Rows that no join has moved still lie together by partition.
+    gathered, parts = ([relabelled], []) if in_place else ([], [relabelled])
     if not customers.added.isEmpty():
         parts.append(replace(star, customers=customers.added, items=items.known.union(items.added)).mart())
     if not items.added.isEmpty():
         lines = lookup_join(star.till_lines, items.added, ["item_id"], "left_semi")
         parts.append(Star(lines, customers.known, star.dates, items.added).mart())
-    rows = mart.by_partition(reduce(DataFrame.union, parts))
-    mart.write(rows, replacing=files, beside=customers.receipt | items.receipt)
+    if parts:
+        gathered.append(mart.by_partition(reduce(DataFrame.union, parts)))
+    with bounded_tasks(old, old.count()):
+        mart.write(reduce(DataFrame.union, gathered), replacing=files, beside=customers.receipt | items.receipt)

@@ -2,12 +2,12 @@
 
 import pytest
 
-from martwright.plans.retail import stored, tuning
+from martwright.plans.retail import dimensions, sql, stored, tuning
 from martwright.plans.retail.mart import Star
 from martwright.streaming.change_stream import ChangeStream
 from tests.busy_shop import BUSY_SHOP, LINES
 from tests.odd_tables import write_tables
-from tests.support import bag, recorded_stages, shuffles_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, recorded_stages, settings, shuffles_of
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +32,15 @@ def test_a_watched_mart_can_be_rebuilt_without_partitions_and_regains_them_by_cl
     assert {file.split("/")[1] for file in mart.files()} == {f"partition=2000-{month:02}" for month in range(9, 13)}
     assert bag(mart.read()) == bag(star.mart())
     assert stream.peek().isEmpty()
+
+
+def test_a_dimension_refresh_relabels_stored_rows_without_shuffling_them(spark, shop):
+    with recorded_stages(spark) as stages:
+        refreshed = dimensions.mart_dimension_refresh(spark, shop)
+    assert shuffles_of(stages, LINES // 2) == 1
+    assert_matches_sql(refreshed, sql.REFRESHED_MART_SQL, shop)
+
+
+def test_changes_too_large_to_broadcast_give_the_same_mart(spark, shop):
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(dimensions.mart_dimension_refresh(spark, shop), sql.REFRESHED_MART_SQL, shop)
