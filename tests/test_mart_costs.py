@@ -2,7 +2,7 @@
 
 import pytest
 
-from martwright.plans.retail import dimensions, sql, stored, tuning
+from martwright.plans.retail import dimensions, jobs, sql, stored, tuning
 from martwright.plans.retail.mart import Star
 from martwright.streaming.change_stream import ChangeStream
 from tests.busy_shop import BUSY_SHOP, LINES
@@ -44,3 +44,10 @@ def test_a_dimension_refresh_relabels_stored_rows_without_shuffling_them(spark,
 def test_changes_too_large_to_broadcast_give_the_same_mart(spark, shop):
     with settings(spark, AS_IF_LARGE):
         assert_matches_sql(dimensions.mart_dimension_refresh(spark, shop), sql.REFRESHED_MART_SQL, shop)
+
+
+def test_the_reporting_run_shuffles_the_mart_only_for_the_extract_and_the_clustering(spark, shop):
+    with recorded_stages(spark) as stages:
+        totals = jobs.retail_reporting_run(spark, shop)
+    assert shuffles_of(stages, LINES) == 2
+    assert_matches_sql(totals, sql.OUTPUT_TOTALS_SQL, shop)
