@@ -9,6 +9,9 @@ from tests.busy_shop import BUSY_SHOP, LINES
 from tests.odd_tables import write_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, bag, recorded_stages, settings, shuffles_of
 
+# With this setting a task has room for about 900 mart rows, although all of them would fit its split when compressed.
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "128k", "spark.sql.files.openCostInBytes": "1"}
+
 
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory):
@@ -51,3 +54,11 @@ def test_the_reporting_run_shuffles_the_mart_only_for_the_extract_and_the_cluste
         totals = jobs.retail_reporting_run(spark, shop)
     assert shuffles_of(stages, LINES) == 2
     assert_matches_sql(totals, sql.OUTPUT_TOTALS_SQL, shop)
+
+
+def test_clustering_cuts_its_ranges_by_rows_however_well_they_compress(spark, shop, warehouse):
+    with settings(spark, SMALL_TASKS):
+        found = jobs.mart_cluster_by_date(spark, shop, warehouse.folder.path)
+    per_file = stored.open_mart(warehouse).read().groupBy("_metadata.file_path").count()
+    assert max(rows for _, rows in per_file.collect()) < 1500
+    assert_matches_sql(found, sql.DECEMBER_DAY_SALES_SQL, shop)
