@@ -64,8 +64,9 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's distinct customers, items and tickets, its new customers, and revenue counting quantity."""
-    mart = Star.read(spark, data_dir).mart("date", "id", "item_id", "ticket_no", "quantity", "price")
-    return reports.distinct_reach(mart)
+    star = Star.read(spark, data_dir)
+    mart = star.mart("date", "id", "item_id", "ticket_no", "quantity", "price")
+    return reports.distinct_reach(mart, star.till_lines.count())
 
 
 def monthly_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from martwright.plans.retail import dimensions, jobs, sql, stored, tuning
+from martwright.plans.retail import dimensions, jobs, queries, sql, stored, tuning
 from martwright.plans.retail.mart import Star
 from martwright.streaming.change_stream import ChangeStream
 from tests.busy_shop import BUSY_SHOP, LINES
@@ -62,3 +62,16 @@ def test_clustering_cuts_its_ranges_by_rows_however_well_they_compress(spark, sh
     per_file = stored.open_mart(warehouse).read().groupBy("_metadata.file_path").count()
     assert max(rows for _, rows in per_file.collect()) < 1500
     assert_matches_sql(found, sql.DECEMBER_DAY_SALES_SQL, shop)
+
+
+def most_grouping_tasks(spark, report, statement, shop) -> int:
+    """The tasks of the widest stage that reads a shuffle of about all till lines. The rows must be right too."""
+    with settings(spark, AS_IF_LARGE | SMALL_TASKS), recorded_stages(spark) as stages:
+        before = spark.conf.getAll
+        assert_matches_sql(report(spark, shop), statement, shop)
+        assert spark.conf.getAll == before
+    return max(stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= LINES // 2)
+
+
+def test_the_reach_report_takes_as_many_tasks_as_its_groups_need(spark, shop):
+    assert most_grouping_tasks(spark, queries.daily_distinct_reach, sql.DISTINCT_REACH_SQL, shop) >= 20
