@@ -6,7 +6,7 @@ is stored `in_key_order`; where their join has to shuffle, they restore that ord
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from martwright.operators.conform import conform, fit
 from martwright.operators.joins import fits_broadcast
 from martwright.operators.membership import rows_maybe_among, rows_not_among
 from martwright.operators.merge import OUTCOME, ambiguous_rows, matched_keys, merge
+from martwright.operators.sizing import bounded_tasks
 from martwright.tables.layout import in_key_order
 from martwright.tables.table import Batch, PartitionFilter, Table, source_file
 
@@ -44,7 +45,8 @@ def update_where(
         with _decided(table, table.read_files(files).withColumn("_new", F.when(condition, values))) as old:
             matching = old.where("_new IS NOT NULL")
             changes = as_deletes(matching.drop("_new")).union(as_inserts(assign(matching)))
-            table.write(assign(old), replacing=files, changes=changes, batch=batch)
+            with _rewriting(table, files):
+                table.write(assign(old), replacing=files, changes=changes, batch=batch)
 
 
 def delete_where(table: Table, condition: Column, wholly: PartitionFilter = lambda _: False) -> None:
@@ -57,7 +59,9 @@ def delete_where(table: Table, condition: Column, wholly: PartitionFilter = lamb
     if files or let_go:
         with _decided(table, table.read_files(files).withColumn("_stays", _is_not_true(condition))) as old:
             kept, removed = (old.where(test).drop("_stays") for test in ("_stays", "NOT _stays"))
-            table.write(kept, replacing=files + let_go, changes=as_deletes(removed.union(table.read_files(let_go))))
+            changes = as_deletes(removed.union(table.read_files(let_go)))
+            with _rewriting(table, files):
+                table.write(kept, replacing=files + let_go, changes=changes)
 
 
 def replace_where(table: Table, condition: Column, rows: DataFrame, within: PartitionFilter | None = None) -> None:
@@ -152,6 +156,14 @@ def _decided(table: Table, rows: DataFrame) -> Iterator[DataFrame]:
         yield scratch.keep(rows) if table.changes.stream_names() else rows
 
 
+def _rewriting(table: Table, files: Sequence[str]) -> AbstractContextManager:
+    """A task that writes to a partitioned table sorts all its rows by partition, so it must not get too many."""
+    if not table.partition_by:
+        return nullcontext()
+    rows = table.read_files(files)
+    return bounded_tasks(rows, rows.count())
+
+
 def _in_key_range(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Let the scan of `target` skip the row groups outside the source's range of an integer or text `key`."""
     if not isinstance(source.schema[key].dataType, IntegralType | StringType):

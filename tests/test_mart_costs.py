@@ -75,3 +75,12 @@ def most_grouping_tasks(spark, report, statement, shop) -> int:
 
 def test_the_reach_report_takes_as_many_tasks_as_its_groups_need(spark, shop):
     assert most_grouping_tasks(spark, queries.daily_distinct_reach, sql.DISTINCT_REACH_SQL, shop) >= 20
+
+
+def test_a_purge_gives_a_task_no_more_rows_than_it_can_sort(spark, shop, warehouse):
+    mart = stored.build_mart(Star.read(spark, shop), warehouse, "day")
+    with settings(spark, SMALL_TASKS), recorded_stages(spark) as stages:
+        stored.purge_mart(mart, "2000-01-01")
+    (rewrite,) = (stage for stage in stages if stage.outputRecords())
+    assert rewrite.outputRecords() / rewrite.numTasks() < 1000
+    assert_matches_sql(mart.read(), sql.PURGED_MART_SQL, shop)
