@@ -4,21 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
+from martwright.locations import materialize
+from martwright.operators.sizing import bounded_tasks
 from martwright.plans.retail.reports import total_price
 
 # The mart columns that come from the till line itself, and so decide whether it is a copy.
 LINE_COLUMNS = ("ticket_no", "date", "sold_time_sk", "id", "item_id", "quantity", "price")
 
 
-def repeated_lines(mart: DataFrame) -> DataFrame:
-    """Per month, the lines and their price total, and how much of each is owed to second and later copies."""
+def repeated_lines(mart: DataFrame, row_count: int = 0) -> DataFrame:
+    """Per month, the lines and their price total, and how much of each is owed to second and later copies.
+
+    Nearly every line is a group of its own, so pass the mart's approximate `row_count` to have the tasks sized by it.
+    """
     distinct_lines = mart.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"), F.sum("price").alias("all_copies"))
-    return distinct_lines.groupBy(month_start("date").alias("sales_month")).agg(
+    per_month = distinct_lines.groupBy(month_start("date").alias("sales_month")).agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("sum(copies - 1) AS repeated_rows"),
         F.expr("sum(all_copies) AS total_price"),
         F.expr("sum(all_copies - price) AS repeated_price"),
     )
+    with bounded_tasks(distinct_lines, row_count):
+        return materialize(per_month)
 
 
 def shared_accounts(mart: DataFrame) -> DataFrame:

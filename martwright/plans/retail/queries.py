@@ -49,7 +49,8 @@ def mart_join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_repeated_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month, how far till lines that came more than once inflate the line count and the price total."""
-    return audits.repeated_lines(Star.read(spark, data_dir).mart(*audits.LINE_COLUMNS))
+    star = Star.read(spark, data_dir)
+    return audits.repeated_lines(star.mart(*audits.LINE_COLUMNS), star.till_lines.count())
 
 
 def customer_account_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,3 +84,7 @@ def test_a_purge_gives_a_task_no_more_rows_than_it_can_sort(spark, shop, warehou
     (rewrite,) = (stage for stage in stages if stage.outputRecords())
     assert rewrite.outputRecords() / rewrite.numTasks() < 1000
     assert_matches_sql(mart.read(), sql.PURGED_MART_SQL, shop)
+
+
+def test_the_audit_of_repeated_lines_takes_as_many_tasks_as_its_groups_need(spark, shop):
+    assert most_grouping_tasks(spark, queries.mart_repeated_lines_audit, sql.REPEATED_LINES_SQL, shop) >= 11
