@@ -1,9 +1,9 @@
 import pytest
 
 from martwright.operators.conform import no_rows
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import lookup_join, sparse_left_join
 from martwright.operators.membership import rows_among, rows_maybe_among, rows_not_among, rows_surely_not_among
-from tests.support import AS_IF_LARGE, bag, executed_plan, largest_task_share, settings
+from tests.support import AS_IF_LARGE, bag, executed_plan, largest_task_share, recorded_stages, settings, shuffles_of
 
 
 @pytest.fixture
@@ -36,6 +36,15 @@ def test_hot_keys_are_spread_over_tasks(spark, rows, lookup):
         assert largest_task_share(lookup_join(rows, lookup, ["key"], "left")) < 0.25
 
 
+def test_a_sparse_left_join_keeps_all_rows_and_shuffles_hardly_any_without_a_match(spark, rows, lookup):
+    narrow_keys = lookup.selectExpr("int(key) AS key", "label")
+    expected = bag(rows.join(lookup, "key", "left").select("kind", "key", "label"))
+    with settings(spark, AS_IF_LARGE), recorded_stages(spark) as stages:
+        assert bag(sparse_left_join(rows, narrow_keys, ["key"])) == expected
+    # Of the 30,000 rows, 10,667 have a match.
+    assert shuffles_of(stages, 11_000) == 0
+
+
 def test_a_key_that_is_hot_on_both_sides_of_a_semi_join_is_reduced_before_it_is_salted(spark, rows):
     with settings(spark, AS_IF_LARGE):
         plan = executed_plan(lookup_join(rows, rows, ["key"], "left_semi"))

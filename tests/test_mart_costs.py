@@ -12,6 +12,9 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, bag, recorded_stages,
 # With this setting a task has room for about 900 mart rows, although all of them would fit its split when compressed.
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "128k", "spark.sql.files.openCostInBytes": "1"}
 
+# With this one the rows are just too many for one task.
+TWO_TASKS = {"spark.sql.files.maxPartitionBytes": "1500k"}
+
 
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory):
@@ -64,6 +67,28 @@ def test_clustering_cuts_its_ranges_by_rows_however_well_they_compress(spark, sh
     assert_matches_sql(found, sql.DECEMBER_DAY_SALES_SQL, shop)
 
 
+def shuffled_bytes(spark, action) -> int:
+    with recorded_stages(spark) as stages:
+        action()
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def test_clustering_a_large_mart_shuffles_less_than_half_of_what_a_plain_sort_does(spark, shop, warehouse):
+    mart = stored.build_mart(Star.read(spark, shop), warehouse, period=None)
+    with settings(spark, TWO_TASKS):
+        plain = shuffled_bytes(spark, mart.read().orderBy("date").collect)
+        assert shuffled_bytes(spark, lambda: stored.cluster_mart(mart)) < plain / 2
+    assert_matches_sql(mart.read(), sql.MART_SQL, shop)
+
+
+def test_a_build_gives_a_task_of_its_joins_no_more_rows_than_it_can_sort(spark, shop, warehouse):
+    with settings(spark, AS_IF_LARGE | SMALL_TASKS), recorded_stages(spark) as stages:
+        mart = stored.build_mart(Star.read(spark, shop), warehouse, period=None)
+    (write,) = (stage for stage in stages if stage.outputRecords())
+    assert write.outputRecords() / write.numTasks() < 1000
+    assert_matches_sql(mart.read(), sql.MART_SQL, shop)
+
+
 def most_grouping_tasks(spark, report, statement, shop) -> int:
     """The tasks of the widest stage that reads a shuffle of about all till lines. The rows must be right too."""
     with settings(spark, AS_IF_LARGE | SMALL_TASKS), recorded_stages(spark) as stages:
