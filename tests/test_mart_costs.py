@@ -2,12 +2,13 @@
 
 import pytest
 
-from martwright.plans.retail import dimensions, jobs, queries, sql, stored, tuning
+from martwright.operators.reuse import reused
+from martwright.plans.retail import dimensions, jobs, queries, reports, sql, stored, tuning
 from martwright.plans.retail.mart import Star
 from martwright.streaming.change_stream import ChangeStream
 from tests.busy_shop import BUSY_SHOP, LINES
 from tests.odd_tables import write_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, bag, recorded_stages, settings, shuffles_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, bag, executed_plan, recorded_stages, settings, shuffles_of
 
 # With this setting a task has room for about 900 mart rows, although all of them would fit its split when compressed.
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "128k", "spark.sql.files.openCostInBytes": "1"}
@@ -81,6 +82,27 @@ def test_clustering_a_large_mart_shuffles_less_than_half_of_what_a_plain_sort_do
     assert_matches_sql(mart.read(), sql.MART_SQL, shop)
 
 
+def test_the_extract_of_a_large_mart_is_stored_in_order_with_half_the_shuffle_of_a_plain_sort(spark, shop, warehouse):
+    rows = stored.build_mart(Star.read(spark, shop), warehouse, period=None).read().select(*reports.EXTRACT_COLUMNS)
+
+    def store_extract():
+        warehouse.create_table_as("extract", stored.mart_report(spark, warehouse.folder.path, "sorted_extract"))
+
+    with settings(spark, TWO_TASKS):
+        assert shuffled_bytes(spark, store_extract) < shuffled_bytes(spark, rows.orderBy("date").collect) / 2
+    extract = warehouse.table("extract").read()
+    days = [row.date for row in extract.orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+    assert days == sorted(days)
+    assert bag(extract) == bag(rows)
+
+
+def test_the_extract_of_a_large_mart_can_be_served_from_a_kept_result(spark, shop, warehouse):
+    mart = stored.build_mart(Star.read(spark, shop), warehouse, period=None)
+    with settings(spark, TWO_TASKS), reused(tuning.WORKLOAD["sorted_extract"](mart)) as kept:
+        assert kept.count() == LINES
+        assert "InMemoryTableScan" in executed_plan(kept.select("*"))
+
+
 def test_a_build_gives_a_task_of_its_joins_no_more_rows_than_it_can_sort(spark, shop, warehouse):
     with settings(spark, AS_IF_LARGE | SMALL_TASKS), recorded_stages(spark) as stages:
         mart = stored.build_mart(Star.read(spark, shop), warehouse, period=None)
